@@ -11,7 +11,7 @@ Spark's timestamp functions go through the session's zone and would move times t
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logweir.functions.text import matches
+from logweir.functions.text import ascii_lower, matches
 
 MINUTE = 60
 HOUR = 60 * MINUTE
@@ -34,7 +34,7 @@ def _seconds(year: Column, month: Column, day: Column, clock: Column) -> Column:
 
 
 def _month_digits(log_time: Column) -> Column:
-    return _two_digits(F.find_in_set(F.lower(log_time.substr(4, 3)), F.lit(",".join(MONTHS))))
+    return _two_digits(F.find_in_set(ascii_lower(log_time.substr(4, 3)), F.lit(",".join(MONTHS))))
 
 
 def parse_log_time(text: Column) -> Column:

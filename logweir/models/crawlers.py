@@ -3,8 +3,8 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.models.behaviour import device_hours, request_traits
@@ -23,7 +23,7 @@ def client_features(curated: DataFrame) -> DataFrame:
     requests = F.sum("requests")
     volume = [F.log1p(requests), F.log1p(F.count("hour")), F.log1p(F.max("requests"))]
     shares = [F.sum(name) / requests for name in request_traits()]
-    features = array_to_vector(F.array(*volume, *shares))
+    features = F.array(*volume, *shares)
     return device_hours(curated).groupBy("client_ip").agg(requests.alias("requests"), features.alias("features"))
 
 
@@ -38,15 +38,21 @@ def score_crawlers(curated: DataFrame, verdicts: DataFrame, test_from: date) ->
     )
     labelled = client_features(curated).join(verdicts, "client_ip", "left").withColumn("label_use", label_use)
     clients = checkpoint(labelled)
-    training = clients.where(F.col("label_use") == "train").withColumn("label", F.col("is_crawler").cast("double"))
-    if training.select("label").distinct().count() < 2:
-        scored = clients.withColumn("score", F.lit(UNDECIDED_SCORE))
-    else:
-        model = LogisticRegression(regParam=REGULARIZATION, maxIter=30, tol=1e-4).fit(training)
-        chance = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(clients).withColumn("score", F.round(chance, SCORE_DECIMALS))
-    predicted = (F.col("score") >= UNDECIDED_SCORE).alias("predicted")
-    return scored.select("client_ip", "requests", "label_use", "score", predicted)
+    score = _learn_score(clients.where(F.col("label_use") == "train"))
+    scored = clients.select("client_ip", "requests", "label_use", score.alias("score"))
+    return scored.withColumn("predicted", F.col("score") >= UNDECIDED_SCORE)
+
+
+def _learn_score(judged_clients: DataFrame) -> Column:
+    """The fitted model as an expression over ``features``."""
+    examples = judged_clients.select(
+        array_to_vector("features").alias("features"), F.col("is_crawler").cast("double").alias("label")
+    )
+    if examples.select("label").distinct().count() < 2:
+        return F.lit(UNDECIDED_SCORE)
+    model = LogisticRegression(regParam=REGULARIZATION, maxIter=30, tol=1e-4).fit(examples)
+    weighted = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
+    return F.round(1 / (1 + F.exp(-sum(weighted, start=model.intercept))), SCORE_DECIMALS)
 
 
 def crawler_classifier(spark: SparkSession, snapshot: str, test_from: date = date(2024, 1, 12)) -> DataFrame:

@@ -156,7 +156,7 @@ def curated_reload_days(spark: SparkSession, snapshot: str) -> DataFrame:
 def warehouse_roundtrip(spark: SparkSession, snapshot: str) -> DataFrame:
     """The curated table as it is read back from the warehouse after publishing it."""
     warehouse = scratch_settings(spark).warehouse
-    warehouse.publish(CURATED, _curated_by_day(spark, snapshot))
+    warehouse.publish(CURATED, read_table(spark, snapshot, CURATED.name))
     return warehouse.read(spark, CURATED)
 
 
@@ -186,13 +186,9 @@ def _lake_only(spark: SparkSession) -> Lake:
     return scratch_settings(spark, with_warehouse=False).open_lake(spark)
 
 
-def _curated_by_day(spark: SparkSession, snapshot: str) -> DataFrame:
-    return clustered(with_layer_time(read_table(spark, snapshot, CURATED.name)), CURATED)
-
-
 def _lake_with_curated(spark: SparkSession, snapshot: str) -> Lake:
     lake = _lake_only(spark)
-    lake.overwrite(CURATED, _curated_by_day(spark, snapshot))
+    lake.overwrite(CURATED, clustered(with_layer_time(read_table(spark, snapshot, CURATED.name)), CURATED))
     return lake
 
 

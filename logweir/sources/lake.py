@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.operators.joins import narrow_to, not_among
@@ -105,20 +105,22 @@ class Lake:
         self.append(table, clustered(self.missing_from(table, conform(rows, table), key).distinct(), table))
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[object]) -> None:
-        """Replace the given partitions by the rows, which must all fall in them. Other files stay untouched."""
+        """Replace the partitions that the rows fall in, which the caller names. Other files stay untouched."""
         self._check_layout(table)
         if not partitions:
             return
-        column, location = table.partition_column, self.location_of(table)
-        stored, written = to_stored_names(conform(rows, table)), Observation()
-        writer = stored.observe(written, F.collect_set(column).alias("partitions")).write.partitionBy(column)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
-        for emptied in set(partitions) - set(written.get["partitions"]):
-            stored.drop(column).limit(0).write.mode("overwrite").parquet(f"{location}/{column}={emptied}")
-        added = " ".join(f"PARTITION ({column} = {_quoted(value)})" for value in partitions)
+        writer = to_stored_names(conform(rows, table)).write.partitionBy(*table.partition)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location_of(table))
+        added = " ".join(f"PARTITION ({table.partition_column} = {_quoted(value)})" for value in partitions)
         self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {added}")
         self.spark.catalog.refreshTable(self.name_of(table))
 
+    def empty_partition(self, table: Table, value: object) -> None:
+        """Overwrite a partition with no rows, which `replace_partitions` cannot express."""
+        nulls = ", ".join("NULL" for _ in table.columns | table.bookkeeping)
+        partition = f"{table.partition_column} = {_quoted(value)}"
+        self.spark.sql(f"INSERT OVERWRITE {self.name_of(table)} PARTITION ({partition}) SELECT {nulls} WHERE false")
+
     def _register(self, table: Table) -> None:
         name, location = self.name_of(table), self.location_of(table)
         if self.spark.catalog.tableExists(name):

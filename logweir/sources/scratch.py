@@ -8,8 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from logweir.sources.filesystem import OwnFolder
 
@@ -49,10 +48,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`checkpoint`, counting the rows in the same pass."""
-    seen = Observation()
-    saved = checkpoint(rows.observe(seen, F.count("*").alias("rows")))
-    return saved, seen.get["rows"]
+    saved = checkpoint(rows)
+    return saved, saved.count()
 
 
 @contextmanager

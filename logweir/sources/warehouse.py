@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.session import run_together
+from logweir.sources.scratch import materialize
 from logweir.tables import Table, from_stored_names, stored_ddl, to_stored_names
 
 
@@ -59,7 +60,10 @@ class Warehouse(ABC):
 
 
 class FolderWarehouse(Warehouse):
-    """A stand-in where no warehouse exists: one Parquet folder per table, partitioned as in the lake."""
+    """A stand-in where no warehouse exists: one Parquet folder per table.
+
+    Hourly counts change with every batch of a stream, so they keep the lake's day folders. Other tables are flat.
+    """
 
     def __init__(self, folder: str, table_names: Mapping[str, str] | None = None):
         super().__init__(table_names)
@@ -73,11 +77,19 @@ class FolderWarehouse(Warehouse):
         self._save(table, rows, mode, partitionOverwriteMode="static")
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
-        self._save(table, rows, "overwrite", partitionOverwriteMode="dynamic")
+        if self._folder_columns(table):
+            self._save(table, rows, "overwrite", partitionOverwriteMode="dynamic")
+            return
+        other_days = self.read(rows.sparkSession, table).where(f"({_on_days(_time_column(table), days)}) IS NOT TRUE")
+        self.write(table, materialize(other_days.unionByName(rows.select(*table.columns))), "overwrite")
 
     def _save(self, table: Table, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = to_stored_names(rows.select(*table.columns, *table.partition)).write.mode(mode).options(**options)
-        writer.parquet(self._location_of(table), partitionBy=table.partition_column)
+        folders = self._folder_columns(table)
+        writer = to_stored_names(rows.select(*table.columns, *folders)).write.mode(mode).options(**options)
+        writer.parquet(self._location_of(table), partitionBy=folders or None)
+
+    def _folder_columns(self, table: Table) -> list[str]:
+        return list(table.partition) if "day_hour" in table.columns else []
 
     def _location_of(self, table: Table) -> str:
         return f"{self.folder}/{self.name_of(table)}"
