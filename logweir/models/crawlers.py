@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from logweir.models.behaviour import device_hours, request_traits
 from logweir.sources.scratch import checkpoint
-from logweir.sources.snapshot import read_table
+from logweir.sources.snapshot import SNAPSHOT_COLUMNS, read_table
+from logweir.tables import ddl
 
 UNDECIDED_SCORE = 0.5
 # Some verdicts are wrong, and the penalty keeps the model from bending to fit them.
@@ -18,6 +19,11 @@ REGULARIZATION = 0.02
 SCORE_DECIMALS = 6
 
 
+def read_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Operators' verdicts from Parquet, one per ``client_ip``. ``is_crawler`` is null where they are undecided."""
+    return spark.read.schema(ddl(SNAPSHOT_COLUMNS["crawler_labels"])).parquet(location)
+
+
 def client_features(curated: DataFrame) -> DataFrame:
     """Each client's ``requests`` and ``features``: its volume, its pace and the share of each request trait."""
     requests = F.sum("requests")

@@ -2,19 +2,28 @@
 
 import logging
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.plans import layer_loads
 from logweir.settings import Settings
+from logweir.sources.files import read_csv
 from logweir.sources.journal import Change, Journal
 from logweir.sources.lake import Lake
-from logweir.tables import ACROSS_DEVICE, CLEANSED, CURATED, MAIN_TABLES, PER_DEVICE, RAW
+from logweir.tables import ACROSS_DEVICE, CLEANSED, CURATED, MAIN_TABLES, PER_DEVICE, RAW, Table
 
 log = logging.getLogger(__name__)
 
+# For each table after the raw one, the table that it is made from and the load that makes it.
+_LOADS = {
+    CLEANSED.name: (RAW, layer_loads.load_cleansed),
+    CURATED.name: (CLEANSED, layer_loads.load_curated),
+    PER_DEVICE.name: (CURATED, layer_loads.load_per_device),
+    ACROSS_DEVICE.name: (PER_DEVICE, layer_loads.load_across_device),
+}
+
 
 class StepFailed(RuntimeError):
     """A full run stopped at the named step and started no later one."""
@@ -31,33 +40,34 @@ def run_lake(spark: SparkSession, settings: Settings, resume: bool = True) -> Da
     complete. If the last run stopped midway, this one keeps its complete layers and redoes the others. Pass
     ``resume=False`` to start over instead, for instance because the logs have changed since.
     """
-    log_folder = settings.require("log_folder")
+    settings.require("log_folder")
     lake = settings.open_lake(spark)
     journal = Journal(lake, "full-runs")
     stopped_run = journal.unfinished()
     if stopped_run and not resume:
         journal.close(stopped_run)
         stopped_run = None
-    journal.apply(stopped_run or uuid.uuid4().hex, lambda run: _load_layers(run, log_folder))
+    journal.apply(stopped_run or uuid.uuid4().hex, partial(_load_layers, settings))
     return row_counts(lake)
 
 
-def _load_layers(run: Change, log_folder: str) -> None:
-    lake = run.lake
-    steps = {
-        RAW.name: lambda: layer_loads.load_raw(lake, log_folder),
-        CLEANSED.name: lambda: layer_loads.load_cleansed(lake, lake.read(RAW)),
-        CURATED.name: lambda: layer_loads.load_curated(lake, lake.read(CLEANSED)),
-        PER_DEVICE.name: lambda: layer_loads.load_per_device(lake, lake.read(CURATED)),
-        ACROSS_DEVICE.name: lambda: layer_loads.load_across_device(lake, lake.read(PER_DEVICE)),
-    }
-    for name, load in steps.items():
+def load_table(lake: Lake, table: Table, settings: Settings, from_csv: bool = False) -> None:
+    """Rebuild one of the five tables from the table before it, or from that table's CSV folder."""
+    if table == RAW:
+        layer_loads.load_raw(lake, settings.require("log_folder"))
+        return
+    source, load = _LOADS[table.name]
+    load(lake, read_csv(lake.spark, source, lake.csv_folder(source)) if from_csv else lake.read(source))
+
+
+def _load_layers(settings: Settings, run: Change) -> None:
+    for table in MAIN_TABLES:
         try:
-            run.step(name, load)
+            run.step(table.name, partial(load_table, run.lake, table, settings))
         except Exception as error:
-            log.exception("loading %s failed", name)
-            raise StepFailed(name) from error
-        log.info("%s is complete", name)
+            log.exception("loading %s failed", table.name)
+            raise StepFailed(table.name) from error
+        log.info("%s is complete", table.name)
 
 
 def row_counts(lake: Lake) -> DataFrame:

@@ -1,7 +1,5 @@
 """Correcting published UTC hours for the messages that came too late or too early to be counted."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +26,5 @@ def repair_hours(lake: Lake, messages: DataFrame) -> DataFrame:
     missed = F.count_if(~F.col("on_time")).alias("missed_requests")
     totals = total_utc_hours(distinct_timed_requests(messages), missed)
     corrected = checkpoint(totals.where(F.col("missed_requests") > 0))
-    journal = Journal(lake, "repairs")
-    for name in filter(None, [journal.unfinished(), uuid.uuid4().hex]):
-        journal.apply(name, lambda change: change.upsert(UTC_HOURS, corrected, ["utc_hour"]))
+    Journal(lake, "repairs").apply_anew(lambda change: change.upsert(UTC_HOURS, corrected, ["utc_hour"]))
     return corrected

@@ -10,6 +10,8 @@ from logweir.operators.projection import with_computed
 from logweir.operators.timeline import timed_client_requests, timed_requests
 from logweir.reports.clients import WEEK_DAYS
 from logweir.settings import scratch_settings
+from logweir.sources.journal import Change, Journal
+from logweir.sources.lake import Lake
 from logweir.sources.snapshot import read_table
 from logweir.tables import REACH_SKETCHES
 
@@ -60,6 +62,16 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
+def update_reach(lake: Lake, curated: DataFrame) -> DataFrame:
+    """Store the summaries of the days in `curated`, keep those of other days, and estimate reach from them all."""
+
+    def store(change: Change) -> None:
+        change.upsert(REACH_SKETCHES, change.stage("days", lambda: sketch_reach(curated)), ["log_date"])
+
+    Journal(lake, "reach").apply_anew(store)
+    return estimate_reach(lake.read(REACH_SKETCHES))
+
+
 def estimate_sizes(curated: DataFrame) -> DataFrame:
     """The median and tail response sizes in bytes of each section."""
     sections = (
@@ -86,7 +98,8 @@ def estimate_heavy_requests(raw: DataFrame) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "request", tracked).alias("sketch"))
     )
-    merged = groups.agg(
+    # Grouping by a constant gives no row for no input, where merging no summaries at all would fail.
+    merged = groups.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("rows"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
     )
     leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(2 / least_share)))
@@ -104,9 +117,7 @@ def approx_clients_per_hour(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def approx_weekly_reach(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each section's seven-day reach, estimated from daily summaries that are stored first."""
-    lake = scratch_settings(spark).open_lake(spark)
-    lake.overwrite(REACH_SKETCHES, sketch_reach(read_table(spark, snapshot, "curated_log_details")))
-    return estimate_reach(lake.read(REACH_SKETCHES))
+    return update_reach(scratch_settings(spark).open_lake(spark), read_table(spark, snapshot, "curated_log_details"))
 
 
 def approx_size_percentiles(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -35,6 +35,7 @@ class Settings:
     lake_root: str
     database: str = "log"
     log_folder: str | None = None
+    site_host: str | None = None
     single_csv_file: bool = False
     warehouse: Warehouse | None = None
     topic: Topic | None = None

@@ -9,6 +9,7 @@ A lake has one writer at a time; the journal is no lock.
 
 import json
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -112,6 +113,11 @@ class Journal:
             own_folder.remove()
         return True
 
+    def apply_anew(self, job: Callable[[Change], object]) -> None:
+        """Run a job that is harmless to repeat, after using it to finish an earlier run that stopped midway."""
+        for name in filter(None, [self.unfinished(), uuid.uuid4().hex]):
+            self.apply(name, job)
+
     def close(self, name: str) -> None:
         """Record that the change needs no further attempt."""
         (self._applied / name).write_text("")
