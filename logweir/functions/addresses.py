@@ -1,8 +1,11 @@
 """IPv4 addresses."""
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logweir.functions.literals import literal_array
 from logweir.functions.text import matches
 
 OCTET_MAX = 255
@@ -28,13 +31,22 @@ def shifted_address(octets: Column, steps: Column) -> Column:
     Nothing carries over, so the steps simply fill the numbers up from the right, and any number of them
     costs the same. Steps beyond 255.255.255.255 go on from the restart address.
     """
-    room = 4 * OCTET_MAX - sum(octets[place] for place in range(4))
-    restarts = steps > room
-    cycle = 4 * OCTET_MAX - sum(RESTART_ADDRESS) + 1
-    remaining = F.when(restarts, (steps - room - 1) % cycle).otherwise(steps)
-    numbers = []
+    numbers = [F.get(octets, place) for place in range(4)]
+    beyond = sum(numbers, start=steps) - (4 * OCTET_MAX + 1)
+    cycle = list(_addresses_from(RESTART_ADDRESS))
+    after_restart = F.get(literal_array(cycle, "string"), (beyond % len(cycle)).cast("int"))
+    filled = []
+    for place, number in enumerate(numbers):
+        unbounded = sum(numbers[place:], start=steps) - OCTET_MAX * (3 - place)
+        filled.append(F.least(F.greatest(unbounded, number), F.lit(OCTET_MAX)).cast("string"))
+    return F.when(beyond >= 0, after_restart).otherwise(F.concat_ws(".", *filled))
+
+
+def _addresses_from(start: Sequence[int]) -> Iterator[str]:
+    """The address and all that follow it, step by step, up to 255.255.255.255."""
+    numbers = list(start)
+    yield ".".join(map(str, numbers))
     for place in reversed(range(4)):
-        start = F.when(restarts, RESTART_ADDRESS[place]).otherwise(octets[place])
-        numbers.insert(0, F.least(start + F.greatest(remaining, F.lit(0)), F.lit(OCTET_MAX)).cast("string"))
-        remaining = remaining - (OCTET_MAX - start)
-    return F.concat_ws(".", *numbers)
+        while numbers[place] < OCTET_MAX:
+            numbers[place] += 1
+            yield ".".join(map(str, numbers))

@@ -4,6 +4,7 @@ A draw is a hash of the seed, a purpose and the row's key. Unlike ``rand()`` it
 are partitioned or ordered, so a task that is run again after a lost executor makes the same choices.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -24,3 +25,9 @@ def one_in(chances: int, drawn: Column) -> Column:
 def pick(choices: Sequence[str], drawn: Column) -> Column:
     """One of the choices, each with the same chance."""
     return F.get(F.lit(list(choices)), F.pmod(drawn, F.lit(len(choices))).cast("int"))
+
+
+def tries_until(chances: int, drawn: Column) -> Column:
+    """How many tries it takes, the last included, until something with one chance in `chances` happens."""
+    fraction = (F.shiftrightunsigned(drawn, 11) + 1) / 2**53
+    return (F.log(fraction) / math.log(1 - 1 / chances)).cast("int") + 1

@@ -9,7 +9,7 @@ line. Empty and missing fields are null, and further fields are ignored.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logweir.functions.text import null_if_empty, without
+from logweir.functions.text import null_if_empty, replace_rare, without
 from logweir.functions.times import parse_log_time, parse_zone
 
 FIELDS = (
@@ -26,6 +26,7 @@ FIELDS = (
     "forwarded_for",
 )
 ALWAYS_QUOTED = ("referrer", "forwarded_for")
+ESCAPED_QUOTE = '\\"'
 
 # The text between a field's quotes. Possessive quantifiers keep the matcher's stack flat on long fields.
 QUOTED_TEXT = r'[^"\\]*+(?:\\"?+[^"\\]*+)*+'
@@ -36,29 +37,11 @@ def is_blank(line: Column) -> Column:
     return line.isNull() | (F.ltrim(line) == "")
 
 
-def suits_csv_reader(line: Column) -> Column:
-    """Whether `split_as_csv` reads the line correctly.
-
-    Spark's CSV reader misreads a line that was cut right after a backslash or an opening quote, and it takes
-    U+FFFF for the end of the line.
-    """
-    return ~(line.endswith("\\") | line.endswith(' "') | (line == '"') | line.contains("\uffff"))
-
-
-def split_as_csv(line: Column) -> Column:
-    """The fields as a struct. About twice as fast as `split_by_pattern`."""
-    return F.from_csv(line, ", ".join(f"{name} string" for name in FIELDS), {"sep": " "})
-
-
 def split_by_pattern(line: Column) -> Column:
-    """The fields of any line as an array, to be read with `field_at`."""
+    """The fields of any line as an array. Quotes within them are still escaped."""
     return F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(_SPACE_AND_FIELD), 1)
 
 
-def field_at(pieces: Column, position: int) -> Column:
-    return null_if_empty(F.replace(F.get(pieces, position), F.lit('\\"'), F.lit('"')))
-
-
 def strip_brackets(field: Column) -> Column:
     return without(field, "[", "]")
 
@@ -77,7 +60,7 @@ def render_line() -> Column:
     """Join the columns named in `FIELDS` into a line that reads back as the same fields."""
 
     def quoted(text: Column) -> Column:
-        return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('\\"')), F.lit('"'))
+        return F.concat(F.lit('"'), replace_rare(text, {'"': ESCAPED_QUOTE}), F.lit('"'))
 
     def rendered(name: str) -> Column:
         text = F.coalesce(F.col(name), F.lit(""))
@@ -90,4 +73,6 @@ def render_line() -> Column:
 
 def payload_line(payload: Column) -> Column:
     """The line in a message: its text without one final line feed."""
-    return F.when(payload.endswith("\n"), F.left(payload, F.length(payload) - 1)).otherwise(payload)
+    # Cutting bytes spares counting the characters.
+    all_but_last_byte = payload.cast("binary").substr(F.lit(1), F.octet_length(payload) - 1).cast("string")
+    return F.when(payload.endswith("\n"), all_but_last_byte).otherwise(payload)

@@ -1,6 +1,7 @@
 """General text expressions."""
 
 import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,11 +18,19 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def replace_rare(text: Column, replacements: Mapping[str, str]) -> Column:
+    """Make the replacements in turn, skipping those whose piece the original text does not hold.
+
+    ``contains`` scans several times faster than ``replace``, and replacing empty text costs nothing.
+    """
+    result = text
+    for piece, replacement in replacements.items():
+        result = F.replace(result, F.when(text.contains(piece), piece).otherwise(""), F.lit(replacement))
+    return result
+
+
 def without(text: Column, *pieces: str) -> Column:
-    """Remove each piece in turn. Plain replacement works on bytes and is much faster than a pattern."""
-    for piece in pieces:
-        text = F.replace(text, F.lit(piece))
-    return text
+    return replace_rare(text, dict.fromkeys(pieces, ""))
 
 
 def ascii_lower(text: Column) -> Column:

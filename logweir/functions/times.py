@@ -17,10 +17,10 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 
-_LOG_TIME = r"\d\d/[A-Za-z]{3}/(?!0000)\d{4}:\d\d:\d\d:\d\d"
-_LAYER_TIME = r"\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:\d\d"
+_LOG_TIME = r"\d\d/\w\w\w/(?!0000)\d\d\d\d:\d\d:\d\d:\d\d"
+_LAYER_TIME = r"\d\d/\d\d/(?!0000)\d\d\d\d \d\d:\d\d:\d\d"
 _ZONE = r"[+-](?:(?:0\d|1[0-7])[0-5]\d|1800)"
 
 
@@ -34,7 +34,10 @@ def _seconds(year: Column, month: Column, day: Column, clock: Column) -> Column:
 
 
 def _month_digits(log_time: Column) -> Column:
-    return _two_digits(F.find_in_set(ascii_lower(log_time.substr(4, 3)), F.lit(",".join(MONTHS))))
+    """Folding the case is slow, so it is done only for a month that is not spelled in the usual way."""
+    name = log_time.substr(4, 3)
+    as_spelled = F.nullifzero(F.find_in_set(name, F.lit(MONTHS)))
+    return _two_digits(F.coalesce(as_spelled, F.find_in_set(ascii_lower(name), F.lit(MONTHS.lower()))))
 
 
 def parse_log_time(text: Column) -> Column:
@@ -96,10 +99,8 @@ def format_hour_label(seconds: Column, date_pattern: str = "MM/dd/yyyy ") -> Col
 
 
 def format_log_time(seconds: Column) -> Column:
-    minute = F.floor(F.pmod(seconds, F.lit(HOUR)) / MINUTE)
-    second = F.pmod(seconds, F.lit(MINUTE))
-    hour = format_hour_label(seconds, "dd/MMM/yyyy:")
-    return F.concat(hour, F.lit(":"), _two_digits(minute), F.lit(":"), _two_digits(second))
+    clock = to_wall_time(seconds).cast("string").substr(-8, 8)
+    return F.concat(F.date_format(to_date(seconds), "dd/MMM/yyyy:"), clock)
 
 
 def log_to_layer_time(valid_log_time: Column) -> Column:

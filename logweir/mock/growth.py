@@ -1,13 +1,14 @@
 """Growing a log to an exact size with an exact share of duplicates."""
 
 import logging
-from itertools import accumulate, count
+import math
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.draws import DEFAULT_SEED, draw, one_in
-from logweir.mock.shifting import random_method, shiftable, shifted
+from logweir.functions.draws import DEFAULT_SEED, draw, tries_until
+from logweir.mock.shifting import METHODS, rewritten_line, shiftable, shifted
 from logweir.operators.sampling import among_lowest
 from logweir.session import run_together
 from logweir.sources.scratch import materialize
@@ -16,33 +17,15 @@ log = logging.getLogger(__name__)
 
 # Each generation shifts one in so many of the lines so far. A log of no more lines than that is not grown.
 SHIFT_ONE_IN = 10
-# Generations that run in one pass over the lines; this many double a log.
-GENERATIONS_PER_PASS = 9
-
-
-def with_duplicates(distinct_lines: DataFrame, total: int, percentage: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly `total` rows, of which `percentage` percent, rounded down, repeat another row once.
-
-    ``copy_no`` is 1 for a chosen line and 2 for its repeat. The input is read several times and must hold enough
-    lines. The repeated lines are those with the very lowest draws, so they are always among the chosen ones.
-    """
-    if not 0 <= percentage <= 50:
-        raise ValueError("a line is repeated at most once, so the duplicate percentage must be from 0 to 50")
-    duplicates = total * percentage // 100
-    drawn = distinct_lines.withColumn("lot", draw(seed, "keep", "line"))
-    chosen, repeated = run_together(
-        drawn.sparkSession,
-        lambda: among_lowest(drawn, total - duplicates, F.col("lot"), ["line"]),
-        lambda: among_lowest(drawn, duplicates, F.col("lot"), ["line"]),
-    )
-    copies = F.when(repeated, F.lit([1, 2])).otherwise(F.lit([1]))
-    return drawn.where(chosen).select(*distinct_lines.columns, F.explode(copies).alias("copy_no"))
+# The first attempt runs this many generations, which double a log.
+FIRST_GENERATIONS = 8
 
 
 def replace_with_duplicates(lines: DataFrame, percentage: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """A log with as many rows as the input has distinct lines, an exact share of them being repeats."""
-    distinct_lines = materialize(lines.select("line").where(F.col("line").isNotNull()).distinct())
-    return with_duplicates(distinct_lines, distinct_lines.count(), percentage, seed)
+    _check_percentage(percentage)
+    distinct_lines = _store_with_lots(lines.select("line").where(F.col("line").isNotNull()).distinct(), seed)
+    return _with_duplicates(distinct_lines, distinct_lines.count(), percentage)
 
 
 def grow_log(lines: DataFrame, target: int | None = None, percentage: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -51,56 +34,87 @@ def grow_log(lines: DataFrame, target: int | None = None, percentage: int = 10,
     Generation after generation, a random tenth of all lines so far is shifted one step and added unless present,
     until there are more than the target. ``origin_line_id`` and ``shifts`` tell how each line came about.
     """
-    pool = (
-        lines.groupBy("line")
-        .agg(F.min("line_id").alias("origin_line_id"))
-        .withColumns({"shifts": F.lit(0), "generation": F.lit(0)})
-    )
-    for first in count(1, GENERATIONS_PER_PASS):
-        pool = materialize(_breed(pool, range(first, first + GENERATIONS_PER_PASS), seed))
+    _check_percentage(percentage)
+    originals = shiftable(lines.groupBy("line").agg(F.min("line_id").alias("origin_line_id")))
+    generations = FIRST_GENERATIONS
+    while True:
+        pool = _store_with_lots(_breed(originals, generations, seed), seed)
         born = dict(sorted(pool.groupBy("generation").count().collect()))
-        usable = born.get(0, 0)
+        usable, size = born.get(0, 0), sum(born.values())
         if usable <= SHIFT_ONE_IN:
             log.warning("%d distinct usable lines are too few to grow", usable)
-            return with_duplicates(pool.drop("generation"), 0, percentage, seed)
+            return _with_duplicates(pool.drop("generation"), 0, percentage)
         wanted = 2 * usable if target is None else target
-        log.info("%d of %d lines after %d generations", sum(born.values()), wanted, max(born))
-        last = next((number for number, size in zip(born, accumulate(born.values())) if size > wanted), None)
-        if last is not None:
-            grown = pool.where(F.col("generation") <= last).drop("generation")
-            return with_duplicates(grown, wanted, percentage, seed)
+        log.info("%d of %d lines after %d generations", size, wanted, generations)
+        if size > wanted:
+            last = next(number for number, so_far in zip(born, accumulate(born.values())) if so_far > wanted)
+            return _with_duplicates(pool.where(F.col("generation") <= last).drop("generation"), wanted, percentage)
+        # A line has only three variants per step, so before long a log grows in proportion to the generations.
+        generations = math.ceil(generations * max(wanted / size, 1.5))
+
+
+def _breed(originals: DataFrame, generations: int, seed: int) -> DataFrame:
+    """The distinct lines after so many generations, each with the ``generation`` in which it first appeared."""
+    members = (
+        originals.withColumn("family", F.xxhash64("line"))
+        .select("line", "origin_line_id", "octets", "second", F.posexplode(_births(generations, seed)))
+        .withColumnsRenamed({"pos": "shifts", "col": "births"})
+        .select("*", F.posexplode("births").alias("method_no", "generation"))
+        .where(F.col("generation") <= generations)
+        .withColumn("method", F.get(F.lit(METHODS), "method_no"))
+    )
+    line = F.when(F.col("shifts") == 0, F.col("line")).otherwise(rewritten_line(**shifted()))
+    # Of several ways to the same line the earliest wins, and a hash breaks ties in the same way on every run.
+    tie_break = F.shiftrightunsigned(F.xxhash64("origin_line_id", "shifts"), 24)
+    seniority = F.shiftleft(F.col("generation").cast("bigint"), 40) + tie_break
+    return members.groupBy(line.alias("line")).agg(
+        *(F.min_by(name, seniority).alias(name) for name in ("origin_line_id", "shifts", "generation"))
+    )
 
 
-def _breed(pool: DataFrame, generations: range, seed: int) -> DataFrame:
-    """The distinct lines after the given generations, each with the ``generation`` in which it first appeared.
+def _births(generations: int, seed: int) -> Column:
+    """For a line, by number of steps and then by method, the generation in which that variant first appears.
 
-    Equal descendants of a line make equal draws, so it is enough to drop copies once at the end. The generations
-    themselves need no shuffle and only count steps; the text is rewritten once.
+    The generations are not played one by one. A variant appears as soon as any variant of the step before is
+    picked and draws its method, so it is enough to draw how long each of those takes.
     """
-    family = shiftable(pool.withColumnRenamed("shifts", "earlier_shifts"))
-    family = family.withColumns({"ancestor": F.xxhash64("line"), "shifts": F.lit(0), "method": F.lit("")})
-    member = ("ancestor", "shifts", "method")
-    for generation in generations:
-        picked = one_in(SHIFT_ONE_IN, draw(seed, f"pick {generation}", *member))
-        parent = F.struct("shifts", "method", "generation")
-        child = F.struct(
-            (F.col("shifts") + 1).alias("shifts"),
-            random_method(draw(seed, f"method {generation}", *member)).alias("method"),
-            F.lit(generation).alias("generation"),
-        )
-        unchanged = [name for name in family.columns if name not in ("shifts", "method", "generation")]
-        family = family.select(*unchanged, F.inline(F.when(picked, F.array(parent, child)).otherwise(F.array(parent))))
-
-    rendered = shifted(family.withColumn("unshifted_line", F.col("line"))).select(
-        F.when(F.col("shifts") == 0, F.col("unshifted_line")).otherwise(F.col("line")).alias("line"),
-        "origin_line_id",
-        (F.col("earlier_shifts") + F.col("shifts")).alias("shifts"),
-        "generation",
-    )
-    # Of several ways to the same line the earliest wins, and a hash breaks ties in the same way on every run.
-    seniority = F.shiftleft(F.col("generation").cast("bigint"), 40) + F.shiftrightunsigned(
-        F.xxhash64("origin_line_id", "shifts"), 24
-    )
-    return rendered.groupBy("line").agg(
-        *(F.min_by(name, seniority).alias(name) for name in ("origin_line_id", "shifts", "generation"))
+    variants = range(len(METHODS))
+
+    def with_step(births: Column, step: Column) -> Column:
+        parents = F.element_at(births, -1)
+
+        def birth_from(parent: int, child: int) -> Column:
+            drawn = draw(seed, f"wait {parent} {child}", "family", step)
+            return F.get(parents, parent) + tries_until(SHIFT_ONE_IN * len(METHODS), drawn)
+
+        children = F.array(*(F.least(*(birth_from(parent, child) for parent in variants)) for child in variants))
+        return F.when(F.array_min(parents) < generations, F.array_append(births, children)).otherwise(births)
+
+    unshifted = F.array(F.array(F.lit(0))).cast("array<array<int>>")
+    return F.aggregate(F.sequence(F.lit(1), F.lit(generations)), unshifted, with_step)
+
+
+def _store_with_lots(distinct_lines: DataFrame, seed: int) -> DataFrame:
+    """Each line draws its ``lot`` once, so that choosing among the lines hardly has to read their text."""
+    return materialize(distinct_lines.withColumn("lot", draw(seed, "keep", "line")))
+
+
+def _with_duplicates(drawn: DataFrame, total: int, percentage: int) -> DataFrame:
+    """Exactly `total` rows, of which `percentage` percent, rounded down, repeat another row once.
+
+    ``copy_no`` is 1 for a chosen line and 2 for its repeat. The repeated lines are those with the very lowest
+    lots, so they are always among the chosen ones.
+    """
+    duplicates = total * percentage // 100
+    chosen, repeated = run_together(
+        drawn.sparkSession,
+        lambda: among_lowest(drawn, total - duplicates, F.col("lot"), ["line"]),
+        lambda: among_lowest(drawn, duplicates, F.col("lot"), ["line"]),
     )
+    copies = F.when(repeated, F.lit([1, 2])).otherwise(F.lit([1]))
+    return drawn.where(chosen).withColumn("copy_no", F.explode(copies)).drop("lot")
+
+
+def _check_percentage(percentage: int) -> None:
+    if not 0 <= percentage <= 50:
+        raise ValueError("a line is repeated at most once, so the duplicate percentage must be from 0 to 50")

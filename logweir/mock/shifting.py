@@ -14,14 +14,17 @@ from logweir.operators.parsing import with_fields
 from logweir.operators.projection import with_computed
 from logweir.sources.snapshot import read_table
 
-# Each pattern matches a usable line from its start up to one border of a part that a shift replaces.
-_FIELD_AND_SPACE = rf'(?:(?:"{QUOTED_TEXT})?+[^ ]*+ )'
-_UP_TO = {
-    "time_start": rf"{_FIELD_AND_SPACE}{{3}}\D*+",
-    "time_end": rf'{_FIELD_AND_SPACE}{{3}}\D*+[^ "]*\d',
-    "method_start": rf'{_FIELD_AND_SPACE}{{5}}"?',
-    "method_end": rf'{_FIELD_AND_SPACE}{{5}}(?:"(?:\\"|[^ "])*+|[^ ]*+)',
-}
+METHODS = list(COUNTED_METHODS.values())
+
+_FIELD = rf'(?:(?:"{QUOTED_TEXT})?+[^ ]*+ )'
+# A usable line from its start to the end of its method. The groups hold the text that a shift leaves alone.
+_SHIFTED_PARTS = (
+    r'\A(?<beforeAddress>"?)[\d.]++'
+    # The empty group only takes part, and can only be referred back to, if the time field is quoted.
+    rf'(?<beforeTime>[^ ]*+ {_FIELD}{_FIELD}(?:"(?<quoted>))?+\D*+)[^ "]*\d'
+    rf'(?<beforeMethod>(?:\k<quoted>{QUOTED_TEXT})?+[^ ]*+ {_FIELD}"?+)'
+    r'(?:(?<=")(?:\\"|[^ "])*+|[^ ]*+)'
+)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -33,45 +36,33 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def shiftable(lines: DataFrame) -> DataFrame:
-    """The usable lines, taken apart once so that `shifted` needs no further parsing."""
-    borders = {name: F.length(F.regexp_extract("line", rf"\A{pattern}", 0)) for name, pattern in _UP_TO.items()}
-    return with_computed(classify_lines(lines).where(F.col("usable")), octets=octets_of(F.col("client_ip")), **borders)
+    """The usable lines with their ``second`` and ``octets``, from which `shifted` computes."""
+    return with_computed(classify_lines(lines).where(F.col("usable")), octets=octets_of(F.col("client_ip")))
 
 
-def shifted(parts: DataFrame) -> DataFrame:
-    """Move `shiftable` lines by their ``shifts`` steps and put in their ``method``. All other text stays."""
-    line = F.col("line")
+def shifted() -> dict[str, Column]:
+    """``client_ip`` and ``log_time`` of a `shiftable` line after ``shifts`` steps."""
+    steps = F.col("shifts")
+    return {
+        "client_ip": shifted_address(F.col("octets"), steps),
+        "log_time": format_log_time(F.col("second") + steps.cast("bigint") * HOUR),
+    }
 
-    def between(start: Column, end: Column) -> Column:
-        return line.substr(start + 1, end - start)
 
-    address_start = line.startswith('"').cast("int")
-    moved = with_computed(
-        parts,
-        new_address=shifted_address(F.col("octets"), F.col("shifts")),
-        log_time=format_log_time(F.col("second") + F.col("shifts").cast("bigint") * HOUR),
-    )
-    new_line = F.concat(
-        F.left(line, address_start),
-        "new_address",
-        between(address_start + F.length("client_ip"), F.col("time_start")),
-        "log_time",
-        between(F.col("time_end"), F.col("method_start")),
-        "method",
-        F.substr(line, F.col("method_end") + 1),
+def rewritten_line(client_ip: Column, log_time: Column) -> Column:
+    """A usable ``line`` with this address and time and the row's ``method``. All other text stays."""
+    replacement = F.concat(
+        F.lit("${beforeAddress}"), client_ip, F.lit("${beforeTime}"), log_time, F.lit("${beforeMethod}"), "method"
     )
-    return moved.withColumns({"line": new_line, "client_ip": F.col("new_address")})
-
-
-def random_method(drawn: Column) -> Column:
-    return pick(list(COUNTED_METHODS.values()), drawn)
+    return F.regexp_replace("line", _SHIFTED_PARTS, replacement)
 
 
 def shift_lines(lines: DataFrame, steps: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
     """One shifted copy of every usable line for each number of steps."""
     copies = shiftable(lines.select("line_id", "line")).withColumn("shifts", F.explode(F.lit(list(steps))))
-    copies = copies.withColumn("method", random_method(draw(seed, "method", "line_id", "shifts")))
-    return shifted(copies).select("line_id", "shifts", "client_ip", "log_time", "method", "line")
+    moved = copies.withColumns(shifted() | {"method": pick(METHODS, draw(seed, "method", "line_id", "shifts"))})
+    line = rewritten_line(F.col("client_ip"), F.col("log_time"))
+    return moved.select("line_id", "shifts", "client_ip", "log_time", "method", line.alias("line"))
 
 
 def shift_log_lines(spark: SparkSession, snapshot: str, steps: Sequence[int] = (1, 24, 300)) -> DataFrame:

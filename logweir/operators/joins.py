@@ -1,8 +1,8 @@
-"""Joins that treat nulls as equal, and broadcasts behind a size check."""
+"""Joins that treat nulls as equal, bear crowded keys and broadcast only behind a size check."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Hashes are 8 bytes each, so the largest broadcast takes a few tens of megabytes on an executor.
@@ -29,3 +29,16 @@ def narrow_to(large: DataFrame, probe: DataFrame, key: Sequence[str], probe_rows
         return large
     hashes = probe.select(F.xxhash64(*key).alias("key_hash"))
     return large.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("key_hash"), "semi")
+
+
+def with_share(counts: DataFrame, group: Sequence[str], member: Sequence[str], measure: str, name: str) -> DataFrame:
+    """Add each member's share of the `measure` that its group has in all.
+
+    A window over the group, or a join with its total, would bring a crowded group into one task. Here its members
+    are dealt to slices, the window runs over the slices' sums, and each slice is joined with its copy of the total.
+    """
+    slices = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt, key = counts.withColumn("slice", F.pmod(F.xxhash64(*member), F.lit(slices))), [*group, "slice"]
+    totals = dealt.groupBy(*key).agg(F.sum(F.sum(measure)).over(Window.partitionBy(*group)).alias("group_total"))
+    joined = dealt.alias("member").join(totals.alias("total"), same_values(key, "member", "total"))
+    return joined.select("member.*", (F.col(measure) / F.col("group_total")).alias(name)).drop("slice")

@@ -8,21 +8,40 @@ from logweir.functions.lines import FIELDS, instant_of, is_blank, log_time_of, s
 from logweir.operators.projection import with_computed
 from logweir.sources.snapshot import read_table
 
+# Nearly all lines have one shape, which two plain splits take apart several times faster than a pattern or a CSV
+# reader does. `pieces` is the line split at its quotes. `words` is the text on both sides of the request line,
+# with a quote in its place, split at spaces.
+_WORDS = """split(concat(get(pieces, 0), '"', get(pieces, 2)), ' ')"""
+_HAS_USUAL_SHAPE = r"""
+    size(pieces) = 9 AND get(pieces, 4) = ' ' AND get(pieces, 6) = ' '
+    AND size(words) = 9 AND get(words, 5) = '"' AND get(words, 8) = ''
+    AND NOT contains(line, r'\"')
+"""
+_USUAL_FIELDS = """array(
+    get(words, 0), get(words, 1), get(words, 2), get(words, 3), get(words, 4),
+    get(pieces, 1), get(words, 6), get(words, 7), get(pieces, 3), get(pieces, 5), get(pieces, 7)
+)"""
+
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add the eleven fields of ``line``, named as in `FIELDS`. No line makes this fail."""
-    line = F.col("line")
-    ordinary = line_format.suits_csv_reader(line)
+    line, usual = F.col("line"), F.col("usual")
+    shaped = (
+        lines.withColumn("pieces", F.split(line, '"'))
+        .withColumn("words", F.expr(_WORDS))
+        .withColumn("usual", F.expr(_HAS_USUAL_SHAPE))
+    )
     split = with_computed(
-        lines,
-        csv_fields=line_format.split_as_csv(F.when(ordinary, line)),
-        pattern_fields=line_format.split_by_pattern(F.when(~ordinary, line)),
+        shaped,
+        field_values=F.when(usual, F.expr(_USUAL_FIELDS)).otherwise(line_format.split_by_pattern(line)),
+        # A usual line has no escaped quote, and replacing empty text costs nothing.
+        escaped_quote=F.when(usual, "").otherwise(line_format.ESCAPED_QUOTE),
     )
     fields = [
-        F.coalesce(F.col(f"csv_fields.{name}"), line_format.field_at(F.col("pattern_fields"), position)).alias(name)
+        f"""nullif(replace(get(field_values, {position}), escaped_quote, '"'), '') AS {name}"""
         for position, name in enumerate(FIELDS)
     ]
-    return split.select(*lines.columns, *fields)
+    return split.select(*lines.columns, *map(F.expr, fields))
 
 
 def with_instant(fields: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_COMPUTED = "_computed"
+
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are evaluated exactly once per row.
@@ -12,4 +14,4 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     Filters on the other columns still reach the scan.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select("*", values.alias(_COMPUTED)).select("*", F.inline(F.array(_COMPUTED))).drop(_COMPUTED)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.literals import literal_array
 from logweir.operators.layers import to_raw
-from logweir.operators.timeline import with_log_time
-from logweir.plans.increments import add_requests
+from logweir.plans.increments import add_requests, with_identity
 from logweir.sources.files import list_files, read_log_files
 from logweir.sources.journal import Change, Journal
 from logweir.sources.lake import Lake
@@ -78,7 +77,7 @@ def _load(
     labels = {"row_id": F.monotonically_increasing_id() + first_row_id, "load_no": F.lit(load_no).cast("bigint")}
     change.step("raw", lambda: lake.replace_partitions(RAW_FROM_FILES, to_raw(lines).withColumns(labels), [load_no]))
 
-    raw = lake.read(RAW_FROM_FILES, [load_no])
+    raw = with_identity(lake.read(RAW_FROM_FILES, [load_no]))
     numbered_files = F.broadcast(
         lake.spark.range(1, numPartitions=1).select(
             F.posexplode(literal_array(names, "string")).alias("file_no", "source_file")
@@ -92,14 +91,10 @@ def _load(
 def _ledger_entries(lines: DataFrame, raw: DataFrame, new: DataFrame) -> DataFrame:
     """One row per file. A new request is credited to the first file, in name order, that holds it."""
     line_counts = lines.groupBy("source_file").agg(F.count("*").alias("lines"))
-    raw_counts = (
-        with_log_time(raw)
-        .groupBy("source_file")
-        .agg(
-            F.count("*").alias("raw_rows"),
-            F.count_if(F.col("second").isNull()).alias("rejected_rows"),
-            F.max("row_id").alias("last_row_id"),
-        )
+    raw_counts = raw.groupBy("source_file").agg(
+        F.count("*").alias("raw_rows"),
+        F.count_if(F.col("second").isNull()).alias("rejected_rows"),
+        F.max("row_id").alias("last_row_id"),
     )
     new_counts = new.groupBy("source_file").agg(F.count("second").alias("new_rows"))
     return (

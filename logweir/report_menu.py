@@ -28,7 +28,7 @@ class Inputs:
 
     def table(self, table: Table) -> DataFrame:
         rows = self.lake.read(table)
-        if table.partition_column == "log_date" and (self.first_day or self.last_day):
+        if "log_date" in rows.columns and (self.first_day or self.last_day):
             rows = rows.where(F.col("log_date").between(self.first_day or date.min, self.last_day or date.max))
         return rows.select(*table.columns)
 

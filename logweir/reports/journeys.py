@@ -1,13 +1,15 @@
 """How visitors move through the site: sessions, page-to-page moves and the purchase funnel."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.requests import is_answered, is_static, path_of
 from logweir.functions.times import to_wall_time
+from logweir.operators.joins import with_share
 from logweir.operators.ordering import with_previous
 from logweir.operators.spans import SESSION_PAUSE, activity_spans, merge_spans
 from logweir.operators.timeline import timed_client_requests
+from logweir.sources.scratch import checkpoint
 from logweir.sources.snapshot import read_table
 
 # Several people can share an address; the agent helps to tell them apart.
@@ -44,7 +46,7 @@ def count_moves(curated: DataFrame, pause: int = SESSION_PAUSE) -> DataFrame:
         .groupBy(F.col("previous.path").alias("from_path"), F.col("path").alias("to_path"))
         .agg(F.count("*").alias("moves"))
     )
-    return moves.withColumn("from_share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_path")))
+    return with_share(checkpoint(moves), ["from_path"], ["to_path"], "moves", "from_share")
 
 
 def count_funnel(

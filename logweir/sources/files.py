@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.functions.text import replace_rare
 from logweir.sources.filesystem import StoragePath
 from logweir.sources.scratch import scratch_folder
 from logweir.tables import Table, from_stored_names, stored_ddl, to_stored_names
@@ -42,9 +43,7 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
     A line break within a line is written as ``\n`` or ``\r``, as web servers do, so one row stays one line.
     """
-    line = F.col("line")
-    for character, escaped in (("\n", r"\n"), ("\r", r"\r")):
-        line = F.replace(line, F.lit(character), F.lit(escaped))
+    line = replace_rare(F.col("line"), {"\n": r"\n", "\r": r"\r"})
     lines.where(F.col("line").isNotNull()).select(line).write.mode("overwrite").text(folder)
 
 

@@ -15,8 +15,7 @@ from logweir.sources.filesystem import StoragePath
 from logweir.tables import LANDED_MESSAGES, ddl
 
 MESSAGE_COLUMNS = LANDED_MESSAGES.columns
-# Small enough that the files of one batch keep many tasks busy.
-MESSAGES_PER_FILE = 100_000
+MESSAGES_PER_FILE = 500_000
 
 
 def to_payloads(lines: DataFrame) -> DataFrame:
@@ -96,10 +95,10 @@ class FolderTopic(Topic):
             )
         )
 
-    def deliver(self, messages: DataFrame) -> None:
+    def deliver(self, messages: DataFrame, per_file: int = MESSAGES_PER_FILE) -> None:
         """Add messages that already have their position, such as those of an archive."""
         writer = messages.select(*MESSAGE_COLUMNS).write.mode("append")
-        writer.option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(self.folder)
+        writer.option("maxRecordsPerFile", per_file).parquet(self.folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages so far."""

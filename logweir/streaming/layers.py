@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.operators.layers import to_curated
 from logweir.operators.messages import messages_to_raw
 from logweir.operators.timeline import with_layer_time
-from logweir.plans.increments import add_requests, add_to_curated
+from logweir.plans.increments import add_requests, add_to_curated, needed_columns, with_identity
 from logweir.session import run_together
 from logweir.settings import Settings
 from logweir.sources.files import stream_csv
@@ -42,7 +42,10 @@ def feed_tables(
     later_tables = [table for table in tables if table != RAW]
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        with cached(messages_to_raw(batch)) as raw:
+        parsed = messages_to_raw(batch)
+        if later_tables:
+            parsed = with_identity(parsed).select("row_id", *MESSAGE_KEY, "sent_date", *needed_columns(tables))
+        with cached(parsed) as raw:
             updates = []
             if RAW in tables:
                 updates.append(partial(lake.append_missing, RAW_FROM_TOPIC, raw, MESSAGE_KEY))

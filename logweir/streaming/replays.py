@@ -17,7 +17,7 @@ from logweir.session import session_setting
 from logweir.settings import scratch_settings
 from logweir.sources.lake import Lake
 from logweir.sources.snapshot import read_table
-from logweir.sources.topic import FolderTopic
+from logweir.sources.topic import MESSAGES_PER_FILE, FolderTopic
 from logweir.streaming.landing import land_messages, set_aside_untimely
 from logweir.streaming.layers import stream_lake
 from logweir.streaming.windows import publish_closed_hours, raise_error_alerts
@@ -39,16 +39,20 @@ from logweir.tables import (
 )
 
 WAVES = 3
+_LEAST_MESSAGES_PER_FILE = 4_000
 
 
 def replay(archive: DataFrame, topic: FolderTopic, start: Callable[[], StreamingQuery], waves: int = WAVES) -> None:
     """Deliver archived messages to the topic in waves of about equal size, running the stream after each."""
     shares = [wave / waves for wave in range(waves)]
-    (borders,) = archive.agg(F.percentile_approx(F.unix_micros("sent_at"), shares)).first()
+    total, borders = archive.agg(F.count("*"), F.percentile_approx(F.unix_micros("sent_at"), shares, 100)).first()
+    # A wave comes in enough files to keep every core busy.
+    per_core = total // (waves * archive.sparkSession.sparkContext.defaultParallelism)
+    per_file = min(max(per_core, _LEAST_MESSAGES_PER_FILE), MESSAGES_PER_FILE)
     later_starts = [F.timestamp_micros(F.lit(border)) for border in sorted(set((borders or [])[1:]))]
     for begin, end in zip([None, *later_starts], [*later_starts, None]):
         wave = archive if begin is None else archive.where(F.col("sent_at") >= begin)
-        topic.deliver(wave if end is None else wave.where(F.col("sent_at") < end))
+        topic.deliver(wave if end is None else wave.where(F.col("sent_at") < end), per_file)
         start().awaitTermination()
 
 

@@ -1,10 +1,11 @@
 """Streams over time windows. Watermarks bound their state, so they expect messages in about the order sent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.text import matches
+from logweir.functions.times import DAY
 from logweir.operators.messages import ALLOWED_DELAY, REQUEST_KEY, to_timed_requests, total_utc_hours, with_line
 from logweir.operators.parsing import with_fields
 from logweir.sources.journal import Change, Journal
@@ -18,6 +19,17 @@ ALERT_SLIDE = "5 minutes"
 # A window raises an alert with this many server errors, if they are also one in so many of its requests.
 ALERT_MIN_ERRORS = 3
 ALERT_ONE_ERROR_IN = 10
+# Spark's watermark starts at 1970 and drops all that lies before, as the times of a clock that was reset do.
+# The streams therefore watch a clock that is ahead by exactly 2,000 years, which is what their progress shows.
+_CLOCK_LEAD_MICROS = 730_485 * DAY * 1_000_000
+
+
+def _to_stream_clock(time: str) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + _CLOCK_LEAD_MICROS)
+
+
+def _from_stream_clock(time: str) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) - _CLOCK_LEAD_MICROS)
 
 
 def publish_closed_hours(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
@@ -30,10 +42,11 @@ def publish_closed_hours(messages: DataFrame, lake: Lake, interval: str | None =
     closed_requests = (
         to_timed_requests(messages)
         .where(F.col("on_time"))
-        .withWatermark("event_ts", f"{ALLOWED_DELAY} seconds")
-        .groupBy(F.window("event_ts", "1 hour"), *REQUEST_KEY)
+        .withColumn("clock", _to_stream_clock("event_ts"))
+        .withWatermark("clock", f"{ALLOWED_DELAY} seconds")
+        .groupBy(F.window("clock", "1 hour"), *REQUEST_KEY)
         .count()
-        .select(F.col("window.start").alias("utc_hour"), "client_ip", "method")
+        .select(_from_stream_clock("window.start").alias("utc_hour"), "client_ip", "method")
     )
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
@@ -55,12 +68,12 @@ def raise_error_alerts(
     windows = (
         with_fields(with_line(messages))
         .where(matches(status, r"\d{3}"))
-        .select(*MESSAGE_KEY, "sent_at", status.startswith("5").alias("failed"))
-        .withWatermark("sent_at", disorder)
-        .dropDuplicates([*MESSAGE_KEY, "sent_at"])
-        .groupBy(F.window("sent_at", ALERT_WINDOW, ALERT_SLIDE))
+        .select(*MESSAGE_KEY, _to_stream_clock("sent_at").alias("clock"), status.startswith("5").alias("failed"))
+        .withWatermark("clock", disorder)
+        .dropDuplicates([*MESSAGE_KEY, "clock"])
+        .groupBy(F.window("clock", ALERT_WINDOW, ALERT_SLIDE))
         .agg(F.count("*").alias("requests"), F.count_if("failed").alias("errors"))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .withColumns({f"window_{border}": _from_stream_clock(f"window.{border}") for border in ("start", "end")})
         .drop("window")
     )
 

@@ -72,9 +72,9 @@ _METHOD_COUNTS = _numbers("no_get", "no_post", "no_head")
 _BY_DAY = {"log_date": "date"}
 _BY_SENT_DAY = {"sent_date": "date"}
 
-# The three layers and the two aggregates.
+# The three layers and the two aggregates. The first two are only ever read whole; those for consumers lie by day.
 RAW = Table("raw_log_details", _ROW_ID | _texts(*RAW_TEXT))
-CLEANSED = Table("cleansed_log_details", _ROW_ID | _texts(*CLEANSED_TEXT), partition=_BY_DAY)
+CLEANSED = Table("cleansed_log_details", _ROW_ID | _texts(*CLEANSED_TEXT))
 CURATED = Table(
     "curated_log_details",
     CLEANSED.columns | {"status_code": "int"},
@@ -92,9 +92,10 @@ ACROSS_DEVICE = Table(
 )
 MAIN_TABLES = (RAW, CLEANSED, CURATED, PER_DEVICE, ACROSS_DEVICE)
 
-# A raw layer that grows bit by bit is laid out by arrival and remembers where each row came from.
+# Layers that grow bit by bit are partitioned too, and their raw rows remember where they came from.
 RAW_FROM_FILES = replace(RAW, bookkeeping=_texts("source_file"), partition=_numbers("load_no"))
 RAW_FROM_TOPIC = replace(RAW, bookkeeping=_numbers(*MESSAGE_KEY), partition=_BY_SENT_DAY)
+CLEANSED_BY_DAY = replace(CLEANSED, partition=_BY_DAY)
 SEEN_REQUESTS = Table("seen_requests", {"fingerprint": "binary"}, partition=_BY_DAY)
 FILE_LEDGER = Table(
     "file_ledger",
