@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.mock.logs import grow_log_files
 from logweir.models.crawlers import read_verdicts, score_crawlers
 from logweir.plans import deliveries
+from logweir.plans.compaction import GROWING_TABLES, compact
 from logweir.plans.exports import export_per_device
 from logweir.plans.file_loads import load_new_files
 from logweir.plans.full_run import load_table, row_counts, run_lake
@@ -32,6 +33,7 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Settings, Arguments], DataFrame | None]
 
 _TABLES = {table.name: table for table in MAIN_TABLES}
+_GROWING_TABLES = {table.name: table for table in GROWING_TABLES}
 _DELIVERY_JOBS = {
     "merge": deliveries.merge_into_curated,
     "upsert": deliveries.upsert_per_device,
@@ -107,6 +109,11 @@ def _repair(spark: SparkSession, settings: Settings, _: Arguments) -> DataFrame:
     return repair_hours(lake, lake.read(LANDED_MESSAGES))
 
 
+def _compact(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
+    """merge the small files that increments left in a table"""
+    compact(settings.open_lake(spark), _GROWING_TABLES[arguments.table])
+
+
 def _counts(spark: SparkSession, settings: Settings, _: Arguments) -> DataFrame:
     """count the rows of the five tables"""
     return row_counts(settings.open_lake(spark))
@@ -169,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream_files.add_argument("folder")
     stream_files.add_argument("--every", help=every)
     add("repair", _repair)
+    add("compact", _compact).add_argument("table", choices=_GROWING_TABLES)
     add("counts", _counts)
     add("check", _check)
     add("export", _export).add_argument("folder")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from logweir.functions.addresses import is_ipv4, octets_of, shifted_address
 from logweir.functions.draws import DEFAULT_SEED, draw, pick
-from logweir.functions.lines import QUOTED_TEXT, log_time_of
+from logweir.functions.lines import QUOTED_TEXT
 from logweir.functions.requests import COUNTED_METHODS
-from logweir.functions.times import HOUR, format_log_time, parse_log_time
+from logweir.functions.times import HOUR, format_log_time
 from logweir.operators.parsing import with_fields
 from logweir.operators.projection import with_computed
+from logweir.operators.timeline import with_line_time
 from logweir.sources.snapshot import read_table
 
 METHODS = list(COUNTED_METHODS.values())
@@ -29,8 +30,7 @@ _SHIFTED_PARTS = (
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``client_ip``, ``second`` and ``usable``: whether the line has an IPv4 client, a time and a request."""
-    fields = with_computed(with_fields(lines), bare_time=log_time_of(F.col("log_time")))
-    timed = with_computed(fields, second=parse_log_time(F.col("bare_time")))
+    timed = with_line_time(with_fields(lines))
     usable = is_ipv4(F.col("client_ip")) & F.col("second").isNotNull() & F.col("request_line").isNotNull()
     return timed.select(*lines.columns, "client_ip", "second", usable.eqNullSafe(True).alias("usable"))
 

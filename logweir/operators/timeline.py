@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.lines import log_time_of
 from logweir.functions.times import HOUR, floor_to, parse_hour_label, parse_layer_time, parse_log_time, to_date
 from logweir.operators.projection import with_computed
 
@@ -20,6 +21,11 @@ def with_log_time(raw: DataFrame) -> DataFrame:
     return with_time(raw, parse_log_time(F.col("datetime")))
 
 
+def with_line_time(fields: DataFrame) -> DataFrame:
+    """`with_time` for the fields of lines."""
+    return with_log_time(fields.withColumn("datetime", log_time_of(F.col("log_time"))))
+
+
 def with_layer_time(details: DataFrame) -> DataFrame:
     """`with_time` for cleansed or curated rows."""
     return with_time(details, parse_layer_time(F.col("datetime")))

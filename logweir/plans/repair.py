@@ -26,5 +26,5 @@ def repair_hours(lake: Lake, messages: DataFrame) -> DataFrame:
     missed = F.count_if(~F.col("on_time")).alias("missed_requests")
     totals = total_utc_hours(distinct_timed_requests(messages), missed)
     corrected = checkpoint(totals.where(F.col("missed_requests") > 0))
-    Journal(lake, "repairs").apply_anew(lambda change: change.upsert(UTC_HOURS, corrected, ["utc_hour"]))
+    Journal(lake, "repairs").apply_anew("repair", lambda change: change.upsert(UTC_HOURS, corrected, ["utc_hour"]))
     return corrected

@@ -16,9 +16,10 @@ from logweir.operators.timeline import timed_counts, timed_requests, with_label_
 from logweir.plans import deliveries, layer_loads
 from logweir.plans.exports import export_per_device, read_export
 from logweir.plans.file_loads import load_new_lines
-from logweir.plans.full_run import run_lake
+from logweir.plans.full_run import load_table, run_lake
 from logweir.plans.lookups import check_consumption, first_per_device_rows
 from logweir.plans.validation import faulty_lines, validate_lines
+from logweir.quality.copies import audit_copies
 from logweir.session import run_together
 from logweir.settings import Settings, scratch_settings
 from logweir.sources.files import read_csv, write_csv, write_lines
@@ -26,7 +27,7 @@ from logweir.sources.lake import Lake, clustered
 from logweir.sources.scratch import checkpoint, scratch_folder
 from logweir.sources.snapshot import read_table, table_location
 from logweir.sources.topic import to_payloads
-from logweir.tables import ACROSS_DEVICE, CLEANSED, CURATED, FILE_LEDGER, PER_DEVICE, RAW, Table
+from logweir.tables import ACROSS_DEVICE, CLEANSED, CURATED, FILE_LEDGER, PER_DEVICE, RAW, RAW_REJECTS, Table
 
 DELIVERY_NAME = "snapshot"
 
@@ -44,6 +45,13 @@ def cleansed_layer_load(spark: SparkSession, snapshot: str) -> DataFrame:
     return _stored(_load_from_csv(spark, snapshot, RAW, layer_loads.load_cleansed), CLEANSED)
 
 
+def cleansed_rejects(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The distinct raw rows that the cleansed load sets aside, with the reason."""
+    lake = _lake_only(spark)
+    layer_loads.load_rejects(lake, read_table(spark, snapshot, RAW.name))
+    return _stored(lake, RAW_REJECTS)
+
+
 def curated_layer_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """The curated table after loading the cleansed layer from its CSV folder."""
     return _stored(_load_from_csv(spark, snapshot, CLEANSED, layer_loads.load_curated), CURATED)
@@ -160,6 +168,16 @@ def warehouse_roundtrip(spark: SparkSession, snapshot: str) -> DataFrame:
     return warehouse.read(spark, CURATED)
 
 
+def layer_copies_audit(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Whether the CSV and warehouse copies equal their tables, after loading the curated table and its counts."""
+    settings = scratch_settings(spark)
+    lake = settings.open_lake(spark)
+    layer_loads.load_curated(lake, read_table(spark, snapshot, CLEANSED.name))
+    for table in (PER_DEVICE, ACROSS_DEVICE):
+        load_table(lake, table, settings)
+    return audit_copies(lake, (CURATED, PER_DEVICE, ACROSS_DEVICE))
+
+
 def single_file_export(spark: SparkSession, snapshot: str) -> DataFrame:
     """The per-device rows as they are read back from one exported CSV file, with their place in it."""
     folder = f"{scratch_folder(spark, 'export')}/per_device"

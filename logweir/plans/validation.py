@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.lines import is_blank, log_time_of
+from logweir.functions.lines import is_blank
 from logweir.functions.requests import NOT_LOGGED, method_of, target_of
 from logweir.functions.sizes import is_byte_count
 from logweir.functions.text import matches
 from logweir.operators.layers import BAD_TIME
 from logweir.operators.parsing import with_fields
-from logweir.operators.projection import with_computed
-from logweir.operators.timeline import with_log_time
+from logweir.operators.timeline import with_line_time
 from logweir.session import run_together
 from logweir.sources.lake import Lake, clustered
 from logweir.tables import ACCEPTED_LINES, QUARANTINED_LINES
@@ -33,7 +32,7 @@ def _first_fault() -> Column:
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason``, null for a sound line, and ``rejected``, true if it cannot reach the cleansed layer."""
-    parsed = with_log_time(with_computed(with_fields(lines), datetime=log_time_of(F.col("log_time"))))
+    parsed = with_line_time(with_fields(lines))
     return parsed.select(*lines.columns, _first_fault().alias("reason"), F.col("second").isNull().alias("rejected"))
 
 

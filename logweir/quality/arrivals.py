@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweir.operators.messages import with_line
+from logweir.functions.text import commonest
+from logweir.functions.times import DAY, HOUR, MINUTE, hour_of_day, to_date
+from logweir.operators.messages import with_line, with_timing
+from logweir.operators.parsing import with_fields
+from logweir.operators.timeline import with_line_time
 from logweir.sources.snapshot import read_table
 from logweir.tables import MESSAGE_KEY
 
+LAG_LIMITS = {"over_a_minute": MINUTE, "over_ten_minutes": 10 * MINUTE, "over_an_hour": HOUR, "over_a_day": DAY}
 # Offsets are summarised in blocks of 2^16, those in blocks of 2^36, and those per partition.
 _BLOCK_BITS = (16, 36)
 
@@ -73,6 +78,62 @@ def unite_lines(file_lines: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def audit_files(lines: DataFrame) -> DataFrame:
+    """Per log file, the day that most of its lines belong to and how far it departs from a whole log of that day.
+
+    Many ``silent_hours`` point to a file that was cut short, and many ``stray_lines``, those of other days, to a
+    backlog or a wrong clock.
+    """
+    timed = with_line_time(with_fields(lines))
+    hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day(F.col("second")))
+    days = timed.groupBy("source_file", "log_date").agg(
+        F.count("*").alias("lines"), F.bit_count(F.bit_or(hour_bit)).alias("hours")
+    )
+    is_timed, day_lines = F.col("log_date").isNotNull(), F.col("lines")
+    files = days.groupBy("source_file").agg(
+        F.sum(day_lines).alias("lines"),
+        F.sum(F.when(is_timed, 0).otherwise(day_lines)).alias("untimed_lines"),
+        commonest(F.when(is_timed, F.struct("log_date", "lines", "hours")), day_lines).alias("main_day"),
+    )
+    return files.withColumns(
+        {
+            "main_date": F.col("main_day.log_date"),
+            "stray_lines": F.col("lines") - F.col("untimed_lines") - F.zeroifnull("main_day.lines"),
+            "silent_hours": 24 - F.zeroifnull("main_day.hours"),
+        }
+    ).drop("main_day")
+
+
+def measure_lag(messages: DataFrame) -> DataFrame:
+    """Per UTC day of sending, how many messages came before their request and how many later than each limit.
+
+    It shows what `logweir.streaming.windows.publish_closed_hours` would miss with a shorter or longer wait.
+    """
+    delay = F.col("delay_ms")
+    return (
+        with_timing(messages)
+        .select(*MESSAGE_KEY, to_date(F.unix_seconds("sent_at")).alias("sent_date"), delay)
+        .distinct()
+        .groupBy("sent_date")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(delay < 0).alias("early"),
+            *(F.count_if(delay > seconds * 1000).alias(name) for name, seconds in LAG_LIMITS.items()),
+            F.max(delay).alias("longest_delay_ms"),
+        )
+    )
+
+
+def log_file_audit(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Each log file checked for silent hours and for lines without a time or from other days."""
+    return audit_files(read_table(spark, snapshot, "access_lines"))
+
+
+def topic_delivery_lag(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How long each day's messages took from the request to the topic."""
+    return measure_lag(read_table(spark, snapshot, "topic_messages"))
+
+
 def topic_offset_audit(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each topic partition audited for lost, redelivered and resent messages."""
     return audit_offsets(read_table(spark, snapshot, "topic_messages"))

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from logweir.models import clusters, forecast, outliers, routes
 from logweir.operators import layers, parsing, row_ids
-from logweir.quality import arrivals, raw_layer
+from logweir.quality import arrivals, copies, raw_layer
 from logweir.reports import clients, estimates, journeys, link_graph, referrers, statuses, traffic
 from logweir.settings import Settings
 from logweir.sources.files import read_log_files
 from logweir.sources.lake import Lake
-from logweir.tables import CLEANSED, CURATED, LANDED_MESSAGES, PER_DEVICE, RAW, Table
+from logweir.tables import CLEANSED, CURATED, LANDED_MESSAGES, PER_DEVICE, RAW, RAW_REJECTS, Table
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,7 @@ REPORTS: dict[str, Report] = {
     "client_profile": _on(CURATED, clients.profile_clients),
     "client_peak_rate": _on(CURATED, clients.find_peak_rates),
     "rolling_active_clients": _on(CURATED, clients.count_active_clients),
+    "gateway_devices": lambda inputs: clients.look_behind_gateways(inputs.lines()),
     # Statuses
     "client_method_status_counts": _on(CURATED, statuses.count_by_method_and_status),
     "hourly_status_classes": _on(CURATED, statuses.count_status_classes),
@@ -91,9 +92,13 @@ REPORTS: dict[str, Report] = {
     "duplicate_groups": _on(RAW, raw_layer.find_duplicates),
     "cleanup_collisions": lambda inputs: raw_layer.find_collisions(inputs.lines()),
     "topic_offset_audit": _on(LANDED_MESSAGES, arrivals.audit_offsets),
+    "topic_delivery_lag": _on(LANDED_MESSAGES, arrivals.measure_lag),
+    "log_file_audit": lambda inputs: arrivals.audit_files(inputs.lines()),
+    "layer_copies_audit": lambda inputs: copies.audit_copies(inputs.lake),
     "union_file_and_topic_lines": lambda inputs: arrivals.unite_lines(inputs.lines(), inputs.table(LANDED_MESSAGES)),
     # Other views of the rows
     "parse_access_log": lambda inputs: parsing.parse_lines(inputs.lines()),
+    "cleansed_rejects": lambda inputs: inputs.table(RAW_REJECTS),
     "dense_row_ids": _on(CURATED, row_ids.number_by_time),
     "fill_missing_for_display": _on(CLEANSED, layers.mark_missing),
 }

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.addresses import is_ipv4
-from logweir.functions.requests import counted_requests, is_failure, method_sums
+from logweir.functions.requests import NOT_LOGGED, counted_requests, is_failure, method_sums
 from logweir.functions.sizes import kb_bytes
 from logweir.functions.text import commonest
 from logweir.functions.times import DAY, MINUTE, floor_to, to_wall_time
 from logweir.operators.ordering import top_per_group
-from logweir.operators.timeline import timed_client_requests, timed_counts
+from logweir.operators.parsing import with_fields
+from logweir.operators.projection import with_computed
+from logweir.operators.timeline import timed_client_requests, timed_counts, with_line_time
 from logweir.sources.snapshot import read_table
 
 WEEK_DAYS = 7
@@ -153,6 +155,37 @@ def follow_cohorts(per_device: DataFrame) -> DataFrame:
     )
 
 
+def look_behind_gateways(lines: DataFrame) -> DataFrame:
+    """Per day and client that forwards requests for others, how many it forwards and for how many devices.
+
+    The layers drop the forwarded-for field, so their counts take a gateway for one device. A device is the first
+    address in that field. Copies of a line count once.
+    """
+    device = F.trim(F.substring_index("forwarded_for", ",", 1))
+    forwarded = with_computed(with_fields(lines.select("line")), device=device).where(
+        F.col("client_ip").isNotNull() & ~F.col("device").isin("", NOT_LOGGED)
+    )
+    devices = (
+        with_line_time(forwarded)
+        .where(F.col("second").isNotNull())
+        .select("line", "log_date", F.col("client_ip").alias("gateway"), "device")
+        .distinct()
+        .groupBy("log_date", "gateway", "device")
+        .count()
+    )
+    return devices.groupBy("log_date", "gateway").agg(
+        F.sum("count").alias("requests"),
+        F.count("*").alias("devices"),
+        commonest(F.col("device"), F.col("count")).alias("top_device"),
+        F.max("count").alias("top_requests"),
+    )
+
+
+def gateway_devices(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How many devices each gateway hides from the per-device counts."""
+    return look_behind_gateways(read_table(spark, snapshot, "access_lines"))
+
+
 def top_clients_per_day(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each day's ten busiest clients and their share of its traffic."""
     return rank_clients(read_table(spark, snapshot, "device_hour_history"))

@@ -68,7 +68,7 @@ def update_reach(lake: Lake, curated: DataFrame) -> DataFrame:
     def store(change: Change) -> None:
         change.upsert(REACH_SKETCHES, change.stage("days", lambda: sketch_reach(curated)), ["log_date"])
 
-    Journal(lake, "reach").apply_anew(store)
+    Journal(lake, "reach").apply_anew("update", store)
     return estimate_reach(lake.read(REACH_SKETCHES))
 
 

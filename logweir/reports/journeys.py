@@ -9,7 +9,6 @@ from logweir.operators.joins import with_share
 from logweir.operators.ordering import with_previous
 from logweir.operators.spans import SESSION_PAUSE, activity_spans, merge_spans
 from logweir.operators.timeline import timed_client_requests
-from logweir.sources.scratch import checkpoint
 from logweir.sources.snapshot import read_table
 
 # Several people can share an address; the agent helps to tell them apart.
@@ -46,7 +45,7 @@ def count_moves(curated: DataFrame, pause: int = SESSION_PAUSE) -> DataFrame:
         .groupBy(F.col("previous.path").alias("from_path"), F.col("path").alias("to_path"))
         .agg(F.count("*").alias("moves"))
     )
-    return with_share(checkpoint(moves), ["from_path"], ["to_path"], "moves", "from_share")
+    return with_share(moves, ["from_path"], ["to_path"], "moves", "from_share")
 
 
 def count_funnel(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from logweir.functions.requests import is_answered, is_server_error
 from logweir.functions.times import DAY, HOUR, MINUTE, floor_to, format_hour_label, to_wall_time
-from logweir.operators.joins import narrow_to, with_share
+from logweir.operators.joins import narrow_to
 from logweir.operators.timeline import timed_requests
-from logweir.sources.scratch import checkpoint, checkpoint_and_count
+from logweir.sources.scratch import checkpoint_and_count
 from logweir.sources.snapshot import read_table
 
 STATUS_CLASSES = {"no_2xx": 200, "no_3xx": 300, "no_4xx": 400, "no_5xx": 500}
@@ -21,8 +21,9 @@ def count_by_method_and_status(curated: DataFrame) -> DataFrame:
     counts = curated.groupBy("client_ip", "method", "status_code").agg(
         F.count("*").alias("requests"), F.count_if(F.col("referer_present") == "Y").alias("with_referrer")
     )
-    # A scanner can send any text as its method, so even these counts are not bounded per client.
-    return with_share(checkpoint(counts), ["client_ip"], ["method", "status_code"], "requests", "client_share")
+    # The window sees one row per method and status that a client used, however many requests it sent.
+    client_requests = F.sum("requests").over(Window.partitionBy("client_ip"))
+    return counts.withColumn("client_share", F.col("requests") / client_requests)
 
 
 def count_status_classes(curated: DataFrame) -> DataFrame:

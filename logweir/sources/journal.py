@@ -113,10 +113,12 @@ class Journal:
             own_folder.remove()
         return True
 
-    def apply_anew(self, job: Callable[[Change], object]) -> None:
-        """Run a job that is harmless to repeat, after using it to finish an earlier run that stopped midway."""
-        for name in filter(None, [self.unfinished(), uuid.uuid4().hex]):
-            self.apply(name, job)
+    def apply_anew(self, label: str, job: Callable[[Change], object]) -> None:
+        """Run a job that is harmless to repeat, after finishing a run with the same label that stopped midway."""
+        unfinished = self.unfinished()
+        if unfinished and unfinished.rpartition("-")[0] == label:
+            self.apply(unfinished, job)
+        self.apply(f"{label}-{uuid.uuid4().hex}", job)
 
     def close(self, name: str) -> None:
         """Record that the change needs no further attempt."""

@@ -36,7 +36,7 @@ class Warehouse(ABC):
 
     @abstractmethod
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
-        """In a table that the lake keeps by day, replace the given days. Each of them must have rows."""
+        """Replace the rows whose time text starts with one of the given days. Each day must have rows."""
 
     def publish(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's content by stored rows, and fail unless all of them arrived once."""
@@ -80,7 +80,7 @@ class FolderWarehouse(Warehouse):
         if self._folder_columns(table):
             self._save(table, rows, "overwrite", partitionOverwriteMode="dynamic")
             return
-        other_days = self.read(rows.sparkSession, table).where(f"({_on_days(_time_column(table), days)}) IS NOT TRUE")
+        other_days = self.read(rows.sparkSession, table).where(f"({on_days(_time_column(table), days)}) IS NOT TRUE")
         self.write(table, materialize(other_days.unionByName(rows.select(*table.columns))), "overwrite")
 
     def _save(self, table: Table, rows: DataFrame, mode: str, **options: str) -> None:
@@ -111,7 +111,7 @@ class ConnectorWarehouse(Warehouse):
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         self._save(table, rows.limit(0), "append")
-        removal = f"DELETE FROM {self.name_of(table)} WHERE {_on_days(_time_column(table), days)}"
+        removal = f"DELETE FROM {self.name_of(table)} WHERE {on_days(_time_column(table), days)}"
         self._save(table, rows, "append", preactions=removal)
 
     def _load(self, spark: SparkSession, table: Table, **options: object) -> DataFrame:
@@ -152,7 +152,7 @@ class JdbcWarehouse(ConnectorWarehouse):
         self._move_in(table, rows, replacing=sent_before if resumed else None)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
-        self._move_in(table, rows, replacing=_on_days(f'"{_time_column(table)}"', days))
+        self._move_in(table, rows, replacing=on_days(f'"{_time_column(table)}"', days))
 
     def _side_table(self, table: Table) -> Table:
         return replace(table, name=f"{self.name_of(table)}_incoming")
@@ -190,5 +190,6 @@ def _time_column(table: Table) -> str:
     return "day_hour" if "day_hour" in table.columns else "datetime"
 
 
-def _on_days(column: str, days: Collection[date]) -> str:
+def on_days(column: str, days: Collection[date]) -> str:
+    """A condition, in SQL that Spark and any warehouse understand, that the column starts with one of the days."""
     return " OR ".join(f"{column} LIKE '{day:%m/%d}/{day.year:04d}%'" for day in sorted(days)) or "1 = 0"

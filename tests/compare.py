@@ -7,7 +7,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from logweir.sources.lake import Lake
 from logweir.sources.snapshot import SNAPSHOT_COLUMNS, table_location
+from logweir.tables import Table
 
 
 def run_sql(statement: str, snapshot: str) -> pa.Table:
@@ -22,6 +24,21 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(_tuples(_without_zones(rows.toArrow())))
 
 
+def content(lake: Lake, table: Table) -> Counter:
+    """A table's rows without their ids, which are checked to be distinct."""
+    rows = lake.read(table).select(*table.columns).toArrow()
+    if "row_id" in table.columns:
+        ids = rows["row_id"].to_pylist()
+        assert None not in ids and len(set(ids)) == len(ids)
+        rows = rows.drop_columns("row_id")
+    return Counter(_tuples(_without_zones(rows)))
+
+
+def assert_warehouse_agrees(lake: Lake, *tables: Table) -> None:
+    for table in tables:
+        assert bag(lake.warehouse.read(lake.spark, table)) == bag(lake.read(table).select(*table.columns)), table.name
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names, types and rows in any order; doubles may differ in their last digits."""
     actual, expected = _without_zones(actual), _without_zones(expected)

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from logweir.plans.full_run import run_lake
 from logweir.session import build_session
 from logweir.settings import Settings, scratch_settings
 from logweir.sources.lake import Lake
-from tests.made_up import write_awkward_snapshot, write_snapshot
+from tests.made_up import LOG_FILES, write_awkward_snapshot, write_log, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -59,3 +62,13 @@ def settings(spark: SparkSession) -> Settings:
 @pytest.fixture
 def lake(spark: SparkSession, settings: Settings) -> Lake:
     return settings.open_lake(spark)
+
+
+@pytest.fixture(scope="session")
+def loaded_lake(spark: SparkSession) -> Lake:
+    """The lake of an undisturbed full run on `LOG_FILES`. Tests only read it."""
+    settings = scratch_settings(spark)
+    for name, lines in LOG_FILES.items():
+        write_log(settings.log_folder, name, lines)
+    run_lake(spark, settings)
+    return settings.open_lake(spark)

@@ -40,6 +40,14 @@ def log_line(client: str = "10.0.0.1", second: int = 0, request: str = "GET /",
     return f'{client} - - [{log_time(at(second))} +0000] "{request} HTTP/1.1" {status} 512 "-" "Navix/5.0 (w64)" "-"'
 
 
+# Copies within and across files, a late line, two years, an uncounted method and lines that cannot be used.
+LOG_FILES = {
+    "a.log": [log_line(second=-1), log_line(), log_line(), log_line("10.0.0.2", 5, "POST /a-b"), "", "junk"],
+    "b é.log": [log_line(), log_line("10.0.0.2", 5, "POST /ab"), log_line("10.0.0.3", 3600, "PUT /"), "junk"],
+    "c.log": [log_line(second=-2, request="HEAD /", status="-"), log_line(second=86_400), log_line(second=-1)],
+}
+
+
 def message(offset: int, line: str | None, sent: float, partition: int = 0) -> tuple:
     return partition, offset, at(sent).replace(tzinfo=UTC), None if line is None else f"{line}\n"
 
