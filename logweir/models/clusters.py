@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.draws import DEFAULT_SEED
+from logweir.functions.literals import literal_array
 from logweir.functions.requests import COUNTED_METHODS, method_sums
 from logweir.session import run_together
 from logweir.sources.scratch import checkpoint_and_count
@@ -32,12 +33,13 @@ def cluster_clients(per_device: DataFrame, kinds: int = 5, seed: int = DEFAULT_S
     point = F.array(*(F.log1p(F.greatest(F.col(name), F.lit(0))) for name in MEASURES))
     weighted = clients.groupBy(point.alias("point")).agg(F.count("*").alias("clients")).sortWithinPartitions("point")
     points, point_count = checkpoint_and_count(weighted.select(array_to_vector("point").alias("features"), "clients"))
-    if not point_count:
-        return clients.withColumn("cluster_id", F.lit(0))
-    starts = [
-        KMeans(k=kinds, weightCol="clients", predictionCol="cluster_id", seed=seed + start, tol=1e-3, maxIter=50)
-        for start in range(STARTS)
-    ]
+    if point_count <= kinds:
+        known = sorted(row.features.tolist() for row in points.collect())
+        place = F.array_position(literal_array(known, "array<double>"), point)
+        return clients.withColumn("cluster_id", place.cast("int") - 1)
+    k_means = partial(KMeans, k=kinds, weightCol="clients", predictionCol="cluster_id", tol=1e-3, maxIter=50)
+    # With fewer seeding steps than kinds, a few far points can leave Spark short of centres, and it then fails.
+    starts = [k_means(seed=seed + start, initSteps=kinds) for start in range(STARTS)]
     models = run_together(per_device.sparkSession, *(partial(start.fit, points) for start in starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(clients.withColumn("features", array_to_vector(point))).drop("features")

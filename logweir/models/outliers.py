@@ -13,11 +13,12 @@ from logweir.sources.snapshot import read_table
 SIGNALS = ("requests", "no_referrer", "post", "head", "odd_method", "not_found", "refused", "no_agent")
 # Counts are compared in steps of a quarter of a doubling, so a signal has at most 253 levels.
 LEVELS_PER_DOUBLING = 4
-# An hour is flagged if signals like its own would, were they independent, come together once in a million hours.
-FLAG_SCORE = 6.0
+# The share of all device hours that is flagged for review, at most.
+REVIEW_SHARE = 0.01
+SCORE_DECIMALS = 2
 
 
-def score_device_hours(curated: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
+def score_device_hours(curated: DataFrame, review_share: float = REVIEW_SHARE) -> DataFrame:
     """Score each client's hours by how rare their counts are, and name the rarest as ``main_signal``.
 
     A signal's surprise is minus the decimal logarithm of the share of all device hours in which it is at least as
@@ -29,13 +30,16 @@ def score_device_hours(curated: DataFrame, flag_score: float = FLAG_SCORE) -> Da
     tables = _surprise_tables(hours.withColumns(levels))
     surprises = {name: F.get(literal_array(tables[name], "double"), levels[name]) for name in SIGNALS}
     rarest = F.greatest(*(F.struct(surprises[name].alias("surprise"), F.lit(name).alias("name")) for name in SIGNALS))
-    return hours.select(
+    scored = hours.select(
         format_hour_label(F.col("hour")).alias("day_hour"),
         "client_ip",
         "requests",
-        sum(surprises.values()).alias("score"),
+        F.round(sum(surprises.values()), SCORE_DECIMALS).alias("score"),
         F.when(rarest["surprise"] > 0, rarest["name"]).alias("main_signal"),
-    ).withColumn("flagged", F.col("score") >= flag_score)
+    )
+    # Rounded scores take a few thousand values at most, and an exact percentile keeps one count for each.
+    (highest_usual,) = scored.agg(F.percentile("score", 1 - review_share)).first()
+    return scored.withColumn("flagged", F.col("score") > F.lit(highest_usual))
 
 
 def _surprise_tables(levels: DataFrame) -> dict[str, list[float]]:

@@ -20,5 +20,9 @@ def has_sql(function: Callable) -> bool:
 
 
 def sql_for(function: Callable) -> str:
-    """One self-contained statement: the shared relations followed by the function's own query."""
-    return f"{_SHARED_RELATIONS.read_text()}SELECT * FROM (\n{_statement_file(function).read_text()})"
+    return with_shared_relations(_statement_file(function).read_text())
+
+
+def with_shared_relations(query: str) -> str:
+    """One self-contained statement: the shared relations followed by a query that uses them."""
+    return f"{_SHARED_RELATIONS.read_text()}SELECT * FROM (\n{query})"

@@ -10,7 +10,7 @@ from logweir.functions.requests import path_of
 from logweir.operators.joins import narrow_to
 from logweir.operators.projection import with_computed
 from logweir.reports.referrers import DEFAULT_HOST
-from logweir.sources.scratch import cached, checkpoint, checkpoint_and_count
+from logweir.sources.scratch import cached, checkpoint, checkpoint_and_count, materialize
 from logweir.sources.snapshot import read_table
 
 HOME_PAGE = "/"
@@ -51,16 +51,18 @@ def page_rank(links: DataFrame, iterations: int = ITERATIONS, links_per_shard: i
     """
     links = checkpoint(links)
     node = F.when(F.col("out_links") > 0, F.monotonically_increasing_id()).otherwise(_DEAD_ENDS)
-    paths, path_count = checkpoint_and_count(linked_paths(links).withColumn("node", node))
+    paths = checkpoint(linked_paths(links).withColumn("node", node))
+    path_count, node_count = paths.agg(F.count("*"), F.count_if(F.col("out_links") > 0) + 1).first()
     if not path_count:
         return paths.drop("node").withColumn("score", F.lit(0.0))
 
     sources = paths.select(F.col("path").alias("source"), "node", (1 / F.nullifzero("out_links")).alias("share"))
     flows = checkpoint(links.join(sources, "source").select("node", F.col("target").alias("path"), "share"))
-    scores = _iterate(_lumped_edges(flows, paths, path_count), iterations - 1, links_per_shard)
+    edges = _lumped_edges(flows, paths, path_count)
+    scores = _iterate(edges, iterations - 1, links_per_shard if node_count > links_per_shard else None)
 
     dead_ends = scores.where(F.col("node") == _DEAD_ENDS).first()
-    even_part = (1 - DAMPING + DAMPING * (dead_ends.score if dead_ends else 0)) / path_count
+    even_part = (1 - DAMPING + DAMPING * dead_ends.score) / path_count
     received = flows.join(scores, "node").groupBy("path").agg(F.sum(F.col("share") * F.col("score")).alias("received"))
     score = even_part + DAMPING * F.coalesce("received", F.lit(0.0))
     return paths.join(received, "path", "left").select("path", "in_links", "out_links", score.alias("score"))
@@ -70,36 +72,44 @@ def _lumped_edges(flows: DataFrame, paths: DataFrame, path_count: int) -> DataFr
     """The ``share`` of its score that each ``node`` passes to each ``next_node``."""
     targets = paths.select("path", F.col("node").alias("next_node"))
     spread = targets.withColumns({"node": F.lit(_DEAD_ENDS), "share": F.lit(1 / path_count)})
-    edges = flows.join(targets, "path").unionByName(spread)
+    # The dead ends' node also hands out the part that ignores links, so it needs a score even if there are none.
+    no_share = spread.withColumns({"next_node": F.lit(_DEAD_ENDS), "share": F.lit(0.0)})
+    edges = flows.join(targets, "path").unionByName(spread).unionByName(no_share)
     return edges.groupBy("node", "next_node").agg(F.sum("share").alias("share"))
 
 
-def _iterate(edges: DataFrame, iterations: int, links_per_shard: int) -> DataFrame:
+def _iterate(edges: DataFrame, iterations: int, links_per_shard: int | None) -> DataFrame:
     """The nodes' scores. The edges are partitioned and sorted once; an iteration shuffles scores only.
 
     The dead ends' edge to a node carries that node's part of all paths, which is also its first score and, damped,
-    what it gets in every iteration regardless of links.
+    what it gets in every iteration regardless of links. Sharding costs a second shuffle of the scores, so
+    `links_per_shard` is None where no node needs it.
     """
-    shards = edges.groupBy("node").agg(F.ceil(F.count("*") / links_per_shard).alias("shards"))
+    key, receiver = ["node"], [F.col("next_node").alias("node")]
+    if links_per_shard:
+        edges, key, receiver = _in_shards(edges, links_per_shard), [*key, "shard"], [*receiver, "shards"]
     from_dead_ends = F.col("node") == _DEAD_ENDS
-    sharded = (
+    passed_on = F.col("share") * (DAMPING * F.col("score") + F.when(from_dead_ends, 1 - DAMPING).otherwise(0))
+    each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    with cached(edges.repartition(*key).sortWithinPartitions(*key)) as laid_out:
+        scores = checkpoint(laid_out.where(from_dead_ends).select(*receiver, F.col("share").alias("score")))
+        for done in range(1, iterations + 1):
+            senders = scores.select("node", each_shard, "score") if links_per_shard else scores
+            scores = laid_out.join(senders.hint("merge"), key).groupBy(*receiver).agg(F.sum(passed_on).alias("score"))
+            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                scores = checkpoint(scores)
+    return scores.select("node", "score")
+
+
+def _in_shards(edges: DataFrame, links_per_shard: int) -> DataFrame:
+    """Add the ``shard`` of its node that an edge falls in, and the number of ``shards`` of its next node."""
+    # Spark splits a crowded key of a join only if neither side comes straight from an aggregation on that key.
+    shards = materialize(edges.groupBy("node").agg(F.ceil(F.count("*") / links_per_shard).alias("shards")))
+    return (
         edges.join(shards, "node")
         .select("node", F.pmod(F.xxhash64("next_node"), "shards").alias("shard"), "next_node", "share")
         .join(shards.withColumnRenamed("node", "next_node"), "next_node")
-        .repartition("node", "shard")
-        .sortWithinPartitions("node", "shard")
     )
-    with cached(sharded) as sharded:
-        receiver = [F.col("next_node").alias("node"), "shards"]
-        scores = checkpoint(sharded.where(from_dead_ends).select(*receiver, F.col("share").alias("score")))
-        passed_on = F.col("share") * (DAMPING * F.col("score") + F.when(from_dead_ends, 1 - DAMPING).otherwise(0))
-        each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-        for done in range(1, iterations + 1):
-            senders = scores.select("node", each_shard, "score").hint("merge")
-            scores = sharded.join(senders, ["node", "shard"]).groupBy(*receiver).agg(F.sum(passed_on).alias("score"))
-            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                scores = checkpoint(scores)
-    return scores.drop("shards")
 
 
 def depths_from(links: DataFrame, start: str = HOME_PAGE) -> DataFrame:

@@ -44,6 +44,11 @@ def shop_snapshot(data_folder: Path) -> str:
     return str(data_folder / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_snapshot(data_folder: Path) -> str:
+    return str(data_folder / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_snapshot(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_snapshot(tmp_path_factory.mktemp("awkward"))
@@ -54,6 +59,11 @@ def empty_snapshot(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["shop_snapshot", "awkward_snapshot", "empty_snapshot"])
+def any_snapshot(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def settings(spark: SparkSession) -> Settings:
     return scratch_settings(spark)
@@ -66,7 +76,7 @@ def lake(spark: SparkSession, settings: Settings) -> Lake:
 
 @pytest.fixture(scope="session")
 def loaded_lake(spark: SparkSession) -> Lake:
-    """The lake of an undisturbed full run on `LOG_FILES`. Tests only read it."""
+    """The lake of an undisturbed full run on `LOG_FILES`. Tests leave its five tables unchanged."""
     settings = scratch_settings(spark)
     for name, lines in LOG_FILES.items():
         write_log(settings.log_folder, name, lines)
