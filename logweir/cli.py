@@ -15,7 +15,7 @@ from logweir.plans.exports import export_per_device
 from logweir.plans.file_loads import load_new_files
 from logweir.plans.full_run import load_table, row_counts, run_lake
 from logweir.plans.lookups import check_consumption, first_per_device_rows
-from logweir.plans.repair import repair_hours
+from logweir.plans.repair import repair_hours, repair_since
 from logweir.plans.validation import faulty_lines, validate_lines
 from logweir.report_menu import REPORTS, Inputs
 from logweir.session import build_session
@@ -103,10 +103,10 @@ def _stream_files(spark: SparkSession, settings: Settings, arguments: Arguments)
     feed_curated_from_files(settings.open_lake(spark), arguments.folder, interval=arguments.every).awaitTermination()
 
 
-def _repair(spark: SparkSession, settings: Settings, _: Arguments) -> DataFrame:
+def _repair(spark: SparkSession, settings: Settings, arguments: Arguments) -> DataFrame:
     """correct the published UTC hours that missed late or early messages"""
     lake = settings.open_lake(spark)
-    return repair_hours(lake, lake.read(LANDED_MESSAGES))
+    return repair_since(lake, arguments.since) if arguments.since else repair_hours(lake, lake.read(LANDED_MESSAGES))
 
 
 def _compact(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
@@ -175,7 +175,8 @@ def build_parser() -> argparse.ArgumentParser:
     stream_files = add("stream-files", _stream_files)
     stream_files.add_argument("folder")
     stream_files.add_argument("--every", help=every)
-    add("repair", _repair)
+    since = "repair only for the messages that were set aside as untimely from this day on"
+    add("repair", _repair).add_argument("--since", type=date.fromisoformat, help=since)
     add("compact", _compact).add_argument("table", choices=_GROWING_TABLES)
     add("counts", _counts)
     add("check", _check)

@@ -28,6 +28,11 @@ def _epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
 
 
+def _part(ascii_text: Column, start: int, length: int) -> Column:
+    """A substring by bytes, which spares counting characters."""
+    return ascii_text.cast("binary").substr(start, length).cast("string")
+
+
 def _seconds(year: Column, month: Column, day: Column, clock: Column) -> Column:
     iso = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), clock)
     return from_wall_time(iso.try_cast("timestamp_ntz"))
@@ -35,20 +40,20 @@ def _seconds(year: Column, month: Column, day: Column, clock: Column) -> Column:
 
 def _month_digits(log_time: Column) -> Column:
     """Folding the case is slow, so it is done only for a month that is not spelled in the usual way."""
-    name = log_time.substr(4, 3)
+    name = _part(log_time, 4, 3)
     as_spelled = F.nullifzero(F.find_in_set(name, F.lit(MONTHS)))
     return _two_digits(F.coalesce(as_spelled, F.find_in_set(ascii_lower(name), F.lit(MONTHS.lower()))))
 
 
 def parse_log_time(text: Column) -> Column:
     """Seconds of a log time; null unless it has exactly that form and names a real date and time."""
-    seconds = _seconds(text.substr(8, 4), _month_digits(text), text.substr(1, 2), text.substr(13, 8))
+    seconds = _seconds(_part(text, 8, 4), _month_digits(text), _part(text, 1, 2), _part(text, 13, 8))
     return F.when(matches(text, _LOG_TIME), seconds)
 
 
 def parse_layer_time(text: Column) -> Column:
     """Seconds of a layer time; null unless it has exactly that form and names a real date and time."""
-    seconds = _seconds(text.substr(7, 4), text.substr(1, 2), text.substr(4, 2), text.substr(12, 8))
+    seconds = _seconds(_part(text, 7, 4), _part(text, 1, 2), _part(text, 4, 2), _part(text, 12, 8))
     return F.when(matches(text, _LAYER_TIME), seconds)
 
 
@@ -59,7 +64,7 @@ def parse_hour_label(text: Column) -> Column:
 
 def parse_zone(text: Column) -> Column:
     """Seconds by which a zone such as ``+0530`` is ahead of UTC; null if malformed or beyond 18 hours."""
-    size = text.substr(2, 2).cast("int") * HOUR + text.substr(4, 2).cast("int") * MINUTE
+    size = _part(text, 2, 2).cast("int") * HOUR + _part(text, 4, 2).cast("int") * MINUTE
     return F.when(matches(text, _ZONE), F.when(text.startswith("-"), -1).otherwise(1) * size)
 
 
@@ -106,5 +111,5 @@ def format_log_time(seconds: Column) -> Column:
 def log_to_layer_time(valid_log_time: Column) -> Column:
     """Rewrite a log time that is known to be valid as a layer time."""
     text = valid_log_time
-    date = F.concat_ws("/", _month_digits(text), text.substr(1, 2), text.substr(8, 4))
-    return F.concat(date, F.lit(" "), text.substr(13, 8))
+    date = F.concat_ws("/", _month_digits(text), _part(text, 1, 2), _part(text, 8, 4))
+    return F.concat(date, F.lit(" "), _part(text, 13, 8))

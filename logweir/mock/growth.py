@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 SHIFT_ONE_IN = 10
 # The first attempt runs this many generations, which double a log.
 FIRST_GENERATIONS = 8
+LINES_PER_TASK = 500_000
 
 
 def replace_with_duplicates(lines: DataFrame, percentage: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -36,9 +37,9 @@ def grow_log(lines: DataFrame, target: int | None = None, percentage: int = 10,
     """
     _check_percentage(percentage)
     originals = shiftable(lines.groupBy("line").agg(F.min("line_id").alias("origin_line_id")))
-    generations = FIRST_GENERATIONS
+    ancestors, generations = originals, FIRST_GENERATIONS
     while True:
-        pool = _store_with_lots(_breed(originals, generations, seed), seed)
+        pool = _store_with_lots(_breed(ancestors, generations, seed), seed)
         born = dict(sorted(pool.groupBy("generation").count().collect()))
         usable, size = born.get(0, 0), sum(born.values())
         if usable <= SHIFT_ONE_IN:
@@ -51,6 +52,9 @@ def grow_log(lines: DataFrame, target: int | None = None, percentage: int = 10,
             return _with_duplicates(pool.where(F.col("generation") <= last).drop("generation"), wanted, percentage)
         # A line has only three variants per step, so before long a log grows in proportion to the generations.
         generations = math.ceil(generations * max(wanted / size, 1.5))
+        # Spark sizes tasks by their input, and would leave a small sample to one task however far it grows.
+        tasks = max(wanted // LINES_PER_TASK, lines.sparkSession.sparkContext.defaultParallelism)
+        ancestors = originals.repartition(tasks, "line")
 
 
 def _breed(originals: DataFrame, generations: int, seed: int) -> DataFrame:
@@ -85,7 +89,8 @@ def _births(generations: int, seed: int) -> Column:
 
         def birth_from(parent: int, child: int) -> Column:
             drawn = draw(seed, f"wait {parent} {child}", "family", step)
-            return F.get(parents, parent) + tries_until(SHIFT_ONE_IN * len(METHODS), drawn)
+            born = F.get(parents, parent)
+            return F.when(born < generations, born + tries_until(SHIFT_ONE_IN * len(METHODS), drawn))
 
         children = F.array(*(F.least(*(birth_from(parent, child) for parent in variants)) for child in variants))
         return F.when(F.array_min(parents) < generations, F.array_append(births, children)).otherwise(births)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.session import shuffle_partitions
+
 # Hashes are 8 bytes each, so the largest broadcast takes a few tens of megabytes on an executor.
 MAX_BROADCAST_HASHES = 1_000_000
 
@@ -37,7 +39,7 @@ def with_share(counts: DataFrame, group: Sequence[str], member: Sequence[str], m
     A window over the group, or a join with its total, would bring a crowded group into one task. Here its members
     are dealt to slices, the window runs over the slices' sums, and each slice is joined with its copy of the total.
     """
-    slices = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = shuffle_partitions(counts.sparkSession)
     dealt, key = counts.withColumn("slice", F.pmod(F.xxhash64(*member), F.lit(slices))), [*group, "slice"]
     totals = dealt.groupBy(*key).agg(F.sum(F.sum(measure)).over(Window.partitionBy(*group)).alias("group_total"))
     joined = dealt.alias("member").join(totals.alias("total"), same_values(key, "member", "total"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.lines import payload_line
 from logweir.functions.requests import method_counts
-from logweir.functions.times import HOUR, to_date
+from logweir.functions.times import HOUR, format_hour_label, to_date
 from logweir.operators.layers import raw_columns, request_fingerprint, to_raw
 from logweir.operators.parsing import with_fields, with_instant
 from logweir.tables import MESSAGE_KEY
@@ -23,6 +23,16 @@ def with_line(messages: DataFrame) -> DataFrame:
     return messages.withColumn("line", payload_line(F.col("payload")))
 
 
+def sent_date() -> Column:
+    """The UTC date on which a message was sent."""
+    return to_date(F.unix_seconds("sent_at")).alias("sent_date")
+
+
+def hour_folder(utc_seconds: Column) -> Column:
+    """The name of the folder in which messages of that moment land."""
+    return format_hour_label(utc_seconds, "yyyy-MM-dd-")
+
+
 def message_row_id() -> Column:
     """An id that a message has however often it is read: distinct for 65,536 partitions of 2^48 offsets each."""
     offset = F.pmod("msg_offset", F.lit(2**_OFFSET_BITS))
@@ -31,8 +41,7 @@ def message_row_id() -> Column:
 
 def messages_to_raw(messages: DataFrame) -> DataFrame:
     """Raw rows with their message's position and the UTC date on which it was sent. Redeliveries stay."""
-    sent_date = to_date(F.unix_seconds("sent_at")).alias("sent_date")
-    return to_raw(with_line(messages).select(message_row_id().alias("row_id"), *MESSAGE_KEY, sent_date, "line"))
+    return to_raw(with_line(messages).select(message_row_id().alias("row_id"), *MESSAGE_KEY, sent_date(), "line"))
 
 
 def with_timing(messages: DataFrame) -> DataFrame:

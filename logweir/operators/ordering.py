@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.draws import DEFAULT_SEED, draw, one_in
 from logweir.functions.literals import literal_array
+from logweir.session import shuffle_partitions
 from logweir.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the task number above these bits and the row's place in the task below.
@@ -70,14 +71,13 @@ def with_previous(
 def _crowded_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], crowded_rows: int) -> list[int]:
     """Hashes of the largest groups, at most one per shuffle partition, estimated from a thin probe."""
     one_probe_in = max(crowded_rows // _EXPECTED_PROBES_PER_CROWDED_GROUP, 1)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     largest = (
         rows.where(one_in(one_probe_in, draw(DEFAULT_SEED, "probe", *order)))
         .groupBy(F.xxhash64(*group).alias("group_hash"))
         .count()
         .where(F.col("count") * one_probe_in > crowded_rows)
         .orderBy(F.desc("count"))
-        .limit(partitions)
+        .limit(shuffle_partitions(rows.sparkSession))
     )
     return [row.group_hash for row in largest.collect()]
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.draws import DEFAULT_SEED, draw, one_in
 from logweir.operators.ordering import slice_start
+from logweir.session import shuffle_partitions
 from logweir.sources.snapshot import read_table
 
 _DRAW_BITS = 64
@@ -64,8 +65,7 @@ def with_random_position(rows: DataFrame, key: Sequence[str], seed: int = DEFAUL
 
     Draws are uniform, so their leading bits cut the order into even slices without looking at the data.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = (partitions * _SLICES_PER_SHUFFLE_PARTITION).bit_length()
+    bits = (shuffle_partitions(rows.sparkSession) * _SLICES_PER_SHUFFLE_PARTITION).bit_length()
     drawn = draw(seed, "order", *key)
     slice_no = F.shiftright(drawn, _DRAW_BITS - bits) + 2 ** (bits - 1)
     place_in_slice = F.row_number().over(Window.partitionBy(slice_no).orderBy(drawn, *key)) - 1

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from logweir.sources.files import list_files
 from logweir.sources.journal import Change, Journal
 from logweir.sources.lake import Lake, clustered
 from logweir.tables import CLEANSED_BY_DAY, CURATED, RAW_FROM_TOPIC, SEEN_REQUESTS, Table
@@ -35,8 +36,8 @@ def compact(lake: Lake, table: Table, many_files: int = MANY_FILES) -> None:
 
 
 def _fragmented_days(lake: Lake, table: Table, many_files: int) -> list[str]:
-    day = F.col(table.partition_column)
-    files = lake.read(table).select(day, "_metadata.file_name", "_metadata.file_size").where(day.isNotNull()).distinct()
-    fragmented = (F.count("*") >= many_files) & (F.avg("file_size") < SMALL_FILE_BYTES)
-    days = files.groupBy(day).agg(fragmented.alias("fragmented")).where("fragmented")
-    return [row[0].isoformat() for row in days.collect()]
+    """Found from the list of files alone; none is opened."""
+    day = F.regexp_extract("source_file", rf"/{table.partition_column}=([\d-]+)/[^/]+$", 1).alias("day")
+    fragmented = (F.count("*") >= many_files) & (F.avg("file_bytes") < SMALL_FILE_BYTES)
+    days = list_files(lake.spark, lake.location_of(table)).groupBy(day).agg(fragmented.alias("fragmented"))
+    return [row.day for row in days.where(F.col("fragmented") & (F.col("day") != "")).collect()]

@@ -1,30 +1,51 @@
 """Correcting published UTC hours for the messages that came too late or too early to be counted."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.times import HOUR, floor_to
-from logweir.operators.messages import REQUEST_KEY, to_timed_requests, total_utc_hours
+from logweir.operators.messages import ALLOWED_DELAY, REQUEST_KEY, hour_folder, to_timed_requests, total_utc_hours
 from logweir.sources.journal import Journal
 from logweir.sources.lake import Lake
 from logweir.sources.scratch import checkpoint
-from logweir.tables import UTC_HOURS
+from logweir.tables import LANDED_MESSAGES, UNTIMELY_MESSAGES, UTC_HOURS
 
 
 def distinct_timed_requests(messages: DataFrame) -> DataFrame:
     """Each request once, with its ``utc_hour`` and ``on_time``, true if any of its messages was."""
     requests = to_timed_requests(messages).groupBy(*REQUEST_KEY).agg(F.bool_or("on_time").alias("on_time"))
-    return requests.withColumn("utc_hour", F.timestamp_seconds(floor_to(F.col("instant"), HOUR)))
+    return requests.withColumn("utc_hour", _utc_hour(F.col("instant")))
 
 
-def repair_hours(lake: Lake, messages: DataFrame) -> DataFrame:
+def repair_hours(lake: Lake, messages: DataFrame, hours: DataFrame | None = None) -> DataFrame:
     """Recount the hours that missed a request, store their totals and return them with ``missed_requests``.
 
-    `messages` must hold all messages of these hours, as the landed ones do: clients cannot be added to a stored
-    distinct count. The totals are absolute, so repeating the repair leaves the table as it is.
+    Clients cannot be added to a stored distinct count, so `messages` must be complete: for every hour, or for
+    each ``utc_hour`` in `hours` if only those are to be repaired. Repeating the repair changes nothing.
     """
     missed = F.count_if(~F.col("on_time")).alias("missed_requests")
-    totals = total_utc_hours(distinct_timed_requests(messages), missed)
-    corrected = checkpoint(totals.where(F.col("missed_requests") > 0))
+    totals = total_utc_hours(distinct_timed_requests(messages), missed).where(F.col("missed_requests") > 0)
+    corrected = checkpoint(totals if hours is None else totals.join(hours, "utc_hour", "semi"))
     Journal(lake, "repairs").apply_anew("repair", lambda change: change.upsert(UTC_HOURS, corrected, ["utc_hour"]))
     return corrected
+
+
+def repair_since(lake: Lake, first_day: date) -> DataFrame:
+    """`repair_hours` for just the hours of the messages that were set aside as untimely from that day on.
+
+    An hour's other messages were on time, so they landed in its own folder or the next. No other folder is read.
+    """
+    untimely = lake.read(UNTIMELY_MESSAGES).withColumn("utc_hour", _utc_hour(F.unix_seconds("event_ts")))
+    hours = checkpoint(untimely.where(F.col("sent_date") >= first_day).select("utc_hour").distinct())
+    start = F.unix_seconds("utc_hour")
+    sent = hours.select(F.explode(F.sequence(start, start + ALLOWED_DELAY + HOUR - 1, F.lit(HOUR))).alias("second"))
+    folders = [row[0] for row in sent.select(hour_folder(F.col("second"))).distinct().collect()]
+    sources = (lake.read(LANDED_MESSAGES, folders), untimely.join(hours, "utc_hour", "semi"))
+    landed, set_aside = (rows.select(*LANDED_MESSAGES.columns) for rows in sources)
+    return repair_hours(lake, landed.unionByName(set_aside), hours)
+
+
+def _utc_hour(instant: Column) -> Column:
+    return F.timestamp_seconds(floor_to(instant, HOUR))

@@ -5,6 +5,7 @@ runs the job and returns what the job stored.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,15 @@ from logweir.operators.timeline import timed_counts, timed_requests, with_label_
 from logweir.plans import deliveries, layer_loads
 from logweir.plans.exports import export_per_device, read_export
 from logweir.plans.file_loads import load_new_lines
-from logweir.plans.full_run import load_table, run_lake
+from logweir.plans.full_run import StepFailed, load_table, run_lake
 from logweir.plans.lookups import check_consumption, first_per_device_rows
 from logweir.plans.validation import faulty_lines, validate_lines
 from logweir.quality.copies import audit_copies
 from logweir.session import run_together
 from logweir.settings import Settings, scratch_settings
-from logweir.sources.files import read_csv, write_csv, write_lines
+from logweir.sources.files import read_csv, rows_per_file, write_csv, write_lines
 from logweir.sources.lake import Lake, clustered
+from logweir.sources.outage import InterruptedWarehouse
 from logweir.sources.scratch import checkpoint, scratch_folder
 from logweir.sources.snapshot import read_table, table_location
 from logweir.sources.topic import to_payloads
@@ -34,7 +36,7 @@ DELIVERY_NAME = "snapshot"
 
 def raw_layer_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """The raw table after loading the log files."""
-    settings = restore_log_files(spark, snapshot)
+    settings = _restore_log_files(spark, snapshot)
     lake = settings.open_lake(spark)
     layer_loads.load_raw(lake, settings.log_folder)
     return _stored(lake, RAW)
@@ -74,7 +76,20 @@ def log_agg_across_device(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def lake_full_run(spark: SparkSession, snapshot: str) -> DataFrame:
     """The five tables' row counts after taking the log files through all layers."""
-    return run_lake(spark, restore_log_files(spark, snapshot))
+    return run_lake(spark, _restore_log_files(spark, snapshot))
+
+
+def lake_resume_after_stop(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The across-device table after a full run that stopped within the cleansed layer was started again."""
+    settings = _restore_log_files(spark, snapshot)
+    interrupted = InterruptedWarehouse(settings.warehouse.folder, CLEANSED)
+    try:
+        run_lake(spark, replace(settings, warehouse=interrupted))
+    except StepFailed:
+        if not interrupted.has_failed:
+            raise
+    run_lake(spark, settings)
+    return _stored(settings.open_lake(spark), ACROSS_DEVICE).drop("row_id")
 
 
 def first_devices(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -186,7 +201,7 @@ def single_file_export(spark: SparkSession, snapshot: str) -> DataFrame:
     return read_export(spark, folder).select(row_id, "record_no", *others)
 
 
-def restore_log_files(spark: SparkSession, snapshot: str) -> Settings:
+def _restore_log_files(spark: SparkSession, snapshot: str) -> Settings:
     """Settings of a scratch lake whose log folder holds the snapshot's lines as text files."""
     settings = scratch_settings(spark)
     write_lines(read_table(spark, snapshot, "access_lines"), settings.log_folder)
@@ -195,7 +210,8 @@ def restore_log_files(spark: SparkSession, snapshot: str) -> Settings:
 
 def _load_from_csv(spark: SparkSession, snapshot: str, layer: Table, load: Callable[[Lake, DataFrame], None]) -> Lake:
     lake = scratch_settings(spark).open_lake(spark)
-    write_csv(read_table(spark, snapshot, layer.name), layer, lake.csv_folder(layer))
+    rows = read_table(spark, snapshot, layer.name)
+    write_csv(rows, layer, lake.csv_folder(layer), rows_per_file(spark, rows.count()))
     load(lake, read_csv(spark, layer, lake.csv_folder(layer)))
     return lake
 

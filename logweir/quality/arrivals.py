@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.text import commonest
-from logweir.functions.times import DAY, HOUR, MINUTE, hour_of_day, to_date
-from logweir.operators.messages import with_line, with_timing
+from logweir.functions.times import DAY, HOUR, MINUTE, hour_of_day
+from logweir.operators.messages import sent_date, with_line, with_timing
 from logweir.operators.parsing import with_fields
 from logweir.operators.timeline import with_line_time
 from logweir.sources.snapshot import read_table
@@ -112,7 +112,7 @@ def measure_lag(messages: DataFrame) -> DataFrame:
     delay = F.col("delay_ms")
     return (
         with_timing(messages)
-        .select(*MESSAGE_KEY, to_date(F.unix_seconds("sent_at")).alias("sent_date"), delay)
+        .select(*MESSAGE_KEY, sent_date(), delay)
         .distinct()
         .groupBy("sent_date")
         .agg(

@@ -10,6 +10,7 @@ from logweir.functions.requests import path_of
 from logweir.operators.joins import narrow_to
 from logweir.operators.projection import with_computed
 from logweir.reports.referrers import DEFAULT_HOST
+from logweir.session import shuffle_partitions
 from logweir.sources.scratch import cached, checkpoint, checkpoint_and_count, materialize
 from logweir.sources.snapshot import read_table
 
@@ -52,14 +53,19 @@ def page_rank(links: DataFrame, iterations: int = ITERATIONS, links_per_shard: i
     links = checkpoint(links)
     node = F.when(F.col("out_links") > 0, F.monotonically_increasing_id()).otherwise(_DEAD_ENDS)
     paths = checkpoint(linked_paths(links).withColumn("node", node))
-    path_count, node_count = paths.agg(F.count("*"), F.count_if(F.col("out_links") > 0) + 1).first()
+    sizes = paths.agg(F.count("*"), F.count_if(F.col("out_links") > 0) + 1, F.sum("out_links"))
+    path_count, node_count, link_count = sizes.first()
     if not path_count:
         return paths.drop("node").withColumn("score", F.lit(0.0))
 
     sources = paths.select(F.col("path").alias("source"), "node", (1 / F.nullifzero("out_links")).alias("share"))
     flows = checkpoint(links.join(sources, "source").select("node", F.col("target").alias("path"), "share"))
     edges = _lumped_edges(flows, paths, path_count)
-    scores = _iterate(edges, iterations - 1, links_per_shard if node_count > links_per_shard else None)
+    if node_count > links_per_shard:
+        edges = _in_shards(edges, links_per_shard)
+    # Spark does not merge the partitions of cached rows, so a small graph is given few to begin with.
+    tasks = min(link_count // links_per_shard + 1, shuffle_partitions(links.sparkSession))
+    scores = _iterate(edges, iterations - 1, tasks)
 
     dead_ends = scores.where(F.col("node") == _DEAD_ENDS).first()
     even_part = (1 - DAMPING + DAMPING * dead_ends.score) / path_count
@@ -78,23 +84,23 @@ def _lumped_edges(flows: DataFrame, paths: DataFrame, path_count: int) -> DataFr
     return edges.groupBy("node", "next_node").agg(F.sum("share").alias("share"))
 
 
-def _iterate(edges: DataFrame, iterations: int, links_per_shard: int | None) -> DataFrame:
+def _iterate(edges: DataFrame, iterations: int, tasks: int) -> DataFrame:
     """The nodes' scores. The edges are partitioned and sorted once; an iteration shuffles scores only.
 
     The dead ends' edge to a node carries that node's part of all paths, which is also its first score and, damped,
-    what it gets in every iteration regardless of links. Sharding costs a second shuffle of the scores, so
-    `links_per_shard` is None where no node needs it.
+    what it gets in every iteration regardless of links.
     """
+    sharded = "shard" in edges.columns
     key, receiver = ["node"], [F.col("next_node").alias("node")]
-    if links_per_shard:
-        edges, key, receiver = _in_shards(edges, links_per_shard), [*key, "shard"], [*receiver, "shards"]
+    if sharded:
+        key, receiver = [*key, "shard"], [*receiver, "shards"]
     from_dead_ends = F.col("node") == _DEAD_ENDS
     passed_on = F.col("share") * (DAMPING * F.col("score") + F.when(from_dead_ends, 1 - DAMPING).otherwise(0))
     each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    with cached(edges.repartition(*key).sortWithinPartitions(*key)) as laid_out:
+    with cached(edges.repartition(tasks, *key).sortWithinPartitions(*key)) as laid_out:
         scores = checkpoint(laid_out.where(from_dead_ends).select(*receiver, F.col("share").alias("score")))
         for done in range(1, iterations + 1):
-            senders = scores.select("node", each_shard, "score") if links_per_shard else scores
+            senders = scores.select("node", each_shard, "score") if sharded else scores
             scores = laid_out.join(senders.hint("merge"), key).groupBy(*receiver).agg(F.sum(passed_on).alias("score"))
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = checkpoint(scores)

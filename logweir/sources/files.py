@@ -15,8 +15,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# A value may hold a line break, so a CSV file is read by one task. This keeps files near one input split.
-CSV_ROWS_PER_FILE = 500_000
+# A value may hold a line break, so a CSV file is read by one task. The upper bound keeps it near one input split.
+MIN_ROWS_PER_FILE, MAX_ROWS_PER_FILE = 4_000, 500_000
 
 _CSV_READ_OPTIONS = CSV_DIALECT | {"header": "true", "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
@@ -34,8 +34,9 @@ def read_log_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """The ``source_file`` of every file that is not empty, without reading any content."""
-    return spark.read.format("binaryFile").load(location).select(F.col("_metadata.file_path").alias("source_file"))
+    """``source_file`` and ``file_bytes`` of every file that is not empty, without reading any content."""
+    files = spark.read.format("binaryFile").load(location)
+    return files.select(F.col("_metadata.file_path").alias("source_file"), F.col("length").alias("file_bytes"))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -47,10 +48,15 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.where(F.col("line").isNotNull()).select(line).write.mode("overwrite").text(folder)
 
 
-def write_csv(rows: DataFrame, table: Table, folder: str) -> None:
+def rows_per_file(spark: SparkSession, total: int) -> int:
+    """A file size at which every core gets a file when that many rows are read."""
+    return min(max(total // spark.sparkContext.defaultParallelism + 1, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
+
+
+def write_csv(rows: DataFrame, table: Table, folder: str, per_file: int = MAX_ROWS_PER_FILE) -> None:
     """Overwrite a folder with the table's columns as headered CSV files."""
     writer = to_stored_names(rows.select(*table.columns)).write.mode("overwrite")
-    writer.options(header=True, maxRecordsPerFile=CSV_ROWS_PER_FILE, **CSV_DIALECT).csv(folder)
+    writer.options(header=True, maxRecordsPerFile=per_file, **CSV_DIALECT).csv(folder)
 
 
 def write_single_csv(rows: DataFrame, table: Table, folder: str) -> None:

@@ -1,4 +1,4 @@
-"""A made-up warehouse outage, which stops a job midway."""
+"""A planned outage, to rehearse restarting a job that stopped between a table and its warehouse copy."""
 
 from pyspark.sql import DataFrame
 

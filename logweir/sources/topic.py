@@ -11,11 +11,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.sources.files import MAX_ROWS_PER_FILE
 from logweir.sources.filesystem import StoragePath
 from logweir.tables import LANDED_MESSAGES, ddl
 
 MESSAGE_COLUMNS = LANDED_MESSAGES.columns
-MESSAGES_PER_FILE = 500_000
 
 
 def to_payloads(lines: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ class FolderTopic(Topic):
             )
         )
 
-    def deliver(self, messages: DataFrame, per_file: int = MESSAGES_PER_FILE) -> None:
+    def deliver(self, messages: DataFrame, per_file: int = MAX_ROWS_PER_FILE) -> None:
         """Add messages that already have their position, such as those of an archive."""
         writer = messages.select(*MESSAGE_COLUMNS).write.mode("append")
         writer.option("maxRecordsPerFile", per_file).parquet(self.folder)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.times import format_hour_label, to_date
-from logweir.operators.messages import with_timing
+from logweir.operators.messages import hour_folder, sent_date, with_timing
 from logweir.sources.lake import Lake
 from logweir.sources.scratch import cached
 from logweir.streaming.runner import start_stream
@@ -17,15 +16,14 @@ from logweir.tables import LANDED_MESSAGES, MESSAGE_KEY, UNTIMELY_MESSAGES, Tabl
 
 def land_messages(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Store every message that has a payload once, unparsed, in the folder of the UTC hour in which it was sent."""
-    sent_hour = format_hour_label(F.unix_seconds("sent_at"), "yyyy-MM-dd-")
+    sent_hour = hour_folder(F.unix_seconds("sent_at"))
     landing = messages.where(F.col("payload").isNotNull()).withColumn("sent_hour", sent_hour)
     return _keep_once(landing, lake, LANDED_MESSAGES, interval)
 
 
 def set_aside_untimely(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Store, whole and once, the messages that came too late or too early for the published hours."""
-    untimely = with_timing(messages).where(F.col("timing").isNotNull())
-    untimely = untimely.withColumn("sent_date", to_date(F.unix_seconds("sent_at")))
+    untimely = with_timing(messages).where(F.col("timing").isNotNull()).select("*", sent_date())
     return _keep_once(untimely, lake, UNTIMELY_MESSAGES, interval)
 
 

@@ -40,12 +40,12 @@ def feed_tables(
     when the stream first starts; one that is added later misses the earlier messages.
     """
     later_tables = [table for table in tables if table != RAW]
+    parsed = messages_to_raw(messages)
+    if later_tables:
+        parsed = with_identity(parsed).select("row_id", *MESSAGE_KEY, "sent_date", *needed_columns(tables))
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        parsed = messages_to_raw(batch)
-        if later_tables:
-            parsed = with_identity(parsed).select("row_id", *MESSAGE_KEY, "sent_date", *needed_columns(tables))
-        with cached(parsed) as raw:
+        with cached(batch) as raw:
             updates = []
             if RAW in tables:
                 updates.append(partial(lake.append_missing, RAW_FROM_TOPIC, raw, MESSAGE_KEY))
@@ -53,7 +53,7 @@ def feed_tables(
                 updates.append(partial(add_requests, change, raw, later_tables))
             run_together(lake.spark, *updates)
 
-    return start_stream(messages, lake, "layers", once_per_batch(Journal(lake), apply_batch), interval)
+    return start_stream(parsed, lake, "layers", once_per_batch(Journal(lake), apply_batch), interval)
 
 
 def feed_curated_from_files(
@@ -62,8 +62,8 @@ def feed_curated_from_files(
     """Carry cleansed CSV files into the curated table and the warehouse as they arrive, keeping their ids."""
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        typed = conform(with_layer_time(to_curated(batch)), CURATED)
-        add_to_curated(change, change.stage("curated", lambda: clustered(typed, CURATED)))
+        add_to_curated(change, change.stage("curated", lambda: clustered(batch, CURATED)))
 
     files = stream_csv(lake.spark, CLEANSED, cleansed_folder, files_per_batch)
-    return start_stream(files, lake, "curated-files", once_per_batch(Journal(lake), apply_batch), interval)
+    typed = conform(with_layer_time(to_curated(files)), CURATED)
+    return start_stream(typed, lake, "curated-files", once_per_batch(Journal(lake), apply_batch), interval)

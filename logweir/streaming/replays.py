@@ -5,7 +5,9 @@ saved position for every wave, as a scheduled job would be. A replay returns wha
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,15 +17,18 @@ from logweir.operators.messages import with_line
 from logweir.plans.full_run import row_counts
 from logweir.session import session_setting
 from logweir.settings import scratch_settings
+from logweir.sources.files import rows_per_file, write_csv
 from logweir.sources.lake import Lake
+from logweir.sources.outage import InterruptedWarehouse
 from logweir.sources.snapshot import read_table
-from logweir.sources.topic import MESSAGES_PER_FILE, FolderTopic
+from logweir.sources.topic import FolderTopic
 from logweir.streaming.landing import land_messages, set_aside_untimely
-from logweir.streaming.layers import stream_lake
+from logweir.streaming.layers import feed_curated_from_files, stream_lake
 from logweir.streaming.windows import publish_closed_hours, raise_error_alerts
 from logweir.tables import (
     ACROSS_DEVICE,
     CLEANSED,
+    CURATED,
     ERROR_ALERTS,
     LANDED_MESSAGES,
     MAIN_TABLES,
@@ -39,16 +44,13 @@ from logweir.tables import (
 )
 
 WAVES = 3
-_LEAST_MESSAGES_PER_FILE = 4_000
 
 
 def replay(archive: DataFrame, topic: FolderTopic, start: Callable[[], StreamingQuery], waves: int = WAVES) -> None:
     """Deliver archived messages to the topic in waves of about equal size, running the stream after each."""
     shares = [wave / waves for wave in range(waves)]
     total, borders = archive.agg(F.count("*"), F.percentile_approx(F.unix_micros("sent_at"), shares, 100)).first()
-    # A wave comes in enough files to keep every core busy.
-    per_core = total // (waves * archive.sparkSession.sparkContext.defaultParallelism)
-    per_file = min(max(per_core, _LEAST_MESSAGES_PER_FILE), MESSAGES_PER_FILE)
+    per_file = rows_per_file(archive.sparkSession, total // waves)
     later_starts = [F.timestamp_micros(F.lit(border)) for border in sorted(set((borders or [])[1:]))]
     for begin, end in zip([None, *later_starts], [*later_starts, None]):
         wave = archive if begin is None else archive.where(F.col("sent_at") >= begin)
@@ -71,6 +73,26 @@ def stream_cleansed_layer(spark: SparkSession, snapshot: str) -> DataFrame:
     return _content(_replay_into(spark, snapshot, CLEANSED), CLEANSED)
 
 
+def stream_curated_restart(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The warehouse's curated table, fed from cleansed files by a stream that crashed once and was restarted.
+
+    The crash comes when the second batch is in the lake's table but not yet in the warehouse.
+    """
+    settings = scratch_settings(spark)
+    warehouse = InterruptedWarehouse(settings.warehouse.folder, CURATED, at_write=2)
+    lake = replace(settings, warehouse=warehouse).open_lake(spark)
+    folder, files_per_batch = lake.csv_folder(CLEANSED), spark.sparkContext.defaultParallelism
+    cleansed = read_table(spark, snapshot, CLEANSED.name)
+    write_csv(cleansed.repartition(WAVES * files_per_batch, "row_id"), CLEANSED, folder)
+    try:
+        feed_curated_from_files(lake, folder, files_per_batch).awaitTermination()
+    except StreamingQueryException:
+        if not warehouse.has_failed:
+            raise
+    feed_curated_from_files(lake, folder, files_per_batch).awaitTermination()
+    return warehouse.read(spark, CURATED)
+
+
 def stream_per_device(spark: SparkSession, snapshot: str) -> DataFrame:
     """The per-device counts kept current from the topic, late requests included."""
     return _content(_replay_into(spark, snapshot, PER_DEVICE), PER_DEVICE)

@@ -129,7 +129,9 @@ SESSIONS = Table(
 )
 ERROR_ALERTS = Table(
     "error_alerts",
-    {"window_start": "timestamp", "window_end": "timestamp"} | _numbers("requests", "errors") | {"error_rate": "double"},
+    {"window_start": "timestamp", "window_end": "timestamp"}
+    | _numbers("requests", "errors")
+    | {"error_rate": "double"},
 )
 
 # The warehouse table that receives the consumption check.

@@ -112,7 +112,7 @@ REFERRERS = (
     "://",
     " padded ",
 )
-AGENTS = ("Navix/5.0", "Navix/5.0", "RoBOT mobile", "TABLET Mobile", "a MOBİLE", "-", ' "quoted", \\ #', "😀", "x" * 5000)
+AGENTS = ("Navix/5.0",) * 2 + ("RoBOT mobile", "TABLET Mobile", "a MOBİLE", "-", ' "quoted", \\ #', "😀", "x" * 5000)
 ZONES = ("+0000", "+0000", "+0000", "+0530", "-0800", "+1800", "+1801", "+0560", "0000")
 BAD_LOG_TIMES = ("31/Feb/2024:00:00:00", "01/Jan/2024:24:00:00", "1/Jan/2024:00:00:00", "01/Foo/2024:00:00:00", "bad")
 BAD_LAYER_TIMES = ("02/30/2024 00:00:00", "01/01/2024 00:00:60", "1/1/2024 00:00:00", "01/01/2024 00:00:00\n", "", None)
@@ -129,7 +129,9 @@ class _Dice(random.Random):
         return start + timedelta(seconds=self.choice((-3600, -1800, -60, 0, 0, 300, 1800, 3600)) + self.randint(-1, 1))
 
     def log_time(self, time: datetime) -> str:
-        return self.choice(BAD_LOG_TIMES) if self.random() < 0.05 else self.choice((str, str, str.upper))(log_time(time))
+        if self.random() < 0.05:
+            return self.choice(BAD_LOG_TIMES)
+        return self.choice((str, str, str.upper))(log_time(time))
 
     def client(self) -> str:
         return CLIENTS[0] if self.random() < 0.4 else self.choice(CLIENTS)
@@ -186,7 +188,8 @@ def write_awkward_snapshot(folder: Path, size: int = 900) -> str:
     curated = dice.with_copies([_typed(row) for row in cleansed[:100] + [dice.cleansed_row() for _ in range(3 * size)]])
     hours = {layer_time(dice.time())[:13] for _ in range(size)} | {"13/01/2024 00", "01/01/2024 24", "bad"}
     pairs = [(hour, client) for hour in sorted(hours) for client in (*CLIENTS, None, "", 'a,"b" ')]
-    counts = [(*pair, *(dice.choice((0, 0, 1, 2, 40)) for _ in range(3))) for pair in dice.sample(pairs, len(pairs) // 2)]
+    pairs = dice.sample(pairs, len(pairs) // 2)
+    counts = [(*pair, *(dice.choice((0, 0, 1, 2, 40)) for _ in range(3))) for pair in pairs]
     return write_snapshot(
         folder,
         access_lines=[(3 * n, f"wéb {dice.randrange(5)}.log", line) for n, (_, line) in enumerate(timed_lines)],

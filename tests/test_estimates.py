@@ -4,7 +4,6 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from logweir.functions.times import DAY

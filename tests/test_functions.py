@@ -119,7 +119,8 @@ def test_kilobyte_text(check):
 
 
 def test_character_clean_up_takes_one_pass(check):
-    check(requests.strip_characters, {"/a?=b%20c,d-e?page=1": "/ab20cde?page=1", "?-=": "?=", "??==": "?=", "%,-": None})
+    cleaned = {"/a?=b%20c,d-e?page=1": "/ab20cde?page=1", "?-=": "?=", "??==": "?=", "%,-": None}
+    check(requests.strip_characters, cleaned)
 
 
 def test_sections_and_hosts(check):

@@ -109,7 +109,8 @@ def test_made_up_abusers_score_among_the_highest(spark, shop_snapshot):
     guesser = [detail(n, "guesser", n, "POST", "/login", 401, referred="N") for n in range(200)]
     odd_rows = [detail(0, "visitor"), detail(1, None), detail(2, "untimed", None)]
     planted = frame(spark, "curated_log_details", scanner + guesser + odd_rows)
-    found = outliers.score_device_hours(read_table(spark, shop_snapshot, "curated_log_details").union(planted)).collect()
+    curated = read_table(spark, shop_snapshot, "curated_log_details").union(planted)
+    found = outliers.score_device_hours(curated).collect()
     by_client = {row.client_ip: row for row in found}
     assert {row.client_ip for row in sorted(found, key=lambda row: -row.score)[:2]} == {"scanner", "guesser"}
     assert by_client["scanner"].flagged and by_client["guesser"].flagged and by_client["visitor"].score == 0

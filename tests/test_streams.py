@@ -5,11 +5,11 @@ from collections.abc import Callable
 import pytest
 
 from logweir.functions.times import DAY, HOUR
-from logweir.plans.repair import repair_hours
+from logweir.plans.repair import repair_hours, repair_since
 from logweir.sources.files import write_csv
 from logweir.sources.lake import Lake
 from logweir.sources.warehouse import FolderWarehouse
-from logweir.streaming.landing import land_messages
+from logweir.streaming.landing import land_messages, set_aside_untimely
 from logweir.streaming.layers import feed_curated_from_files, feed_tables
 from logweir.streaming.windows import publish_closed_hours, raise_error_alerts
 from logweir.tables import (
@@ -109,3 +109,13 @@ def test_an_alert_is_withdrawn_when_its_window_fills_with_answers(run, lake):
     assert content(lake, ERROR_ALERTS).total() == 3
     run(raise_error_alerts, errors[:1] + [prompt(offset, 300) for offset in range(3, 30)] + [prompt(30, 600)])
     assert content(lake, ERROR_ALERTS) == {(at(-600), at(300), 3, 3, 1.0): 1, (at(-300), at(600), 30, 3, 0.1): 1}
+
+
+def test_a_repair_since_a_day_recounts_only_the_hours_disturbed_since(run, lake):
+    on_time = [prompt(0, 0), prompt(1, HOUR), message(2, log_line("10.0.0.2", 2 * HOUR - 1), sent=3 * HOUR - 1)]
+    late_at_once = [message(3, log_line("10.0.0.3", 1), sent=2 * HOUR), message(4, log_line("10.0.0.4", HOUR), DAY)]
+    late_since = [message(5, log_line("10.0.0.5", HOUR, "POST /"), sent=3 * DAY)]
+    run(land_messages, on_time + late_at_once + late_since)
+    run(set_aside_untimely, [])
+    assert bag(repair_since(lake, at(3 * DAY).date())) == {(at(HOUR), 2, 4, 3, 1, 0): 1}
+    assert content(lake, UTC_HOURS) == {(at(HOUR), 4, 3, 1, 0): 1}
