@@ -49,7 +49,9 @@ _TOPIC_STREAMS = {
 
 def _run(spark: SparkSession, settings: Settings, arguments: Arguments) -> DataFrame:
     """take the log files through all layers to both aggregates"""
-    return run_lake(spark, settings, resume=not arguments.start_over)
+    if arguments.grow:
+        _grow(spark, settings, arguments)
+    return run_lake(spark, settings, resume=not (arguments.start_over or arguments.grow))
 
 
 def _load(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
@@ -156,7 +158,9 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     every = 'keep running, with a batch every so often, as in "5 minutes"; without it, take what has arrived and end'
-    add("run", _run).add_argument("--start-over", action="store_true", help="don't resume a run that stopped")
+    run = add("run", _run)
+    run.add_argument("--start-over", action="store_true", help="don't resume a run that stopped")
+    run.add_argument("--grow", action="store_true", help="first overwrite the log folder with mock traffic")
     load = add("load", _load)
     load.add_argument("table", choices=_TABLES)
     load.add_argument("--from-csv", action="store_true", help="read the earlier layer's CSV folder, not its table")

@@ -8,9 +8,9 @@ from logweir.functions.lines import FIELDS, instant_of, is_blank, log_time_of, s
 from logweir.operators.projection import with_computed
 from logweir.sources.snapshot import read_table
 
-# Nearly all lines have one shape, which two plain splits take apart several times faster than a pattern or a CSV
-# reader does. `pieces` is the line split at its quotes. `words` is the text on both sides of the request line,
-# with a quote in its place, split at spaces.
+# Nearly all lines have one shape, which two plain splits take apart in less than half the time of the pattern.
+# `pieces` is the line split at its quotes. `words` is the text on both sides of the request line, with a quote in
+# its place, split at spaces.
 _WORDS = """split(concat(get(pieces, 0), '"', get(pieces, 2)), ' ')"""
 _HAS_USUAL_SHAPE = r"""
     size(pieces) = 9 AND get(pieces, 4) = ' ' AND get(pieces, 6) = ' '
@@ -27,9 +27,9 @@ def with_fields(lines: DataFrame) -> DataFrame:
     """Add the eleven fields of ``line``, named as in `FIELDS`. No line makes this fail."""
     line, usual = F.col("line"), F.col("usual")
     shaped = (
-        lines.withColumn("pieces", F.split(line, '"'))
-        .withColumn("words", F.expr(_WORDS))
-        .withColumn("usual", F.expr(_HAS_USUAL_SHAPE))
+        lines.select("*", F.split(line, '"').alias("pieces"))
+        .select("*", F.expr(_WORDS).alias("words"))
+        .select("*", F.expr(_HAS_USUAL_SHAPE).alias("usual"))
     )
     split = with_computed(
         shaped,

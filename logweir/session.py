@@ -48,6 +48,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Waits for all of them, then returns their results or raises the first failure.
     """
+
+    def in_session(action: Callable[[], Any]) -> Any:
+        # A new thread inherits job groups and tags, but not the active session, in which Spark looks up connectors.
+        getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions]
     return [future.result() for future in futures]

@@ -37,6 +37,8 @@ class Settings:
     log_folder: str | None = None
     site_host: str | None = None
     single_csv_file: bool = False
+    table_names: Mapping[str, str] = field(default_factory=dict)
+    csv_folders: Mapping[str, str] = field(default_factory=dict)
     warehouse: Warehouse | None = None
     topic: Topic | None = None
     growth: Growth | None = None
@@ -51,7 +53,15 @@ class Settings:
 
     def open_lake(self, spark: SparkSession) -> Lake:
         """The lake, with its database created if it is missing."""
-        return Lake(spark, self.lake_root, self.database, self.warehouse, self.single_csv_file)
+        return Lake(
+            spark,
+            self.lake_root,
+            self.database,
+            self.warehouse,
+            single_csv_file=self.single_csv_file,
+            table_names=self.table_names,
+            csv_folders=self.csv_folders,
+        )
 
 
 def scratch_settings(spark: SparkSession, with_warehouse: bool = True) -> Settings:

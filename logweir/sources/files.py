@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.text import replace_rare
-from logweir.sources.filesystem import StoragePath
-from logweir.sources.scratch import scratch_folder
 from logweir.tables import Table, from_stored_names, stored_ddl, to_stored_names
 
 # Doubled quotes and no trimming: every text comes back unchanged, except that empty text comes back as null.
@@ -62,21 +60,12 @@ def write_csv(rows: DataFrame, table: Table, folder: str, per_file: int = MAX_RO
 def write_single_csv(rows: DataFrame, table: Table, folder: str) -> None:
     """Overwrite a folder with one headered CSV file that holds the rows in their order.
 
-    ``coalesce(1)`` would make one task compute, sort and encode everything. Here all of that runs in parallel,
-    and only the finished bytes are joined.
+    One file needs one writer, but ``coalesce(1)`` would also make that task compute and sort everything. Here
+    that runs in parallel, and the last task only restores the order by a plain number and writes.
     """
-    spark, stored = rows.sparkSession, to_stored_names(rows.select(*table.columns))
-    with scratch_folder(spark, "csv") as scratch:
-        parts = scratch / "parts"
-        stored.write.options(maxRecordsPerFile=0, **CSV_DIALECT).csv(str(parts))
-        stored.limit(0).write.mode("overwrite").options(header=True, **CSV_DIALECT).csv(folder)
-        (target,) = _part_files(StoragePath(spark, folder))
-        target.write_text(target.read_text(), followed_by=_part_files(parts))
-
-
-def _part_files(folder: StoragePath) -> list[StoragePath]:
-    names = [name for name in folder.names() if name.startswith("part-")]
-    return [folder / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
+    numbered = to_stored_names(rows.select(*table.columns)).withColumn("place", F.monotonically_increasing_id())
+    writer = numbered.repartition(1).sortWithinPartitions("place").drop("place").write.mode("overwrite")
+    writer.options(header=True, maxRecordsPerFile=0, **CSV_DIALECT).csv(folder)
 
 
 def read_csv(spark: SparkSession, table: Table, folder: str, line_breaks: bool = True) -> DataFrame:

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class StoragePath:
     """A path in the manner of ``pathlib``, served by the session's Hadoop file system."""
@@ -49,20 +45,12 @@ class StoragePath:
         finally:
             stream.close()
 
-    def write_text(self, text: str, followed_by: Sequence[StoragePath] = ()) -> None:
-        """Write the text and then, through a fixed buffer, the bytes of other files."""
-        copy_bytes = getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
-        target = self._system.create(self._path, True)
+    def write_text(self, text: str) -> None:
+        stream = self._system.create(self._path, True)
         try:
-            target.write(text.encode())
-            for part in followed_by:
-                source = part._system.open(part._path)
-                try:
-                    copy_bytes(source, target, _COPY_BUFFER_BYTES)
-                finally:
-                    source.close()
+            stream.write(text.encode())
         finally:
-            target.close()
+            stream.close()
 
 
 class OwnFolder(StoragePath):

@@ -1,6 +1,6 @@
 """The lake: Parquet tables in a catalog database, with CSV and warehouse copies."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ class Lake:
     """Tables under ``<root>/tables`` and their CSV copies under ``<root>/csv``.
 
     The tables are external. A session whose catalog does not know them yet finds them again in their folders.
+    `table_names` and `csv_folders` give single tables another name in the catalog or another CSV folder.
     """
 
     def __init__(
@@ -32,23 +33,27 @@ class Lake:
         database: str,
         warehouse: Warehouse | None = None,
         single_csv_file: bool = False,
+        table_names: Mapping[str, str] | None = None,
+        csv_folders: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
         self.warehouse = warehouse
         self.single_csv_file = single_csv_file
+        self._table_names = dict(table_names or {})
+        self._csv_folders = dict(csv_folders or {})
         self._tables_folder = StoragePath(spark, f"{self.root}/tables").absolute()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(self._tables_folder)}")
 
     def name_of(self, table: Table) -> str:
-        return f"`{self.database}`.`{table.name}`"
+        return f"`{self.database}`.`{self._table_names.get(table.name, table.name)}`"
 
     def location_of(self, table: Table) -> str:
         return f"{self._tables_folder}/{table.name}"
 
     def csv_folder(self, table: Table) -> str:
-        return f"{self.root}/csv/{table.name}"
+        return self._csv_folders.get(table.name, f"{self.root}/csv/{table.name}")
 
     def mount(self, table: Table, location: str) -> None:
         """Make Parquet data that lies elsewhere readable under the table's name, without copying it."""
@@ -95,7 +100,7 @@ class Lake:
         Equal keys must therefore share a partition. The rows are evaluated more than once.
         """
         count, partitions = extent_of(rows, table)
-        return not_among(rows, narrow_to(self.read(table, partitions), rows, key, count), key)
+        return not_among(rows, narrow_to(self.read(table, partitions), rows, key, count), key) if count else rows
 
     def append_missing(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Append one copy of each row that is `missing_from` the table.

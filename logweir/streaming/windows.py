@@ -80,6 +80,8 @@ def raise_error_alerts(
     def apply_batch(change: Change, batch: DataFrame) -> None:
         requests, errors = F.col("requests"), F.col("errors")
         changed = change.stage("windows", lambda: batch.withColumn("error_rate", errors / requests))
+        if changed.isEmpty():
+            return
         alerts = changed.where((errors >= ALERT_MIN_ERRORS) & (errors * ALERT_ONE_ERROR_IN >= requests))
         change.upsert(ERROR_ALERTS, alerts, ["window_start"], replaced=changed)
 

@@ -27,6 +27,8 @@ def settings_file(spark, tmp_path, monkeypatch) -> str:
         lake_root = "{tmp_path}/lake"
         database = "log_{uuid.uuid4().hex}"
         log_folder = "{tmp_path}/logs"
+        table_names = {{ raw_log_details = "raw_requests" }}
+        csv_folders = {{ cleansed_log_details = "{tmp_path}/cleansed" }}
         warehouse = {{ source = "folder", folder = "{tmp_path}/warehouse" }}
         topic = {{ folder = "{tmp_path}/topic" }}
     """)
@@ -67,6 +69,7 @@ def test_batch_commands(spark, settings_file, tmp_path, loaded_lake):
     run_all(settings_file, "validate", "run", reload, "check", f"export {tmp_path}/export", report)
     lake = load_settings(settings_file).open_lake(spark)
     assert content(lake, CURATED) == content(loaded_lake, CURATED)
+    assert spark.table(f"{lake.database}.raw_requests").count() == 12 and any((tmp_path / "cleansed").glob("*.csv"))
     assert lake.read(QUARANTINED_LINES).count() == 3 and lake.warehouse.count(spark, CONSUMPTION_SAMPLE) == 6
     assert [len(file.read_text().splitlines()) for file in (tmp_path / "export").glob("*.csv")] == [6]
     assert bag(spark.read.parquet(f"{tmp_path}/report").select("day_hour")) == {("01/02/2024 00",): 1}

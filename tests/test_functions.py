@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logweir.functions import addresses, requests, sizes, text, times
-from logweir.functions.lines import FIELDS, payload_line
+from logweir.functions.lines import FIELDS, payload_line, split_by_pattern
 from logweir.operators.parsing import normalize_lines, with_fields
 from tests.made_up import lines_frame, log_line
 
@@ -60,6 +60,19 @@ def test_every_cut_of_a_line_splits_as_by_hand(spark):
     assert {row.line: [row[name] for name in FIELDS] for row in found} == {line: split_slowly(line) for line in lines}
 
 
+def test_the_shortcut_for_usual_lines_agrees_with_the_pattern(spark):
+    dice, lines = random.Random(8), []
+    for _ in range(20_000):
+        characters = list('a b c d e "f g" h i "j" "k l" "m"')
+        for _ in range(dice.randrange(4)):
+            place = dice.randrange(len(characters) + 1)
+            characters[place : place + dice.randrange(2)] = dice.choice(["", " ", '"', "\\", "é", "\n"])
+        lines.append("".join(characters))
+    for row in with_fields(lines_frame(spark, lines)).withColumn("slow", split_by_pattern(F.col("line"))).collect():
+        expected = [piece.replace('\\"', '"') or None for piece in row.slow] + [None] * len(FIELDS)
+        assert [row[name] for name in FIELDS] == expected[: len(FIELDS)], row.line
+
+
 def test_no_junk_stops_the_split(spark):
     dice = random.Random(1)
     lines = ["".join(dice.choices(' "\\a[\r\n\x00', k=dice.randrange(12))) for _ in range(3000)]

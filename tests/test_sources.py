@@ -12,34 +12,39 @@ from logweir.functions.times import DAY
 from logweir.plans.exports import export_per_device, read_export
 from logweir.session import session_setting
 from logweir.sources import scratch
-from logweir.sources.files import read_csv, read_log_files, write_csv, write_lines
+from logweir.sources.files import read_csv, read_log_files, write_csv, write_lines, write_single_csv
 from logweir.sources.filesystem import OwnFolder
 from logweir.sources.lake import Lake
 from logweir.sources.topic import KafkaTopic, to_payloads
-from logweir.sources.warehouse import FolderWarehouse, JdbcWarehouse, WarehouseMismatch
+from logweir.sources.warehouse import ConnectorWarehouse, FolderWarehouse, JdbcWarehouse, WarehouseMismatch
 from logweir.tables import CLEANSED, CURATED, RAW
 from tests.compare import bag
+from tests.connector import register_connector
 from tests.made_up import detail, frame, lines_frame
 
-AWKWARD_TEXTS = (' "quoted", \\', "two\nlines\r", "NULL", "#", "é😀", "x" * 40_000, None)
+AWKWARD_TEXTS = (' "quoted", \\', " pad\t ", "a\nb\r\nc\r", "\r", "NULL", "#", "\x00é\uffff😀", "x" * 40_000, None)
 
 
 @pytest.fixture
 def awkward_rows(spark):
-    return frame(spark, CURATED.name, [detail(2**40 + n, agent=text) for n, text in enumerate(AWKWARD_TEXTS)])
+    rows = [detail(2**40 + n, agent=text, referred=text) for n, text in enumerate(AWKWARD_TEXTS)]
+    return frame(spark, CURATED.name, rows)
 
 
-@pytest.fixture(params=["folder", "jdbc"])
-def warehouse(request, tmp_path):
+@pytest.fixture(params=["folder", "connector", "jdbc"])
+def warehouse(request, spark, tmp_path):
     names = {CURATED.name: "requests"}
     if request.param == "folder":
         return FolderWarehouse(str(tmp_path), names)
+    if request.param == "connector":
+        return ConnectorWarehouse(register_connector(spark), {"file": str(tmp_path / "warehouse")}, names)
     # Derby comes with Spark and runs inside its process, without a server or a port.
     return JdbcWarehouse({"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}, names)
 
 
-def test_csv_gives_every_text_back(spark, awkward_rows, tmp_path):
-    write_csv(awkward_rows, CURATED, str(tmp_path))
+@pytest.mark.parametrize("write", [write_csv, write_single_csv])
+def test_csv_gives_every_text_back(spark, awkward_rows, tmp_path, write):
+    write(awkward_rows, CURATED, str(tmp_path))
     assert bag(read_csv(spark, CURATED, str(tmp_path))) == bag(awkward_rows)
     assert next(tmp_path.glob("*.csv")).read_text().splitlines()[0].endswith(",referer_present(YorN)")
 
