@@ -15,6 +15,7 @@ from logweir.plans.exports import export_per_device
 from logweir.plans.file_loads import load_new_files
 from logweir.plans.full_run import load_table, row_counts, run_lake
 from logweir.plans.lookups import check_consumption, first_per_device_rows
+from logweir.plans.recount import recount_days
 from logweir.plans.repair import repair_hours, repair_since
 from logweir.plans.validation import faulty_lines, validate_lines
 from logweir.report_menu import REPORTS, Inputs
@@ -78,6 +79,11 @@ def _deliver(spark: SparkSession, settings: Settings, arguments: Arguments) -> N
         log.info("the delivery %s had been applied before", arguments.name)
 
 
+def _recount(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
+    """count a range of curated days anew in both aggregates"""
+    recount_days(settings.open_lake(spark), arguments.first_day, arguments.last_day)
+
+
 def _grow(spark: SparkSession, settings: Settings, _: Arguments) -> None:
     """overwrite the log folder with mock traffic grown from a sample"""
     unusable_folder = f"{settings.lake_root}/unusable_sample_lines"
@@ -170,6 +176,9 @@ def build_parser() -> argparse.ArgumentParser:
     deliver.add_argument("how", choices=_DELIVERY_JOBS)
     deliver.add_argument("name")
     deliver.add_argument("folder")
+    recount = add("recount", _recount)
+    recount.add_argument("first_day", type=date.fromisoformat)
+    recount.add_argument("last_day", type=date.fromisoformat)
     add("grow", _grow)
     add("publish", _publish)
     stream = add("stream", _stream)

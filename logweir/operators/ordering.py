@@ -17,6 +17,7 @@ TASK_ROW_BITS = 33
 # A group is crowded if it has more rows than this and more than an even share of one shuffle partition.
 CROWDED_GROUP_ROWS = 250_000
 _EXPECTED_PROBES_PER_CROWDED_GROUP = 250
+_LEAST_BLOCKS_PER_CROWDED_GROUP = 25
 
 
 def slice_start(rows: DataFrame, slice_no: Column) -> Column:
@@ -56,7 +57,7 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: a struct of the `values` of the row before in the group, null for a group's first row.
 
-    `order` must be unique within a group. Ordinary groups take one window. Crowded groups are cut into ranges
+    `order` must be unique within a group. Ordinary groups take one window. Crowded groups are cut into blocks
     that run in parallel; which groups count as crowded affects the speed only, never the result.
     """
     crowded = _crowded_groups(rows, group, order, crowded_rows)
@@ -65,7 +66,8 @@ def with_previous(
         return rows.withColumn("previous", previous)
     is_crowded = F.xxhash64(*group).isin(crowded)
     ordinary = rows.where(~is_crowded).withColumn("previous", previous)
-    return ordinary.unionByName(_with_previous_by_ranges(rows.where(is_crowded), group, order, values))
+    block_rows = max(crowded_rows // _LEAST_BLOCKS_PER_CROWDED_GROUP, 1)
+    return ordinary.unionByName(_with_previous_in_blocks(rows.where(is_crowded), group, order, values, block_rows))
 
 
 def _crowded_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], crowded_rows: int) -> list[int]:
@@ -82,22 +84,16 @@ def _crowded_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     return [row.group_hash for row in largest.collect()]
 
 
-def _with_previous_by_ranges(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str]
+def _with_previous_in_blocks(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str], block_rows: int
 ) -> DataFrame:
-    """Look back within each range, and give a range's first row the last row of the range before."""
-    ranges = materialize(rows.repartitionByRange(*group, *order).withColumn("range_no", F.spark_partition_id()))
-    piece = [*group, "range_no"]
-    lead_ins = (
-        ranges.groupBy(*piece)
-        .agg(F.max(F.struct(*dict.fromkeys([*order, *values]))).alias("last_row"))
-        .withColumn("range_no", F.lead("range_no").over(Window.partitionBy(*group).orderBy("range_no")))
-        .where(F.col("range_no").isNotNull())
-        .select(*piece, "last_row.*", F.lit(True).alias("is_lead_in"))
-    )
+    """Look back within blocks of neighbouring rows. The last row of a block is also lent to the next."""
+    position = F.col("position")
+    own_block, block_of_next_row = F.floor(position / block_rows), F.floor((position + 1) / block_rows)
     return (
-        ranges.unionByName(lead_ins, allowMissingColumns=True)
-        .withColumn("previous", F.lag(F.struct(*values)).over(Window.partitionBy(*piece).orderBy(*order)))
-        .where(F.col("is_lead_in").isNull())
-        .drop("range_no", "is_lead_in")
+        with_position(rows, [*group, *order], "position")
+        .withColumn("block", F.explode(F.sequence(own_block, block_of_next_row)))
+        .withColumn("previous", F.lag(F.struct(*values)).over(Window.partitionBy("block", *group).orderBy(position)))
+        .where(F.col("block") == own_block)
+        .drop("block", "position")
     )

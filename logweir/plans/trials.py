@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.operators.hourly import count_across_devices, count_per_device
+from logweir.operators.hourly import count_across_devices, count_per_device, with_rising_ids
 from logweir.operators.joins import same_values
 from logweir.operators.ordering import with_position
 from logweir.operators.timeline import timed_counts, timed_requests, with_label_time, with_layer_time
@@ -19,6 +19,7 @@ from logweir.plans.exports import export_per_device, read_export
 from logweir.plans.file_loads import load_new_lines
 from logweir.plans.full_run import StepFailed, load_table, run_lake
 from logweir.plans.lookups import check_consumption, first_per_device_rows
+from logweir.plans.recount import recount_days
 from logweir.plans.validation import faulty_lines, validate_lines
 from logweir.quality.copies import audit_copies
 from logweir.session import run_together
@@ -176,6 +177,18 @@ def curated_reload_days(spark: SparkSession, snapshot: str) -> DataFrame:
     return days.select("after.log_date", "reloaded", rows_before, "rows_after", "clients")
 
 
+def recount_after_reload(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The across-device table after reloading the delivered days and recounting only their range."""
+    lake, delivery = _lake_with_curated(spark, snapshot), read_table(spark, snapshot, CLEANSED.name)
+    lake.overwrite(PER_DEVICE, with_rising_ids(count_per_device(timed_requests(lake.read(CURATED)))))
+    lake.overwrite(ACROSS_DEVICE, count_across_devices(lake.read(PER_DEVICE)))
+    deliveries.reload_curated_days(lake, delivery, DELIVERY_NAME)
+    first_day, last_day = timed_requests(delivery).agg(F.min("log_date"), F.max("log_date")).first()
+    if first_day:
+        recount_days(lake, first_day, last_day)
+    return _stored(lake, ACROSS_DEVICE).drop("row_id")
+
+
 def warehouse_roundtrip(spark: SparkSession, snapshot: str) -> DataFrame:
     """The curated table as it is read back from the warehouse after publishing it."""
     warehouse = scratch_settings(spark).warehouse

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.operators.joins import narrow_to, not_among
@@ -158,5 +158,10 @@ def extent_of(rows: DataFrame, table: Table) -> tuple[int, list[object] | None]:
     return sum(sizes.values()), list(sizes)
 
 
+def outside_of(table: Table, partitions: Collection[object]) -> Column:
+    """Whether a row lies in the null partition or any other than those with the given values."""
+    return ~F.coalesce(F.col(table.partition_column).isin(list(partitions)), F.lit(False))
+
+
 def _quoted(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

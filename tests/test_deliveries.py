@@ -1,4 +1,4 @@
-"""Merges, upserts, reloads and compaction: stopped midway, finished and offered again. All rows are made up."""
+"""Changes to stored tables: stopped midway, finished and offered again. All rows are made up."""
 
 from datetime import date
 
@@ -7,6 +7,7 @@ import pytest
 from logweir.functions.times import DAY
 from logweir.plans import deliveries, layer_loads
 from logweir.plans.compaction import compact
+from logweir.plans.recount import recount_days
 from logweir.sources.journal import UnfinishedChange
 from logweir.sources.lake import Lake
 from logweir.tables import ACROSS_DEVICE, CLEANSED, CURATED, DELIVERY_REJECTS, PER_DEVICE
@@ -53,9 +54,13 @@ def test_a_merge_inserts_what_is_lacking_once(stored, delivery):
     assert_warehouse_agrees(stored, CURATED)
 
 
+def load_counts(lake: Lake) -> None:
+    layer_loads.load_per_device(lake, lake.read(CURATED))
+    layer_loads.load_across_device(lake, lake.read(PER_DEVICE))
+
+
 def test_an_upsert_counts_a_delivery_once(stored, delivery):
-    layer_loads.load_per_device(stored, stored.read(CURATED))
-    layer_loads.load_across_device(stored, stored.read(PER_DEVICE))
+    load_counts(stored)
     ids_before = set(bag(stored.read(PER_DEVICE).select("row_id", "day_hour", "client_ip")))
     with stopped_after(Lake, "replace_partitions", PER_DEVICE):
         deliveries.upsert_per_device(stored, delivery, "monday")
@@ -83,6 +88,20 @@ def test_a_reload_leaves_other_days_untouched(stored, delivery):
     assert_warehouse_agrees(stored, CURATED)
 
 
+def test_a_recount_equals_a_full_count_also_where_an_hour_has_gone(spark, stored):
+    load_counts(stored)
+    deliveries.reload_curated_days(stored, frame(spark, CLEANSED.name, [request(1, "b", DAY - 1)]), "monday")
+    new_year = date(2024, 1, 1)
+    with stopped_after(Lake, "overwrite", ACROSS_DEVICE):
+        recount_days(stored, new_year, new_year)
+    recount_days(stored, new_year, new_year)
+    assert_warehouse_agrees(stored, PER_DEVICE, ACROSS_DEVICE)
+    recounted = [content(stored, table) for table in (PER_DEVICE, ACROSS_DEVICE)]
+    load_counts(stored)
+    assert recounted == [content(stored, table) for table in (PER_DEVICE, ACROSS_DEVICE)]
+    assert {row[0] for row in recounted[1]} == {"12/31/2023 23", "01/01/2024 23"}
+
+
 def test_compaction_merges_files_and_keeps_the_rows(stored, delivery):
     deliveries.merge_into_curated(stored, delivery, "monday")
     before, untouched = bag(stored.read(CURATED)), files_of(stored, date(2024, 1, 2))
