@@ -1,7 +1,7 @@
 """Constants in plans."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,3 +10,13 @@ from pyspark.sql import functions as F
 def literal_array(values: Iterable[object], element_type: str) -> Column:
     """A constant array, handed to Spark in one call. ``lit(list)`` makes a call and a plan node per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def is_among(name: str, values: Collection[object]) -> Column:
+    """Whether the column has one of the values, which may include None. Never null, and it prunes partitions.
+
+    The values are passed as text, because PySpark cannot hand over the dates that a wrong clock puts before 1583.
+    """
+    column = F.col(name)
+    listed = column.isin([str(value) for value in values if value is not None])
+    return column.isNull() | listed if None in values else column.isNotNull() & listed

@@ -6,6 +6,7 @@ from statistics import median_high
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweir.functions.literals import is_among
 from logweir.reports.clients import WEEK_DAYS
 from logweir.reports.traffic import day_hour_label, every_hour_of_day, hourly_requests
 from logweir.sources.scratch import checkpoint
@@ -22,7 +23,8 @@ def forecast_week(hours: DataFrame, first_day: date) -> DataFrame:
     An hour's forecast is the median of that hour of the day, times a factor for the day of the week. Medians
     ignore outages and rushes. The factor rests on a handful of days, so it is drawn towards 1.
     """
-    history = _recent_days(hours.where(F.col("log_date") < first_day))
+    start = F.lit(str(first_day)).cast("date")
+    history = _recent_days(hours.where(F.col("log_date") < start))
     usual = history.withColumn("usual", F.median("requests").over(Window.partitionBy("hour_of_day")))
     daily_rhythm = usual.select("hour_of_day", "usual").distinct()
     days = usual.groupBy("log_date").agg(F.try_divide(F.sum("requests"), F.sum("usual")).alias("ratio"))
@@ -33,7 +35,7 @@ def forecast_week(hours: DataFrame, first_day: date) -> DataFrame:
     forecast = F.coalesce("usual", F.lit(0.0)) * F.coalesce("factor", F.lit(1.0))
     return (
         hours.sparkSession.range(WEEK_DAYS, numPartitions=1)
-        .select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("log_date"), every_hour_of_day())
+        .select(F.date_add(start, F.col("id").cast("int")).alias("log_date"), every_hour_of_day())
         .withColumn("weekday", F.weekday("log_date"))
         .join(daily_rhythm, "hour_of_day", "left")
         .join(weekly_rhythm, "weekday", "left")
@@ -46,7 +48,7 @@ def _recent_days(hours: DataFrame) -> DataFrame:
     days = hours.groupBy("log_date").agg(F.sum("requests").alias("requests"))
     latest = days.orderBy(F.desc("log_date")).limit(HISTORY_DAYS).collect()
     least = MIN_DAY_SHARE * median_high([day.requests for day in latest] or [0])
-    return hours.where(F.col("log_date").isin([day.log_date for day in latest if day.requests >= least]))
+    return hours.where(is_among("log_date", [day.log_date for day in latest if day.requests >= least]))
 
 
 def backtest_last_week(curated: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def with_unused_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def number_by_time(details: DataFrame) -> DataFrame:
     """Add ``dense_id``, from 0 without gaps, by time, client and ``row_id``. Missing values come last."""
-    timed = with_layer_time(details).select(*details.columns, "second")
+    timed = with_layer_time(details).drop("hour", "log_date")
     order = [F.asc_nulls_last("second"), F.asc_nulls_last("client_ip"), "row_id"]
     return with_position(timed, order, "dense_id").drop("second")
 

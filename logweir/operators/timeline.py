@@ -9,11 +9,13 @@ from logweir.operators.projection import with_computed
 
 
 def with_time(rows: DataFrame, seconds: Column) -> DataFrame:
-    """Add ``second``, ``hour`` (the second at which it starts) and ``log_date``, all null where `seconds` is."""
+    """Add ``second``, ``hour`` (the second at which it starts) and ``log_date``, all null where `seconds` is.
+
+    Rows that already have their ``second``, as those of the curated table do, keep it.
+    """
     second = F.col("second")
-    return with_computed(rows, second=seconds).withColumns(
-        {"hour": floor_to(second, HOUR), "log_date": to_date(second)}
-    )
+    timed = rows if "second" in rows.columns else with_computed(rows, second=seconds)
+    return timed.withColumns({"hour": floor_to(second, HOUR), "log_date": to_date(second)})
 
 
 def with_log_time(raw: DataFrame) -> DataFrame:

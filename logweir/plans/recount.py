@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.literals import is_among
 from logweir.operators.hourly import count_per_device
 from logweir.operators.row_ids import with_unused_ids
 from logweir.operators.timeline import timed_requests
 from logweir.plans.increments import replace_hourly_counts
 from logweir.sources.journal import Change, Journal
-from logweir.sources.lake import Lake, clustered, extent_of, outside_of
+from logweir.sources.lake import Lake, clustered, extent_of
 from logweir.tables import CURATED, PER_DEVICE, conform
 
 
@@ -22,13 +23,13 @@ def recount_days(lake: Lake, first_day: date, last_day: date) -> None:
 
     def recount(change: Change) -> None:
         def counted() -> DataFrame:
-            details = lake.read(CURATED).where(F.col("log_date").between(first_day, last_day))
+            details = lake.read(CURATED).where(F.col("log_date").between(str(first_day), str(last_day)))
             counts = count_per_device(timed_requests(details), F.min("row_id").alias("row_id"))
             return clustered(conform(counts, PER_DEVICE), PER_DEVICE)
 
         per_device = change.stage(PER_DEVICE.name, counted)
         _, days = extent_of(per_device, PER_DEVICE)
-        kept = lake.read(PER_DEVICE).where(outside_of(PER_DEVICE, days))
+        kept = lake.read(PER_DEVICE).where(~is_among("log_date", days))
         replace_hourly_counts(change, with_unused_ids(per_device, kept), days)
 
     Journal(lake).apply_anew("recount", recount)

@@ -29,8 +29,9 @@ class Inputs:
     def table(self, table: Table) -> DataFrame:
         rows = self.lake.read(table)
         if "log_date" in rows.columns and (self.first_day or self.last_day):
-            rows = rows.where(F.col("log_date").between(self.first_day or date.min, self.last_day or date.max))
-        return rows.select(*table.columns)
+            first, last = self.first_day or date.min, self.last_day or date.max
+            rows = rows.where(F.col("log_date").between(str(first), str(last)))
+        return rows
 
     def lines(self) -> DataFrame:
         return read_log_files(self.lake.spark, self.settings.require("log_folder"))

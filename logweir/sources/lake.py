@@ -3,9 +3,10 @@
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.functions.literals import is_among
 from logweir.operators.joins import narrow_to, not_among
 from logweir.session import run_together
 from logweir.sources.files import write_csv, write_single_csv
@@ -64,11 +65,7 @@ class Lake:
         """The whole table or the partitions with the given values. A table that was never written is empty."""
         self._register(table)
         rows = from_stored_names(self.spark.table(self.name_of(table)))
-        if partitions is None:
-            return rows
-        column = F.col(table.partition_column)
-        wanted = column.isin([value for value in partitions if value is not None])
-        return rows.where(wanted | column.isNull() if None in partitions else wanted)
+        return rows if partitions is None else rows.where(is_among(table.partition_column, partitions))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -95,19 +92,20 @@ class Lake:
         self.spark.catalog.refreshTable(self.name_of(table))
 
     def missing_from(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key the table lacks. Only partitions that the rows fall in are read.
-
-        Equal keys must therefore share a partition. The rows are evaluated more than once.
-        """
-        count, partitions = extent_of(rows, table)
-        return not_among(rows, narrow_to(self.read(table, partitions), rows, key, count), key) if count else rows
+        """The rows, repeats kept, whose key the table lacks. Null matches null."""
+        stored = self._possible_matches(table, rows, key)
+        # Spark can split a crowded key on the left of an anti join only, so the right side loses its copies first.
+        return rows if stored is None else not_among(rows, stored.distinct(), key)
 
     def append_missing(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append one copy of each row that is `missing_from` the table.
+        """Append one row for each key, which is never null, that the table lacks.
 
         Repeating this, also after a partial write, adds nothing twice.
         """
-        self.append(table, clustered(self.missing_from(table, conform(rows, table), key).distinct(), table))
+        stored = self._possible_matches(table, rows, key)
+        if stored is not None:
+            distinct = conform(rows, table).dropDuplicates(list(key))
+            self.append(table, clustered(distinct.join(stored, list(key), "anti"), table))
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[object]) -> None:
         """Replace the partitions that the rows fall in, which the caller names. Other files stay untouched."""
@@ -126,6 +124,14 @@ class Lake:
         partition = f"{table.partition_column} = {_quoted(value)}"
         self.spark.sql(f"INSERT OVERWRITE {self.name_of(table)} PARTITION ({partition}) SELECT {nulls} WHERE false")
 
+    def _possible_matches(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+        """The stored keys to compare the rows with, or None for no rows. This evaluates the rows.
+
+        Only the partitions that the rows fall in are read, so equal keys must share a partition.
+        """
+        count, partitions = extent_of(rows, table)
+        return narrow_to(self.read(table, partitions).select(*key), rows, key, count) if count else None
+
     def _register(self, table: Table) -> None:
         name, location = self.name_of(table), self.location_of(table)
         if self.spark.catalog.tableExists(name):
@@ -158,10 +164,5 @@ def extent_of(rows: DataFrame, table: Table) -> tuple[int, list[object] | None]:
     return sum(sizes.values()), list(sizes)
 
 
-def outside_of(table: Table, partitions: Collection[object]) -> Column:
-    """Whether a row lies in the null partition or any other than those with the given values."""
-    return ~F.coalesce(F.col(table.partition_column).isin(list(partitions)), F.lit(False))
-
-
 def _quoted(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

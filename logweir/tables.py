@@ -78,7 +78,8 @@ CLEANSED = Table("cleansed_log_details", _ROW_ID | _texts(*CLEANSED_TEXT))
 CURATED = Table(
     "curated_log_details",
     CLEANSED.columns | {"status_code": "int"},
-    bookkeeping=_texts("delivery") | _numbers("delivery_row_id"),
+    # Parsing the time text is a large part of most reports' work, so it is done once and kept as ``second``.
+    bookkeeping=_texts("delivery") | _numbers("delivery_row_id", "second"),
     partition=_BY_DAY,
 )
 PER_DEVICE = Table(

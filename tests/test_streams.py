@@ -119,3 +119,13 @@ def test_a_repair_since_a_day_recounts_only_the_hours_disturbed_since(run, lake)
     run(set_aside_untimely, [])
     assert bag(repair_since(lake, at(3 * DAY).date())) == {(at(HOUR), 2, 4, 3, 1, 0): 1}
     assert content(lake, UTC_HOURS) == {(at(HOUR), 4, 3, 1, 0): 1}
+
+
+def test_dates_from_a_wildly_wrong_clock_do_not_stop_a_stream(run, lake):
+    days = {"01/Jan/0024": "01/01/0024", "10/Oct/1582": "10/10/1582", "31/Dec/9999": "12/31/9999"}
+    lines = [log_line(second=second).replace("01/Jan/2024", day) for second in (0, 0, 1) for day in days]
+    messages = [message(offset, line, sent=0) for offset, line in enumerate(lines)]
+    for wave in (messages[:3], messages[3:]):
+        run(feed_tables, wave, [ACROSS_DEVICE, SESSIONS])
+    assert content(lake, ACROSS_DEVICE) == {(f"{day} 00", 1, 2, 0, 0): 1 for day in days.values()}
+    assert bag(lake.read(SESSIONS).select("requests")) == {(2,): 3}
