@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.text import commonest
+from logweir.functions.text import commonest, fingerprint
 from logweir.functions.times import DAY, HOUR, MINUTE, hour_of_day
 from logweir.operators.messages import sent_date, with_line, with_timing
 from logweir.operators.parsing import with_fields
@@ -31,7 +31,8 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
     )
     for bits in _BLOCK_BITS:
         stretches = _join_stretches(stretches.withColumn("block", F.shiftright("first_offset", bits)), "block")
-    payloads = messages.groupBy("msg_partition").agg(F.count_distinct("payload").alias("distinct_payloads"))
+    digest = F.when(F.col("payload").isNotNull(), fingerprint(F.col("payload")))
+    payloads = messages.groupBy("msg_partition").agg(F.count_distinct(digest).alias("distinct_payloads"))
     return (
         _join_stretches(stretches)
         .join(payloads, "msg_partition")

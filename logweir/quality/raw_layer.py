@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.requests import COUNTED_METHODS, NO_REFERRER, NOT_LOGGED, strip_characters, target_of
 from logweir.functions.text import commonest
-from logweir.operators.layers import empty_as_null
+from logweir.operators.layers import empty_as_null, request_fingerprint
 from logweir.operators.parsing import with_fields
 from logweir.operators.projection import with_computed
 from logweir.operators.timeline import with_log_time
@@ -18,9 +18,13 @@ PLACEHOLDERS = (NOT_LOGGED, NO_REFERRER, "")
 def reconcile(raw: DataFrame) -> DataFrame:
     """Per day, how many raw rows are copies, rejected or cleansed, and what the cleansed ones add to the counts.
 
-    Rows without a valid time share the null day.
+    Rows without a valid time share the null day. A fingerprint is shuffled in place of the long texts.
     """
-    requests = empty_as_null(raw, RAW_TEXT).groupBy(*RAW_TEXT).agg(F.count("*").alias("copies"))
+    requests = (
+        empty_as_null(raw, RAW_TEXT)
+        .groupBy(request_fingerprint().alias("fingerprint"), "client_ip", "datetime", "method")
+        .agg(F.count("*").alias("copies"))
+    )
     device_hours = (
         with_log_time(requests)
         .groupBy("log_date", "hour", "client_ip")
@@ -63,12 +67,13 @@ def profile_columns(raw: DataFrame) -> DataFrame:
 
 def find_duplicates(raw: DataFrame) -> DataFrame:
     """The groups of two or more raw rows that cleansing collapses to one."""
+    shown = ("client_ip", "datetime", "method", "request")
     return (
         empty_as_null(raw, RAW_TEXT)
-        .groupBy(*RAW_TEXT)
+        .groupBy(request_fingerprint().alias("fingerprint"), *shown)
         .agg(F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
-        .select("first_row_id", "last_row_id", "copies", "client_ip", "datetime", "method", "request")
+        .select("first_row_id", "last_row_id", "copies", *shown)
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.requests import device_class, method_counts, method_of, method_sums, path_of, section_of
 from logweir.functions.sizes import kb_bytes
+from logweir.functions.text import fingerprint
 from logweir.functions.times import HOUR, day_start, floor_to, format_hour_label, hour_of_day, to_date
 from logweir.operators.messages import total_utc_hours
 from logweir.operators.ordering import top_per_group
@@ -34,13 +35,14 @@ def roll_up(per_device: DataFrame) -> DataFrame:
 
 
 def count_utc_hours(lines: DataFrame) -> DataFrame:
-    """Requests, clients and methods per true UTC hour, whatever zone each server logs in."""
-    requests = with_instant(with_fields(lines.select("line").distinct())).select(
+    """Requests, clients and methods per true UTC hour, whatever zone each server logs in. Copies count once."""
+    requests = with_instant(with_fields(lines.select("line"))).select(
+        fingerprint(F.col("line")).alias("fingerprint"),
         F.timestamp_seconds(floor_to(F.col("instant"), HOUR)).alias("utc_hour"),
         "client_ip",
         method_of(F.col("request_line")).alias("method"),
     )
-    return total_utc_hours(requests, F.count("*").alias("requests"))
+    return total_utc_hours(requests.distinct(), F.count("*").alias("requests"))
 
 
 def rank_paths(curated: DataFrame, places: int = 20) -> DataFrame:
