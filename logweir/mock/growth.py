@@ -61,8 +61,7 @@ def _breed(originals: DataFrame, generations: int, seed: int) -> DataFrame:
     """The distinct lines after so many generations, each with the ``generation`` in which it first appeared."""
     members = (
         originals.withColumn("family", F.xxhash64("line"))
-        .select("line", "origin_line_id", "octets", "second", F.posexplode(_births(generations, seed)))
-        .withColumnsRenamed({"pos": "shifts", "col": "births"})
+        .select("*", F.posexplode(_births(generations, seed)).alias("shifts", "births"))
         .select("*", F.posexplode("births").alias("method_no", "generation"))
         .where(F.col("generation") <= generations)
         .withColumn("method", F.get(F.lit(METHODS), "method_no"))

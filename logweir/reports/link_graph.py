@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.requests import path_of
+from logweir.functions.requests import path_of, strip_characters
 from logweir.operators.joins import narrow_to
 from logweir.operators.projection import with_computed
 from logweir.reports.referrers import DEFAULT_HOST
@@ -28,10 +28,11 @@ _DEAD_ENDS = -1
 
 def observed_links(raw: DataFrame, host: str) -> DataFrame:
     """The distinct ``source`` and ``target`` paths of requests that another page of the site referred."""
-    site = f"https://{host}"
+    # The referrers have been through the raw layer's clean-up, which takes the hyphens out of a host name too.
+    site = strip_characters(F.lit(f"https://{host}/"))
     referrer, request = F.col("referrer"), F.col("request")
-    internal = raw.where(referrer.startswith(f"{site}/") & request.startswith("/"))
-    ends = with_computed(internal, source=path_of(F.substr(referrer, F.lit(len(site) + 1))), target=path_of(request))
+    internal = raw.where(referrer.startswith(site) & request.startswith("/"))
+    ends = with_computed(internal, source=path_of(F.substr(referrer, F.length(site))), target=path_of(request))
     return ends.where(F.col("source") != F.col("target")).select("source", "target").distinct()
 
 

@@ -5,8 +5,11 @@ from collections import Counter
 
 import pytest
 
+from logweir.operators.layers import to_raw
 from logweir.reports import link_graph
 from logweir.sources.snapshot import read_table
+from tests.compare import bag
+from tests.made_up import lines_frame, log_line
 
 SITE = "https://shop.example"
 Links = set[tuple[str, str]]
@@ -67,3 +70,8 @@ def test_click_depth_along_a_long_chain_with_cycles_and_an_island(spark):
     links = {*zip(chain, chain[1:]), *zip(chain[3:], chain), ("/", "/é"), ("/é", "/1"), ("/island", "/5")}
     frame = spark.createDataFrame(sorted(links), "source string, target string")
     assert_depths(link_graph.depths_from(frame), links)
+
+
+def test_links_are_found_on_a_site_with_a_hyphen_in_its_name(spark):
+    line = log_line(request="GET /a").replace('"-"', '"https://my-shop.example/?from=mail"', 1)
+    assert bag(link_graph.observed_links(to_raw(lines_frame(spark, [line])), "my-shop.example")) == {("/", "/a"): 1}
