@@ -24,6 +24,8 @@ def compact(lake: Lake, table: Table, many_files: int = MANY_FILES) -> None:
 
     It writes to the lake, so run it between the runs of a stream or load, not beside them.
     """
+    if table.partition_column not in lake.read(table).columns:
+        raise ValueError(f"in this lake, {table.name} does not lie by day")
 
     def rewrite(change: Change) -> None:
         found = change.step("days", lambda: _fragmented_days(lake, table, many_files))

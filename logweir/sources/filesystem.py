@@ -64,9 +64,3 @@ class OwnFolder(StoragePath):
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
-
-    def __enter__(self) -> OwnFolder:
-        return self
-
-    def __exit__(self, *failure: object) -> None:
-        self.remove()

@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder in the shared folder. Use it in a ``with`` block to have it removed afterwards."""
+    """A new folder in the shared folder. It stays, since results that were handed out may still be read from it."""
     return OwnFolder(spark, f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
 
 

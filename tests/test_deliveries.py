@@ -8,9 +8,9 @@ from logweir.functions.times import DAY
 from logweir.plans import deliveries, layer_loads
 from logweir.plans.compaction import compact
 from logweir.plans.recount import recount_days
-from logweir.sources.journal import UnfinishedChange
+from logweir.sources.journal import Journal, UnfinishedChange
 from logweir.sources.lake import Lake
-from logweir.tables import ACROSS_DEVICE, CLEANSED, CURATED, DELIVERY_REJECTS, PER_DEVICE
+from logweir.tables import ACROSS_DEVICE, CLEANSED, CLEANSED_BY_DAY, CURATED, DELIVERY_REJECTS, PER_DEVICE
 from tests.compare import assert_warehouse_agrees, bag, content
 from tests.made_up import detail, frame
 from tests.outages import stopped_after
@@ -114,6 +114,14 @@ def test_compaction_merges_files_and_keeps_the_rows(stored, delivery):
     assert bag(stored.read(CURATED)) == before
 
 
+def test_compaction_with_nothing_to_work_on_does_not_block_the_lake(spark, lake):
+    lake.overwrite(CLEANSED, frame(spark, CLEANSED.name, [request(1, "a", 0)]))
+    with pytest.raises(ValueError, match="by day"):
+        compact(lake, CLEANSED_BY_DAY)
+    compact(lake, CURATED)
+    assert Journal(lake).unfinished() is None
+
+
 def test_a_delivery_name_cannot_leave_the_journal(lake, delivery):
     with pytest.raises(ValueError, match="name"):
         deliveries.merge_into_curated(lake, delivery, "x/../../tables")
