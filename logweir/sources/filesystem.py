@@ -64,3 +64,10 @@ class OwnFolder(StoragePath):
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the files that Spark wrote here the ending of their real format."""
+        for name in self.names():
+            file, renamed = self / name, self / (name.removesuffix(old) + new)
+            if name.endswith(old) and not self._system.rename(file._path, renamed._path):
+                raise OSError(f"cannot rename {file}")
