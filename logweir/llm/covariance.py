@@ -1,8 +1,8 @@
 """Minimum-covariance-determinant estimates for many cohorts at once, in DataFrame operations only.
 
 The estimate is the mean and covariance of that share of a cohort's points whose covariance has the least determinant.
-It is found by concentration steps (Rousseeuw and Van Driessen, 1999) from two fixed starts, and then reweighted.
-Every step is one pre-aggregated pass over all points; neither points nor cohorts are collected.
+Concentration steps (Rousseeuw and Van Driessen, 1999) lead from each of two fixed starts to a local minimum, and the
+lower one is reweighted. Every step is one pre-aggregated pass over all points; neither they nor cohorts are collected.
 """
 
 import math
@@ -37,15 +37,16 @@ def chi_square_quantile(share: float, freedom: int) -> float:
 
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of ``point`` under a model's ``center`` and ``precision``."""
+    offsets = [f"(point[{i}] - center[{i}])" for i in range(dimensions)]
     terms = (
-        f"{1 if i == j else 2} * precision[{i * dimensions + j}] * (point[{i}] - center[{i}]) * (point[{j}] - center[{j}])"
+        f"{1 if i == j else 2} * precision[{i * dimensions + j}] * {offsets[i]} * {offsets[j]}"
         for i, j in combinations_with_replacement(range(dimensions), 2)
     )
     return F.expr(" + ".join(terms))
 
 
 def robust_models(points: DataFrame, noise: Sequence[float], support: float = 0.75, max_steps: int = 30) -> DataFrame:
-    """For stored rows (``cohort``, ``point``), each cohort's ``center`` and ``precision`` (a matrix, row by row).
+    """For stored rows (``cohort``, ``member``, ``point``), each cohort's ``center`` and ``precision``, row by row.
 
     `support` is the share of a cohort that the estimate rests on; the rest may be arbitrarily bad. `noise` is a
     standard deviation per dimension that is added to every covariance, which keeps it invertible where most points
@@ -60,7 +61,7 @@ def robust_models(points: DataFrame, noise: Sequence[float], support: float = 0.
             break
     best = F.min_by(F.struct("center", "precision"), F.struct(F.round("log_determinant", 9), "start"))
     models = models.groupBy("cohort").agg(best.alias("best")).select("cohort", "best.*")
-    inliers = join_table(points, models, "cohort", spread_by="point").where(
+    inliers = join_table(points, models, "cohort", spread_by="member").where(
         squared_distance(len(noise)) <= chi_square_quantile(_REWEIGHTING_SHARE, len(noise))
     )
     moments = inliers.groupBy("cohort").agg(*_sums(len(noise)))
@@ -108,7 +109,7 @@ def _concentrate(points: DataFrame, models: DataFrame, noise: Sequence[float], s
     dimensions, model = len(noise), ["cohort", "start", "previous"]
     models = models.select("cohort", "start", "center", "precision", F.col("log_determinant").alias("previous"))
     ring = F.floor(F.log2(1 + squared_distance(dimensions)) * _RINGS_PER_DOUBLING).alias("ring")
-    rings = join_table(points, models, "cohort", spread_by="point").groupBy(*model, ring).agg(*_sums(dimensions))
+    rings = join_table(points, models, "cohort", spread_by="member").groupBy(*model, ring).agg(*_sums(dimensions))
     whole = Window.partitionBy(*model)
     wanted, up_to_here = F.ceil(F.sum("n").over(whole) * support), F.sum("n").over(whole.orderBy("ring"))
     nearest = rings.withColumn("weight", F.least(F.lit(1.0), 1 + (wanted - up_to_here) / F.col("n")))

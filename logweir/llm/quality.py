@@ -124,12 +124,13 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         .withColumn("base_failed", F.expr(base_failed))
         .withColumn("point", F.when(~F.col("base_failed"), F.array(*map(F.expr, STATISTICS))))
     )
-    points = checkpoint(measured.where("NOT base_failed").select("origin", "point").distinct())
+    passed = measured.where("NOT base_failed").selectExpr("origin", "doc.content AS member", "point")
+    points = checkpoint(passed.distinct())
     cohorts = checkpoint(_cohorts(points, rules.min_cohort))
     judging = cohorts.select("origin", "cohort")
     members = cohorts.select("origin", F.explode("within").alias("cohort"))
     members = join_table(members, judging.select("cohort").distinct(), "cohort", spread_by="origin")
-    training = checkpoint(join_table(points, members, "origin", spread_by="point").select("cohort", "point"))
+    training = checkpoint(join_table(points, members, "origin", spread_by="member").drop("origin"))
     models = robust_models(training, list(STATISTICS.values()), rules.support)
     models = join_table(judging, models, "cohort", spread_by="origin")
     squared, limit = squared_distance(len(STATISTICS)), chi_square_quantile(rules.confidence, len(STATISTICS))
