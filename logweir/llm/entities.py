@@ -56,11 +56,13 @@ def _address(written: str) -> str | None:
         return None
 
 
+_SECRET_NAMES = r"(?i)(?:token|secret|passw(?:or)?d|[a-z][_-]?key)"
+
 # In order of precedence: what one detector takes, the later ones don't see.
 DETECTORS = tuple(
     Detector(kind, regex.compile(pattern.replace(r"\d", "[0-9]")), canonical)
     for kind, pattern, canonical in (
-        ("secret", r"(?i)(?:token|secret|passw(?:or)?d|[a-z][_-]?key)\W{0,8}[=:]\W{0,8}(?=\S{0,64}\d)([\w+/-]{8,})", str),
+        ("secret", _SECRET_NAMES + r"\W{0,8}[=:]\W{0,8}(?=\S{0,64}\d)([\w+/-]{8,})", str),
         ("secret", r"\b(?:AKIA|gh[opsu]_|sk-|xox[abp]-)([A-Za-z0-9_-]{16,})", str),
         ("email", r"(?<![\w.+-])[.+-]*+(\w[\w.+-]*+@[\w-]++(?:\.[\w-]++)+)", str.lower),
         ("iban", r"\b([A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _iban),
@@ -73,7 +75,7 @@ DETECTORS = tuple(
     )
 )
 
-_DIGIT_OR_AT = regex.compile(r"[0-9@]|AKIA")
+_DIGIT_OR_AT = regex.compile(r"[0-9@]")
 _LEADING_WORD = regex.compile(r"\b(\p{Lu}\p{L}+)(\.?) (?=\p{Lu})")
 _NAME_WORDS = regex.compile(r"(?:(\p{Lu}\p{L}*(?:['’-]\p{Lu}\p{L}+)+|\p{Lu}\p{L}+)\b ?){1,3}")
 _CAPITALISED = regex.compile(r"\b\p{Lu}\p{L}*(?:['’-]\p{Lu}\p{L}+)*")

@@ -27,12 +27,13 @@ def propose(key: bytes, attempt: int, kind: str, value: str, gender: str | None,
     draws = keyed(kind, value, attempt)
     growth = attempt // (_ATTEMPTS_PER_FIXED_LENGTH if kind in _NUMBERS else _ATTEMPTS_PER_FREE_LENGTH)
     script, longer = script_of(value[0]), value + "0" * growth
-    pools = [names for origin, names in sorted(given_names.items()) if origin[0] == script and gender in (origin[1], None)]
+    pools = [given_names[pool] for pool in sorted(given_names) if pool[0] == script and gender in (pool[1], None)]
     match kind:
         case "given_name" if pools:
             return "-".join(draws.choices(draws.choice(pools), k=1 + growth)).lower()
         case "given_name" | "surname" if script in SOUNDS:
-            return "".join(draws.choice(SOUNDS[script][place % 2]) for place in range(max(len(value), 5) + 2 * growth | 1))
+            syllables = max(len(value) // 2, 2) + growth
+            return "".join(draws.choice(SOUNDS[script][place % 2]) for place in range(2 * syllables + 1))
         case "email":
             mailbox, _, domain = value.rpartition("@")
             owner, _, top_level = domain.rpartition(".")
@@ -58,7 +59,7 @@ def spell(kind: str, surrogate: str, written: str) -> str:
     if kind != "secret" and written.isupper():
         return surrogate.upper()
     if kind == "email":
-        return "".join(new.upper() if old.isupper() else new for new, old in zip(surrogate, written.ljust(len(surrogate))))
+        return "".join(new.upper() if written[at : at + 1].isupper() else new for at, new in enumerate(surrogate))
     return surrogate.title() if kind in ("given_name", "surname") else surrogate
 
 

@@ -9,12 +9,11 @@ than the rules reach. Ids may be null or repeat, and equal URLs get equal verdic
 host is ignored, and a null path is empty. No pages give an empty result, and no rules the default verdict.
 """
 
-from string import ascii_lowercase, ascii_uppercase
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.literals import literal_array
+from logweir.functions.text import ascii_lower
 from logweir.llm.lookups import column, join_table, with_entry
 from logweir.operators.joins import narrow_to
 from logweir.sources.scratch import checkpoint
@@ -42,12 +41,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
         raise ValueError(f"{summary.invalid} rules have a verdict other than {VERDICTS}")
 
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, part) for part in (1, 2))
-    address = F.struct(_lower(host).alias("host"), path.alias("path"))
+    address = F.struct(ascii_lower(host).alias("host"), path.alias("path"))
     expressions = _expand(pages.select(address.alias("address")), summary.label_counts, summary.path_lengths)
     probes = _hashed(expressions, prefix_bytes).select("address", "prefix", F.col("digest").alias("own_digest"))
     candidates = join_table(narrow_to(probes, rules, ["prefix"], summary.rules), rules, "prefix", spread_by="address")
     rule = F.concat("host", "path")
-    precedence = F.struct(F.length(rule).alias("length"), "verdict", F.length("host").alias("reach"), rule.alias("rule"))
+    precedence = F.struct(F.length(rule), "verdict", F.length("host"), rule.alias("rule"))
     winners = candidates.where("own_digest = digest").groupBy("address").agg(F.max(precedence).alias("best"))
 
     judged, winner = with_entry(pages, address, winners.select("address", "best.rule", "best.verdict"), "page_id")
@@ -57,13 +56,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     return judged.select(*own, *(value.alias(name) for name, value in added.items()))
 
 
-def _lower(host: Column) -> Column:
-    return F.translate(host, ascii_uppercase, ascii_lowercase)
-
-
 def _tidied(rules: DataFrame) -> DataFrame:
-    tidy = rules.select(_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
-    return tidy.where("host != ''").distinct()
+    tidy = rules.withColumns({"host": ascii_lower(F.col("host")), "path": F.coalesce("path", F.lit(""))})
+    return tidy.select("host", "path", "verdict").where("host != ''").distinct()
 
 
 def _expand(addresses: DataFrame, label_counts: list[int], path_lengths: list[int]) -> DataFrame:

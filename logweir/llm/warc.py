@@ -103,9 +103,9 @@ def payload_index(records: DataFrame) -> DataFrame:
     )
     payloads = ["payload_bytes", "payload_digest"]
     responses = measured.where("record_type = 'response'").selectExpr("response_id", "page_id AS original", *payloads)
-    return join_table(measured.drop(*payloads), responses, "response_id", "left", spread_by="record_id").selectExpr(
-        "page_id", *payloads, "record_type", "IF(record_type = 'revisit', original, NULL) AS refers_to", "segments", "fault"
-    )
+    resolved = join_table(measured.drop(*payloads), responses, "response_id", "left", spread_by="record_id")
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("original")).alias("refers_to")
+    return resolved.select("page_id", *payloads, "record_type", refers_to, "segments", "fault")
 
 
 def base32_sha1(payload: Column) -> Column:
