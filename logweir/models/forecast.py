@@ -1,36 +1,35 @@
 """A week of hourly requests, forecast from the daily and weekly rhythm of the weeks before."""
 
 from datetime import date, timedelta
-from statistics import median_high
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.literals import is_among
 from logweir.reports.clients import WEEK_DAYS
 from logweir.reports.traffic import day_hour_label, every_hour_of_day, hourly_requests
 from logweir.sources.scratch import checkpoint
 from logweir.sources.snapshot import read_table
 
-HISTORY_DAYS = 4 * WEEK_DAYS
-# A day with less than this share of the median day's requests holds stray dates or an outage, not a rhythm.
-MIN_DAY_SHARE = 0.1
+# A day this far before the week weighs a quarter of the day just before it.
+FADING_DAYS = 4 * WEEK_DAYS
 
 
 def forecast_week(hours: DataFrame, first_day: date) -> DataFrame:
     """The ``forecast`` for each hour of the week from `first_day`, learned from the `hourly_requests` before it.
 
     An hour's forecast is the median of that hour of the day, times a factor for the day of the week. Medians
-    ignore outages and rushes. The factor rests on a handful of days, so it is drawn towards 1.
+    ignore outages and rushes. All earlier days count, by the root of their traffic and less the further back they
+    lie, so stray dates have next to no say however many they are. The factor is drawn towards 1 as if by one more day.
     """
     start = F.lit(str(first_day)).cast("date")
-    history = _recent_days(hours.where(F.col("log_date") < start))
-    usual = history.withColumn("usual", F.median("requests").over(Window.partitionBy("hour_of_day")))
-    daily_rhythm = usual.select("hour_of_day", "usual").distinct()
-    days = usual.groupBy("log_date").agg(F.try_divide(F.sum("requests"), F.sum("usual")).alias("ratio"))
-    evidence = F.count("ratio")
-    weekly_rhythm = days.groupBy(F.weekday("log_date").alias("weekday")).agg(
-        ((F.median("ratio") * evidence + 1) / (evidence + 1)).alias("factor")
+    volume = F.sum("requests").over(Window.partitionBy("log_date"))
+    weight = F.sqrt(volume) / (1 + (F.datediff(start, "log_date") - 1) / FADING_DAYS) ** 2
+    history = hours.where(F.col("log_date") < start).withColumn("weight", weight)
+    daily_rhythm = _weighted_medians(history, "hour_of_day", "requests").withColumnRenamed("median", "usual")
+    days = history.join(daily_rhythm, "hour_of_day").groupBy("log_date", F.expr("weight / heaviest AS weight"))
+    days = days.agg(F.try_divide(F.sum("requests"), F.sum("usual")).alias("ratio"))
+    weekly_rhythm = _weighted_medians(days.withColumn("weekday", F.weekday("log_date")), "weekday", "ratio").selectExpr(
+        "weekday", "(median * evidence + 1) / (evidence + 1) AS factor"
     )
     forecast = F.coalesce("usual", F.lit(0.0)) * F.coalesce("factor", F.lit(1.0))
     return (
@@ -43,12 +42,15 @@ def forecast_week(hours: DataFrame, first_day: date) -> DataFrame:
     )
 
 
-def _recent_days(hours: DataFrame) -> DataFrame:
-    """The hours of the ordinary days among the last `HISTORY_DAYS` days with traffic."""
-    days = hours.groupBy("log_date").agg(F.sum("requests").alias("requests"))
-    latest = days.orderBy(F.desc("log_date")).limit(HISTORY_DAYS).collect()
-    least = MIN_DAY_SHARE * median_high([day.requests for day in latest] or [0])
-    return hours.where(is_among("log_date", [day.log_date for day in latest if day.requests >= least]))
+def _weighted_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Each group's ``median``, total weight as ``evidence`` and ``heaviest`` weight. A row is a day."""
+    whole = Window.partitionBy(group)
+    in_upper_half = 2 * F.sum("weight").over(whole.orderBy(value)) >= F.sum("weight").over(whole)
+    return (
+        rows.withColumn("upper", F.when(in_upper_half, F.col(value)))
+        .groupBy(group)
+        .agg(F.min("upper").alias("median"), F.sum("weight").alias("evidence"), F.max("weight").alias("heaviest"))
+    )
 
 
 def backtest_last_week(curated: DataFrame) -> DataFrame:

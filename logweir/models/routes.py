@@ -1,5 +1,7 @@
 """Route templates such as ``/item/*/*``, learned from the requests themselves."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +12,25 @@ from logweir.sources.scratch import materialize
 from logweir.sources.snapshot import read_table
 
 WILDCARD = "*"
-# A position with more different values than this holds a parameter, not a choice among fixed words.
-MAX_FIXED_WORDS = 8
-# Even there, a word stays if at least this share of the family's paths has it, and three paths at the least.
-COMMON_WORD_SHARE = 0.2
+# Among many values, a word still stays if this share of the family's paths has it, and three paths at the least.
+COMMON_WORD_ONE_PATH_IN = 5
 COMMON_WORD_PATHS = 3
-# A first segment with less than this share of all requests is a stray, such as a typo or a probe.
-MIN_SECTION_SHARE = 0.0003
 
 
-def assign_templates(raw: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class RouteRules:
+    """What tells a fixed word from a parameter, and a route from a stray. No request is left out either way.
+
+    A position with more than `max_fixed_words` different values holds a parameter. A first segment is a stray, such
+    as a typo or a probe, only if it has neither `min_section_requests` nor `min_section_share` of all requests.
+    """
+
+    max_fixed_words: int = 8
+    min_section_share: float = 0.0003
+    min_section_requests: int = 25
+
+
+def assign_templates(raw: DataFrame, rules: RouteRules = RouteRules()) -> DataFrame:
     """Every distinct ``path`` with its ``requests``, its ``failed`` ones and its ``template``.
 
     Paths with the same first segment and length form a family. A later segment becomes a wildcard if it is a
@@ -36,13 +47,9 @@ def assign_templates(raw: DataFrame) -> DataFrame:
         )
     )
     segments = F.split(F.substr("path", F.lit(2)), "/")
-    section = section_of(F.col("path"))
-    families = paths.withColumns(
-        {
-            "segments": segments,
-            "length": F.size(segments),
-            "section": F.when(section.isin(_main_sections(paths)), section).otherwise(WILDCARD),
-        }
+    in_section = section_of(F.col("path")) == F.col("section")
+    families = paths.join(_main_sections(paths, rules), in_section, "left").withColumns(
+        {"segments": segments, "length": F.size(segments), "section": F.coalesce("section", F.lit(WILDCARD))}
     )
     fixed = F.coalesce("fixed_words", F.array())
     generalised = F.transform(
@@ -51,21 +58,20 @@ def assign_templates(raw: DataFrame) -> DataFrame:
         .when(F.array_contains(fixed, F.struct(position.alias("position"), word.alias("word"))), word)
         .otherwise(WILDCARD),
     )
-    return families.join(_fixed_words(families), ["section", "length"], "left").select(
+    return families.join(_fixed_words(families, rules.max_fixed_words), ["section", "length"], "left").select(
         *paths.columns, F.concat(F.lit("/"), F.array_join(generalised, "/")).alias("template")
     )
 
 
-def _main_sections(paths: DataFrame) -> list[str]:
-    """The first segments that are no strays. Their least share bounds their number."""
+def _main_sections(paths: DataFrame, rules: RouteRules) -> DataFrame:
+    """The first segments that are no strays. Stored, so that Spark can size or split the join with them."""
     sections = paths.groupBy(section_of(F.col("path")).alias("section")).agg(F.sum("requests").alias("requests"))
-    least = paths.agg(F.sum("requests") * MIN_SECTION_SHARE).scalar()
-    main = sections.where((F.col("requests") >= least) & ~_is_number(F.col("section")))
-    return [row.section for row in main.collect()]
+    least = F.least(paths.agg(F.sum("requests") * rules.min_section_share).scalar(), F.lit(rules.min_section_requests))
+    return materialize(sections.where((F.col("requests") >= least) & ~_is_number(F.col("section"))).select("section"))
 
 
-def _fixed_words(families: DataFrame) -> DataFrame:
-    """Per family, the words that stay, with their positions: never more than `MAX_FIXED_WORDS` at a position."""
+def _fixed_words(families: DataFrame, max_fixed_words: int) -> DataFrame:
+    """Per family, the words that stay, with their positions. Only a position's leading words can qualify."""
     slot = ["section", "length", "position"]
     words = (
         families.select("section", "length", F.posexplode("segments").alias("position", "word"))
@@ -74,11 +80,11 @@ def _fixed_words(families: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("paths"))
     )
     slots = words.groupBy(*slot).agg(F.count("*").alias("variety"), F.sum("paths").alias("family_paths"))
-    leaders = top_per_group(words, slot, [F.desc("paths"), "word"], MAX_FIXED_WORDS)
-    common = F.col("paths") >= F.greatest(COMMON_WORD_SHARE * F.col("family_paths"), F.lit(COMMON_WORD_PATHS))
+    leaders = top_per_group(words, slot, [F.desc("paths"), "word"], max(max_fixed_words, COMMON_WORD_ONE_PATH_IN))
+    common = F.col("paths") >= F.greatest(F.col("family_paths") / COMMON_WORD_ONE_PATH_IN, F.lit(COMMON_WORD_PATHS))
     return (
         leaders.join(slots, slot)
-        .where(((F.col("variety") <= MAX_FIXED_WORDS) | common) & ~_is_number(F.col("word")))
+        .where(((F.col("variety") <= max_fixed_words) | common) & ~_is_number(F.col("word")))
         .groupBy("section", "length")
         .agg(F.collect_list(F.struct("position", "word")).alias("fixed_words"))
     )
@@ -88,10 +94,10 @@ def _is_number(word: Column) -> Column:
     return matches(word, r"\d+")
 
 
-def report_routes(raw: DataFrame) -> DataFrame:
+def report_routes(raw: DataFrame, rules: RouteRules = RouteRules()) -> DataFrame:
     """Requests, failures and distinct paths per learned template, with its most requested path as an example."""
     return (
-        assign_templates(raw)
+        assign_templates(raw, rules)
         .groupBy("template")
         .agg(
             F.sum("requests").alias("requests"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.times import DAY, HOUR
 from logweir.models import clusters, crawlers, forecast, outliers, routes
+from logweir.operators.timeline import with_layer_time
 from logweir.sources.snapshot import read_table
 from tests.compare import bag
 from tests.made_up import detail, frame
@@ -79,10 +80,15 @@ def test_few_distinct_points_make_a_cluster_each(spark, gets):
     assert len(found) == len(gets) and len(pairs) == len(dict(pairs)) == len({group for _, group in pairs})
 
 
-def test_the_forecast_beats_the_mean_of_the_week_before(spark, large_snapshot):
-    found = forecast.hourly_traffic_forecast(spark, large_snapshot).collect()
+@pytest.mark.parametrize(("history_days", "strays"), [(99, 0), (10, 12), (10, 200)])
+def test_the_forecast_beats_the_mean_of_the_week_before(spark, large_snapshot, history_days, strays):
+    shop = read_table(spark, large_snapshot, "curated_log_details")
+    recent = with_layer_time(shop).where(F.col("log_date") >= F.date_sub(F.lit("2023-12-29"), history_days))
+    stray_rows = frame(spark, "curated_log_details", [detail(n, second=-(700 + 11 * n) * DAY) for n in range(strays)])
+    curated = recent.select(*shop.columns).union(stray_rows) if strays else shop
+    found = forecast.backtest_last_week(curated).collect()
     first_day = min(datetime.strptime(row.day_hour, "%m/%d/%Y %H") for row in found).date()
-    hours = forecast.hourly_requests(read_table(spark, large_snapshot, "curated_log_details")).collect()
+    hours = forecast.hourly_requests(curated).collect()
     flat = sum(row.requests for row in hours if 1 <= (first_day - row.log_date).days <= 7) / 168
     assert len(found) == 168
     error = fmean(abs(row.forecast - row.requests) for row in found)
@@ -130,6 +136,12 @@ def test_routes_are_learned_back_from_the_paths_they_made(spark):
     assert dict(routes.assign_templates(raw).select("path", "template").collect()) == expected
 
 
+def test_a_steady_route_keeps_its_template_however_small_its_share(spark):
+    target = "CASE WHEN id < 2 THEN '/typo' WHEN id < 52 THEN '/returns/' || id ELSE '/item/' || id % 99 END AS request"
+    found = routes.report_routes(spark.range(400_000).selectExpr(target, "'200' AS status_code"))
+    assert dict(found.select("template", "requests").collect()) == {"/*": 2, "/returns/*": 50, "/item/*": 399_948}
+
+
 def test_every_request_for_a_path_has_one_template_that_fits(spark, any_snapshot):
     found = routes.request_templates(spark, any_snapshot).collect()
     raw = read_table(spark, any_snapshot, "raw_log_details")
