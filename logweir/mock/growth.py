@@ -2,12 +2,13 @@
 
 import logging
 import math
-from itertools import accumulate
+from bisect import bisect_left
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.draws import DEFAULT_SEED, draw, tries_until
+from logweir.functions.draws import DEFAULT_SEED, draw, one_in, tries_until
+from logweir.functions.text import fingerprint
 from logweir.mock.shifting import METHODS, rewritten_line, shiftable, shifted
 from logweir.operators.sampling import among_lowest
 from logweir.session import run_together
@@ -17,10 +18,11 @@ log = logging.getLogger(__name__)
 
 # Each generation shifts one in so many of the lines so far. A log of no more lines than that is not grown.
 SHIFT_ONE_IN = 10
-# The first attempt runs this many generations, which double a log.
-FIRST_GENERATIONS = 8
 LINES_PER_TASK = 500_000
 
+_GENERATIONS_PER_BLOCK = 1024
+_HISTOGRAM_BINS = 4096
+
 
 def replace_with_duplicates(lines: DataFrame, percentage: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """A log with as many rows as the input has distinct lines, an exact share of them being repeats."""
@@ -33,14 +35,18 @@ def grow_log(lines: DataFrame, target: int | None = None, percentage: int = 10,
     """Grow the distinct usable lines to `target` rows, by default to twice their number.
 
     Generation after generation, a random tenth of all lines so far is shifted one step and added unless present,
-    until there are more than the target. ``origin_line_id`` and ``shifts`` tell how each line came about.
+    until there are more than the target. ``origin_line_id`` and ``shifts`` tell how each line came about. The work
+    is in proportion to the target, however small the sample.
     """
     _check_percentage(percentage)
-    originals = shiftable(lines.groupBy("line").agg(F.min("line_id").alias("origin_line_id")))
-    ancestors, generations = originals, FIRST_GENERATIONS
+    originals = shiftable(with_family(lines).groupBy("family", "line").agg(F.min("line_id").alias("origin_line_id")))
+    factor = 2 if target is None else target / max(originals.count(), SHIFT_ONE_IN)
     while True:
-        pool = _store_with_lots(_breed(ancestors, generations, seed), seed)
-        born = dict(sorted(pool.groupBy("generation").count().collect()))
+        generations = _generations_for(1.05 * factor)
+        tasks = max((target or 0) // LINES_PER_TASK, lines.sparkSession.sparkContext.defaultParallelism)
+        pool = _store_with_lots(_breed(originals, generations, tasks, seed), seed)
+        width = -(-generations // _HISTOGRAM_BINS)
+        born = _births_by(pool, width)
         usable, size = born.get(0, 0), sum(born.values())
         if usable <= SHIFT_ONE_IN:
             log.warning("%d distinct usable lines are too few to grow", usable)
@@ -48,54 +54,90 @@ def grow_log(lines: DataFrame, target: int | None = None, percentage: int = 10,
         wanted = 2 * usable if target is None else target
         log.info("%d of %d lines after %d generations", size, wanted, generations)
         if size > wanted:
-            last = next(number for number, so_far in zip(born, accumulate(born.values())) if so_far > wanted)
+            last = _generation_exceeding(wanted, pool, born, width)
             return _with_duplicates(pool.where(F.col("generation") <= last).drop("generation"), wanted, percentage)
-        # A line has only three variants per step, so before long a log grows in proportion to the generations.
-        generations = math.ceil(generations * max(wanted / size, 1.5))
-        # Spark sizes tasks by their input, and would leave a small sample to one task however far it grows.
-        tasks = max(wanted // LINES_PER_TASK, lines.sparkSession.sparkContext.defaultParallelism)
-        ancestors = originals.repartition(tasks, "line")
+        factor *= max(wanted / size, 1.25)
+
+
+def with_family(lines: DataFrame) -> DataFrame:
+    """Add ``family``, which stands for a line's text in the draws. Lines that have it keep their partitioning."""
+    return lines if "family" in lines.columns else lines.withColumn("family", fingerprint(F.col("line")))
+
+
+def _generations_for(factor: float) -> int:
+    """After how many generations a line is expected to have become that many."""
+    stays_absent = 1 - 1 / (SHIFT_ONE_IN * len(METHODS))
+
+    def expected(generations: int) -> float:
+        further = generations - (1 - stays_absent**generations) / (1 - stays_absent)
+        return 1 + (generations + (len(METHODS) - 1) * further) / SHIFT_ONE_IN
+
+    return bisect_left(range(math.ceil(factor * SHIFT_ONE_IN) + 1), factor, lo=1, key=expected)
+
 
+def _births_by(pool: DataFrame, width: int) -> dict[int, int]:
+    """The number of lines per `width` generations, in order and by the last of them. Generation 0 stands alone."""
+    return dict(sorted(pool.groupBy(F.ceil(F.col("generation") / width) * width).count().collect()))
 
-def _breed(originals: DataFrame, generations: int, seed: int) -> DataFrame:
-    """The distinct lines after so many generations, each with the ``generation`` in which it first appeared."""
+
+def _generation_exceeding(wanted: int, pool: DataFrame, born: dict[int, int], width: int) -> int:
+    """The first generation after which there are more lines than wanted."""
+    for last, count in born.items():
+        if count > wanted:
+            break
+        wanted -= count
+    if width == 1:
+        return last
+    within = pool.where(F.col("generation").between(last - width + 1, last))
+    return _generation_exceeding(wanted, within, _births_by(within, 1), 1)
+
+
+def _breed(originals: DataFrame, generations: int, tasks: int, seed: int) -> DataFrame:
+    """The distinct lines after so many generations, each with the ``generation`` in which it first appeared.
+
+    A step is first reached with one method. The other two follow when the line before is picked and draws them.
+    """
+    shifts, method_no = F.col("shifts"), F.col("method_no")
+    is_first = method_no == F.pmod(draw(seed, "first method", "family", shifts), F.lit(len(METHODS)))
+    wait = tries_until(SHIFT_ONE_IN * len(METHODS), draw(seed, "wait", "family", shifts, method_no))
     members = (
-        originals.withColumn("family", F.xxhash64("line"))
-        .select("*", F.posexplode(_births(generations, seed)).alias("shifts", "births"))
-        .select("*", F.posexplode("births").alias("method_no", "generation"))
+        _steps(originals, generations, tasks, seed)
+        .select("*", F.posexplode(F.lit(METHODS)).alias("method_no", "method"))
+        .withColumn("generation", F.col("reached") + F.when(is_first, 0).when(shifts > 0, wait))
         .where(F.col("generation") <= generations)
-        .withColumn("method", F.get(F.lit(METHODS), "method_no"))
     )
     line = F.when(F.col("shifts") == 0, F.col("line")).otherwise(rewritten_line(**shifted()))
     # Of several ways to the same line the earliest wins, and a hash breaks ties in the same way on every run.
-    tie_break = F.shiftrightunsigned(F.xxhash64("origin_line_id", "shifts"), 24)
-    seniority = F.shiftleft(F.col("generation").cast("bigint"), 40) + tie_break
+    tie_break = F.shiftrightunsigned(F.xxhash64("origin_line_id", "shifts"), 32)
+    seniority = F.shiftleft(F.col("generation").cast("bigint"), 32) + tie_break
     return members.groupBy(line.alias("line")).agg(
         *(F.min_by(name, seniority).alias(name) for name in ("origin_line_id", "shifts", "generation"))
     )
 
 
-def _births(generations: int, seed: int) -> Column:
-    """For a line, by number of steps and then by method, the generation in which that variant first appears.
+def _steps(originals: DataFrame, generations: int, tasks: int, seed: int) -> DataFrame:
+    """Each line with every number of ``shifts`` that it gets to, and the generation in which that is ``reached``.
 
-    The generations are not played one by one. A variant appears as soon as any variant of the step before is
-    picked and draws its method, so it is enough to draw how long each of those takes.
+    The generations are not played one by one. In each, a family's furthest line is picked with the same chance, so
+    its steps are a running count of picks. Blocks of generations are drawn in parallel and pass on only their count.
     """
-    variants = range(len(METHODS))
 
-    def with_step(births: Column, step: Column) -> Column:
-        parents = F.element_at(births, -1)
-
-        def birth_from(parent: int, child: int) -> Column:
-            drawn = draw(seed, f"wait {parent} {child}", "family", step)
-            born = F.get(parents, parent)
-            return F.when(born < generations, born + tries_until(SHIFT_ONE_IN * len(METHODS), drawn))
-
-        children = F.array(*(F.least(*(birth_from(parent, child) for parent in variants)) for child in variants))
-        return F.when(F.array_min(parents) < generations, F.array_append(births, children)).otherwise(births)
-
-    unshifted = F.array(F.array(F.lit(0))).cast("array<array<int>>")
-    return F.aggregate(F.sequence(F.lit(1), F.lit(generations)), unshifted, with_step)
+    def picks(first: Column) -> Column:
+        block = F.sequence(first, F.least(first + _GENERATIONS_PER_BLOCK - 1, F.lit(generations)))
+        return F.filter(block, lambda n: (n == 0) | one_in(SHIFT_ONE_IN, draw(seed, "pick", "family", n)))
+
+    first = F.col("first_generation")
+    starts = F.sequence(F.lit(0), F.lit(generations), F.lit(_GENERATIONS_PER_BLOCK))
+    blocks = originals.withColumns({"first_generation": F.explode(starts), "before": F.lit(0)})
+    if generations >= _GENERATIONS_PER_BLOCK:
+        counted = blocks.repartition(tasks, "family", first).withColumn("picks", F.size(picks(first)))
+        so_far = F.sum("picks").over(Window.partitionBy("family").orderBy(first))
+        blocks = counted.withColumn("before", (so_far - F.col("picks")).cast("int"))
+    if generations > 2 * SHIFT_ONE_IN:
+        # Spark sizes tasks by their input, and would leave a small sample to one task however far it grows.
+        blocks = blocks.repartition(tasks, "family", first)
+    steps = blocks.select("*", F.posexplode(picks(first)).alias("place", "reached"))
+    return steps.withColumn("shifts", F.col("before") + F.col("place"))
 
 
 def _store_with_lots(distinct_lines: DataFrame, seed: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.draws import DEFAULT_SEED
-from logweir.mock.growth import grow_log, replace_with_duplicates
+from logweir.mock.growth import grow_log, replace_with_duplicates, with_family
 from logweir.mock.shifting import classify_lines
 from logweir.operators.parsing import normalize_lines
 from logweir.operators.sampling import in_random_order
@@ -43,8 +43,8 @@ def grow_log_to_target(spark: SparkSession, snapshot: str) -> DataFrame:
     lines, growth = read_table(spark, snapshot, "access_lines"), Growth(sample_folder=f"{folder}/sample")
     write_lines(lines, growth.sample_folder)
     # Text files carry no ids, so the lines get those of the snapshot back.
-    line_ids = lines.groupBy("line").agg(F.min("line_id").alias("line_id"))
-    sample = read_log_files(spark, growth.sample_folder).select("line").distinct().join(line_ids, "line", "left")
+    line_ids = with_family(lines).groupBy("family").agg(F.min("line_id").alias("line_id"))
+    sample = with_family(read_log_files(spark, growth.sample_folder).select("line")).join(line_ids, "family", "left")
     return write_grown_log(sample, growth, f"{folder}/log", f"{folder}/unusable")
 
 

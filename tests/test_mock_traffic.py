@@ -5,11 +5,13 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from logweir.mock import growth, logs
 from logweir.mock.growth import grow_log, replace_with_duplicates
 from logweir.mock.logs import grow_log_files, grow_log_to_target, plant_duplicates
-from logweir.mock.shifting import shift_lines
+from logweir.mock.shifting import shift_lines, shift_log_lines
 from logweir.plans.full_run import run_lake
 from logweir.settings import Growth
+from logweir.sources.files import read_log_files
 from logweir.sources.snapshot import read_table
 from tests.compare import bag
 from tests.made_up import lines_frame, log_line, log_time, write_log
@@ -58,7 +60,10 @@ def test_methods_are_drawn_evenly(spark):
 def test_the_shop_log_grows_to_twice_its_size(spark, shop_snapshot):
     lines = read_table(spark, shop_snapshot, "access_lines")
     originals = dict(lines.select("line_id", "line").collect())
-    usable = {originals[row.line_id] for row in shift_lines(lines, [1]).collect()}
+    shifted = shift_log_lines(spark, shop_snapshot).collect()
+    usable = {originals[row.line_id] for row in shifted}
+    assert Counter(row.shifts for row in shifted) == dict.fromkeys((1, 24, 300), len(shifted) // 3)
+    assert all(row.line == shift_slowly(originals[row.line_id], row.shifts, row.method) for row in shifted[::50])
     grown = grow_log_to_target(spark, shop_snapshot).collect()
     total, copies = 2 * len(usable), Counter(row.line for row in grown)
     assert (len(grown), len(copies), max(copies.values())) == (total, total - total // 10, 2)
@@ -77,14 +82,23 @@ def test_growth_is_exact_and_repeatable_when_shifted_lines_meet_others(spark):
     assert bag(grow_log(lines.repartition(5), target=333, percentage=25)) == grown
 
 
+def test_a_small_sample_grows_far_and_alike_in_blocks_of_any_size(spark, monkeypatch):
+    lines = lines_frame(spark, [log_line(second=n) for n in range(12)])
+    grown = bag(grow_log(lines, target=20_000))
+    assert grown.total() == 20_000 and len({line for line, *_ in grown}) == 18_000
+    monkeypatch.setattr(growth, "_GENERATIONS_PER_BLOCK", 100_000)
+    monkeypatch.setattr(growth, "_HISTOGRAM_BINS", 7)
+    assert bag(grow_log(lines, target=20_000)) == grown
+
+
 def test_a_tiny_log_is_not_grown(spark):
     assert grow_log(lines_frame(spark, [log_line(second=n) for n in range(10)] + UNUSABLE)).isEmpty()
 
 
 def test_the_lake_loads_a_grown_log_and_finds_its_duplicates(spark, settings, tmp_path):
     write_log(tmp_path / "sample", "a.log", [log_line(second=n) for n in range(60)] + ["junk"])
-    growth = Growth(str(tmp_path / "sample"), target_lines=150, duplicate_percentage=20)
-    grow_log_files(spark, growth, settings.log_folder, str(tmp_path / "unusable"))
+    wanted = Growth(str(tmp_path / "sample"), target_lines=150, duplicate_percentage=20)
+    grow_log_files(spark, wanted, settings.log_folder, str(tmp_path / "unusable"))
     counts = dict(run_lake(spark, settings).collect())
     assert (counts["raw_log_details"], counts["cleansed_log_details"]) == (150, 120)
     assert bag(spark.read.text(str(tmp_path / "unusable"))) == {("junk",): 1}
@@ -98,6 +112,19 @@ def test_planted_duplicates_are_exact(spark, awkward_snapshot):
     assert len(second) == len(lines) // 10 and second <= first <= lines
 
 
+def test_planted_and_rendered_logs_are_written_and_the_choices_are_fair(spark, shop_snapshot, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "scratch_folder", lambda _, label: tmp_path / label)
+    planted, rendered = plant_duplicates(spark, shop_snapshot), logs.render_access_log(spark, shop_snapshot)
+    for label, lines in (("planted", planted.select("line")), ("rendered", rendered.select("rendered"))):
+        assert bag(read_log_files(spark, f"{tmp_path}/{label}/log").select("line")) == bag(lines)
+    rows, distinct = planted.collect(), {row.line for row in read_table(spark, shop_snapshot, "access_lines").collect()}
+    for mark in ("10.0.0.17 ", "POST", "/Jan/"):
+        group = {line for line in distinct if mark in (line or "")}
+        for copy_no, expected in ((1, 0.9 * len(group)), (2, 0.1 * len(group))):
+            chosen = sum(row.line in group and row.copy_no == copy_no for row in rows)
+            assert abs(chosen - expected) <= 5 + 5 * expected**0.5
+
+
 def test_more_than_half_cannot_be_duplicates(spark):
     with pytest.raises(ValueError, match="percentage"):
         replace_with_duplicates(lines_frame(spark, ["a"]), percentage=51)
