@@ -7,7 +7,7 @@ from logweir.functions.requests import is_answered, is_server_error
 from logweir.functions.times import DAY, HOUR, MINUTE, floor_to, format_hour_label, to_wall_time
 from logweir.operators.joins import narrow_to
 from logweir.operators.timeline import timed_requests
-from logweir.sources.scratch import checkpoint_and_count
+from logweir.sources.scratch import checkpoint, checkpoint_and_count
 from logweir.sources.snapshot import read_table
 
 STATUS_CLASSES = {"no_2xx": 200, "no_3xx": 300, "no_4xx": 400, "no_5xx": 500}
@@ -53,7 +53,7 @@ def find_error_episodes(curated: DataFrame) -> DataFrame:
     requests = timed_requests(curated).withColumn("slot", floor_to(F.col("second"), EPISODE_SLOT))
     failed = is_server_error(F.col("status_code"))
     # Slots of one run keep the same distance from their rank. The ranking covers bad slots only, at most 288 a day.
-    bad_slots = (
+    bad_slots = checkpoint(
         requests.groupBy("slot")
         .agg(F.count("*").alias("requests"), F.count_if(failed).alias("errors"))
         .where(F.col("errors") * BAD_SLOT_ONE_ERROR_IN >= F.col("requests"))

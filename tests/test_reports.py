@@ -1,10 +1,11 @@
-"""Reports at the borders where their work is divided among tasks. All rows are made up."""
+"""Reports on cases worked by hand, many at the borders where work is divided among tasks. All rows are made up."""
 
 from datetime import date
 
-from logweir.functions.times import HOUR
+from logweir.functions.times import DAY, HOUR
+from logweir.operators.parsing import parse_lines
 from logweir.quality import arrivals
-from logweir.reports import clients, journeys, statuses
+from logweir.reports import clients, journeys, statuses, traffic
 from tests.compare import bag
 from tests.made_up import at, detail, frame, lines_frame, log_line, message
 
@@ -43,3 +44,56 @@ def test_the_first_forwarded_address_is_the_device(spark):
     lines = [log_line(second=n).removesuffix('"-"') + f'"{field}"' for n, field in enumerate(fields)]
     found = clients.look_behind_gateways(lines_frame(spark, [*lines, *lines, lines[0].replace("Jan", "Foo"), None]))
     assert bag(found) == {(date(2024, 1, 1), "10.0.0.1", 3, 2, "10.9.0.2", 2): 1}
+
+
+def test_the_funnel_needs_its_steps_in_order_answered_and_within_a_day(spark):
+    visits = {
+        "buys": [(0, "/item/1", 200), (1, "/basket?x", 302), (2, "/checkout", 200)],
+        "same second": [(0, "/item/1", 200), (0, "/basket", 200), (2, "/checkout", 200)],
+        "fails": [(0, "/item/1", 200), (1, "/basket", 200), (2, "/checkout", 500), (DAY, "/checkout", 200)],
+        "no item": [(0, "/item/1", 404), (1, "/basket", 200)],
+    }
+    rows = ({"client": who, "second": s, "request": r, "status": code} for who in visits for s, r, code in visits[who])
+    found = journeys.count_funnel(curated(spark, *rows))
+    assert bag(found) == {(date(2024, 1, 1), 4, 3, 2, 1): 1, (date(2024, 1, 2), 1, 0, 0, 0): 1}
+
+
+def test_an_episode_crosses_midnight_and_ends_at_a_sound_slot(spark):
+    errors = [{"second": s, "client": who, "status": 503} for s, who in ((-1, "a"), (0, "b"), (300, "c"), (600, None))]
+    found = statuses.find_error_episodes(curated(spark, *errors, *[{"second": 299}] * 9, *[{"second": 300}] * 10))
+    assert bag(found) == {(at(-300), at(300), 11, 2, 2): 1, (at(600), at(900), 1, 1, 0): 1}
+
+
+def test_an_hour_is_judged_once_three_days_give_it_a_baseline(spark):
+    rows = ({"second": day * DAY} for day, count in enumerate((1, 2, 4, 7)) for _ in range(count))
+    found = traffic.flag_unusual_hours(curated(spark, *rows, {"second": 4 * DAY + HOUR})).collect()
+    midnights = [row[1:] for row in sorted(found) if row.day_hour.endswith(" 00")]
+    assert len(found) == 5 * 24
+    assert midnights == [(1, None, None), (2, None, None), (4, None, None), (7, 2.0, "spike"), (0, 3.0, "drop")]
+
+
+def test_cohorts_are_followed_across_the_year(spark):
+    seen = [("12/31/2023 23", "a"), ("12/31/2023 01", "b"), ("01/02/2024 00", "a"), ("01/02/2024 05", "a")]
+    seen += [("01/02/2024 00", "c"), ("01/02/2024 00", None), ("bad", "b")]
+    counts = [(row_id, *row, 0, 0, 0) for row_id, row in enumerate(seen)]
+    found = clients.follow_cohorts(frame(spark, "device_hour_history", counts))
+    old, new = date(2023, 12, 31), date(2024, 1, 2)
+    assert bag(found) == {(old, 0, 2, 2, 1.0): 1, (old, 2, 1, 2, 0.5): 1, (new, 0, 1, 1, 1.0): 1}
+
+
+def test_a_file_is_audited_against_its_main_day(spark):
+    lines = [*(log_line(second=second) for second in (0, 1, 5 * HOUR, -1)), "junk", None]
+    (row,) = arrivals.audit_files(lines_frame(spark, lines)).collect()
+    assert (row.lines, row.untimed_lines, row.stray_lines, row.silent_hours) == (6, 2, 1, 22)
+    assert row.main_date == date(2024, 1, 1)
+
+
+def test_a_delay_counts_beyond_each_limit_that_it_exceeds(spark):
+    messages = [message(n, log_line(second=1), sent=1 + delay) for n, delay in enumerate((-1, 60, 60.001, HOUR + 1))]
+    found = arrivals.measure_lag(frame(spark, "topic_messages", [*messages, messages[-1], message(9, "junk", 0)]))
+    assert bag(found) == {(date(2024, 1, 1), 4, 1, 2, 1, 1, 0, 3_601_000): 1}
+
+
+def test_a_line_cut_after_its_bracket_has_an_empty_time_rather_than_none(spark):
+    (row,) = parse_lines(lines_frame(spark, ["10.0.0.1 - - ["])).collect()
+    assert (row.log_time, row.zone_offset, row.event_ts) == ("", None, None)
