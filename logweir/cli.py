@@ -11,12 +11,15 @@ from logweir.mock.logs import grow_log_files
 from logweir.models.crawlers import read_verdicts, score_crawlers
 from logweir.plans import deliveries
 from logweir.plans.compaction import GROWING_TABLES, compact
+from logweir.plans.erasure import erase_clients
 from logweir.plans.exports import export_per_device
 from logweir.plans.file_loads import load_new_files
 from logweir.plans.full_run import load_table, row_counts, run_lake
 from logweir.plans.lookups import check_consumption, first_per_device_rows
 from logweir.plans.recount import recount_days
 from logweir.plans.repair import repair_hours, repair_since
+from logweir.plans.retention import expire_days
+from logweir.plans.star import load_star
 from logweir.plans.validation import faulty_lines, validate_lines
 from logweir.report_menu import REPORTS, Inputs
 from logweir.session import build_session
@@ -74,7 +77,7 @@ def _validate(spark: SparkSession, settings: Settings, _: Arguments) -> DataFram
 
 def _deliver(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """take a CSV folder of cleansed rows into the stored tables, once per name"""
-    job, rows = _DELIVERY_JOBS[arguments.how], read_csv(spark, CLEANSED, arguments.folder)
+    job, rows = _DELIVERY_JOBS[arguments.how], read_csv(spark, CLEANSED, arguments.folder, arguments.line_breaks)
     if not job(settings.open_lake(spark), rows, arguments.name):
         log.info("the delivery %s had been applied before", arguments.name)
 
@@ -108,18 +111,40 @@ def _stream(spark: SparkSession, settings: Settings, arguments: Arguments) -> No
 
 def _stream_files(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """carry arriving cleansed CSV files into the curated table and the warehouse"""
-    feed_curated_from_files(settings.open_lake(spark), arguments.folder, interval=arguments.every).awaitTermination()
+    options = {"interval": arguments.every, "line_breaks": arguments.line_breaks}
+    feed_curated_from_files(settings.open_lake(spark), arguments.folder, **options).awaitTermination()
 
 
 def _repair(spark: SparkSession, settings: Settings, arguments: Arguments) -> DataFrame:
-    """correct the published UTC hours that missed late or early messages"""
+    """correct the published UTC hours that missed late, early or lagging messages"""
     lake = settings.open_lake(spark)
     return repair_since(lake, arguments.since) if arguments.since else repair_hours(lake, lake.read(LANDED_MESSAGES))
 
 
 def _compact(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """merge the small files that increments left in a table"""
-    compact(settings.open_lake(spark), _GROWING_TABLES[arguments.table])
+    compact(settings.open_lake(spark), _GROWING_TABLES[arguments.table], settings.target_file_bytes)
+
+
+def _erase(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
+    """delete the listed clients from the tables, their copies and the archive"""
+    listed = spark.read.text(arguments.addresses).toDF("client_ip")
+    erase_clients(settings.open_lake(spark), listed)
+    if settings.retention:
+        erase_clients(settings.open_archive(spark), listed)
+
+
+def _expire(spark: SparkSession, settings: Settings, _: Arguments) -> None:
+    """move the layers' expired days to the archive"""
+    cutoff = settings.require("retention").first_kept_day()
+    expire_days(settings.open_lake(spark), settings.open_archive(spark), cutoff)
+
+
+def _load_star(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
+    """add a range of curated days to the warehouse's fact table and dimensions, once per range"""
+    lake, days = settings.open_lake(spark), (arguments.first_day, arguments.last_day)
+    if not load_star(lake, Inputs(settings, lake, *days).table(CURATED), "_".join(map(str, days))):
+        log.info("these days had been loaded before")
 
 
 def _counts(spark: SparkSession, settings: Settings, _: Arguments) -> DataFrame:
@@ -164,6 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     every = 'keep running, with a batch every so often, as in "5 minutes"; without it, take what has arrived and end'
+    line_breaks = "values may hold line breaks; each file is then read by one task"
     run = add("run", _run)
     run.add_argument("--start-over", action="store_true", help="don't resume a run that stopped")
     run.add_argument("--grow", action="store_true", help="first overwrite the log folder with mock traffic")
@@ -176,9 +202,10 @@ def build_parser() -> argparse.ArgumentParser:
     deliver.add_argument("how", choices=_DELIVERY_JOBS)
     deliver.add_argument("name")
     deliver.add_argument("folder")
-    recount = add("recount", _recount)
-    recount.add_argument("first_day", type=date.fromisoformat)
-    recount.add_argument("last_day", type=date.fromisoformat)
+    deliver.add_argument("--line-breaks", action="store_true", help=line_breaks)
+    for by_days in (add("recount", _recount), add("load-star", _load_star)):
+        by_days.add_argument("first_day", type=date.fromisoformat)
+        by_days.add_argument("last_day", type=date.fromisoformat)
     add("grow", _grow)
     add("publish", _publish)
     stream = add("stream", _stream)
@@ -188,9 +215,12 @@ def build_parser() -> argparse.ArgumentParser:
     stream_files = add("stream-files", _stream_files)
     stream_files.add_argument("folder")
     stream_files.add_argument("--every", help=every)
-    since = "repair only for the messages that were set aside as untimely from this day on"
+    stream_files.add_argument("--line-breaks", action="store_true", help=line_breaks)
+    since = "repair only for the messages that were sent from this day on"
     add("repair", _repair).add_argument("--since", type=date.fromisoformat, help=since)
     add("compact", _compact).add_argument("table", choices=_GROWING_TABLES)
+    add("erase", _erase).add_argument("addresses", help="a text file with one client address per line")
+    add("expire", _expire)
     add("counts", _counts)
     add("check", _check)
     add("export", _export).add_argument("folder")

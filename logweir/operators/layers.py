@@ -57,14 +57,36 @@ def distinct_requests(raw: DataFrame) -> DataFrame:
     return empty_as_null(raw.select(*RAW_TEXT), RAW_TEXT).distinct()
 
 
-def to_cleansed(timed_raw: DataFrame) -> DataFrame:
-    """Of raw rows `with_log_time`, those whose time is valid, with the cleansed layer's time, size and flag."""
-    reformatted = {
+def _cleansed_columns() -> dict[str, Column]:
+    return {
         "datetime": log_to_layer_time(F.col("datetime")),
         "size": kb_text(F.col("size")),
         "referer_present": requests.referrer_flag(F.col("referrer")),
     }
-    return timed_raw.where(F.col("second").isNotNull()).withColumns(reformatted).drop("referrer")
+
+
+def to_cleansed(timed_raw: DataFrame) -> DataFrame:
+    """Of raw rows `with_log_time`, those whose time is valid, with the cleansed layer's time, size and flag."""
+    return timed_raw.where(F.col("second").isNotNull()).withColumns(_cleansed_columns()).drop("referrer")
+
+
+def cleanse_or_reject(timed_raw: DataFrame, buckets_per_day: int) -> DataFrame:
+    """The distinct raw rows `with_log_time`, each cleansed or else ``rejected`` and unchanged, in one shuffle.
+
+    Copies share their day, so they meet in buckets of a day, and the result lies by day without a second shuffle.
+    """
+    rejected = F.col("second").isNull()
+    distinct = (
+        empty_as_null(timed_raw, RAW_TEXT)
+        .withColumn("bucket", F.pmod(F.hash(*RAW_TEXT), F.lit(buckets_per_day)))
+        .repartition("log_date", "bucket")
+        .groupBy("log_date", "bucket", "second", *RAW_TEXT)
+        .agg(F.min("row_id").alias("row_id"))
+        .withColumns({"rejected": rejected, "reason": F.when(rejected, BAD_TIME), "referer_present": F.lit(None)})
+    )
+    # Ids are drawn after the shuffle. Before it, a task that ran twice could hand out one id for two rows.
+    cleansed = _cleansed_columns() | {"row_id": F.monotonically_increasing_id()}
+    return distinct.withColumns({name: F.when(rejected, F.col(name)).otherwise(new) for name, new in cleansed.items()})
 
 
 def to_rejects(timed_raw: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ ALLOWED_DELAY = HOUR
 # Equal for the copies of a request. The first two decide that; the hourly totals need the others.
 REQUEST_KEY = ("instant", "fingerprint", "client_ip", "method")
 
-_OFFSET_BITS = 48
 _MICROS_PER_SECOND = 1_000_000
 
 
@@ -33,15 +32,9 @@ def hour_folder(utc_seconds: Column) -> Column:
     return format_hour_label(utc_seconds, "yyyy-MM-dd-")
 
 
-def message_row_id() -> Column:
-    """An id that a message has however often it is read: distinct for 65,536 partitions of 2^48 offsets each."""
-    offset = F.pmod("msg_offset", F.lit(2**_OFFSET_BITS))
-    return F.shiftleft("msg_partition", _OFFSET_BITS).bitwiseOR(offset)
-
-
 def messages_to_raw(messages: DataFrame) -> DataFrame:
-    """Raw rows with their message's position and the UTC date on which it was sent. Redeliveries stay."""
-    return to_raw(with_line(messages).select(message_row_id().alias("row_id"), *MESSAGE_KEY, sent_date(), "line"))
+    """Raw rows, still without ids, with their message's position and ``sent_at``. Redeliveries stay."""
+    return to_raw(with_line(messages).select(*MESSAGE_KEY, "sent_at", "line"))
 
 
 def with_timing(messages: DataFrame) -> DataFrame:

@@ -3,31 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.operators.ordering import with_position
+from logweir.operators.ordering import TASK_ROW_BITS, with_position
 from logweir.operators.timeline import with_layer_time
-from logweir.session import run_together
 from logweir.sources.snapshot import read_table
 
 MAX_ROW_ID = 2**63 - 1
 
 
-def with_unused_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Replace the distinct ``row_id`` values of `rows` by distinct ones that `stored` does not use.
+def with_small_ids(stored: DataFrame) -> tuple[DataFrame, int]:
+    """Close the wide gaps in ids that ``monotonically_increasing_id`` gave to stored rows, without a shuffle.
 
-    The ids are moved as a block to just above the highest stored id, which needs no shuffle. Only when that
-    would overflow are the rows matched one by one with gaps among the stored ids.
+    The tasks' rows are numbered in turn. Also returns a bound that all ids are below.
     """
-    (lowest, highest, count), (top, stored_count) = run_together(
-        rows.sparkSession,
-        rows.agg(F.min("row_id"), F.max("row_id"), F.count("*")).first,
-        stored.agg(F.max("row_id"), F.count("*")).first,
-    )
-    if not count or not stored_count:
-        return rows
-    first_id = max(top + 1, 0)
-    if first_id + highest - lowest <= MAX_ROW_ID:
-        return rows.withColumn("row_id", F.col("row_id") - lowest + first_id)
-    gaps = rows.sparkSession.range(count + stored_count).toDF("row_id").join(stored, "row_id", "anti")
+    task = F.shiftright("row_id", TASK_ROW_BITS)
+    place = F.col("row_id") - F.shiftleft(task, TASK_ROW_BITS)
+    tasks, places = stored.agg(F.zeroifnull(F.max(task) + 1), F.zeroifnull(F.max(place) + 1)).first()
+    return stored.withColumn("row_id", place * tasks + task), places * tasks
+
+
+def with_ids_from_gaps(rows: DataFrame, used: DataFrame) -> DataFrame:
+    """Replace the distinct ``row_id`` values of `rows` by the lowest that are not `used`."""
+    gaps = rows.sparkSession.range(rows.count() + used.count()).toDF("row_id").join(used, "row_id", "anti")
     numbered = with_position(rows, ["row_id"], "position").drop("row_id")
     return numbered.join(with_position(gaps, ["row_id"], "position"), "position").select(*rows.columns)
 

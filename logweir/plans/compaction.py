@@ -1,45 +1,60 @@
-"""Merging small files. Every increment adds at least one file to each day that it touches, late ones included."""
+"""Merging small files. Every increment adds at least one file to each partition that it touches."""
 
 import logging
-from datetime import date
+from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.sources.files import list_files
+from logweir.functions.literals import literal_array
+from logweir.sources.files import TARGET_FILE_BYTES, list_files
 from logweir.sources.journal import Change, Journal
-from logweir.sources.lake import Lake, clustered
-from logweir.tables import CLEANSED_BY_DAY, CURATED, RAW_FROM_TOPIC, SEEN_REQUESTS, Table
+from logweir.sources.lake import Lake
+from logweir.tables import COUNTED_MESSAGES, LAYERS, NULL_PARTITION, SEEN_MESSAGES, SEEN_REQUESTS, Table
 
 log = logging.getLogger(__name__)
 
-# The tables that lie by day and are appended to. Counts and sessions are rewritten, so they stay compact.
-GROWING_TABLES = (RAW_FROM_TOPIC, CLEANSED_BY_DAY, CURATED, SEEN_REQUESTS)
-# A day is rewritten if it has at least this many files and they are smaller than this on average.
-MANY_FILES = 8
-SMALL_FILE_BYTES = 4 << 20
+# The partitioned tables that are appended to. Counts and sessions are rewritten, so they stay compact.
+GROWING_TABLES = (*LAYERS, SEEN_REQUESTS, SEEN_MESSAGES, COUNTED_MESSAGES)
 
 
-def compact(lake: Lake, table: Table, many_files: int = MANY_FILES) -> None:
-    """Rewrite the table's fragmented days as few large files. Rows and ids stay, and other days are not touched.
+def compact(lake: Lake, table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite each partition that fits in fewer files of the target size. Rows, ids and all other files stay.
 
-    It writes to the lake, so run it between the runs of a stream or load, not beside them.
+    Merged files compress better and may then fit in fewer still, so this goes on until compacting again would change
+    nothing. It writes to the lake, so run it between the runs of a stream or load, not beside them.
     """
-    if table.partition_column not in lake.read(table).columns:
-        raise ValueError(f"in this lake, {table.name} does not lie by day")
+    if not table.partition:
+        raise ValueError(f"{table.name} has no partitions")
 
     def rewrite(change: Change) -> None:
-        found = change.step("days", lambda: _fragmented_days(lake, table, many_files))
-        days = [date.fromisoformat(day) for day in found]
-        rows = change.stage("rows", lambda: clustered(lake.read(table, days), table))
-        lake.replace_partitions(table, rows, days)
-        log.info("compacted %d days of %s", len(days), table.name)
+        wanted = dict(change.step("files", lambda: _fewer_files(lake, table, target_file_bytes)))
+        rows = change.stage("rows", lambda: lake.read(table, wanted))
+        lake.replace_partitions(table, _dealt(rows, table, wanted), wanted)
+        log.info("compacted %d partitions of %s", len(wanted), table.name)
 
-    Journal(lake).apply_anew(f"compact-{table.name}", rewrite)
+    journal = Journal(lake)
+    while journal.unfinished() or lake.holds(table) and _fewer_files(lake, table, target_file_bytes):
+        journal.apply_anew(f"compact-{table.name}", rewrite)
 
 
-def _fragmented_days(lake: Lake, table: Table, many_files: int) -> list[str]:
-    """Found from the list of files alone; none is opened."""
-    day = F.regexp_extract("source_file", rf"/{table.partition_column}=([\d-]+)/[^/]+$", 1).alias("day")
-    fragmented = (F.count("*") >= many_files) & (F.avg("file_bytes") < SMALL_FILE_BYTES)
-    days = list_files(lake.spark, lake.location_of(table)).groupBy(day).agg(fragmented.alias("fragmented"))
-    return [row.day for row in days.where(F.col("fragmented") & (F.col("day") != "")).collect()]
+def stored_files(lake: Lake, table: Table) -> DataFrame:
+    """The number of ``files`` and of ``bytes`` in each ``partition``, from the list of files alone."""
+    value = F.regexp_extract("source_file", rf"/{table.partition_column}=([^/]+)/[^/]+$", 1)
+    files = list_files(lake.spark, lake.location_of(table))
+    return files.groupBy(F.nullif(value, F.lit(NULL_PARTITION)).alias("partition")).agg(
+        F.count("*").alias("files"), F.sum("file_bytes").alias("bytes")
+    )
+
+
+def _fewer_files(lake: Lake, table: Table, target_file_bytes: int) -> list[tuple[str | None, int]]:
+    needed = F.ceil(F.col("bytes") / target_file_bytes)
+    return stored_files(lake, table).where(needed < F.col("files")).select("partition", needed).collect()
+
+
+def _dealt(rows: DataFrame, table: Table, files: Mapping[str | None, int]) -> DataFrame:
+    """The rows in tasks such that no partition gets more than its number of files."""
+    names = literal_array((name or NULL_PARTITION for name in files), "string")
+    name = F.coalesce(F.col(table.partition_column).cast("string"), F.lit(NULL_PARTITION))
+    count = F.map_from_arrays(names, literal_array(files.values(), "bigint"))[name]
+    return rows.repartition(name, F.pmod(F.xxhash64(*table.columns), count))

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from logweir.functions.literals import literal_array
 from logweir.operators.layers import to_raw
+from logweir.plans.backfill import adopt_backfill
 from logweir.plans.increments import add_requests, with_identity
+from logweir.session import run_together
 from logweir.sources.files import list_files, read_log_files
 from logweir.sources.journal import Change, Journal
 from logweir.sources.lake import Lake
-from logweir.tables import CLEANSED, FILE_LEDGER, RAW_FROM_FILES, Table
+from logweir.tables import CLEANSED, FILE_LEDGER, RAW, Table
 
 log = logging.getLogger(__name__)
 
@@ -39,15 +41,16 @@ def load_new_lines(
     files_per_load: int = FILES_PER_LOAD,
 ) -> int:
     """`load_new_files` for lines from any source. `files` lists each ``source_file`` once."""
+    adopt_backfill(lake)
     journal, loaded = Journal(lake), 0
     while True:
-        load_no, first_row_id = _next_load(lake, journal)
+        load_no = _next_load(lake, journal)
         earlier = lake.read(FILE_LEDGER).where(F.col("load_no") < load_no)
         waiting = files.join(earlier, "source_file", "anti").orderBy("source_file").limit(files_per_load)
         names = [row.source_file for row in waiting.collect()]
         resumed = journal.unfinished() == _change_name(load_no)
         if names or resumed:
-            journal.apply(_change_name(load_no), partial(_load, lines, names, load_no, first_row_id, tables))
+            journal.apply(_change_name(load_no), partial(_load, lines, names, load_no, tables))
             loaded += lake.read(FILE_LEDGER).where(F.col("load_no") == load_no).count() if resumed else len(names)
         if len(names) < files_per_load and not resumed:
             log.info("loaded %d new files", loaded)
@@ -58,43 +61,39 @@ def _change_name(load_no: int) -> str:
     return f"files-{load_no}"
 
 
-def _next_load(lake: Lake, journal: Journal) -> tuple[int, int]:
-    """The number of the load to run or resume, and the first row id that is free for it."""
-    last_load, last_row_id = lake.read(FILE_LEDGER).agg(F.max("load_no"), F.max("last_row_id")).first()
-    load_no = last_load or 1
+def _next_load(lake: Lake, journal: Journal) -> int:
+    """The number of the load to run or resume."""
+    load_no = lake.read(FILE_LEDGER).agg(F.max("load_no")).first()[0] or 1
     while journal.is_applied(_change_name(load_no)):
         load_no += 1
-    return load_no, 0 if last_row_id is None else last_row_id + 1
+    return load_no
 
 
-def _load(
-    lines: DataFrame, waiting: Sequence[str], load_no: int, first_row_id: int, tables: Collection[Table], change: Change
-) -> None:
+def _load(lines: DataFrame, waiting: Sequence[str], load_no: int, tables: Collection[Table], change: Change) -> None:
     """One load. If it is resumed, it keeps the files and raw rows of its first attempt."""
     lake = change.lake
     names = change.step("files", lambda: waiting)
     lines = lines.select("source_file", "line").where(F.col("source_file").isin(names))
-    labels = {"row_id": F.monotonically_increasing_id() + first_row_id, "load_no": F.lit(load_no).cast("bigint")}
-    change.step("raw", lambda: lake.replace_partitions(RAW_FROM_FILES, to_raw(lines).withColumns(labels), [load_no]))
-
-    raw = with_identity(lake.read(RAW_FROM_FILES, [load_no]))
+    raw = change.stage_with_ids("raw", lambda: with_identity(to_raw(lines)))
     numbered_files = F.broadcast(
         lake.spark.range(1, numPartitions=1).select(
             F.posexplode(literal_array(names, "string")).alias("file_no", "source_file")
         )
     )
-    new = add_requests(change, raw.join(numbered_files, "source_file"), tables, lowest=["file_no"])
+    _, new = run_together(
+        lake.spark,
+        partial(change.append_with_copies, RAW, raw),
+        partial(add_requests, change, raw.join(numbered_files, "source_file"), tables, lowest=["file_no"]),
+    )
     entries = _ledger_entries(lines, raw, new.join(numbered_files, "file_no"))
-    change.append(FILE_LEDGER, entries.withColumn("load_no", labels["load_no"]), ["source_file"])
+    change.append(FILE_LEDGER, entries.withColumn("load_no", F.lit(load_no).cast("bigint")), ["source_file"])
 
 
 def _ledger_entries(lines: DataFrame, raw: DataFrame, new: DataFrame) -> DataFrame:
     """One row per file. A new request is credited to the first file, in name order, that holds it."""
     line_counts = lines.groupBy("source_file").agg(F.count("*").alias("lines"))
     raw_counts = raw.groupBy("source_file").agg(
-        F.count("*").alias("raw_rows"),
-        F.count_if(F.col("second").isNull()).alias("rejected_rows"),
-        F.max("row_id").alias("last_row_id"),
+        F.count("*").alias("raw_rows"), F.count_if(F.col("second").isNull()).alias("rejected_rows")
     )
     new_counts = new.groupBy("source_file").agg(F.count("second").alias("new_rows"))
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.plans import layer_loads
+from logweir.plans.backfill import FULL_RUNS
 from logweir.settings import Settings
 from logweir.sources.files import read_csv
 from logweir.sources.journal import Change, Journal
@@ -42,7 +43,7 @@ def run_lake(spark: SparkSession, settings: Settings, resume: bool = True) -> Da
     """
     settings.require("log_folder")
     lake = settings.open_lake(spark)
-    journal = Journal(lake, "full-runs")
+    journal = Journal(lake, FULL_RUNS)
     stopped_run = journal.unfinished()
     if stopped_run and not resume:
         journal.close(stopped_run)

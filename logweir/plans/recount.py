@@ -2,34 +2,32 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.literals import is_among
+from logweir.functions.times import to_date
 from logweir.operators.hourly import count_per_device
-from logweir.operators.row_ids import with_unused_ids
 from logweir.operators.timeline import timed_requests
 from logweir.plans.increments import replace_hourly_counts
 from logweir.sources.journal import Change, Journal
-from logweir.sources.lake import Lake, clustered, extent_of
-from logweir.tables import CURATED, PER_DEVICE, conform
+from logweir.sources.lake import Lake, clustered, partition_sizes
+from logweir.tables import CURATED, PER_DEVICE
 
 
 def recount_days(lake: Lake, first_day: date, last_day: date) -> None:
     """Count the curated days in that range anew, per device and across devices. Other days are not counted.
 
-    The per-device rows of these days get new ids. Repeating this leaves the counts as they are.
+    The per-device rows of these days get new ids, and a day without curated rows loses its counts. Repeating this
+    leaves the counts as they are.
     """
 
     def recount(change: Change) -> None:
-        def counted() -> DataFrame:
-            details = lake.read(CURATED).where(F.col("log_date").between(str(first_day), str(last_day)))
-            counts = count_per_device(timed_requests(details), F.min("row_id").alias("row_id"))
-            return clustered(conform(counts, PER_DEVICE), PER_DEVICE)
-
-        per_device = change.stage(PER_DEVICE.name, counted)
-        _, days = extent_of(per_device, PER_DEVICE)
-        kept = lake.read(PER_DEVICE).where(~is_among("log_date", days))
-        replace_hourly_counts(change, with_unused_ids(per_device, kept), days)
+        days = change.step("days", lambda: [str(first_day), str(last_day)])
+        details = lake.read(CURATED).where(F.col("log_date").between(*days))
+        stored = lake.read(PER_DEVICE).where(to_date(F.col("slot")).between(*days))
+        before = change.step("slots", lambda: list(partition_sizes(stored, PER_DEVICE)))
+        counts = clustered(lake.placed(PER_DEVICE, count_per_device(timed_requests(details))), PER_DEVICE)
+        per_device = change.stage_with_ids(PER_DEVICE.name, lambda: counts)
+        after = partition_sizes(per_device, PER_DEVICE).keys()
+        replace_hourly_counts(change, per_device, after, vacated=set(before) - after)
 
     Journal(lake).apply_anew("recount", recount)

@@ -1,4 +1,4 @@
-"""Correcting published UTC hours for the messages that came too late or too early to be counted."""
+"""Correcting published UTC hours for the messages that came too late, too early or behind the other partitions."""
 
 from datetime import date
 
@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from logweir.functions.times import HOUR, floor_to
 from logweir.operators.messages import ALLOWED_DELAY, REQUEST_KEY, hour_folder, to_timed_requests, total_utc_hours
-from logweir.sources.journal import Journal
+from logweir.sources.journal import Change, Journal
 from logweir.sources.lake import Lake
-from logweir.sources.scratch import checkpoint
-from logweir.tables import LANDED_MESSAGES, UNTIMELY_MESSAGES, UTC_HOURS
+from logweir.sources.scratch import checkpoint, materialize
+from logweir.tables import LANDED_MESSAGES, MISSED_REQUESTS, UNTIMELY_MESSAGES, UTC_HOURS
+
+# The journal that the repair shares with the stream that publishes the hours.
+HOUR_CHANGES = "utc-hours"
 
 
 def distinct_timed_requests(messages: DataFrame) -> DataFrame:
@@ -19,26 +22,54 @@ def distinct_timed_requests(messages: DataFrame) -> DataFrame:
     return requests.withColumn("utc_hour", _utc_hour(F.col("instant")))
 
 
+def published_hours(lake: Lake) -> DataFrame:
+    return lake.read(UTC_HOURS).where("provisional IS NOT TRUE")
+
+
 def repair_hours(lake: Lake, messages: DataFrame, hours: DataFrame | None = None) -> DataFrame:
-    """Recount the hours that missed a request, store their totals and return them with ``missed_requests``.
+    """Recount the hours that need it, store their totals and return them with ``missed_requests``.
 
-    Clients cannot be added to a stored distinct count, so `messages` must be complete: for every hour, or for
-    each ``utc_hour`` in `hours` if only those are to be repaired. Repeating the repair changes nothing.
+    An hour needs it if a request was not on time, or if it has closed and its stored totals are wrong, as they are
+    when a partition lagged. Clients cannot be added to a stored distinct count, so `messages` must be complete: for
+    every hour, or for each ``utc_hour`` in `hours` if only those are to be repaired. An hour after the last published
+    one is stored as provisional, and is counted again when it closes. Repeating the repair changes nothing.
     """
-    missed = F.count_if(~F.col("on_time")).alias("missed_requests")
-    totals = total_utc_hours(distinct_timed_requests(messages), missed).where(F.col("missed_requests") > 0)
-    corrected = checkpoint(totals if hours is None else totals.join(hours, "utc_hour", "semi"))
-    Journal(lake, "repairs").apply_anew("repair", lambda change: change.upsert(UTC_HOURS, corrected, ["utc_hour"]))
+    requests = materialize(distinct_timed_requests(messages))
+    on_time, start = F.col("on_time"), F.unix_seconds("utc_hour")
+    (latest,) = requests.where(on_time).agg(F.max("instant")).first()
+    (last_published,) = published_hours(lake).agg(F.max(start)).first()
+    is_provisional = F.coalesce(start > F.lit(last_published), F.lit(True))
+    has_closed = ~is_provisional | (start + HOUR + ALLOWED_DELAY <= F.lit(latest))
+    totals = total_utc_hours(requests, F.count_if(~on_time).alias("missed_requests"))
+    totals = totals if hours is None else totals.join(hours, "utc_hour", "semi")
+    stored = lake.read(UTC_HOURS).select(*UTC_HOURS.columns, F.lit(True).alias("is_stored"))
+    corrected = checkpoint(
+        totals.join(stored, list(UTC_HOURS.columns), "left")
+        .where((F.col("missed_requests") > 0) | (has_closed & F.col("is_stored").isNull()))
+        .select(*totals.columns)
+    )
+
+    def store(change: Change) -> None:
+        missed = requests.where(~on_time).select(*MISSED_REQUESTS.columns).union(lake.read(MISSED_REQUESTS))
+        lake.overwrite(MISSED_REQUESTS, change.stage("missed", missed.where(is_provisional).distinct))
+        change.upsert(UTC_HOURS, corrected.withColumn("provisional", is_provisional), ["utc_hour"])
+
+    Journal(lake, HOUR_CHANGES).apply_anew("repair", store)
     return corrected
 
 
 def repair_since(lake: Lake, first_day: date) -> DataFrame:
-    """`repair_hours` for just the hours of the messages that were set aside as untimely from that day on.
+    """`repair_hours` for just the hours that the messages sent from that day on can belong to.
 
-    An hour's other messages were on time, so they landed in its own folder or the next. No other folder is read.
+    An hour's messages were either set aside as untimely, or landed in its own folder or the next. No other folder
+    is read.
     """
     untimely = lake.read(UNTIMELY_MESSAGES).withColumn("utc_hour", _utc_hour(F.unix_seconds("event_ts")))
-    hours = checkpoint(untimely.where(F.col("sent_date") >= first_day).select("utc_hour").distinct())
+    sent_at = F.unix_seconds("sent_at")
+    recent = lake.read(LANDED_MESSAGES).where(F.col("sent_hour") >= str(first_day))
+    timely_hours = recent.select(F.explode(F.array(_utc_hour(sent_at - ALLOWED_DELAY), _utc_hour(sent_at))))
+    untimely_hours = untimely.where(F.col("sent_date") >= first_day).select("utc_hour")
+    hours = checkpoint(untimely_hours.union(timely_hours).distinct())
     start = F.unix_seconds("utc_hour")
     sent = hours.select(F.explode(F.sequence(start, start + ALLOWED_DELAY + HOUR - 1, F.lit(HOUR))).alias("second"))
     folders = [row[0] for row in sent.select(hour_folder(F.col("second"))).distinct().collect()]

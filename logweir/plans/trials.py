@@ -4,8 +4,10 @@ A trial restores the job's input from the snapshot, row for row, in the form in
 runs the job and returns what the job stored.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import replace
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,24 +15,28 @@ from pyspark.sql import functions as F
 from logweir.operators.hourly import count_across_devices, count_per_device, with_rising_ids
 from logweir.operators.joins import same_values
 from logweir.operators.ordering import with_position
-from logweir.operators.timeline import timed_counts, timed_requests, with_label_time, with_layer_time
+from logweir.operators.timeline import timed_counts, timed_requests
 from logweir.plans import deliveries, layer_loads
+from logweir.plans.erasure import erase_clients
 from logweir.plans.exports import export_per_device, read_export
 from logweir.plans.file_loads import load_new_lines
 from logweir.plans.full_run import StepFailed, load_table, run_lake
 from logweir.plans.lookups import check_consumption, first_per_device_rows
 from logweir.plans.recount import recount_days
+from logweir.plans.retention import expire_days
+from logweir.plans.star import load_star, read_star
 from logweir.plans.validation import faulty_lines, validate_lines
+from logweir.quality.census import hourly_census
 from logweir.quality.copies import audit_copies
 from logweir.session import run_together
-from logweir.settings import Settings, scratch_settings
+from logweir.settings import Retention, Settings, trial_settings
 from logweir.sources.files import read_csv, rows_per_file, write_csv, write_lines
 from logweir.sources.lake import Lake, clustered
 from logweir.sources.outage import InterruptedWarehouse
 from logweir.sources.scratch import checkpoint, scratch_folder
 from logweir.sources.snapshot import read_table, table_location
 from logweir.sources.topic import to_payloads
-from logweir.tables import ACROSS_DEVICE, CLEANSED, CURATED, FILE_LEDGER, PER_DEVICE, RAW, RAW_REJECTS, Table
+from logweir.tables import ACROSS_DEVICE, CLEANSED, CURATED, FILE_LEDGER, LAYERS, PER_DEVICE, RAW, RAW_REJECTS, Table
 
 DELIVERY_NAME = "snapshot"
 
@@ -50,7 +56,7 @@ def cleansed_layer_load(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def cleansed_rejects(spark: SparkSession, snapshot: str) -> DataFrame:
     """The distinct raw rows that the cleansed load sets aside, with the reason."""
-    lake = _lake_only(spark)
+    lake = _lake_only(spark, snapshot)
     layer_loads.load_rejects(lake, read_table(spark, snapshot, RAW.name))
     return _stored(lake, RAW_REJECTS)
 
@@ -62,14 +68,14 @@ def curated_layer_load(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def log_agg_per_device(spark: SparkSession, snapshot: str) -> DataFrame:
     """The stored hourly GET, POST and HEAD counts of each client."""
-    lake = scratch_settings(spark).open_lake(spark)
+    lake = trial_settings(spark, snapshot).open_lake(spark)
     layer_loads.load_per_device(lake, read_table(spark, snapshot, CLEANSED.name))
     return _stored(lake, PER_DEVICE)
 
 
 def log_agg_across_device(spark: SparkSession, snapshot: str) -> DataFrame:
     """The stored number of clients and method totals of each hour."""
-    lake = scratch_settings(spark).open_lake(spark)
+    lake = trial_settings(spark, snapshot).open_lake(spark)
     requests = timed_requests(read_table(spark, snapshot, CLEANSED.name))
     layer_loads.load_across_device(lake, count_per_device(requests))
     return _stored(lake, ACROSS_DEVICE)
@@ -95,14 +101,14 @@ def lake_resume_after_stop(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def first_devices(spark: SparkSession, snapshot: str) -> DataFrame:
     """The first ten rows of the stored per-device table."""
-    lake = scratch_settings(spark).open_lake(spark)
+    lake = trial_settings(spark, snapshot).open_lake(spark)
     lake.mount(PER_DEVICE, table_location(snapshot, "device_hour_history"))
     return first_per_device_rows(lake)
 
 
 def consumption_check(spark: SparkSession, snapshot: str) -> DataFrame:
     """The warehouse's copy of all cleansed requests of the first ten per-device rows' clients."""
-    lake = scratch_settings(spark).open_lake(spark)
+    lake = trial_settings(spark, snapshot).open_lake(spark)
     lake.mount(PER_DEVICE, table_location(snapshot, "device_hour_history"))
     lake.mount(CLEANSED, table_location(snapshot, CLEANSED.name))
     return check_consumption(lake)
@@ -111,27 +117,31 @@ def consumption_check(spark: SparkSession, snapshot: str) -> DataFrame:
 def topic_publish(spark: SparkSession, snapshot: str) -> DataFrame:
     """The payloads that publishing the log files sent to the topic, with their sizes."""
     payloads = to_payloads(read_table(spark, snapshot, "access_lines"))
-    scratch_settings(spark).topic.publish(payloads)
+    trial_settings(spark, snapshot).topic.publish(payloads)
     return payloads.select("line_id", "payload", F.octet_length("payload").alias("payload_bytes"))
 
 
 def line_validation(spark: SparkSession, snapshot: str) -> DataFrame:
     """The faulty log lines, after those that the lake cannot use were quarantined."""
-    lake = _lake_only(spark)
+    lake = _lake_only(spark, snapshot)
     validate_lines(lake, read_table(spark, snapshot, "access_lines"))
     return faulty_lines(lake)
 
 
 def incremental_file_load(spark: SparkSession, snapshot: str, runs: int = 3) -> DataFrame:
     """The file ledger after the log files arrived in name order, spread over several runs."""
-    lake = _lake_only(spark)
-    lines = read_table(spark, snapshot, "access_lines")
+    lake = _lake_only(spark, snapshot)
+    load_in_runs(lake, read_table(spark, snapshot, "access_lines"), [CLEANSED], runs)
+    return _stored(lake, FILE_LEDGER)
+
+
+def load_in_runs(lake: Lake, lines: DataFrame, tables: Collection[Table], runs: int) -> None:
+    """Let the lines' files arrive in name order, with a file load after each of several equal parts."""
     files = with_position(lines.select("source_file").distinct(), ["source_file"], "arrival")
     total = files.count()
     for run in range(1, runs + 1):
         arrived = files.where(F.col("arrival") < total * run // runs)
-        load_new_lines(lake, lines, arrived.select("source_file"))
-    return _stored(lake, FILE_LEDGER)
+        load_new_lines(lake, lines, arrived.select("source_file"), tables)
 
 
 def curated_merge_new_rows(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -147,11 +157,11 @@ def curated_merge_new_rows(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def per_device_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
     """The per-device table after adding the cleansed delivery to it, with what happened to each row."""
-    lake = _lake_only(spark)
+    lake = _lake_only(spark, snapshot)
     history = read_table(spark, snapshot, "device_hour_history")
     run_together(
         spark,
-        lambda: lake.overwrite(PER_DEVICE, clustered(with_label_time(history), PER_DEVICE)),
+        lambda: lake.overwrite(PER_DEVICE, clustered(lake.placed(PER_DEVICE, history), PER_DEVICE)),
         lambda: lake.overwrite(ACROSS_DEVICE, count_across_devices(timed_counts(history))),
     )
     deliveries.upsert_per_device(lake, read_table(spark, snapshot, CLEANSED.name), DELIVERY_NAME)
@@ -191,14 +201,14 @@ def recount_after_reload(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def warehouse_roundtrip(spark: SparkSession, snapshot: str) -> DataFrame:
     """The curated table as it is read back from the warehouse after publishing it."""
-    warehouse = scratch_settings(spark).warehouse
+    warehouse = trial_settings(spark, snapshot).warehouse
     warehouse.publish(CURATED, read_table(spark, snapshot, CURATED.name))
     return warehouse.read(spark, CURATED)
 
 
 def layer_copies_audit(spark: SparkSession, snapshot: str) -> DataFrame:
     """Whether the CSV and warehouse copies equal their tables, after loading the curated table and its counts."""
-    settings = scratch_settings(spark)
+    settings = trial_settings(spark, snapshot)
     lake = settings.open_lake(spark)
     layer_loads.load_curated(lake, read_table(spark, snapshot, CLEANSED.name))
     for table in (PER_DEVICE, ACROSS_DEVICE):
@@ -214,28 +224,80 @@ def single_file_export(spark: SparkSession, snapshot: str) -> DataFrame:
     return read_export(spark, folder).select(row_id, "record_no", *others)
 
 
+def client_erasure(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Each hour's erased and remaining rows after all known crawlers were erased from the tables and their copies."""
+    lake, history = trial_settings(spark, snapshot).open_lake(spark), read_table(spark, snapshot, "device_hour_history")
+    run_together(
+        spark,
+        *(partial(lake.publish, table, _by_day(lake, snapshot, table)) for table in LAYERS),
+        partial(lake.publish, PER_DEVICE, clustered(lake.placed(PER_DEVICE, history), PER_DEVICE)),
+        partial(layer_loads.load_across_device, lake, timed_counts(history)),
+    )
+    rows = F.expr("raw_rows + cleansed_rows + curated_rows + device_rows")
+    before = checkpoint(hourly_census(lake).select("day_hour", rows.alias("rows_before")))
+    erase_clients(lake, read_table(spark, snapshot, "crawler_labels").where("is_crawler"))
+    after = hourly_census(lake)
+    hours = before.alias("before").join(after.alias("after"), same_values(["day_hour"], "before", "after"), "left")
+    counts = after.columns[1:]
+    hours = hours.select("before.day_hour", "rows_before", *counts).fillna(0)
+    return hours.select("day_hour", (F.col("rows_before") - rows).alias("erased_rows"), *counts)
+
+
+def expire_old_details(spark: SparkSession, snapshot: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
+    """Each layer's days with their rows in the table and in the archive, after those before the cutoff expired."""
+    settings = trial_settings(spark, snapshot, with_warehouse=False)
+    settings = replace(settings, retention=Retention(f"{settings.lake_root}/archive", cutoff))
+    lake, archive = settings.open_lake(spark), settings.open_archive(spark)
+    run_together(spark, *(partial(lake.overwrite, table, _by_day(lake, snapshot, table)) for table in LAYERS))
+    expire_days(lake, archive, settings.retention.first_kept_day())
+    stored = (
+        side.read(table).selectExpr(f"'{table.name}' AS table_name", "log_date", "row_id", f"{side is lake} AS kept")
+        for table in LAYERS
+        for side in (lake, archive)
+    )
+    days = reduce(DataFrame.union, stored).groupBy("table_name", "log_date")
+    return days.agg(
+        F.count_if("kept").alias("kept_rows"),
+        F.count_if(~F.col("kept")).alias("archived_rows"),
+        F.min("row_id").alias("first_row_id"),
+        F.max("row_id").alias("last_row_id"),
+    )
+
+
+def warehouse_star_load(spark: SparkSession, snapshot: str, loads: int = 2) -> DataFrame:
+    """The warehouse's facts with their dimensions' texts, after the curated rows reached it in several loads."""
+    lake, curated = trial_settings(spark, snapshot).open_lake(spark), read_table(spark, snapshot, CURATED.name)
+    for load in range(loads):
+        load_star(lake, curated.where(F.pmod(F.xxhash64("row_id"), F.lit(loads)) == load), str(load))
+    return read_star(lake)
+
+
+def _by_day(lake: Lake, snapshot: str, layer: Table) -> DataFrame:
+    return clustered(lake.placed(layer, read_table(lake.spark, snapshot, layer.name)), layer)
+
+
 def _restore_log_files(spark: SparkSession, snapshot: str) -> Settings:
     """Settings of a scratch lake whose log folder holds the snapshot's lines as text files."""
-    settings = scratch_settings(spark)
+    settings = trial_settings(spark, snapshot)
     write_lines(read_table(spark, snapshot, "access_lines"), settings.log_folder)
     return settings
 
 
 def _load_from_csv(spark: SparkSession, snapshot: str, layer: Table, load: Callable[[Lake, DataFrame], None]) -> Lake:
-    lake = scratch_settings(spark).open_lake(spark)
+    lake = trial_settings(spark, snapshot).open_lake(spark)
     rows = read_table(spark, snapshot, layer.name)
     write_csv(rows, layer, lake.csv_folder(layer), rows_per_file(spark, rows.count()))
     load(lake, read_csv(spark, layer, lake.csv_folder(layer)))
     return lake
 
 
-def _lake_only(spark: SparkSession) -> Lake:
-    return scratch_settings(spark, with_warehouse=False).open_lake(spark)
+def _lake_only(spark: SparkSession, snapshot: str) -> Lake:
+    return trial_settings(spark, snapshot, with_warehouse=False).open_lake(spark)
 
 
 def _lake_with_curated(spark: SparkSession, snapshot: str) -> Lake:
-    lake = _lake_only(spark)
-    lake.overwrite(CURATED, clustered(with_layer_time(read_table(spark, snapshot, CURATED.name)), CURATED))
+    lake = _lake_only(spark, snapshot)
+    lake.overwrite(CURATED, _by_day(lake, snapshot, CURATED))
     return lake
 
 

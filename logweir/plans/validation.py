@@ -10,8 +10,7 @@ from logweir.functions.text import matches
 from logweir.operators.layers import BAD_TIME
 from logweir.operators.parsing import with_fields
 from logweir.operators.timeline import with_line_time
-from logweir.session import run_together
-from logweir.sources.lake import Lake, clustered
+from logweir.sources.lake import Lake
 from logweir.tables import ACCEPTED_LINES, QUARANTINED_LINES
 
 
@@ -37,17 +36,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def validate_lines(lake: Lake, lines: DataFrame) -> None:
-    """Divide the lines between the quarantine and the accepted table, and fail unless the two add up."""
-    checked, rejected = check_lines(lines), F.col("rejected")
-    *_, offered = run_together(
-        lake.spark,
-        lambda: lake.overwrite(QUARANTINED_LINES, clustered(checked.where(rejected), QUARANTINED_LINES)),
-        lambda: lake.overwrite(ACCEPTED_LINES, checked.where(~rejected)),
-        lines.count,
-    )
-    stored = lake.read(QUARANTINED_LINES).unionByName(lake.read(ACCEPTED_LINES)).count()
-    if stored != offered:
-        raise RuntimeError(f"{offered} lines were checked, but {stored} were stored")
+    """Divide the lines between the quarantine and the accepted table. One write fills both, so they add up."""
+    lake.overwrite_both(ACCEPTED_LINES, QUARANTINED_LINES, check_lines(lines))
 
 
 def faulty_lines(lake: Lake) -> DataFrame:

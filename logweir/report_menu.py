@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.times import to_date
 from logweir.models import clusters, forecast, outliers, routes
 from logweir.operators import layers, parsing, row_ids
 from logweir.quality import arrivals, copies, raw_layer
@@ -14,12 +15,12 @@ from logweir.reports import clients, estimates, journeys, link_graph, referrers,
 from logweir.settings import Settings
 from logweir.sources.files import read_log_files
 from logweir.sources.lake import Lake
-from logweir.tables import CLEANSED, CURATED, LANDED_MESSAGES, PER_DEVICE, RAW, RAW_REJECTS, Table
+from logweir.tables import CLEANSED, CURATED, LANDED_MESSAGES, LAYERS, PER_DEVICE, RAW, RAW_REJECTS, Table
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """What reports read. A range of days applies to the tables that are kept by day, whose other days stay unread."""
+    """What reports read. A range of days applies to the layers and the per-device counts; other days stay unread."""
 
     settings: Settings
     lake: Lake
@@ -28,9 +29,9 @@ class Inputs:
 
     def table(self, table: Table) -> DataFrame:
         rows = self.lake.read(table)
-        if "log_date" in rows.columns and (self.first_day or self.last_day):
-            first, last = self.first_day or date.min, self.last_day or date.max
-            rows = rows.where(F.col("log_date").between(str(first), str(last)))
+        if table in (*LAYERS, PER_DEVICE) and (self.first_day or self.last_day):
+            day = to_date(F.col("slot")) if table == PER_DEVICE else F.col("log_date")
+            rows = rows.where(day.between(str(self.first_day or date.min), str(self.last_day or date.max)))
         return rows
 
     def lines(self) -> DataFrame:

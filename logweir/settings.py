@@ -4,17 +4,23 @@ import os
 import re
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from logweir.functions.draws import DEFAULT_SEED
+from logweir.sources.files import TARGET_FILE_BYTES
+from logweir.sources.filesystem import StoragePath
 from logweir.sources.lake import Lake
 from logweir.sources.scratch import scratch_folder
 from logweir.sources.topic import FolderTopic, KafkaTopic, Topic
 from logweir.sources.warehouse import ConnectorWarehouse, FolderWarehouse, JdbcWarehouse, Warehouse
 
+# An hour of a smaller snapshot would be a file of a few megabytes at most, so its trial lake gets slots of a day.
+HOURLY_SLOTS_FROM_BYTES = 10 << 30
+
 
 class SettingsError(ValueError):
     """A setting is missing, unknown or out of range."""
@@ -30,6 +36,20 @@ class Growth:
     seed: int = DEFAULT_SEED
 
 
+@dataclass(frozen=True)
+class Retention:
+    """Where expired days go, and which they are: those before `cutoff`, or else all but the last `keep_days`."""
+
+    archive_root: str
+    cutoff: date | None = None
+    keep_days: int | None = None
+
+    def first_kept_day(self) -> date:
+        if (self.cutoff is None) == (self.keep_days is None):
+            raise SettingsError("retention needs either cutoff or keep_days")
+        return self.cutoff or date.today() - timedelta(days=self.keep_days)
+
+
 @dataclass(frozen=True)
 class Settings:
     lake_root: str
@@ -37,11 +57,14 @@ class Settings:
     log_folder: str | None = None
     site_host: str | None = None
     single_csv_file: bool = False
+    slot_hours: int = 1
+    target_file_bytes: int = TARGET_FILE_BYTES
     table_names: Mapping[str, str] = field(default_factory=dict)
     csv_folders: Mapping[str, str] = field(default_factory=dict)
     warehouse: Warehouse | None = None
     topic: Topic | None = None
     growth: Growth | None = None
+    retention: Retention | None = None
     spark: Mapping[str, Any] = field(default_factory=dict, repr=False)
 
     def require(self, name: str) -> Any:
@@ -61,8 +84,12 @@ class Settings:
             single_csv_file=self.single_csv_file,
             table_names=self.table_names,
             csv_folders=self.csv_folders,
+            slot_hours=self.slot_hours,
         )
 
+    def open_archive(self, spark: SparkSession) -> Lake:
+        return Lake(spark, self.require("retention").archive_root, f"{self.database}_archive")
+
 
 def scratch_settings(spark: SparkSession, with_warehouse: bool = True) -> Settings:
     """An empty lake with stand-ins for warehouse and topic, all new in the shared folder, to try jobs on."""
@@ -76,11 +103,17 @@ def scratch_settings(spark: SparkSession, with_warehouse: bool = True) -> Settin
     )
 
 
+def trial_settings(spark: SparkSession, snapshot: str, with_warehouse: bool = True) -> Settings:
+    """`scratch_settings` with slots that suit the snapshot's size. No result depends on them."""
+    is_large = StoragePath(spark, snapshot).size() >= HOURLY_SLOTS_FROM_BYTES
+    return replace(scratch_settings(spark, with_warehouse), slot_hours=1 if is_large else 24)
+
+
 def load_settings(path: str) -> Settings:
     """Read a TOML file. ``${NAME}`` in a value stands for that environment variable, which keeps secrets out."""
     with open(path, "rb") as file:
         values = _expand(tomllib.load(file))
-    builders = {"warehouse": _warehouse, "topic": _topic, "growth": Growth}
+    builders = {"warehouse": _warehouse, "topic": _topic, "growth": Growth, "retention": Retention}
     try:
         sections = {name: build(**values[name]) for name, build in builders.items() if name in values}
         return Settings(**(values | sections))

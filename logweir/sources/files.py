@@ -15,6 +15,8 @@ CSV_DIALECT = {
 }
 # A value may hold a line break, so a CSV file is read by one task. The upper bound keeps it near one input split.
 MIN_ROWS_PER_FILE, MAX_ROWS_PER_FILE = 4_000, 500_000
+# What compaction aims for in a Parquet file.
+TARGET_FILE_BYTES = 128 << 20
 
 _CSV_READ_OPTIONS = CSV_DIALECT | {"header": "true", "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
@@ -37,13 +39,13 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("source_file"), F.col("length").alias("file_bytes"))
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    r"""Overwrite a folder with the non-null ``line`` values as UTF-8 text.
+def write_lines(lines: DataFrame, folder: str, mode: str = "overwrite") -> None:
+    r"""Overwrite a folder with the non-null ``line`` values as UTF-8 text, or add files in the mode ``append``.
 
     A line break within a line is written as ``\n`` or ``\r``, as web servers do, so one row stays one line.
     """
     line = replace_rare(F.col("line"), {"\n": r"\n", "\r": r"\r"})
-    lines.where(F.col("line").isNotNull()).select(line).write.mode("overwrite").text(folder)
+    lines.where(F.col("line").isNotNull()).select(line).write.mode(mode).text(folder)
 
 
 def rows_per_file(spark: SparkSession, total: int) -> int:
@@ -51,9 +53,11 @@ def rows_per_file(spark: SparkSession, total: int) -> int:
     return min(max(total // spark.sparkContext.defaultParallelism + 1, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
 
 
-def write_csv(rows: DataFrame, table: Table, folder: str, per_file: int = MAX_ROWS_PER_FILE) -> None:
-    """Overwrite a folder with the table's columns as headered CSV files."""
-    writer = to_stored_names(rows.select(*table.columns)).write.mode("overwrite")
+def write_csv(
+    rows: DataFrame, table: Table, folder: str, per_file: int = MAX_ROWS_PER_FILE, mode: str = "overwrite"
+) -> None:
+    """Overwrite a folder with the table's columns as headered CSV files, or add such files in the mode ``append``."""
+    writer = to_stored_names(rows.select(*table.columns)).write.mode(mode)
     writer.options(header=True, maxRecordsPerFile=per_file, **CSV_DIALECT).csv(folder)
 
 
@@ -77,7 +81,7 @@ def read_csv(spark: SparkSession, table: Table, folder: str, line_breaks: bool =
     return from_stored_names(reader.option("multiLine", line_breaks).csv(folder))
 
 
-def stream_csv(spark: SparkSession, table: Table, folder: str, files_per_batch: int) -> DataFrame:
+def stream_csv(spark: SparkSession, table: Table, folder: str, files_per_batch: int, line_breaks: bool) -> DataFrame:
     """`read_csv` as a stream of the files that arrive in the folder."""
     reader = spark.readStream.schema(stored_ddl(table.columns)).options(**_CSV_READ_OPTIONS)
-    return from_stored_names(reader.option("maxFilesPerTrigger", files_per_batch).csv(folder))
+    return from_stored_names(reader.options(maxFilesPerTrigger=files_per_batch, multiLine=line_breaks).csv(folder))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -38,6 +41,18 @@ class StoragePath:
         """The names of the folder's entries."""
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def read_json(self, default: Any = None) -> Any:
+        """What `write_json` stored, or the default if the file is missing or was cut short."""
+        text = self.read_text() if self.exists() else ""
+        return json.loads(text) if text.endswith("\n") else default
+
+    def write_json(self, value: Any) -> None:
+        self.write_text(json.dumps(value) + "\n")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -7,20 +7,30 @@ instead of computing it from half-changed tables. Once it is recorded as applied
 A lake has one writer at a time; the journal is no lock.
 """
 
-import json
+import logging
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir.operators.joins import not_among
+from logweir.operators.row_ids import MAX_ROW_ID, with_ids_from_gaps, with_small_ids
 from logweir.sources.filesystem import OwnFolder, StoragePath
 from logweir.sources.lake import Lake
 from logweir.tables import Table, conform
 
+log = logging.getLogger(__name__)
+
+_NOT_DONE = object()
+
+# The stages that this process made for each unfinished change. It removes these, and never those of another process.
+_own_stages: dict[str, list[OwnFolder]] = defaultdict(list)
+
 
 class UnfinishedChange(RuntimeError):
     """Another change stopped midway and has to be run again first."""
@@ -29,33 +39,42 @@ class UnfinishedChange(RuntimeError):
 class Change:
     """One change in progress. `resumed` tells whether an earlier attempt may have written part of it."""
 
-    def __init__(self, lake: Lake, name: str, folder: StoragePath, resumed: bool):
+    def __init__(self, lake: Lake, name: str, folder: StoragePath, stage: OwnFolder, resumed: bool):
         self.lake = lake
         self.name = name
         self.resumed = resumed
         self._folder = folder
+        self._stage = stage
 
     def step(self, name: str, action: Callable[[], Any]) -> Any:
         """Run the action unless an earlier attempt completed it. Its result, a JSON value, is kept."""
         record = self._folder / f"{name}.json"
-        if self.resumed and record.exists():
-            text = record.read_text()
-            if text.endswith("\n"):
-                return json.loads(text)
-        result = action()
-        record.write_text(json.dumps(result) + "\n")
+        result = record.read_json(_NOT_DONE) if self.resumed else _NOT_DONE
+        if result is _NOT_DONE:
+            result = action()
+            record.write_json(result)
         return result
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Store the rows that `build` describes, once; every attempt gets these same rows."""
-        location = f"{self._folder}/{name}"
 
         def write() -> dict[str, Any]:
-            rows = build()
-            rows.write.mode("overwrite").parquet(location)
-            return rows.schema.jsonValue()
-
-        return self.lake.spark.read.schema(StructType.fromJson(self.step(name, write))).parquet(location)
+            rows, location = build(), str(self._stage / name)
+            rows.write.parquet(location)
+            return {"location": location, "schema": rows.schema.jsonValue()}
+
+        staged = self.step(name, write)
+        return self.lake.spark.read.schema(StructType.fromJson(staged["schema"])).parquet(staged["location"])
+
+    def stage_with_ids(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """`stage`, and give each row a ``row_id`` that no row of the lake has."""
+        first = self.step(f"{name}_first_id", self.lake.next_row_id)
+        staged = self.stage(name, lambda: build().withColumn("row_id", F.monotonically_increasing_id()))
+        rows, span = with_small_ids(staged)
+        if first + span > MAX_ROW_ID:
+            return self.stage(f"{name}_in_gaps", lambda: with_ids_from_gaps(rows, self.lake.row_ids()))
+        self.lake.note_next_row_id(first + span)
+        return rows.withColumn("row_id", F.col("row_id") + first)
 
     def append(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Append rows that are the same in every attempt. Only a resumed change looks for them in the table."""
@@ -64,6 +83,11 @@ class Change:
         else:
             self.lake.append(table, rows)
 
+    def append_with_copies(self, table: Table, rows: DataFrame) -> None:
+        """Append rows with new ids to a layer, and then to its CSV folder and its warehouse copy."""
+        self.append(table, rows, ["row_id"])
+        self.lake.add_to_copies(table, rows, self.resumed)
+
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None) -> None:
         """Put the rows in place of those with the same key, or with a key in `replaced` if that is given.
 
@@ -106,11 +130,10 @@ class Journal:
         if unfinished not in (None, name):
             raise UnfinishedChange(f"{unfinished} stopped midway; run it again before {name}")
         folder = self._started / name
-        own_folder = None if unfinished else OwnFolder(self._lake.spark, str(folder))
-        job(Change(self._lake, name, folder, resumed=bool(unfinished)))
+        stage = OwnFolder(self._lake.spark, str(folder / f"attempt-{uuid.uuid4().hex}" if unfinished else folder))
+        _own_stages[str(folder)].append(stage)
+        job(Change(self._lake, name, folder, stage, resumed=bool(unfinished)))
         self.close(name)
-        if own_folder:
-            own_folder.remove()
         return True
 
     def apply_anew(self, label: str, job: Callable[[Change], object]) -> None:
@@ -121,5 +144,10 @@ class Journal:
         self.apply(f"{label}-{uuid.uuid4().hex}", job)
 
     def close(self, name: str) -> None:
-        """Record that the change needs no further attempt."""
+        """Record that the change needs no further attempt, and remove what this process staged for it."""
         (self._applied / name).write_text("")
+        folder = self._started / name
+        for stage in _own_stages.pop(str(folder), []):
+            stage.remove()
+        if folder.exists():
+            log.warning("%s was staged by a run that stopped; it is no longer needed and may be deleted", folder)

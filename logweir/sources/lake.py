@@ -1,17 +1,31 @@
 """The lake: Parquet tables in a catalog database, with CSV and warehouse copies."""
 
-from collections.abc import Collection, Mapping, Sequence
-from functools import partial
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import cached_property, partial, reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweir.functions.literals import is_among
-from logweir.operators.joins import narrow_to, not_among
+from logweir.functions.times import HOUR, floor_to, parse_hour_label
+from logweir.operators.joins import MAX_BROADCAST_HASHES, narrow_to, not_among
+from logweir.operators.timeline import with_layer_time, with_log_time
 from logweir.session import run_together
-from logweir.sources.files import write_csv, write_single_csv
+from logweir.sources.files import read_csv, write_csv, write_single_csv
 from logweir.sources.filesystem import StoragePath
 from logweir.sources.warehouse import Warehouse
-from logweir.tables import Table, conform, from_stored_names, stored_ddl, to_stored_names
+from logweir.tables import (
+    AGGREGATES,
+    NUMBERED_TABLES,
+    PER_DEVICE,
+    RAW,
+    Table,
+    conform,
+    from_stored_names,
+    stored_ddl,
+    to_stored_names,
+)
 
 
 def clustered(rows: DataFrame, table: Table) -> DataFrame:
@@ -24,6 +38,7 @@ class Lake:
 
     The tables are external. A session whose catalog does not know them yet finds them again in their folders.
     `table_names` and `csv_folders` give single tables another name in the catalog or another CSV folder.
+    `slot_hours` counts only for a new lake; see `in_slots`.
     """
 
     def __init__(
@@ -35,7 +50,10 @@ class Lake:
         single_csv_file: bool = False,
         table_names: Mapping[str, str] | None = None,
         csv_folders: Mapping[str, str] | None = None,
+        slot_hours: int = 1,
     ):
+        if slot_hours < 1 or 24 % slot_hours:
+            raise ValueError("slot_hours must divide a day")
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
@@ -43,6 +61,7 @@ class Lake:
         self.single_csv_file = single_csv_file
         self._table_names = dict(table_names or {})
         self._csv_folders = dict(csv_folders or {})
+        self._slot_hours = slot_hours
         self._tables_folder = StoragePath(spark, f"{self.root}/tables").absolute()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(self._tables_folder)}")
 
@@ -50,11 +69,58 @@ class Lake:
         return f"`{self.database}`.`{self._table_names.get(table.name, table.name)}`"
 
     def location_of(self, table: Table) -> str:
-        return f"{self._tables_folder}/{table.name}"
+        return f"{self._tables_folder}/{table.folder or table.name}"
 
     def csv_folder(self, table: Table) -> str:
         return self._csv_folders.get(table.name, f"{self.root}/csv/{table.name}")
 
+    def note(self, name: str) -> StoragePath:
+        """A small file in which jobs keep what would otherwise take a scan to find out."""
+        return StoragePath(self.spark, f"{self.root}/notes/{name}.json")
+
+    def holds(self, table: Table) -> bool:
+        return StoragePath(self.spark, self.location_of(table)).exists()
+
+    def has_copies(self, table: Table) -> bool:
+        return bool(self.warehouse) or StoragePath(self.spark, self.csv_folder(table)).exists()
+
+    @cached_property
+    def slot_seconds(self) -> int:
+        note = self.note("slot_hours")
+        if note.read_json() is None:
+            note.write_json(self._slot_hours)
+        return note.read_json() * HOUR
+
+    def in_slots(self, rows: DataFrame, seconds: Column) -> DataFrame:
+        """Add the ``slot`` in which a time lies. A batch reads and rewrites only the slots that it touches.
+
+        A slot is one hour, unless the lake was made with longer ones because its hours would be tiny files.
+        """
+        return rows.withColumn("slot", floor_to(seconds, self.slot_seconds))
+
+    def placed(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows with the table's partition column. For a layer or the per-device counts their time gives it."""
+        if not table.partition or table.partition_column in rows.columns:
+            return rows
+        if table == PER_DEVICE:
+            return self.in_slots(rows, parse_hour_label(F.col("day_hour")))
+        return with_log_time(rows) if table == RAW else with_layer_time(rows)
+
+    def next_row_id(self) -> int:
+        """The id from which on all are free. It is looked up in the tables only if it was never noted."""
+        if (noted := self.note("next_row_id").read_json()) is not None:
+            return noted
+        highest = self.row_ids().agg(F.max("row_id")).first()[0] if any(map(self.holds, NUMBERED_TABLES)) else None
+        return 0 if highest is None else max(highest + 1, 0)
+
+    def note_next_row_id(self, first_free: int | None) -> None:
+        """A writer that brings ids of its own passes None."""
+        self.note("next_row_id").write_json(first_free)
+
+    def row_ids(self) -> DataFrame:
+        stored = filter(self.holds, NUMBERED_TABLES)
+        return reduce(DataFrame.union, (self.read(table).select("row_id") for table in stored))
+
     def mount(self, table: Table, location: str) -> None:
         """Make Parquet data that lies elsewhere readable under the table's name, without copying it."""
         absolute = StoragePath(self.spark, location).absolute()
@@ -68,23 +134,49 @@ class Lake:
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole table."""
-        writer = to_stored_names(conform(rows, table)).write.format("parquet").mode("overwrite")
+        if table in NUMBERED_TABLES:
+            self.note_next_row_id(None)
+        writer = to_stored_names(conform(self.placed(table, rows), table)).write.format("parquet").mode("overwrite")
         writer.options(path=self.location_of(table), partitionOverwriteMode="static")
         writer.saveAsTable(self.name_of(table), partitionBy=table.partition_column)
 
-    def publish(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table, its CSV folder and its warehouse copy.
+    def overwrite_both(self, accepted: Table, rejected: Table, rows: DataFrame) -> None:
+        """Replace two tables that share a folder in one pass over rows with the columns of both and ``rejected``."""
+        if accepted in NUMBERED_TABLES:
+            self.note_next_row_id(None)
+        writer = to_stored_names(rows.select("rejected", *accepted.all_columns | rejected.all_columns)).write
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rejected", *accepted.partition)
+        writer.parquet(f"{self._tables_folder}/{accepted.folder.partition('/')[0]}")
+        for table in (accepted, rejected):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
+            self._register(table)
 
-        The rows are evaluated once. Both copies are made from the stored table, so all three have the same ids.
-        """
+    def publish(self, table: Table, rows: DataFrame) -> None:
+        """Replace the table, its CSV folder and its warehouse copy. The rows are evaluated once."""
         self.overwrite(table, rows)
+        self.replace_copies(table)
+
+    def replace_copies(self, table: Table) -> None:
+        """Make the CSV folder and the warehouse copy anew from the stored table, so all three have the same ids."""
         stored = self.read(table)
-        write = write_single_csv if self.single_csv_file else write_csv
+        write = write_single_csv if self.single_csv_file and table in AGGREGATES else write_csv
         copies = [partial(write, stored, table, self.csv_folder(table))]
         if self.warehouse:
             copies.append(partial(self.warehouse.publish, table, stored))
         run_together(self.spark, *copies)
 
+    def add_to_copies(self, table: Table, rows: DataFrame, resumed: bool) -> None:
+        """Add stored rows with new ids to both copies. If `resumed`, those that arrived before are skipped."""
+        folder, unwritten = self.csv_folder(table), rows
+        if resumed and StoragePath(self.spark, folder).exists():
+            lowest, highest = rows.agg(F.min("row_id"), F.max("row_id")).first()
+            written = read_csv(self.spark, table, folder).where(F.col("row_id").between(lowest, highest))
+            unwritten = rows.join(written, "row_id", "anti")
+        copies = [partial(write_csv, unwritten, table, folder, mode="append")]
+        if self.warehouse:
+            copies.append(partial(self.warehouse.add_rows, table, rows, resumed))
+        run_together(self.spark, *copies)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         self._check_layout(table)
         to_stored_names(conform(rows, table)).write.insertInto(self.name_of(table))
@@ -92,19 +184,21 @@ class Lake:
 
     def missing_from(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows, repeats kept, whose key the table lacks. Null matches null."""
-        stored = self._possible_matches(table, rows, key)
+        stored = self.possible_matches(table, rows, key, partition_sizes(rows, table))
         # Spark can split a crowded key on the left of an anti join only, so the right side loses its copies first.
-        return rows if stored is None else not_among(rows, stored.distinct(), key)
+        return not_among(rows, stored.distinct(), key)
 
     def append_missing(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Append one row for each key, which is never null, that the table lacks.
 
         Repeating this, also after a partial write, adds nothing twice.
         """
-        stored = self._possible_matches(table, rows, key)
-        if stored is not None:
-            distinct = conform(rows, table).dropDuplicates(list(key))
-            self.append(table, clustered(distinct.join(stored, list(key), "anti"), table))
+        if sizes := partition_sizes(rows, table):
+            self.append(table, clustered(self.unseen(table, conform(rows, table), key, sizes), table))
+
+    def unseen(self, table: Table, rows: DataFrame, key: Sequence[str], sizes: Mapping[object, int]) -> DataFrame:
+        """One of the rows for each key, which is never null, that the table lacks."""
+        return rows.dropDuplicates(list(key)).join(self.possible_matches(table, rows, key, sizes), list(key), "anti")
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[object]) -> None:
         """Replace the partitions that the rows fall in, which the caller names. Other files stay untouched."""
@@ -117,19 +211,28 @@ class Lake:
         self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {added}")
         self.spark.catalog.refreshTable(self.name_of(table))
 
-    def empty_partition(self, table: Table, value: object) -> None:
-        """Overwrite a partition with no rows, which `replace_partitions` cannot express."""
-        nulls = ", ".join("NULL" for _ in table.columns | table.bookkeeping)
-        partition = f"{table.partition_column} = {_quoted(value)}"
-        self.spark.sql(f"INSERT OVERWRITE {self.name_of(table)} PARTITION ({partition}) SELECT {nulls} WHERE false")
+    def empty_partitions(self, table: Table, partitions: Iterable[object]) -> None:
+        """Overwrite partitions with no rows, which `replace_partitions` cannot express."""
+        nothing = f"SELECT {', '.join('NULL' for _ in table.columns | table.bookkeeping)} WHERE false"
+        for value in partitions:
+            partition = f"{table.partition_column} = {_quoted(value)}"
+            self.spark.sql(f"INSERT OVERWRITE {self.name_of(table)} PARTITION ({partition}) {nothing}")
 
-    def _possible_matches(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-        """The stored keys to compare the rows with, or None for no rows. This evaluates the rows.
+    def possible_matches(
+        self, table: Table, rows: DataFrame, key: Sequence[str], sizes: Mapping[object, int]
+    ) -> DataFrame:
+        """The stored keys to compare the rows with, given their `partition_sizes`.
 
-        Only the partitions that the rows fall in are read, so equal keys must share a partition.
+        Only those partitions are read, so equal keys must share a partition. The ones that get the fewest rows are
+        narrowed before any shuffle, so that a few late rows in a large batch never have an old partition shuffled.
         """
-        count, partitions = extent_of(rows, table)
-        return narrow_to(self.read(table, partitions).select(*key), rows, key, count) if count else None
+        if not table.partition:
+            return narrow_to(self.read(table).select(*key), rows, key, sum(sizes.values()))
+        rising = sorted(sizes, key=sizes.get)
+        thin = sum(total <= MAX_BROADCAST_HASHES for total in accumulate(map(sizes.get, rising)))
+        few, many = (self.read(table, partitions).select(*key) for partitions in (rising[:thin], rising[thin:]))
+        probe = rows.where(is_among(table.partition_column, rising[:thin]))
+        return many.union(narrow_to(few, probe, key, sum(map(sizes.get, rising[:thin]))))
 
     def _register(self, table: Table) -> None:
         name, location = self.name_of(table), self.location_of(table)
@@ -149,19 +252,13 @@ class Lake:
     def _check_layout(self, table: Table) -> None:
         found = self.read(table).columns
         if found != list(table.all_columns):
-            raise ValueError(
-                f"{self.name_of(table)} has the columns {found}, not {list(table.all_columns)}; "
-                "full runs, file loads and streams each need a lake of their own"
-            )
+            raise ValueError(f"{self.name_of(table)} has the columns {found}, not {list(table.all_columns)}")
 
 
-def extent_of(rows: DataFrame, table: Table) -> tuple[int, list[object] | None]:
-    """How many rows there are, and which of the table's partitions they fall in (None if it has none)."""
-    if not table.partition:
-        return rows.count(), None
-    sizes = dict(rows.groupBy(table.partition_column).count().collect())
-    return sum(sizes.values()), list(sizes)
+def partition_sizes(rows: DataFrame, table: Table) -> dict[object, int]:
+    """How many of the rows fall in each of the table's partitions. A table without partitions has the one None."""
+    return dict(rows.groupBy(table.partition_column or F.lit(None)).count().collect())
 
 
 def _quoted(value: object) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

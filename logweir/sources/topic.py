@@ -41,11 +41,14 @@ class Topic(ABC):
 
 @dataclass(frozen=True)
 class KafkaTopic(Topic):
-    """A Kafka topic. It needs Spark's Kafka package; `options` go to that source and sink unchanged."""
+    """A Kafka topic with that many `partitions`, over which the files are spread.
+
+    It needs Spark's Kafka package; `options` go to that source and sink unchanged.
+    """
 
     bootstrap_servers: str
     name: str
-    partitions: int = 1
+    partitions: int
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def records(self, payloads: DataFrame) -> DataFrame:

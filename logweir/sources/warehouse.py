@@ -1,15 +1,17 @@
 """The warehouse that receives copies of the lake's tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.session import run_together
-from logweir.sources.scratch import materialize
+from logweir.sources.filesystem import StoragePath
+from logweir.sources.scratch import checkpoint
 from logweir.tables import Table, from_stored_names, stored_ddl, to_stored_names
 
 
@@ -35,8 +37,8 @@ class Warehouse(ABC):
         """Write in Spark's mode ``overwrite`` or ``append``, creating the table if it is missing."""
 
     @abstractmethod
-    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
-        """Replace the rows whose time text starts with one of the given days. Each day must have rows."""
+    def replace_periods(self, table: Table, rows: DataFrame, periods: Collection[str]) -> None:
+        """Replace the rows whose time text starts with one of the labels of days or hours. Each must have rows."""
 
     def publish(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's content by stored rows, and fail unless all of them arrived once."""
@@ -62,7 +64,7 @@ class Warehouse(ABC):
 class FolderWarehouse(Warehouse):
     """A stand-in where no warehouse exists: one Parquet folder per table.
 
-    Hourly counts change with every batch of a stream, so they keep the lake's day folders. Other tables are flat.
+    Hourly counts change with every batch of a stream, so they keep the lake's partitions. Other tables are flat.
     """
 
     def __init__(self, folder: str, table_names: Mapping[str, str] | None = None):
@@ -76,12 +78,13 @@ class FolderWarehouse(Warehouse):
     def write(self, table: Table, rows: DataFrame, mode: str) -> None:
         self._save(table, rows, mode, partitionOverwriteMode="static")
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
+    def replace_periods(self, table: Table, rows: DataFrame, periods: Collection[str]) -> None:
         if self._folder_columns(table):
             self._save(table, rows, "overwrite", partitionOverwriteMode="dynamic")
             return
-        other_days = self.read(rows.sparkSession, table).where(f"({on_days(_time_column(table), days)}) IS NOT TRUE")
-        self.write(table, materialize(other_days.unionByName(rows.select(*table.columns))), "overwrite")
+        StoragePath(rows.sparkSession, self._location_of(table)).make_folder()
+        others = self.read(rows.sparkSession, table).where(f"({in_periods(_time_column(table), periods)}) IS NOT TRUE")
+        self.write(table, checkpoint(others.unionByName(rows.select(*table.columns)).hint("rebalance")), "overwrite")
 
     def _save(self, table: Table, rows: DataFrame, mode: str, **options: str) -> None:
         folders = self._folder_columns(table)
@@ -109,9 +112,9 @@ class ConnectorWarehouse(Warehouse):
     def write(self, table: Table, rows: DataFrame, mode: str) -> None:
         self._save(table, rows, mode)
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
+    def replace_periods(self, table: Table, rows: DataFrame, periods: Collection[str]) -> None:
         self._save(table, rows.limit(0), "append")
-        removal = f"DELETE FROM {self.name_of(table)} WHERE {on_days(_time_column(table), days)}"
+        removal = f"DELETE FROM {self.name_of(table)} WHERE {in_periods(_time_column(table), periods)}"
         self._save(table, rows, "append", preactions=removal)
 
     def _load(self, spark: SparkSession, table: Table, **options: object) -> DataFrame:
@@ -151,8 +154,8 @@ class JdbcWarehouse(ConnectorWarehouse):
         sent_before = f'"row_id" IN (SELECT "row_id" FROM {self._side_table(table).name})'
         self._move_in(table, rows, replacing=sent_before if resumed else None)
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
-        self._move_in(table, rows, replacing=on_days(f'"{_time_column(table)}"', days))
+    def replace_periods(self, table: Table, rows: DataFrame, periods: Collection[str]) -> None:
+        self._move_in(table, rows, replacing=in_periods(f'"{_time_column(table)}"', periods))
 
     def _side_table(self, table: Table) -> Table:
         return replace(table, name=f"{self.name_of(table)}_incoming")
@@ -190,6 +193,17 @@ def _time_column(table: Table) -> str:
     return "day_hour" if "day_hour" in table.columns else "datetime"
 
 
-def on_days(column: str, days: Collection[date]) -> str:
-    """A condition, in SQL that Spark and any warehouse understand, that the column starts with one of the days."""
-    return " OR ".join(f"{column} LIKE '{day:%m/%d}/{day.year:04d}%'" for day in sorted(days)) or "1 = 0"
+def day_label(day: date) -> str:
+    return f"{day:%m/%d}/{day.year:04d}"
+
+
+def period_labels(hours: Iterable[int]) -> set[str]:
+    """Labels for the hours that begin at these seconds. The hours of a complete day share that day's label."""
+    starts = {datetime(1970, 1, 1) + timedelta(seconds=hour) for hour in hours}
+    per_day = Counter(map(day_label, starts))
+    return {day_label(start) + ("" if per_day[day_label(start)] == 24 else f" {start:%H}") for start in starts}
+
+
+def in_periods(column: str, periods: Collection[str]) -> str:
+    """A condition, in SQL that Spark and any warehouse understand, that the column starts with one of the labels."""
+    return " OR ".join(f"{column} LIKE '{period}%'" for period in sorted(periods)) or "1 = 0"

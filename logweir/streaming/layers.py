@@ -8,20 +8,22 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.operators.layers import to_curated
 from logweir.operators.messages import messages_to_raw
 from logweir.operators.timeline import with_layer_time
-from logweir.plans.increments import add_requests, add_to_curated, needed_columns, with_identity
+from logweir.plans.backfill import adopt_backfill
+from logweir.plans.increments import add_requests, needed_columns, with_identity
 from logweir.session import run_together
 from logweir.settings import Settings
 from logweir.sources.files import stream_csv
 from logweir.sources.journal import Change, Journal
-from logweir.sources.lake import Lake, clustered
+from logweir.sources.lake import Lake, clustered, partition_sizes
 from logweir.sources.scratch import cached
 from logweir.streaming.runner import once_per_batch, start_stream
-from logweir.tables import CLEANSED, CURATED, MAIN_TABLES, MESSAGE_KEY, RAW, RAW_FROM_TOPIC, Table, conform
+from logweir.tables import CLEANSED, CURATED, MAIN_TABLES, MESSAGE_KEY, RAW, SEEN_MESSAGES, Table, conform
 
 
 def stream_lake(
@@ -36,34 +38,47 @@ def feed_tables(
 ) -> StreamingQuery:
     """Keep the given tables current: any of the five main tables and the sessions.
 
-    The curated table and the aggregates are kept in the warehouse too, if the lake has one. Choose the tables
-    when the stream first starts; one that is added later misses the earlier messages.
+    The layers' CSV folders and all five warehouse copies are kept current too. Choose the tables when the stream
+    first starts; one that is added later misses the earlier messages.
     """
+    adopt_backfill(lake)
     later_tables = [table for table in tables if table != RAW]
-    parsed = messages_to_raw(messages)
-    if later_tables:
-        parsed = with_identity(parsed).select("row_id", *MESSAGE_KEY, "sent_date", *needed_columns(tables))
+    parsed = with_identity(messages_to_raw(messages)).select(*MESSAGE_KEY, "sent_at", *needed_columns(tables))
+
+    def store_messages(change: Change, batch: DataFrame) -> None:
+        def new_messages() -> DataFrame:
+            sent = lake.in_slots(batch, F.unix_seconds("sent_at"))
+            return clustered(lake.unseen(SEEN_MESSAGES, sent, MESSAGE_KEY, partition_sizes(sent, SEEN_MESSAGES)), RAW)
+
+        raw = change.stage_with_ids("raw", new_messages)
+        updates = [partial(change.append, SEEN_MESSAGES, raw, MESSAGE_KEY)]
+        updates.append(partial(change.append_with_copies, RAW, raw))
+        if later_tables:
+            updates.append(partial(add_requests, change, raw, later_tables))
+        run_together(lake.spark, *updates)
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        with cached(batch) as raw:
-            updates = []
+        with cached(batch) as rows:
             if RAW in tables:
-                updates.append(partial(lake.append_missing, RAW_FROM_TOPIC, raw, MESSAGE_KEY))
-            if later_tables:
-                updates.append(partial(add_requests, change, raw, later_tables))
-            run_together(lake.spark, *updates)
+                store_messages(change, rows)
+            else:
+                add_requests(change, rows, later_tables)
 
     return start_stream(parsed, lake, "layers", once_per_batch(Journal(lake), apply_batch), interval)
 
 
 def feed_curated_from_files(
-    lake: Lake, cleansed_folder: str, files_per_batch: int = 1000, interval: str | None = None
+    lake: Lake, cleansed_folder: str, files_per_batch: int = 1000, interval: str | None = None, line_breaks: bool = True
 ) -> StreamingQuery:
-    """Carry cleansed CSV files into the curated table and the warehouse as they arrive, keeping their ids."""
+    """Carry cleansed CSV files into the curated table and its copies as they arrive, keeping their ids.
+
+    Pass ``line_breaks=False`` if no value holds one; large files are then split among tasks.
+    """
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        add_to_curated(change, change.stage("curated", lambda: clustered(batch, CURATED)))
+        lake.note_next_row_id(None)
+        change.append_with_copies(CURATED, change.stage("curated", lambda: clustered(batch, CURATED)))
 
-    files = stream_csv(lake.spark, CLEANSED, cleansed_folder, files_per_batch)
+    files = stream_csv(lake.spark, CLEANSED, cleansed_folder, files_per_batch, line_breaks)
     typed = conform(with_layer_time(to_curated(files)), CURATED)
     return start_stream(typed, lake, "curated-files", once_per_batch(Journal(lake), apply_batch), interval)

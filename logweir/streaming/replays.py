@@ -14,10 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.times import HOUR, floor_to
 from logweir.operators.messages import with_line
-from logweir.plans.full_run import row_counts
+from logweir.plans.file_loads import load_new_files
+from logweir.plans.full_run import row_counts, run_lake
+from logweir.plans.trials import load_in_runs
+from logweir.quality.census import hourly_census
 from logweir.session import session_setting
-from logweir.settings import scratch_settings
-from logweir.sources.files import rows_per_file, write_csv
+from logweir.settings import trial_settings
+from logweir.sources.files import rows_per_file, write_csv, write_lines
 from logweir.sources.lake import Lake
 from logweir.sources.outage import InterruptedWarehouse
 from logweir.sources.snapshot import read_table
@@ -35,7 +38,6 @@ from logweir.tables import (
     MESSAGE_KEY,
     PER_DEVICE,
     RAW,
-    RAW_FROM_TOPIC,
     RAW_TEXT,
     SESSIONS,
     UNTIMELY_MESSAGES,
@@ -63,9 +65,38 @@ def stream_lake_full_run(spark: SparkSession, snapshot: str) -> DataFrame:
     return row_counts(_replay_into(spark, snapshot, *MAIN_TABLES, with_warehouse=True))
 
 
+def lake_backfill_then_arrivals(spark: SparkSession, snapshot: str, first_arrival: str = "access-2024") -> DataFrame:
+    """Each hour's rows and totals in one lake that took a full run, then later log files, then the messages.
+
+    The full run gets the files whose name precedes `first_arrival`. They stay in the log folder.
+    """
+    settings, lines = trial_settings(spark, snapshot), read_table(spark, snapshot, "access_lines")
+    lake, arrives_later = settings.open_lake(spark), F.col("source_file") >= first_arrival
+    write_lines(lines.where(~arrives_later), settings.log_folder)
+    run_lake(spark, settings)
+    for load in range(2):
+        arriving = lines.where(arrives_later & (F.pmod(F.hash("source_file"), F.lit(2)) == load))
+        write_lines(arriving, settings.log_folder, mode="append")
+        load_new_files(lake, settings.log_folder, MAIN_TABLES)
+    replay(read_table(spark, snapshot, "topic_messages"), settings.topic, lambda: stream_lake(spark, settings))
+    return hourly_census(lake)
+
+
+def increment_layer_copies(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The warehouse's raw and cleansed layers, kept current by file loads and then by the stream."""
+    settings, layers = trial_settings(spark, snapshot), {"raw": RAW, "cleansed": CLEANSED}
+    lake, tables = settings.open_lake(spark), list(layers.values())
+    load_in_runs(lake, read_table(spark, snapshot, "access_lines"), tables, runs=2)
+    replay(read_table(spark, snapshot, "topic_messages"), settings.topic, lambda: stream_lake(spark, settings, tables))
+    raw, cleansed = (
+        lake.warehouse.read(spark, table).select(F.lit(name).alias("layer"), "*") for name, table in layers.items()
+    )
+    return raw.unionByName(cleansed, allowMissingColumns=True)
+
+
 def stream_raw_layer(spark: SparkSession, snapshot: str) -> DataFrame:
     """The raw table fed from the topic, one row per message that is not blank."""
-    return _replay_into(spark, snapshot, RAW).read(RAW_FROM_TOPIC).select(*MESSAGE_KEY, *RAW_TEXT)
+    return _replay_into(spark, snapshot, RAW).read(RAW).select(*MESSAGE_KEY, *RAW_TEXT)
 
 
 def stream_cleansed_layer(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -78,7 +109,7 @@ def stream_curated_restart(spark: SparkSession, snapshot: str) -> DataFrame:
 
     The crash comes when the second batch is in the lake's table but not yet in the warehouse.
     """
-    settings = scratch_settings(spark)
+    settings = trial_settings(spark, snapshot)
     warehouse = InterruptedWarehouse(settings.warehouse.folder, CURATED, at_write=2)
     lake = replace(settings, warehouse=warehouse).open_lake(spark)
     folder, files_per_batch = lake.csv_folder(CLEANSED), spark.sparkContext.defaultParallelism
@@ -132,13 +163,13 @@ def stream_error_alerts(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def _replay_into(spark: SparkSession, snapshot: str, *tables: Table, with_warehouse: bool = False) -> Lake:
-    settings = scratch_settings(spark, with_warehouse)
+    settings = trial_settings(spark, snapshot, with_warehouse)
     replay(read_table(spark, snapshot, "topic_messages"), settings.topic, lambda: stream_lake(spark, settings, tables))
     return settings.open_lake(spark)
 
 
 def _replay_through(spark: SparkSession, snapshot: str, job: Callable[[DataFrame, Lake], StreamingQuery]) -> Lake:
-    settings = scratch_settings(spark, with_warehouse=False)
+    settings = trial_settings(spark, snapshot, with_warehouse=False)
     lake = settings.open_lake(spark)
 
     def start() -> StreamingQuery:

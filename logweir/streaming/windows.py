@@ -1,4 +1,4 @@
-"""Streams over time windows. Watermarks bound their state, so they expect messages in about the order sent."""
+"""Streams over time windows: hours that are published once, and alerts for sliding quarter hours."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +8,13 @@ from logweir.functions.text import matches
 from logweir.functions.times import DAY
 from logweir.operators.messages import ALLOWED_DELAY, REQUEST_KEY, to_timed_requests, total_utc_hours, with_line
 from logweir.operators.parsing import with_fields
+from logweir.plans.repair import HOUR_CHANGES, published_hours
+from logweir.session import run_together
 from logweir.sources.journal import Change, Journal
-from logweir.sources.lake import Lake
+from logweir.sources.lake import Lake, clustered, partition_sizes
 from logweir.sources.scratch import cached
 from logweir.streaming.runner import once_per_batch, start_stream
-from logweir.tables import ERROR_ALERTS, MESSAGE_KEY, UTC_HOURS
+from logweir.tables import COUNTED_MESSAGES, ERROR_ALERTS, ERROR_WINDOWS, MESSAGE_KEY, MISSED_REQUESTS, UTC_HOURS
 
 ALERT_WINDOW = "15 minutes"
 ALERT_SLIDE = "5 minutes"
@@ -20,7 +22,7 @@ ALERT_SLIDE = "5 minutes"
 ALERT_MIN_ERRORS = 3
 ALERT_ONE_ERROR_IN = 10
 # Spark's watermark starts at 1970 and drops all that lies before, as the times of a clock that was reset do.
-# The streams therefore watch a clock that is ahead by exactly 2,000 years, which is what their progress shows.
+# The stream therefore watches a clock that is ahead by exactly 2,000 years, which is what its progress shows.
 _CLOCK_LEAD_MICROS = 730_485 * DAY * 1_000_000
 
 
@@ -37,7 +39,8 @@ def publish_closed_hours(messages: DataFrame, lake: Lake, interval: str | None =
 
     The state holds one entry per distinct request of the open hours. Grouping rather than ``dropDuplicates``
     removes copies before the shuffle, and it hands over an hour's requests, and forgets them, in the very batch
-    in which the hour closes. Late and early messages are left to `logweir.plans.repair`.
+    in which the hour closes. Late and early messages, and those of a partition that lags by over an hour, are left
+    to `logweir.plans.repair`. What a repair found in an hour that was still open is counted in when it closes.
     """
     closed_requests = (
         to_timed_requests(messages)
@@ -46,44 +49,61 @@ def publish_closed_hours(messages: DataFrame, lake: Lake, interval: str | None =
         .withWatermark("clock", f"{ALLOWED_DELAY} seconds")
         .groupBy(F.window("clock", "1 hour"), *REQUEST_KEY)
         .count()
-        .select(_from_stream_clock("window.start").alias("utc_hour"), "client_ip", "method")
+        .select(_from_stream_clock("window.start").alias("utc_hour"), *REQUEST_KEY)
     )
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        with cached(total_utc_hours(batch)) as hours:
-            lake.append_missing(UTC_HOURS, hours, ["utc_hour"])
+    def apply_batch(change: Change, batch: DataFrame) -> None:
+        if not lake.holds(MISSED_REQUESTS):
+            with cached(total_utc_hours(batch)) as hours:
+                lake.append_missing(UTC_HOURS, hours, ["utc_hour"])
+            return
+        closed = change.stage("closed", lambda: batch.join(published_hours(lake), "utc_hour", "anti"))
+        if not closed.isEmpty():
+            missed = lake.read(MISSED_REQUESTS).join(closed.select("utc_hour").distinct(), "utc_hour", "semi")
+            change.upsert(UTC_HOURS, total_utc_hours(closed.unionByName(missed).distinct()), ["utc_hour"])
 
+    write_batch = once_per_batch(Journal(lake, HOUR_CHANGES), apply_batch)
     return start_stream(closed_requests, lake, UTC_HOURS.name, write_batch, interval)
 
 
-def raise_error_alerts(
-    messages: DataFrame, lake: Lake, interval: str | None = None, disorder: str = "1 hour"
-) -> StreamingQuery:
+def raise_error_alerts(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep one alert for every sliding window, by time sent, in which too many requests got a server error.
 
     An alert is raised as soon as its window qualifies. While the window fills, the alert is updated or withdrawn.
-    `disorder` is how far one topic partition may lag behind the others.
+    The counts of all windows, 288 a day, are kept in the lake rather than behind a watermark, so a message counts
+    however far its partition lags.
     """
-    status = F.col("status_code")
-    windows = (
+    status, requests, errors = F.col("status_code"), F.col("requests"), F.col("errors")
+    answers = (
         with_fields(with_line(messages))
         .where(matches(status, r"\d{3}"))
-        .select(*MESSAGE_KEY, _to_stream_clock("sent_at").alias("clock"), status.startswith("5").alias("failed"))
-        .withWatermark("clock", disorder)
-        .dropDuplicates([*MESSAGE_KEY, "clock"])
-        .groupBy(F.window("clock", ALERT_WINDOW, ALERT_SLIDE))
-        .agg(F.count("*").alias("requests"), F.count_if("failed").alias("errors"))
-        .withColumns({f"window_{border}": _from_stream_clock(f"window.{border}") for border in ("start", "end")})
-        .drop("window")
+        .select(*MESSAGE_KEY, "sent_at", status.startswith("5").alias("failed"))
     )
 
+    def with_added(new: DataFrame) -> DataFrame:
+        added = new.select(F.window("sent_at", ALERT_WINDOW, ALERT_SLIDE), "failed").selectExpr(
+            "window.start AS window_start", "window.end AS window_end", "1L AS requests", "bigint(failed) AS errors"
+        )
+        windows = added.unionByName(lake.read(ERROR_WINDOWS).drop("error_rate")).groupBy("window_start", "window_end")
+        sums = windows.agg(F.sum(requests).alias("requests"), F.sum(errors).alias("errors"))
+        return sums.withColumn("error_rate", errors / requests)
+
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        requests, errors = F.col("requests"), F.col("errors")
-        changed = change.stage("windows", lambda: batch.withColumn("error_rate", errors / requests))
-        if changed.isEmpty():
-            return
-        alerts = changed.where((errors >= ALERT_MIN_ERRORS) & (errors * ALERT_ONE_ERROR_IN >= requests))
-        change.upsert(ERROR_ALERTS, alerts, ["window_start"], replaced=changed)
+        def uncounted() -> DataFrame:
+            unseen = lake.unseen(COUNTED_MESSAGES, rows, MESSAGE_KEY, partition_sizes(rows, COUNTED_MESSAGES))
+            return clustered(unseen, COUNTED_MESSAGES)
+
+        with cached(batch) as rows:
+            new = change.stage("messages", uncounted)
+        windows = change.stage("windows", lambda: with_added(new))
+        alerts = windows.where((errors >= ALERT_MIN_ERRORS) & (errors * ALERT_ONE_ERROR_IN >= requests))
+        run_together(
+            lake.spark,
+            lambda: change.append(COUNTED_MESSAGES, new, MESSAGE_KEY),
+            lambda: lake.overwrite(ERROR_WINDOWS, windows),
+            lambda: lake.overwrite(ERROR_ALERTS, alerts),
+        )
 
     write_batch = once_per_batch(Journal(lake, "alerts"), apply_batch)
-    return start_stream(windows, lake, ERROR_ALERTS.name, write_batch, interval, output_mode="update")
+    slotted = lake.in_slots(answers, F.unix_seconds("sent_at"))
+    return start_stream(slotted, lake, ERROR_ALERTS.name, write_batch, interval)

@@ -8,19 +8,24 @@ from pyspark.sql import functions as F
 # Columns whose stored name is awkward in code. Every reader and writer translates.
 STORED_NAMES = {"referer_present": "referer_present(YorN)"}
 
+# How Spark names the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name and column types.
 
     Only `columns` go to CSV folders and the warehouse. `bookkeeping` columns and the single `partition` column
-    exist in the lake alone; a writer may leave bookkeeping columns out, which stores nulls.
+    exist in the lake alone; a writer may leave bookkeeping columns out, which stores nulls. Two tables that one
+    write fills have a `folder`: their part of the folder that this write divides.
     """
 
     name: str
     columns: dict[str, str]
     bookkeeping: dict[str, str] = field(default_factory=dict)
     partition: dict[str, str] = field(default_factory=dict)
+    folder: str | None = None
 
     @property
     def all_columns(self) -> dict[str, str]:
@@ -71,14 +76,27 @@ _ROW_ID = _numbers("row_id")
 _METHOD_COUNTS = _numbers("no_get", "no_post", "no_head")
 _BY_DAY = {"log_date": "date"}
 _BY_SENT_DAY = {"sent_date": "date"}
-
-# The three layers and the two aggregates. The first two are only ever read whole; those for consumers lie by day.
-RAW = Table("raw_log_details", _ROW_ID | _texts(*RAW_TEXT))
-CLEANSED = Table("cleansed_log_details", _ROW_ID | _texts(*CLEANSED_TEXT))
+# The second at which a row's hour begins; see `Lake.in_slots`. It serves what every batch of a stream must consult.
+_BY_SLOT = {"slot": "bigint"}
+
+# The three layers and the two aggregates. Parsing the time text is a large part of most jobs' work, so the layers
+# keep it as ``second``. A raw row also remembers the file or the message that it came from.
+RAW = Table(
+    "raw_log_details",
+    _ROW_ID | _texts(*RAW_TEXT),
+    bookkeeping=_texts("source_file") | _numbers(*MESSAGE_KEY, "second"),
+    partition=_BY_DAY,
+)
+CLEANSED = Table(
+    "cleansed_log_details",
+    _ROW_ID | _texts(*CLEANSED_TEXT),
+    bookkeeping=_numbers("second"),
+    partition=_BY_DAY,
+    folder="cleansing/rejected=false",
+)
 CURATED = Table(
     "curated_log_details",
     CLEANSED.columns | {"status_code": "int"},
-    # Parsing the time text is a large part of most reports' work, so it is done once and kept as ``second``.
     bookkeeping=_texts("delivery") | _numbers("delivery_row_id", "second"),
     partition=_BY_DAY,
 )
@@ -86,29 +104,35 @@ PER_DEVICE = Table(
     "log_agg_per_device",
     _ROW_ID | _texts("day_hour", "client_ip") | _METHOD_COUNTS,
     bookkeeping=_texts("inserted_by", "updated_by"),
-    partition=_BY_DAY,
+    partition=_BY_SLOT,
 )
 ACROSS_DEVICE = Table(
     "log_agg_across_device", _ROW_ID | _texts("day_hour") | _numbers("no_of_clients") | _METHOD_COUNTS
 )
-MAIN_TABLES = (RAW, CLEANSED, CURATED, PER_DEVICE, ACROSS_DEVICE)
+LAYERS = (RAW, CLEANSED, CURATED)
+AGGREGATES = (PER_DEVICE, ACROSS_DEVICE)
+MAIN_TABLES = (*LAYERS, *AGGREGATES)
 
-# Layers that grow bit by bit are partitioned too, and their raw rows remember where they came from.
-RAW_FROM_FILES = replace(RAW, bookkeeping=_texts("source_file"), partition=_numbers("load_no"))
-RAW_FROM_TOPIC = replace(RAW, bookkeeping=_numbers(*MESSAGE_KEY), partition=_BY_SENT_DAY)
-CLEANSED_BY_DAY = replace(CLEANSED, partition=_BY_DAY)
-SEEN_REQUESTS = Table("seen_requests", {"fingerprint": "binary"}, partition=_BY_DAY)
+# What has arrived so far: requests by the time logged, messages by the time sent, and files.
+SEEN_REQUESTS = Table("seen_requests", {"fingerprint": "binary"}, partition=_BY_SLOT)
+SEEN_MESSAGES = Table("seen_messages", _numbers(*MESSAGE_KEY), partition=_BY_SLOT)
 FILE_LEDGER = Table(
     "file_ledger",
     _texts("source_file") | _numbers("lines", "raw_rows", "rejected_rows", "new_rows", "duplicate_rows"),
-    bookkeeping=_numbers("load_no", "last_row_id"),
+    bookkeeping=_numbers("load_no"),
 )
 
 # Rows and lines that were set aside, and those that passed.
-RAW_REJECTS = Table("raw_log_rejects", RAW.columns | _texts("reason"))
+RAW_REJECTS = Table(
+    "raw_log_rejects", RAW.columns | _texts("reason"), folder=f"cleansing/rejected=true/log_date={NULL_PARTITION}"
+)
 DELIVERY_REJECTS = Table("delivery_rejects", CLEANSED.columns | _texts("reason", "delivery"))
-QUARANTINED_LINES = Table("quarantined_lines", _numbers("line_id") | _texts("source_file", "line", "reason"))
-ACCEPTED_LINES = replace(QUARANTINED_LINES, name="accepted_lines")
+_CHECKED_LINE = _numbers("line_id") | _texts("source_file", "line", "reason")
+QUARANTINED_LINES = Table("quarantined_lines", _CHECKED_LINE, folder="validation/rejected=true")
+ACCEPTED_LINES = Table("accepted_lines", _CHECKED_LINE, folder="validation/rejected=false")
+
+# The tables whose rows get their ids from the lake's one counter.
+NUMBERED_TABLES = (*LAYERS, PER_DEVICE, RAW_REJECTS)
 
 # What the streams keep besides the layers.
 LANDED_MESSAGES = Table(
@@ -121,12 +145,20 @@ UNTIMELY_MESSAGES = Table(
     LANDED_MESSAGES.columns | {"event_ts": "timestamp"} | _numbers("delay_ms") | _texts("timing"),
     partition=_BY_SENT_DAY,
 )
-UTC_HOURS = Table("utc_hourly_totals", {"utc_hour": "timestamp"} | _numbers("no_of_clients") | _METHOD_COUNTS)
+# An hour is provisional if a repair stored it before it was published. Its missed requests wait until then.
+UTC_HOURS = Table(
+    "utc_hourly_totals",
+    {"utc_hour": "timestamp"} | _numbers("no_of_clients") | _METHOD_COUNTS,
+    bookkeeping={"provisional": "boolean"},
+)
+MISSED_REQUESTS = Table(
+    "missed_requests",
+    {"utc_hour": "timestamp", "instant": "bigint", "fingerprint": "binary"} | _texts("client_ip", "method"),
+)
 SESSIONS = Table(
     "client_sessions",
     _texts("client_ip") | {"session_start": "timestamp_ntz", "session_end": "timestamp_ntz"} | _numbers("requests"),
-    bookkeeping={"end_date": "date"},
-    partition={"start_date": "date"},
+    partition=_BY_SLOT,
 )
 ERROR_ALERTS = Table(
     "error_alerts",
@@ -134,6 +166,22 @@ ERROR_ALERTS = Table(
     | _numbers("requests", "errors")
     | {"error_rate": "double"},
 )
+ERROR_WINDOWS = replace(ERROR_ALERTS, name="error_windows")
+COUNTED_MESSAGES = replace(SEEN_MESSAGES, name="counted_messages")
+
+# The star schema in the warehouse. A dimension's ``row_id`` is what the facts hold in the column of that name.
+DIMENSIONS = {
+    "client_id": Table("dim_client", _ROW_ID | _texts("client_ip")),
+    "request_id": Table("dim_request", _ROW_ID | _texts("request")),
+    "agent_id": Table("dim_agent", _ROW_ID | _texts("user_agent")),
+}
+REQUEST_FACTS = Table(
+    "fact_requests",
+    _ROW_ID
+    | _numbers(*DIMENSIONS)
+    | {"logged_at": "timestamp_ntz", "method": "string", "status_code": "int"}
+    | {"size_bytes": "bigint", "referer_present": "string"},
+)
 
 # The warehouse table that receives the consumption check.
 CONSUMPTION_SAMPLE = Table("test_transaction_details", CLEANSED.columns)

@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from logweir.sources.files import read_csv
 from logweir.sources.lake import Lake
 from logweir.sources.snapshot import SNAPSHOT_COLUMNS, table_location
 from logweir.tables import Table
@@ -39,6 +40,12 @@ def assert_warehouse_agrees(lake: Lake, *tables: Table) -> None:
         assert bag(lake.warehouse.read(lake.spark, table)) == bag(lake.read(table).select(*table.columns)), table.name
 
 
+def assert_csv_agrees(lake: Lake, *tables: Table) -> None:
+    for table in tables:
+        written = read_csv(lake.spark, table, lake.csv_folder(table))
+        assert bag(written) == bag(lake.read(table).select(*table.columns)), table.name
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names, types and rows in any order; doubles may differ in their last digits."""
     actual, expected = _without_zones(actual), _without_zones(expected)

@@ -12,7 +12,7 @@ from logweir.report_menu import REPORTS, Inputs, Report
 from logweir.session import run_together
 from logweir.settings import Settings, SettingsError, load_settings
 from logweir.sources.topic import KafkaTopic
-from logweir.tables import CONSUMPTION_SAMPLE, CURATED, LANDED_MESSAGES, PER_DEVICE, QUARANTINED_LINES
+from logweir.tables import CONSUMPTION_SAMPLE, CURATED, LANDED_MESSAGES, PER_DEVICE, QUARANTINED_LINES, REQUEST_FACTS
 from tests.compare import bag, content
 from tests.made_up import LOG_FILES, write_log
 
@@ -30,6 +30,7 @@ def settings_file(spark, tmp_path, monkeypatch) -> str:
         table_names = {{ raw_log_details = "raw_requests" }}
         csv_folders = {{ cleansed_log_details = "{tmp_path}/cleansed" }}
         warehouse = {{ source = "folder", folder = "{tmp_path}/warehouse" }}
+        retention = {{ archive_root = "{tmp_path}/archive", cutoff = 2024-01-01 }}
         topic = {{ folder = "{tmp_path}/topic" }}
     """)
     for name, lines in LOG_FILES.items():
@@ -51,7 +52,15 @@ def test_the_example_settings_load_and_keep_secrets_out_of_sight(monkeypatch):
     assert "made-up" not in repr(settings)
 
 
-@pytest.mark.parametrize("text", ["", 'lake_root = "x"\nlake_rot = "y"', 'lake_root = "${NEVER_SET_ANYWHERE}"'])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "",
+        'lake_root = "x"\nlake_rot = "y"',
+        'lake_root = "${NEVER_SET_ANYWHERE}"',
+        'lake_root = "x"\ntopic = { bootstrap_servers = "broker.example:9092", name = "without-partitions" }',
+    ],
+)
 def test_faulty_settings_are_refused(tmp_path, text):
     (tmp_path / "settings.toml").write_text(text)
     with pytest.raises(SettingsError):
@@ -74,6 +83,12 @@ def test_batch_commands(spark, settings_file, tmp_path, loaded_lake):
     assert [len(file.read_text().splitlines()) for file in (tmp_path / "export").glob("*.csv")] == [6]
     assert bag(spark.read.parquet(f"{tmp_path}/report").select("day_hour")) == {("01/02/2024 00",): 1}
 
+    (tmp_path / "addresses").write_text("10.0.0.1\n")
+    merge = f"deliver merge again {tmp_path}/cleansed"
+    run_all(settings_file, merge, "load-star 2024-01-01 2024-01-02", "expire", f"erase {tmp_path}/addresses")
+    assert lake.warehouse.count(spark, REQUEST_FACTS) == 4 and lake.read(CURATED).count() == 2
+    assert load_settings(settings_file).open_archive(spark).read(CURATED).isEmpty()
+
 
 def test_streaming_commands(spark, settings_file, loaded_lake):
     run_all(settings_file, "publish", "stream layers", "stream landing", "repair", "compact curated_log_details")

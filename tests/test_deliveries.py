@@ -1,16 +1,18 @@
 """Changes to stored tables: stopped midway, finished and offered again. All rows are made up."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from logweir.functions.times import DAY
 from logweir.plans import deliveries, layer_loads
-from logweir.plans.compaction import compact
+from logweir.plans.compaction import compact, stored_files
 from logweir.plans.recount import recount_days
 from logweir.sources.journal import Journal, UnfinishedChange
 from logweir.sources.lake import Lake
-from logweir.tables import ACROSS_DEVICE, CLEANSED, CLEANSED_BY_DAY, CURATED, DELIVERY_REJECTS, PER_DEVICE
+from logweir.sources.snapshot import read_table
+from logweir.tables import ACROSS_DEVICE, CLEANSED, CURATED, DELIVERY_REJECTS, PER_DEVICE
 from tests.compare import assert_warehouse_agrees, bag, content
 from tests.made_up import detail, frame
 from tests.outages import stopped_after
@@ -51,6 +53,7 @@ def test_a_merge_inserts_what_is_lacking_once(stored, delivery):
     assert deliveries.merge_into_curated(stored, delivery, "monday-under-another-name")
     assert bag(stored.read(CURATED).select("delivery_row_id")) == {(None,): 4, (2,): 1, (3,): 1, (4,): 1, (5,): 1}
     assert content(stored, CURATED).total() == 8
+    assert not list(Path(stored.root, "journal").rglob("*.parquet"))
     assert_warehouse_agrees(stored, CURATED)
 
 
@@ -102,22 +105,44 @@ def test_a_recount_equals_a_full_count_also_where_an_hour_has_gone(spark, stored
     assert {row[0] for row in recounted[1]} == {"12/31/2023 23", "01/01/2024 23"}
 
 
+def test_a_recount_clears_a_day_that_has_no_rows_any_more(stored):
+    load_counts(stored)
+    stored.empty_partitions(CURATED, [date(2024, 1, 1)])
+    recount_days(stored, date(2024, 1, 1), date(2024, 1, 5))
+    for table in (PER_DEVICE, ACROSS_DEVICE):
+        assert {row[0] for row in content(stored, table)} == {"12/31/2023 23"}
+    assert_warehouse_agrees(stored, PER_DEVICE, ACROSS_DEVICE)
+
+
 def test_compaction_merges_files_and_keeps_the_rows(stored, delivery):
     deliveries.merge_into_curated(stored, delivery, "monday")
     before, untouched = bag(stored.read(CURATED)), files_of(stored, date(2024, 1, 2))
     assert len(files_of(stored, date(2024, 1, 1))) == 2
     with stopped_after(Lake, "replace_partitions", CURATED):
-        compact(stored, CURATED, many_files=2)
-    compact(stored, CURATED, many_files=2)
+        compact(stored, CURATED)
+    compact(stored, CURATED)
     assert len(files_of(stored, date(2024, 1, 1))) == 1
     assert files_of(stored, date(2024, 1, 2)) == untouched
     assert bag(stored.read(CURATED)) == before
+    compacted = set(stored.read(CURATED).inputFiles())
+    compact(stored, CURATED)
+    assert len(compacted) == 4 and set(stored.read(CURATED).inputFiles()) == compacted
+
+
+def test_compaction_of_the_shop_table_aims_for_the_target_size(spark, lake, shop_snapshot):
+    rows, target = read_table(spark, shop_snapshot, CURATED.name), 15_000
+    lake.overwrite(CURATED, rows.repartition(4))
+    before = stored_files(lake, CURATED).collect()
+    compact(lake, CURATED, target)
+    after = stored_files(lake, CURATED).collect()
+    assert len(after) < sum(day.files for day in after) < sum(day.files for day in before)
+    assert all(day.files <= -(-day.bytes // target) for day in after)
+    assert bag(lake.read(CURATED).select(*CURATED.columns)) == bag(rows)
 
 
-def test_compaction_with_nothing_to_work_on_does_not_block_the_lake(spark, lake):
-    lake.overwrite(CLEANSED, frame(spark, CLEANSED.name, [request(1, "a", 0)]))
-    with pytest.raises(ValueError, match="by day"):
-        compact(lake, CLEANSED_BY_DAY)
+def test_compaction_with_nothing_to_work_on_does_not_block_the_lake(lake):
+    with pytest.raises(ValueError, match="no partitions"):
+        compact(lake, ACROSS_DEVICE)
     compact(lake, CURATED)
     assert Journal(lake).unfinished() is None
 

@@ -12,7 +12,7 @@ from logweir.quality.copies import audit_copies
 from logweir.sources.files import read_csv, write_csv
 from logweir.sources.lake import Lake
 from logweir.tables import ACROSS_DEVICE, CLEANSED, CURATED, FILE_LEDGER, MAIN_TABLES, PER_DEVICE, RAW, RAW_REJECTS
-from tests.compare import assert_warehouse_agrees, bag, content
+from tests.compare import assert_csv_agrees, assert_warehouse_agrees, bag, content
 from tests.made_up import LOG_FILES, detail, frame, write_log
 from tests.outages import stopped_after
 
@@ -59,7 +59,7 @@ def test_the_audit_finds_an_altered_copy(spark, lake):
 
 def test_a_stopped_run_keeps_its_complete_layers(spark, settings, lake, loaded_lake):
     settings = replace(settings, log_folder=f"{loaded_lake.root}/logs")
-    with stopped_after(Lake, "overwrite", CLEANSED):
+    with stopped_after(Lake, "overwrite_both", CLEANSED):
         run_lake(spark, settings)
     assert lake.read(CURATED).isEmpty()
     raw_files, cleansed_files = (set(lake.read(table).inputFiles()) for table in (RAW, CLEANSED))
@@ -87,7 +87,8 @@ def test_file_loads_equal_a_full_run_although_one_stops(settings, lake, loaded_l
     assert load_new_files(lake, settings.log_folder, MAIN_TABLES) == 0
     for table in (*MAIN_TABLES, RAW_REJECTS):
         assert content(lake, table) == content(loaded_lake, table)
-    assert_warehouse_agrees(lake, CURATED, PER_DEVICE, ACROSS_DEVICE)
+    assert_warehouse_agrees(lake, *MAIN_TABLES)
+    assert_csv_agrees(lake, RAW, CLEANSED, CURATED)
     ledger = [row[1:] for row in sorted(content(lake, FILE_LEDGER).elements())]
     assert ledger == [(6, 5, 1, 3, 1), (4, 4, 1, 1, 2), (3, 3, 0, 2, 1)]
 

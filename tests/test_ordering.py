@@ -2,6 +2,8 @@
 
 import math
 import random
+from functools import partial
+from itertools import pairwise
 from statistics import correlation
 
 import pytest
@@ -9,8 +11,12 @@ from pyspark.sql import functions as F
 
 from logweir.operators import joins, sampling
 from logweir.operators.ordering import with_position, with_previous
-from logweir.operators.row_ids import MAX_ROW_ID, with_unused_ids
+from logweir.operators.row_ids import MAX_ROW_ID
 from logweir.session import session_setting
+from logweir.sources.journal import Change, Journal
+from logweir.sources.snapshot import read_table
+from logweir.tables import CURATED
+from tests.made_up import detail, frame
 
 
 def ids_of(rows) -> list[int]:
@@ -37,15 +43,22 @@ def test_previous_rows_whether_or_not_a_group_is_cut(spark, many_tasks, crowded_
     expected, last = {}, {}
     for group, _, number in sorted(rows, key=lambda row: row[1:]):
         expected[number], last[group] = last.get(group), number
-    frame = spark.createDataFrame(rows, "visitor string, second int, id int")
-    found = with_previous(frame, ["visitor"], ["second", "id"], ["id"], crowded_rows)
+    visits = spark.createDataFrame(rows, "visitor string, second int, id int")
+    found = with_previous(visits, ["visitor"], ["second", "id"], ["id"], crowded_rows)
     assert sorted(found.select("id", "previous.id").collect()) == sorted(expected.items())
 
 
 @pytest.mark.parametrize("stored", [[], [-5], [0, 7, 2**40], [0, 2, 3, MAX_ROW_ID]])
-def test_new_ids_avoid_the_stored_ones(spark, stored):
-    delivered = spark.createDataFrame([(-3, "a"), (0, "b"), (2**50, "c")], "row_id bigint, name string")
-    found = with_unused_ids(delivered, spark.createDataFrame([(n,) for n in stored], "row_id bigint")).collect()
+def test_new_ids_avoid_the_stored_ones_and_each_other(spark, lake, stored):
+    def number(names: str, change: Change) -> None:
+        rows = spark.range(1).select(F.explode(F.lit(list(names))).alias("name")).repartition(2)
+        found.extend(change.stage_with_ids("rows", lambda: rows).collect())
+        lake.append(CURATED, lake.placed(CURATED, frame(spark, CURATED.name, [detail(row.row_id) for row in found])))
+
+    found = []
+    lake.overwrite(CURATED, frame(spark, CURATED.name, map(detail, stored)))
+    for names in ("ab", "c"):
+        Journal(lake).apply(names, partial(number, names))
     assert sorted(row.name for row in found) == ["a", "b", "c"]
     assert len({row.row_id for row in found} | set(stored)) == 3 + len(stored)
 
@@ -91,3 +104,17 @@ def test_random_positions_are_a_repeatable_permutation(spark):
     assert abs(correlation(range(4000), found)) <= 5 / math.sqrt(4000)
     with session_setting(spark, "spark.sql.shuffle.partitions", "3"):
         assert positions(spark.range(4000).repartition(5)) == found
+
+
+def test_the_log_is_shuffled_and_sampled_as_a_whole(spark, shop_snapshot):
+    lines = dict(read_table(spark, shop_snapshot, "access_lines").select("line_id", "line").collect())
+    shuffled, tenth, exact = (
+        job(spark, shop_snapshot).collect()
+        for job in (sampling.shuffle_log, sampling.sample_tenth, sampling.sample_exact_n)
+    )
+    assert sorted(row.new_position for row in shuffled) == list(range(len(lines)))
+    rises = sum(a.new_position < b.new_position for a, b in pairwise(sorted(shuffled)))
+    assert rises == pytest.approx(len(lines) / 2, rel=0.1)
+    assert len(tenth) == pytest.approx(len(lines) / 10, rel=0.15) and len(exact) == 500
+    for rows in (shuffled, tenth, exact):
+        assert len({row.line_id for row in rows}) == len(rows) and all(row.line == lines[row.line_id] for row in rows)

@@ -10,6 +10,7 @@ import pytest
 
 import logweir
 from logweir.plain_sql import has_sql, sql_for
+from logweir.tables import DIMENSIONS
 from tests.compare import assert_same_rows, run_sql
 
 SNAPSHOTS = ("shop_snapshot", "awkward_snapshot", "empty_snapshot")
@@ -50,8 +51,14 @@ def results(request, spark) -> Iterator[dict[tuple, Future]]:
 def test_same_rows_as_sql(request, results, function, snapshot):
     actual = results[function, snapshot].result()
     expected = run_sql(sql_for(function), request.getfixturevalue(snapshot))
-    if "row_id" in actual.column_names and "row_id" not in expected.column_names:
-        ids = actual["row_id"].to_pylist()
-        assert None not in ids and len(set(ids)) == len(ids)
-        actual = actual.drop_columns("row_id")
-    assert_same_rows(actual, expected)
+    open_ids = [name for name in actual.column_names if name not in expected.column_names]
+    for name in open_ids:
+        ids = actual[name].to_pylist()
+        assert None not in ids
+        if name == "row_id":
+            layers = actual["layer"].to_pylist() if "layer" in actual.column_names else ids
+            assert len(set(zip(layers, ids))) == len(ids)
+        else:
+            texts = actual[list(DIMENSIONS[name].columns)[-1]].to_pylist()
+            assert len(set(ids)) == len(set(texts)) == len(set(zip(ids, texts)))
+    assert_same_rows(actual.drop_columns(open_ids), expected)

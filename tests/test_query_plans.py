@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame
 
 from logweir.mock.shifting import shift_lines
 from logweir.operators.hourly import count_per_device
-from logweir.operators.layers import distinct_requests, to_cleansed, to_raw
+from logweir.operators.layers import to_raw
 from logweir.operators.parsing import normalize_lines, parse_lines
-from logweir.operators.timeline import timed_requests, with_log_time
+from logweir.operators.timeline import timed_requests
+from logweir.plans import layer_loads
 from logweir.plans.increments import with_identity
 from logweir.plans.validation import check_lines
 from logweir.reports import journeys, referrers
 from logweir.session import session_setting
+from logweir.sources import lake as lake_module
+from logweir.sources.lake import Lake
 from logweir.sources.snapshot import read_table
+from logweir.tables import CLEANSED, RAW, SEEN_MESSAGES
 
 # The JVM never compiles a method of more bytes than this, which then runs about ten times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -52,9 +56,22 @@ def test_a_line_is_split_once_in_compiled_code_without_a_shuffle(spark, shop_sna
     assert int(method_size) < LARGEST_COMPILED_METHOD
 
 
-def test_cleansing_drops_copies_before_its_one_shuffle(spark, shop_snapshot, plan_of):
-    plan = plan_of(to_cleansed(with_log_time(distinct_requests(read_table(spark, shop_snapshot, "raw_log_details")))))
-    assert (count_of("Exchange", plan), count_of("HashAggregate", plan)) == (1, 2)
+def test_a_full_run_reads_raw_rows_once_and_shuffles_details_once(loaded_lake, plan_of, monkeypatch):
+    plans = []
+    for write in ("overwrite", "overwrite_both"):
+        monkeypatch.setattr(Lake, write, lambda *arguments: plans.append(plan_of(arguments[-1])))
+    monkeypatch.setattr(Lake, "replace_copies", lambda *_: None)
+    layer_loads.load_cleansed(loaded_lake, loaded_lake.read(RAW))
+    layer_loads.load_curated(loaded_lake, loaded_lake.read(CLEANSED))
+    assert [(count_of("Scan parquet", plan), count_of("Exchange", plan)) for plan in plans] == [(1, 1), (1, 0)]
+
+
+def test_a_few_late_rows_in_a_large_batch_keep_their_old_hour_out_of_the_shuffle(spark, lake, monkeypatch):
+    monkeypatch.setattr(lake_module, "MAX_BROADCAST_HASHES", 10)
+    stored = spark.range(300).selectExpr("0L AS msg_partition", "id AS msg_offset", "id div 100 AS slot")
+    lake.append(SEEN_MESSAGES, stored)
+    matches = lake.possible_matches(SEEN_MESSAGES, stored.where("id = 7 OR id >= 250"), ["msg_offset"], {0: 1, 2: 50})
+    assert sorted(row.msg_offset for row in matches.collect()) == [7, *range(200, 300)]
 
 
 def test_hourly_counts_read_three_columns_and_shuffle_once(spark, shop_snapshot, plan_of):

@@ -2,22 +2,23 @@
 
 import gzip
 import uuid
-from datetime import date
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from logweir.functions.times import DAY
+from logweir.plans import trials
 from logweir.plans.exports import export_per_device, read_export
 from logweir.session import session_setting
 from logweir.sources import scratch
-from logweir.sources.files import read_csv, read_log_files, write_csv, write_lines, write_single_csv
+from logweir.sources.files import read_csv, read_log_files, stream_csv, write_csv, write_lines, write_single_csv
 from logweir.sources.filesystem import OwnFolder
 from logweir.sources.lake import Lake
 from logweir.sources.topic import KafkaTopic, to_payloads
 from logweir.sources.warehouse import ConnectorWarehouse, FolderWarehouse, JdbcWarehouse, WarehouseMismatch
-from logweir.tables import CLEANSED, CURATED, RAW
+from logweir.tables import CLEANSED, CURATED, PER_DEVICE, RAW
 from tests.compare import bag
 from tests.connector import register_connector
 from tests.made_up import detail, frame, lines_frame
@@ -49,6 +50,31 @@ def test_csv_gives_every_text_back(spark, awkward_rows, tmp_path, write):
     assert next(tmp_path.glob("*.csv")).read_text().splitlines()[0].endswith(",referer_present(YorN)")
 
 
+def test_only_aggregates_are_written_as_a_single_file(spark, settings, awkward_rows):
+    lake = replace(settings, single_csv_file=True, warehouse=None).open_lake(spark)
+    counts = frame(spark, "device_hour_history", [(n, f"01/01/2024 0{n}", "a", 1, 2, 3) for n in range(4)])
+    lake.publish(CURATED, awkward_rows.repartition(4))
+    lake.publish(PER_DEVICE, counts)
+    layer, aggregate = (len(list(Path(lake.csv_folder(table)).glob("*.csv"))) for table in (CURATED, PER_DEVICE))
+    assert layer > aggregate == 1
+
+
+def test_a_delivered_file_without_line_breaks_is_split_among_tasks(spark, tmp_path):
+    rows, folder = frame(spark, CURATED.name, map(detail, range(200))), str(tmp_path / "delivery")
+    write_single_csv(rows, CURATED, folder)
+    tasks = []
+
+    def take(batch, _=None) -> None:
+        assert bag(batch) == bag(rows)
+        tasks.append(len(bag(batch.select(F.spark_partition_id()))))
+
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4000"):
+        take(read_csv(spark, CURATED, folder, line_breaks=False))
+        writer = stream_csv(spark, CURATED, folder, 1, line_breaks=False).writeStream.foreachBatch(take)
+        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "position")).awaitTermination()
+    assert len(tasks) == 2 and min(tasks) > 1
+
+
 def test_csv_of_another_layer_is_refused(spark, awkward_rows, tmp_path):
     write_csv(awkward_rows, CLEANSED, str(tmp_path))
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -83,12 +109,12 @@ def test_the_warehouse_gives_every_value_back(spark, warehouse, awkward_rows):
     assert copy.dtypes == rows.dtypes and bag(copy) == bag(rows)
 
 
-def test_the_warehouse_takes_additions_once_and_replaces_days(spark, warehouse):
+def test_the_warehouse_takes_additions_once_and_replaces_hours(spark, warehouse):
     first, second, third = detail(1), detail(2, second=DAY), detail(3, second=DAY + 1)
     warehouse.add_rows(CURATED, frame(spark, CURATED.name, [first]), resumed=True)
     warehouse.add_rows(CURATED, frame(spark, CURATED.name, [first, second]), resumed=True)
     assert bag(warehouse.read(spark, CURATED)) == {first: 1, second: 1}
-    warehouse.replace_days(CURATED, frame(spark, CURATED.name, [third]), [date(2024, 1, 2)])
+    warehouse.replace_periods(CURATED, frame(spark, CURATED.name, [third]), ["01/02/2024 00"])
     assert bag(warehouse.read(spark, CURATED)) == {first: 1, third: 1}
 
 
@@ -126,6 +152,12 @@ def test_the_stand_in_topic_keeps_order_and_never_reuses_an_offset(spark, settin
     assert_files_in_order(sent[:90])
 
 
+def test_the_topic_holds_what_the_publishing_trial_reports(spark, settings, shop_snapshot, monkeypatch):
+    monkeypatch.setattr(trials, "trial_settings", lambda *_: settings)
+    reported = trials.topic_publish(spark, shop_snapshot).select(F.col("payload").cast("string"))
+    assert bag(settings.topic.read(spark).select("payload")) == bag(reported)
+
+
 def test_kafka_gets_each_file_in_order_in_one_partition_and_without_keys(payloads):
     records = KafkaTopic("broker.example:9092", "logs", partitions=5).records(payloads)
     assert records.dtypes == [("value", "binary"), ("partition", "int")]

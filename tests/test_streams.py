@@ -1,13 +1,18 @@
 """Streams with late, repeated and reordered messages, stopped and started again. All lines are made up."""
 
 from collections.abc import Callable
+from pathlib import Path
 
 import pytest
 
 from logweir.functions.times import DAY, HOUR
-from logweir.plans.repair import repair_hours, repair_since
+from logweir.operators.messages import total_utc_hours
+from logweir.plans.file_loads import load_new_files
+from logweir.plans.full_run import run_lake
+from logweir.plans.repair import distinct_timed_requests, repair_hours, repair_since
 from logweir.sources.files import write_csv
 from logweir.sources.lake import Lake
+from logweir.sources.snapshot import read_table
 from logweir.sources.warehouse import FolderWarehouse
 from logweir.streaming.landing import land_messages, set_aside_untimely
 from logweir.streaming.layers import feed_curated_from_files, feed_tables
@@ -18,14 +23,16 @@ from logweir.tables import (
     CURATED,
     ERROR_ALERTS,
     LANDED_MESSAGES,
+    LAYERS,
     MAIN_TABLES,
     PER_DEVICE,
+    RAW,
     RAW_REJECTS,
     SESSIONS,
     UTC_HOURS,
 )
-from tests.compare import assert_warehouse_agrees, bag, content
-from tests.made_up import LOG_FILES, at, detail, frame, log_line, message
+from tests.compare import assert_csv_agrees, assert_warehouse_agrees, bag, content
+from tests.made_up import LOG_FILES, at, detail, frame, log_line, message, write_log
 from tests.outages import stopped_after
 
 
@@ -56,6 +63,53 @@ def test_streamed_layers_equal_a_full_run_although_the_stream_stops(run, lake, l
     assert_warehouse_agrees(lake, CURATED, PER_DEVICE, ACROSS_DEVICE)
 
 
+def test_one_lake_takes_a_full_run_then_files_then_the_stream(spark, settings, run, lake, loaded_lake):
+    first, second, third = LOG_FILES.items()
+    write_log(settings.log_folder, *first)
+    run_lake(spark, settings)
+    backfilled = [bag(lake.read(table)) for table in LAYERS]
+    write_log(settings.log_folder, *second)
+    assert load_new_files(lake, settings.log_folder, MAIN_TABLES) == 1
+    with stopped_after(FolderWarehouse, "write", RAW):
+        run(feed_tables, [message(offset, line, sent=DAY) for offset, line in enumerate(third[1])], MAIN_TABLES)
+    run(feed_tables, [], MAIN_TABLES)
+    for table in (*MAIN_TABLES, RAW_REJECTS):
+        assert content(lake, table) == content(loaded_lake, table)
+    assert all(before < bag(lake.read(table)) for before, table in zip(backfilled, LAYERS))
+    assert_warehouse_agrees(lake, *MAIN_TABLES)
+    assert_csv_agrees(lake, *LAYERS)
+
+
+def test_positions_far_apart_survive_a_stop_with_distinct_ids(run, lake):
+    positions = [(5, 0), (5 + 2**48, 0), (5, 2**16), (2**63 - 1, 2**40)]
+    messages = [message(offset, log_line(second=n), 0, partition) for n, (offset, partition) in enumerate(positions)]
+    with stopped_after(Lake, "append", RAW):
+        run(feed_tables, messages, [RAW, CLEANSED])
+    run(feed_tables, [], [RAW, CLEANSED])
+    assert content(lake, RAW).total() == content(lake, CLEANSED).total() == 4
+
+
+def test_a_late_row_reads_and_rewrites_only_the_hours_that_it_touches(run, lake):
+    def slotted_files() -> set[Path]:
+        return set(Path(lake.root).glob("*/*/slot=*/*.parquet"))
+
+    tables, own_slot = (*MAIN_TABLES, SESSIONS), f"slot={(at(3 * HOUR) - at(0).replace(year=1970)).total_seconds():.0f}"
+    run(feed_tables, [prompt(hour, hour * HOUR) for hour in range(0, 12, 3)], tables)
+    before = slotted_files()
+    others = {file: file.read_bytes() for file in before if file.parent.name != own_slot}
+    assert len(others) == 3 * 5
+    # While they hold this made-up damage, any read of the other hours fails.
+    for file in others:
+        file.write_bytes(b"x" * len(others[file]))
+    run(feed_tables, [message(99, log_line(second=3 * HOUR + 1), sent=DAY)], tables)
+    assert {file.parent.name for file in before - slotted_files()} == {own_slot}
+    for file, data in others.items():
+        file.write_bytes(data)
+    assert content(lake, PER_DEVICE)[("01/01/2024 03", "10.0.0.1", 2, 0, 0)] == 1
+    assert content(lake, SESSIONS).total() == 4
+    assert_warehouse_agrees(lake, PER_DEVICE, ACROSS_DEVICE)
+
+
 def test_a_late_request_unites_sessions_across_midnight(run, lake):
     run(feed_tables, [prompt(0, -1800), prompt(1, 1800)], [SESSIONS])
     assert content(lake, SESSIONS).total() == 2
@@ -102,6 +156,36 @@ def test_an_hour_is_published_when_it_closes_and_repaired_later(spark, run, lake
         assert content(lake, UTC_HOURS) == {(at(0), 3, 1, 1, 1): 1}
 
 
+def test_an_hour_that_was_repaired_while_open_is_complete_when_it_closes(spark, run, lake):
+    first = [prompt(0, 0), message(1, log_line("10.0.0.2", 1), sent=HOUR + 2)]
+    run(publish_closed_hours, first)
+    repair_hours(lake, frame(spark, "topic_messages", first))
+    more = [message(n, log_line(f"10.0.1.{n}", HOUR - n), sent=HOUR + 9) for n in range(2, 7)]
+    run(publish_closed_hours, [*more, prompt(7, 2 * HOUR)])
+    assert content(lake, UTC_HOURS) == {(at(0), 7, 7, 0, 0): 1}
+
+
+def test_a_partition_that_lags_by_four_hours_loses_nothing(run, lake):
+    run(publish_closed_hours, [prompt(0, 0), prompt(1, 4 * HOUR)])
+    run(raise_error_alerts, [])
+    lagging = [message(n, log_line(f"10.0.1.{n}", n, status=503), sent=n, partition=1) for n in range(5)]
+    run(publish_closed_hours, [*lagging, message(5, log_line(second=HOUR), sent=HOUR, partition=1)])
+    for job in (raise_error_alerts, land_messages):
+        run(job, [])
+    assert repair_since(lake, at(0).date()).count() == 2
+    assert content(lake, UTC_HOURS) == {(at(0), 6, 6, 0, 0): 1, (at(HOUR), 1, 1, 0, 0): 1}
+    assert bag(lake.read(ERROR_ALERTS).select("requests", "errors")) == {(6, 5): 3}
+
+
+def test_the_shop_hours_equal_a_full_recount_after_the_repair(spark, lake, shop_snapshot):
+    messages = read_table(spark, shop_snapshot, "topic_messages")
+    requests = distinct_timed_requests(messages)
+    lake.overwrite(UTC_HOURS, total_utc_hours(requests.where("on_time")))
+    corrected = repair_hours(lake, messages).collect()
+    assert sum(row.missed_requests for row in corrected) == requests.where("NOT on_time").count()
+    assert content(lake, UTC_HOURS) == bag(total_utc_hours(requests))
+
+
 def test_an_alert_is_withdrawn_when_its_window_fills_with_answers(run, lake):
     errors = [prompt(offset, 0, status=503) for offset in range(3)]
     with stopped_after(Lake, "overwrite", ERROR_ALERTS):
