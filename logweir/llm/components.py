@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.lookups import broadcast_if_small
-from logweir.sources.scratch import checkpoint
+from logweir.sources.scratch import checkpoint, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,14 +14,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     so formed. Even a long chain takes only logarithmically many steps. Choices are pre-aggregated, and all joins are
     between stored tables, which lets Spark split the partition of a node with very many links.
     """
-    links = checkpoint(_simple(links))
+    links = materialize(_simple(links))
     steps = []
     while not links.isEmpty():
         groups = checkpoint(_choose_neighbours(links, len(steps)))
         steps.append((groups, broadcast_if_small(groups)))
         for end in ("left", "right"):
             links = links.join(steps[-1][1].toDF(end, "group"), end).drop(end).withColumnRenamed("group", end)
-        links = checkpoint(_simple(links))
+        # A checkpoint would keep Spark's size estimate, a product whose digits multiply with every step.
+        links = materialize(_simple(links))
     if not steps:
         return links.toDF("node", "component")
     members = steps[0][0]
