@@ -57,7 +57,7 @@ def cleansed_layer_load(spark: SparkSession, snapshot: str) -> DataFrame:
 def cleansed_rejects(spark: SparkSession, snapshot: str) -> DataFrame:
     """The distinct raw rows that the cleansed load sets aside, with the reason."""
     lake = _lake_only(spark, snapshot)
-    layer_loads.load_rejects(lake, read_table(spark, snapshot, RAW.name))
+    layer_loads.load_cleansed(lake, read_table(spark, snapshot, RAW.name))
     return _stored(lake, RAW_REJECTS)
 
 

@@ -21,11 +21,21 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine, listing a table's folders directly is much faster than starting a job with a task for each.
+LOCAL_DEFAULTS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.hive.gatherFastStats": "false",
+}
 
 
 def build_session(options: Mapping[str, Any] | None = None) -> SparkSession:
     """The session for the command line; `options` are Spark settings that add to or replace the defaults."""
-    return SparkSession.builder.appName("logweir").config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
+    chosen = {**SESSION_DEFAULTS, **(options or {})}
+    spark = SparkSession.builder.appName("logweir").config(map=chosen).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        for key, value in LOCAL_DEFAULTS.items():
+            spark.conf.set(key, chosen.get(key, value))
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
