@@ -39,7 +39,8 @@ def test_every_overlap_is_found_wherever_the_substitutions_fall(spark, no_broadc
     items = [prose("a", 13), prose("b", 30), prose("c", 8), prose("d", 5), "la " * 14]
     texts = [f"x y {replaced(items[0], places)} z" for places in combinations(range(13), 2)]
     texts += [replaced(items[0], (0, 1, 2)), replaced(items[1], (3, 9, 15, 21, 27)), replaced(items[2], (7,))]
-    texts += [f"{items[1][:110]} {prose(1)} {items[1].upper().replace(' ', ',\n')}", f"{items[2]} {items[3]}", prose(2)]
+    shouted = items[1].upper().replace(" ", ",\n")
+    texts += [f"{items[1][:110]} {prose(1)} {shouted}", f"{items[2]} {items[3]}", prose(2)]
     texts += [" ".join(items[0].split()[:6]), " ".join(items[0].split()[6:]), "la " * 16]
     found = benchmark_overlaps(documents(spark, enumerate(texts)), benchmark_of(spark, items)).collect()
     expected = [
