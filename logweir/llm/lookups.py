@@ -54,8 +54,11 @@ def join_table(
     table = checkpoint(table)
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    if spread_by is None:
-        return rows.join(table, key, how)
+    return rows.join(table, key, how) if spread_by is None else salted_join(rows, table, key, spread_by, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
+    """The shuffle of `join_table`, for a table that is known to grow with the corpus."""
     salt = spare_name(rows, "salt")
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
     entries = salted.select(key, salt).distinct().join(table, key)
