@@ -1,6 +1,7 @@
 """Merging small files. Every increment adds at least one file to each partition that it touches."""
 
 import logging
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -29,13 +30,15 @@ def compact(lake: Lake, table: Table, target_file_bytes: int = TARGET_FILE_BYTES
 
     def rewrite(change: Change) -> None:
         wanted = dict(change.step("files", lambda: _fewer_files(lake, table, target_file_bytes)))
-        rows = change.stage("rows", lambda: lake.read(table, wanted))
-        lake.replace_partitions(table, _dealt(rows, table, wanted), wanted)
-        log.info("compacted %d partitions of %s", len(wanted), table.name)
-
-    journal = Journal(lake)
-    while journal.unfinished() or lake.holds(table) and _fewer_files(lake, table, target_file_bytes):
-        journal.apply_anew(f"compact-{table.name}", rewrite)
+        if wanted:
+            rows = change.stage("rows", lambda: lake.read(table, wanted))
+            lake.replace_partitions(table, _dealt(rows, table, wanted), wanted)
+            log.info("compacted %d partitions of %s", len(wanted), table.name)
+
+    files_before = math.inf
+    while (files := len(lake.read(table).inputFiles())) < files_before:
+        Journal(lake).apply_anew(f"compact-{table.name}", rewrite)
+        files_before = files
 
 
 def stored_files(lake: Lake, table: Table) -> DataFrame:
