@@ -10,6 +10,7 @@ without files.
 """
 
 import json
+import math
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
@@ -25,8 +26,11 @@ from logweir.llm.lookups import column, join_table, spare_name
 from logweir.llm.transfers import Transfer, plan_transfers
 from logweir.session import shuffle_partitions
 from logweir.sources.filesystem import StoragePath
+from logweir.sources.scratch import checkpoint
 
 _MANIFEST = "_manifest.json"
+_LEAST_FILES_PER_SHARD = 4
+_LEAST_CROWDED_BYTES = 1 << 20
 
 # Equal texts in a file move as one block, unless they would fill more than this share of the smallest shard.
 _LARGEST_BLOCK_SHARE = 1 / 16
@@ -80,17 +84,24 @@ def stored_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
-def write_shards(docs: DataFrame, count: int, location: str) -> ShardSet:
+def write_shards(docs: DataFrame, count: int, location: str, file_bytes: int = 256 << 20) -> ShardSet:
     """Deal documents to shards by a hash of their text, into a new folder. Copies can make such shards uneven.
 
-    Equal texts come to lie in one file, but for a group so large that Spark splits its partition.
+    A file gets about `file_bytes` of text, or less if that would leave tasks idle. Equal texts come to lie in one
+    file, but for the groups that would overfill it: those, fewer than there are files, are spread by id.
     """
-    if count < 1:
-        raise ValueError("there must be at least one shard")
-    shard, stripe = spare_name(docs, "shard"), spare_name(docs, "stripe")
-    stripes = count * -(-4 * shuffle_partitions(docs.sparkSession) // count)
-    dealt = docs.withColumn(stripe, F.pmod(F.xxhash64("text"), F.lit(stripes))).hint("rebalance", stripe)
-    dealt = dealt.withColumn(shard, (F.col(stripe) % count).cast("int")).drop(stripe)
+    if min(count, file_bytes) < 1:
+        raise ValueError("there must be at least one shard, and room in a file")
+    content = F.xxhash64("text")
+    groups = checkpoint(docs.groupBy(content.alias("content")).agg(F.sum(stored_size(F.col("text"))).alias("size")))
+    total = groups.agg(F.sum("size")).first()[0] or 0
+    busy = shuffle_partitions(docs.sparkSession) // count
+    files = count * max(math.ceil(total / count / file_bytes), busy, _LEAST_FILES_PER_SHARD)
+    crowded = groups.where(F.col("size") > max(total // files, _LEAST_CROWDED_BYTES)).collect()
+    spread = F.when(content.isin([group.content for group in crowded]), F.xxhash64("text", "doc_id")).otherwise(content)
+    shard = spare_name(docs, "shard")
+    dealt = docs.withColumn(shard, F.pmod(spread, F.lit(files)).cast("int")).repartitionById(files, shard)
+    dealt = dealt.withColumn(shard, F.col(shard) % count)
     return ShardSet(docs.sparkSession, docs.schema, _write(dealt, shard, location)).save(location)
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from logweir.llm.sharding import ShardSet, even_capacities, reshard, write_even_shards, write_shards
 from logweir.llm.transfers import plan_transfers
 from logweir.llm.trials import read_corpus_table, shard_index
-from logweir.session import session_setting
 from tests.llm.made_up import ODD_ROWS, documents, in_order, odd_documents, own_rows, prose
 
 AMOUNTS = st.lists(st.integers(0, 50), min_size=1, max_size=7)
@@ -47,8 +46,7 @@ def test_too_little_capacity_is_refused():
 
 
 def test_growing_the_corpus_moves_only_the_surplus_and_leaves_other_files_alone(spark, shop_snapshot, corpus, tmp_path):
-    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        old = write_shards(read_corpus_table(spark, shop_snapshot), 5, f"{tmp_path}/old é")
+    old = write_shards(read_corpus_table(spark, shop_snapshot), 5, f"{tmp_path}/old é")
     capacities = even_capacities(old, 8)
     new = reshard(old, capacities, f"{tmp_path}/new")
     assert ShardSet.open(spark, f"{tmp_path}/new") == new and len(set(old.files) & set(new.files)) > len(old.files) / 3
@@ -71,6 +69,12 @@ def test_a_crowd_of_copies_is_split_and_shards_can_shrink(spark, tmp_path, no_br
     assert in_order(fewer.read().select("doc_id", "text").collect()) == in_order(rows)
 
 
+def test_a_group_that_would_overfill_a_file_is_spread_when_it_is_written(spark, tmp_path):
+    copies = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("x" * 999).alias("text"))
+    files = write_shards(copies, 2, f"{tmp_path}/shards", file_bytes=200_000).files
+    assert [file.size for file in files] == pytest.approx([200_000] * 10, rel=0.25)
+
+
 def test_odd_documents(spark, tmp_path):
     docs = odd_documents(spark).withColumns({"shard": F.lit("old"), "SLOT": F.lit(7)})
     stored = write_even_shards(docs, 3, str(tmp_path)).read()
