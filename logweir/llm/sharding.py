@@ -14,6 +14,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple, Self
 from urllib.parse import unquote
 
@@ -29,7 +30,7 @@ from logweir.sources.filesystem import StoragePath
 from logweir.sources.scratch import checkpoint
 
 _MANIFEST = "_manifest.json"
-_LEAST_FILES_PER_SHARD = 4
+_LEAST_FILES_PER_SHARD = 2
 _LEAST_CROWDED_BYTES = 1 << 20
 
 # Equal texts in a file move as one block, unless they would fill more than this share of the smallest shard.
@@ -141,7 +142,10 @@ def write_even_shards(docs: DataFrame, count: int, location: str) -> ShardSet:
 
 
 def _routes(shards: ShardSet, transfers: Sequence[Transfer]) -> dict[ShardFile, list[tuple[int, int]]]:
-    """Lay each shard's transfers along its files, what stays first: where in a file each ends, and its new shard."""
+    """Lay each shard's transfers along its files, what stays first: where in a file each ends, and its new shard.
+
+    Within a file the longest stretch comes first. It takes the large blocks, which leaves small ones for the cuts.
+    """
     stretches, planned = defaultdict(list), Counter()
     for old, new, size in sorted(transfers, key=lambda transfer: transfer.old != transfer.new):
         stretches[old].append((planned[old], planned[old] + size, new))
@@ -149,7 +153,9 @@ def _routes(shards: ShardSet, transfers: Sequence[Transfer]) -> dict[ShardFile,
     routes, passed = {}, Counter()
     for file in shards.files:
         first, last = passed[file.shard], passed[file.shard] + file.size
-        routes[file] = [(end - first, new) for start, end, new in stretches[file.shard] if start < last and end > first]
+        shares = ((min(end, last) - max(start, first), new) for start, end, new in stretches[file.shard])
+        lengths, targets = zip(*sorted((share for share in shares if share[0] > 0), reverse=True))
+        routes[file] = list(zip(accumulate(lengths), targets))
         passed[file.shard] = last
     return routes
 
