@@ -1,6 +1,7 @@
 """Joins that treat nulls as equal, bear crowded keys and broadcast only behind a size check."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from logweir.session import shuffle_partitions
 
 # Hashes are 8 bytes each, so the largest broadcast takes a few tens of megabytes on an executor.
 MAX_BROADCAST_HASHES = 1_000_000
+# A Bloom filter of as many 64-bit words lets through about half of all other keys when it is this full.
+_MAX_KEYS_PER_WORD = 32
+_BITS_PER_KEY = 3
 
 
 def same_values(names: Sequence[str], left: str, right: str) -> list[Column]:
@@ -24,13 +28,28 @@ def not_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFra
 def narrow_to(large: DataFrame, probe: DataFrame, key: Sequence[str], probe_rows: int) -> DataFrame:
     """Before a join on `key`, drop rows of `large` that cannot match `probe`, so they are never shuffled.
 
-    Only hashes of the keys are broadcast, and only if `probe_rows` is small enough; otherwise `large` comes back
-    whole. Either way every matching row stays, and the join that follows decides exactly.
+    At most `MAX_BROADCAST_HASHES` entries are broadcast: the keys' hashes if `probe_rows` allows, and else the words
+    of a Bloom filter. If that too would be overfull, `large` comes back whole. In each case every matching row
+    stays, and the join that follows decides exactly.
     """
-    if probe_rows > MAX_BROADCAST_HASHES:
-        return large
-    hashes = probe.select(F.xxhash64(*key).alias("key_hash"))
-    return large.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("key_hash"), "semi")
+    key_hash = F.xxhash64(*key)
+    if probe_rows <= MAX_BROADCAST_HASHES:
+        return large.join(F.broadcast(probe.select(key_hash.alias("key_hash"))), key_hash == F.col("key_hash"), "semi")
+    if probe_rows <= MAX_BROADCAST_HASHES * _MAX_KEYS_PER_WORD:
+        return _through_bloom_filter(large, probe, key_hash)
+    return large
+
+
+def _through_bloom_filter(large: DataFrame, probe: DataFrame, key_hash: Column) -> DataFrame:
+    """All bits of a key lie in one word of the filter, so one look-up in a table of words tests them."""
+    word_no = F.pmod(key_hash, F.lit(MAX_BROADCAST_HASHES))
+    # A shift uses only the lowest six bits of its distance.
+    places = (F.shiftrightunsigned(key_hash, 64 - 6 * (n + 1)).cast("int") for n in range(_BITS_PER_KEY))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = reduce(lambda some, one: some.bitwiseOR(one), ones)
+    words = probe.groupBy(word_no.alias("filter_word_no")).agg(F.bit_or(bits).alias("filter_word"))
+    has_bits = (word_no == F.col("filter_word_no")) & (F.col("filter_word").bitwiseAND(bits) == bits)
+    return large.join(F.broadcast(words), has_bits, "semi")
 
 
 def with_share(counts: DataFrame, group: Sequence[str], member: Sequence[str], measure: str, name: str) -> DataFrame:

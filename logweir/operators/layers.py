@@ -13,6 +13,7 @@ from logweir.functions.lines import is_blank, log_time_of
 from logweir.functions.sizes import kb_text
 from logweir.functions.text import fingerprint, null_if_empty
 from logweir.functions.times import log_to_layer_time
+from logweir.operators.ordering import crowded_groups
 from logweir.operators.parsing import with_fields
 from logweir.sources.snapshot import read_table
 from logweir.tables import CLEANSED_TEXT, RAW_TEXT
@@ -70,6 +71,21 @@ def to_cleansed(timed_raw: DataFrame) -> DataFrame:
     return timed_raw.where(F.col("second").isNotNull()).withColumns(_cleansed_columns()).drop("referrer")
 
 
+def collapse_floods(raw: DataFrame, flood_rows: int) -> DataFrame:
+    """Where one client has over about `flood_rows` rows at one time, keep only the lowest id of each set of copies.
+
+    Those copies collapse in the tasks that read them, so a line that fills a third of the log never fills a bucket
+    of `cleanse_or_reject`. Floods are found from three narrow columns. Without any, the rows come back untouched.
+    """
+    moment = ["client_ip", "datetime"]
+    floods = crowded_groups(raw, moment, ["row_id"], flood_rows)
+    if not floods:
+        return raw
+    in_flood = F.xxhash64(*moment).isin(floods)
+    collapsed = raw.where(in_flood).groupBy(*raw.drop("row_id").columns).agg(F.min("row_id").alias("row_id"))
+    return raw.where(~in_flood).unionByName(collapsed)
+
+
 def cleanse_or_reject(timed_raw: DataFrame, buckets_per_day: int) -> DataFrame:
     """The distinct raw rows `with_log_time`, each cleansed or else ``rejected`` and unchanged, in one shuffle.
 

@@ -60,7 +60,7 @@ def with_previous(
     `order` must be unique within a group. Ordinary groups take one window. Crowded groups are cut into blocks
     that run in parallel; which groups count as crowded affects the speed only, never the result.
     """
-    crowded = _crowded_groups(rows, group, order, crowded_rows)
+    crowded = crowded_groups(rows, group, order, crowded_rows)
     previous = F.lag(F.struct(*values)).over(Window.partitionBy(*group).orderBy(*order))
     if not crowded:
         return rows.withColumn("previous", previous)
@@ -70,7 +70,7 @@ def with_previous(
     return ordinary.unionByName(_with_previous_in_blocks(rows.where(is_crowded), group, order, values, block_rows))
 
 
-def _crowded_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], crowded_rows: int) -> list[int]:
+def crowded_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], crowded_rows: int) -> list[int]:
     """Hashes of the largest groups, at most one per shuffle partition, estimated from a thin probe."""
     one_probe_in = max(crowded_rows // _EXPECTED_PROBES_PER_CROWDED_GROUP, 1)
     largest = (

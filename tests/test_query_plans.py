@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from logweir.mock.shifting import shift_lines
+from logweir.operators import joins
 from logweir.operators.hourly import count_per_device
-from logweir.operators.layers import to_raw
+from logweir.operators.layers import collapse_floods, to_raw
 from logweir.operators.parsing import normalize_lines, parse_lines
 from logweir.operators.timeline import timed_requests
 from logweir.plans import layer_loads
@@ -19,7 +20,7 @@ from logweir.session import session_setting
 from logweir.sources import lake as lake_module
 from logweir.sources.lake import Lake
 from logweir.sources.snapshot import read_table
-from logweir.tables import CLEANSED, RAW, SEEN_MESSAGES
+from logweir.tables import CLEANSED, RAW, RAW_REJECTS, SEEN_MESSAGES
 
 # The JVM never compiles a method of more bytes than this, which then runs about ten times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -66,6 +67,46 @@ def test_a_full_run_reads_raw_rows_once_and_shuffles_details_once(loaded_lake, p
     assert [(count_of("Scan parquet", plan), count_of("Exchange", plan)) for plan in plans] == [(1, 1), (1, 0)]
 
 
+@pytest.fixture
+def flooded_raw(spark) -> DataFrame:
+    """Made up for the test: a thousand copies of a request, as many of a row without client and time, and others."""
+    return spark.range(3000).selectExpr(
+        "id AS row_id",
+        "CASE id % 3 WHEN 0 THEN '10.0.0.1' WHEN 2 THEN concat('host', id) END AS client_ip",
+        "if(id % 3 = 1, NULL, '01/Jan/2024:10:00:00') AS datetime",
+        "if(id = 2997, 'HEAD', 'GET') AS method",
+        *(f"'1' AS {name}" for name in ("request", "status_code", "size", "referrer", "user_agent")),
+    )
+
+
+def test_a_flood_of_copies_collapses_before_it_reaches_a_bucket(flooded_raw):
+    assert {row.row_id for row in collapse_floods(flooded_raw, 500).collect()} == {0, 1, 2997, *range(2, 3000, 3)}
+    assert collapse_floods(flooded_raw, 2000) is flooded_raw
+
+
+@pytest.mark.parametrize(("flood_rows", "shuffles"), [(500, 2), (2000, 1)])
+def test_floods_change_the_plan_of_cleansing_but_not_its_rows(
+    lake, flooded_raw, plan_of, monkeypatch, flood_rows, shuffles
+):
+    def overwrite_both(accepted, rejected, rows):
+        assert count_of("Exchange", plan_of(rows)) == shuffles
+        Lake.overwrite_both(lake, accepted, rejected, rows)
+
+    monkeypatch.setattr(layer_loads, "CROWDED_GROUP_ROWS", flood_rows)
+    monkeypatch.setattr(lake, "overwrite_both", overwrite_both)
+    layer_loads.load_cleansed(lake, flooded_raw)
+    assert lake.read(CLEANSED).count() == 1002 and [row.row_id for row in lake.read(RAW_REJECTS).collect()] == [1]
+
+
+@pytest.mark.parametrize(("keys", "least_dropped"), [(100, 1.0), (300, 0.98), (3200, 0.45), (3201, 0.0)])
+def test_narrowing_keeps_every_match_however_full_its_filter_is(spark, monkeypatch, keys, least_dropped):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 100)
+    large = spark.range(20_000).selectExpr("id", "nullif(id, 0) AS key")
+    kept = [row.id for row in joins.narrow_to(large, large.where(f"id < {keys}"), ["key"], keys).collect()]
+    assert sorted(kept)[:keys] == list(range(keys))
+    assert 20_000 - len(kept) >= least_dropped * (20_000 - keys)
+
+
 def test_a_few_late_rows_in_a_large_batch_keep_their_old_hour_out_of_the_shuffle(spark, lake, monkeypatch):
     monkeypatch.setattr(lake_module, "MAX_BROADCAST_HASHES", 10)
     stored = spark.range(300).selectExpr("0L AS msg_partition", "id AS msg_offset", "id div 100 AS slot")
