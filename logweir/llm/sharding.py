@@ -14,6 +14,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple, Self
 from urllib.parse import unquote
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logweir.llm.lookups import column, join_table, spare_name
+from logweir.llm.lookups import column, spare_name
 from logweir.llm.transfers import Transfer, plan_transfers
 from logweir.session import shuffle_partitions
 from logweir.sources.filesystem import StoragePath
@@ -33,6 +34,9 @@ _MANIFEST = "_manifest.json"
 _LEAST_FILES_PER_SHARD = 2
 _LEAST_CROWDED_BYTES = 1 << 20
 
+# Each scan broadcasts a path and a few numbers for each of its files: a few megabytes.
+_FILES_PER_SCAN = 10_000
+
 # Equal texts in a file move as one block, unless they would fill more than this share of the smallest shard.
 _LARGEST_BLOCK_SHARE = 1 / 16
 
@@ -178,7 +182,15 @@ def _divide(rows: DataFrame, largest_block: int) -> DataFrame:
 
 
 def _rows_of(shards: ShardSet, entries: Sequence[dict], schema: pa.Schema) -> DataFrame:
-    """The documents of the files that have an entry: each as a struct ``row``, with its ``place`` and that entry."""
+    """The documents of the files that have an entry: each as a struct ``row``, with its ``place`` and that entry.
+
+    Very many files are read in several scans, so that no broadcast grows with the corpus and no text is shuffled.
+    """
+    starts = range(0, max(len(entries), 1), _FILES_PER_SCAN)
+    return reduce(DataFrame.union, (_scan(shards, entries[at : at + _FILES_PER_SCAN], schema) for at in starts))
+
+
+def _scan(shards: ShardSet, entries: Sequence[dict], schema: pa.Schema) -> DataFrame:
     scan = shards.spark.read.schema(shards.schema).parquet(*(unquote(entry["file"]) for entry in entries))
     origin = scan.metadataColumn("_metadata")
     rows = scan.select(
@@ -186,7 +198,7 @@ def _rows_of(shards: ShardSet, entries: Sequence[dict], schema: pa.Schema) -> Da
         origin.file_path.alias("file"),
         origin.row_index.alias("place"),
     )
-    return join_table(rows, shards.spark.createDataFrame(pa.Table.from_pylist(entries, schema)), "file")
+    return rows.join(F.broadcast(shards.spark.createDataFrame(pa.Table.from_pylist(entries, schema))), "file")
 
 
 def _write(rows: DataFrame, shard: str, location: str) -> tuple[ShardFile, ...]:

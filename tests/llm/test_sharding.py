@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from logweir.llm import sharding
 from logweir.llm.sharding import ShardSet, even_capacities, reshard, write_even_shards, write_shards
 from logweir.llm.transfers import plan_transfers
 from logweir.llm.trials import read_corpus_table, shard_index
@@ -59,7 +60,7 @@ def test_growing_the_corpus_moves_only_the_surplus_and_leaves_other_files_alone(
     assert moved == pytest.approx(sum(capacities[5:]), rel=0.03)
 
 
-def test_a_crowd_of_copies_is_split_and_shards_can_shrink(spark, tmp_path, no_broadcasts):
+def test_a_crowd_of_copies_is_split_and_shards_can_shrink(spark, tmp_path):
     rows = [(n, prose(n if n % 2 else 0, 10)) for n in range(600)]
     even = write_even_shards(documents(spark, rows), 8, f"{tmp_path}/even")
     assert list(even.sizes().values()) == pytest.approx(even_capacities(even, 8), rel=0.05)
@@ -80,3 +81,14 @@ def test_odd_documents(spark, tmp_path):
     stored = write_even_shards(docs, 3, str(tmp_path)).read()
     assert own_rows(stored.drop("shard", "slot")) == in_order(ODD_ROWS)
     assert_gapless(stored.select("shard", "slot").collect())
+
+
+def test_many_files_are_read_in_several_scans_without_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    shards = write_shards(documents(spark, [(n, prose(n)) for n in range(100)]), 4, str(tmp_path / "shards"))
+    in_one_scan = sorted(shards.read().collect())
+    monkeypatch.setattr(sharding, "_FILES_PER_SCAN", 3)
+    rows = shards.read()
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert len(shards.files) == 8 and plan.count("Exchange") == plan.count("BroadcastExchange") == 3
+    assert len(in_one_scan) == 100 and sorted(rows.collect()) == in_one_scan
