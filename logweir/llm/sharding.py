@@ -40,7 +40,8 @@ _FILES_PER_SCAN = 10_000
 # Equal texts in a file move as one block, unless they would fill more than this share of the smallest shard.
 _LARGEST_BLOCK_SHARE = 1 / 16
 
-_ROUTES = pa.schema({"file": pa.string(), "stretches": pa.list_(pa.struct({"end": pa.int64(), "shard": pa.int32()}))})
+_STRETCHES = pa.list_(pa.struct({"end": pa.int64(), "shard": pa.int32()}))
+_ROUTES = pa.schema({"file": pa.string(), "stretches": _STRETCHES, "task": pa.int32()})
 _PLACES = pa.schema({"file": pa.string(), "shard": pa.int32(), "first_slot": pa.int64()})
 
 
@@ -133,7 +134,7 @@ def reshard(
     )
     largest_block = int(min(filter(None, capacities), default=0) * _LARGEST_BLOCK_SHARE)
     moved = _rows_of(shards, whole, _ROUTES).select("row", F.col("stretches")[0].shard.alias("shard"))
-    moved = moved.union(_divide(_rows_of(shards, divided, _ROUTES), largest_block))
+    moved = moved.union(_divide(shards, divided, largest_block))
     shard = spare_name(moved.select("row.*"), "shard")
     written = _write(moved.select("row.*", F.col("shard").alias(shard)), shard, location)
     return ShardSet(shards.spark, shards.schema, untouched + written).save(location)
@@ -164,14 +165,18 @@ def _routes(shards: ShardSet, transfers: Sequence[Transfer]) -> dict[ShardFile,
     return routes
 
 
-def _divide(rows: DataFrame, largest_block: int) -> DataFrame:
-    """Send each block of a file to the stretch in which its middle lies. Small blocks come last, where the cuts are."""
-    copies = Window.partitionBy("file", "content")
-    in_file = Window.partitionBy("file").orderBy(F.desc("group_size"), "content", "part")
+def _divide(shards: ShardSet, routes: Sequence[dict], largest_block: int) -> DataFrame:
+    """Send each block of a file to the stretch in which its middle lies. Small blocks come last, where the cuts are.
+
+    Every file gets a task of its own, which a hash of its name would not ensure.
+    """
+    rows = _rows_of(shards, [route | {"task": task} for task, route in enumerate(routes)], _ROUTES)
+    copies = Window.partitionBy("task", "content")
+    in_file = Window.partitionBy("task").orderBy(F.desc("group_size"), "content", "part")
     middle = F.sum("size").over(in_file) - F.col("block_size") / 2
     is_one_block = F.col("group_size") <= largest_block
     return (
-        rows.repartition("file")
+        rows.repartitionById(max(len(routes), 1), "task")
         .withColumns({"size": stored_size(F.col("row.text")), "content": F.xxhash64("row.text")})
         .withColumn("group_size", F.sum("size").over(copies))
         .withColumn("part", F.when(~is_one_block, F.col("place")))
