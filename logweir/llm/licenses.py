@@ -14,18 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.llm.license_notices import NoticeFinder
 from logweir.llm.license_templates import RESERVED, TEMPLATES
 from logweir.llm.lookups import identity, join_table
-from logweir.llm.text import let
+from logweir.llm.text import let, readable
 from logweir.sources.scratch import checkpoint, materialize
 
 UNRECOGNISED = "NOASSERTION"
 
-# Parts of words that mark a line as being about terms of use.
-CUES = ("licen", "copyright", "rights", "permi", "redistribut", "warrant", "liab", "damage", "public domain")
-
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib))?$"
-_MAX_LINES_BETWEEN_CUES = 4
 
 
 def scan_licenses(
@@ -35,7 +32,7 @@ def scan_licenses(
 
     Returns ``doc_id``, ``path``, ``license``, its ``cosine``, ``basis`` (``own`` or ``inherited``) and the path that it
     is ``declared_in``. The last four are null for a file under no licence. Texts are read once, and only the passages
-    about terms of use are shuffled, each distinct one once.
+    that could reach `min_cosine` are shuffled, each distinct one once.
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     scanned = materialize(
@@ -43,7 +40,7 @@ def scan_licenses(
             identity("path").alias("file"),
             "path",
             is_license_file.alias("is_license_file"),
-            _passages(F.coalesce("text", F.lit("")), is_license_file).alias("passages"),
+            _passages(is_license_file, NoticeFinder(templates, min_cosine)).alias("passages"),
         )
     )
     passages = scanned.select("file", F.explode("passages").alias("text")).withColumn("passage", F.md5("text"))
@@ -55,28 +52,15 @@ def scan_licenses(
     return _inherit(join_table(scanned.drop("passages"), declared, "file", "left"))
 
 
-def _has_cue(text: Column) -> Column:
-    return let(F.lower(text), lambda lowered: F.exists(F.lit(list(CUES)), lambda cue: F.contains(lowered, cue)))
-
-
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """Each sentence with a cue, each run of lines in which cues follow closely, and a licence file as a whole."""
-
-    def of_lines(lines: Column) -> Column:
-        def around(cued: Column) -> Column:
-            def stands_apart(line: Column, neighbour: Column) -> Column:
-                return F.coalesce(F.abs(F.get(cued, neighbour) - line) > _MAX_LINES_BETWEEN_CUES + 1, F.lit(True))
-
-            firsts = F.filter(cued, lambda line, at: stands_apart(line, at - 1))
-            lasts = F.filter(cued, lambda line, at: stands_apart(line, at + 1))
-            runs = F.zip_with(firsts, lasts, lambda a, b: F.concat_ws(" ", F.slice(lines, a + 1, b - a + 1)))
-            sentences = F.flatten(F.transform(cued, lambda line: F.split(lines[line], r"(?<=[.!?])\s+")))
-            return F.concat(runs, F.filter(sentences, _has_cue))
+def _passages(is_license_file: Column, finder: NoticeFinder) -> Column:
+    """The passages of ``text`` that may be a notice, and a licence file as a whole."""
 
-        return let(F.array_compact(F.transform(lines, lambda line, at: F.when(_has_cue(line), at))), around)
+    @F.arrow_udf("array<string>")
+    def notices(texts: pa.Array) -> pa.Array:
+        return pa.array((finder.passages(text.as_py()) for text in texts), pa.list_(pa.string()))
 
-    notices = F.when(_has_cue(text), let(F.split(text, "\n"), of_lines)).otherwise(F.array())
-    return F.array_distinct(F.when(is_license_file, F.array_append(notices, text)).otherwise(notices))
+    text = F.coalesce(readable(), F.lit(""))
+    return F.array_union(notices(text), F.when(is_license_file, F.array(text)).otherwise(F.array()))
 
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:

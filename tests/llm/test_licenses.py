@@ -9,7 +9,7 @@ from itertools import pairwise
 import pyarrow as pa
 import pytest
 
-from logweir.llm.license_templates import NOTICES, RESERVED
+from logweir.llm.license_templates import NOTICES, RESERVED, TEMPLATES
 from logweir.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.made_up import LONG_TEXT, in_order, prose, table, with_clashing_columns
 
@@ -23,6 +23,7 @@ STATEMENTS = {
     "Distributed under the GNU Lesser General Public License version 3.0": "LGPL-3.0",
     "Copyright 2024 Example Ltd. All Rights Reserved.": RESERVED,
     "The fishing license costs ten euros under the new rules.": None,
+    "Mit.": None,
     "Licensed under the Frobnicator Evaluation Agreement.": None,
 }
 
@@ -39,6 +40,28 @@ def test_headers_and_reworded_statements_are_recognised(spark):
     assert [row.license for row in sorted(found)] == list(texts.values())
 
 
+def test_every_template_is_recognised_inside_an_ordinary_file(spark):
+    files = [(n, f"{n}.txt", f"{prose(1)}.\n{text}\n{prose(2)}.") for n, (_, text) in enumerate(TEMPLATES)]
+    found = sorted(scan_licenses(table(spark, FILES, [(-1, "LICENSE", NOTICES["MIT"]), *files])).collect())[1:]
+    assert [(row.license, row.basis) for row in found] == [(name, "own") for name, _ in TEMPLATES]
+
+
+def test_a_template_of_the_caller_is_recognised_however_it_is_wrapped(spark):
+    notice = "Share this freely. Keep our name on it. Never sell it. Send us your changes. Tell a friend about us."
+    texts = [f"{prose(1)}. {textwrap.fill(notice, width)} {prose(2)}." for width in (10, 30, 200)]
+    files = table(spark, FILES, [(n, f"{n}.txt", text) for n, text in enumerate(texts)])
+    found = scan_licenses(files, [("Friendly", notice), ("Closed", "Hands off.")]).collect()
+    assert [(row.license, row.cosine) for row in found] == [("Friendly", 1.0)] * len(texts)
+
+
+def test_a_line_at_the_threshold_is_scored_as_it_is_in_a_licence_file(spark):
+    templates, line = [("A", "use it freely 2.0"), ("B", "never use it")], "Friend use it freely 2.0 today"
+    (whole,) = scan_licenses(table(spark, FILES, [(1, "COPYING", line)]), templates, min_cosine=0.1).collect()
+    files = table(spark, FILES, [(1, "x.txt", f"{prose(1)}\n{line}\n{prose(2)}")])
+    (row,) = scan_licenses(files, templates, min_cosine=whole.cosine).collect()
+    assert (row.license, row.cosine) == ("A", whole.cosine)
+
+
 def test_the_cosine_equals_that_of_dense_vectors(spark):
     def terms(text: str) -> Counter:
         words = re.findall(r"\w+", text)
