@@ -57,13 +57,14 @@ def _address(written: str) -> str | None:
 
 
 _SECRET_NAMES = r"(?i)(?:token|secret|passw(?:or)?d|[a-z][_-]?key)"
+_KEY_PREFIXES = r"(?:AKIA|gh[opsu]_|sk-|xox[abp]-)"
 
 # In order of precedence: what one detector takes, the later ones don't see.
 DETECTORS = tuple(
     Detector(kind, regex.compile(pattern.replace(r"\d", "[0-9]")), canonical)
     for kind, pattern, canonical in (
         ("secret", _SECRET_NAMES + r"\W{0,8}[=:]\W{0,8}(?=\S{0,64}\d)([\w+/-]{8,})", str),
-        ("secret", r"\b(?:AKIA|gh[opsu]_|sk-|xox[abp]-)([A-Za-z0-9_-]{16,})", str),
+        ("secret", r"\b" + _KEY_PREFIXES + r"([A-Za-z0-9_-]{16,})", str),
         ("email", r"(?<![\w.+-])[.+-]*+(\w[\w.+-]*+@[\w-]++(?:\.[\w-]++)+)", str.lower),
         ("iban", r"\b([A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _iban),
         ("ip", r"(?<!\w|\d\.)(\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)", _address),
@@ -75,7 +76,8 @@ DETECTORS = tuple(
     )
 )
 
-_DIGIT_OR_AT = regex.compile(r"[0-9@]")
+# Every match of a detector holds one of these. Keys and IPv6 addresses may have no digit.
+_DETECTABLE = regex.compile(r"[0-9@]|:[A-Fa-f]|" + _KEY_PREFIXES)
 _LEADING_WORD = regex.compile(r"\b(\p{Lu}\p{L}+)(\.?) (?=\p{Lu})")
 _NAME_WORDS = regex.compile(r"(?:(\p{Lu}\p{L}*(?:['’-]\p{Lu}\p{L}+)+|\p{Lu}\p{L}+)\b ?){1,3}")
 _CAPITALISED = regex.compile(r"\b\p{Lu}\p{L}*(?:['’-]\p{Lu}\p{L}+)*")
@@ -86,7 +88,7 @@ def find_mentions(text: str, genders: Mapping[str, str]) -> list[Mention]:
     """The mentions in order; they never overlap. `genders` maps known given names, in lower case, to their gender."""
     mentions, unclaimed, offset = [], [], 0
     for line in text.split("\n"):
-        for detector in DETECTORS if _DIGIT_OR_AT.search(line) else ():
+        for detector in DETECTORS if _DETECTABLE.search(line) else ():
             line = detector.pattern.sub(lambda found: _claim(found, detector, offset, mentions), line)
         unclaimed.append(line)
         offset += len(line) + 1

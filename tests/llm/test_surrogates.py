@@ -65,6 +65,9 @@ def test_surrogates_depend_on_the_key_alone():
     [
         ('api_key = "abc123def456"', [("secret", "abc123def456")]),
         ("at 10.1.2.3. Or 2001:DB8:0::1", [("ip", "10.1.2.3"), ("ip", "2001:db8::1")]),
+        # Made-up keys and a made-up address, all without a digit.
+        *[(f"use {prefix}{'X' * 16}", [("secret", "X" * 16)]) for prefix in ("AKIA", "ghp_", "sk-", "xoxb-")],
+        ("at fdab:cafe::BEEF", [("ip", "fdab:cafe::beef")]),
         ("000-12-3456", [("national_id", "000123456")]),
         ("Frau Dr. Zelda O'Quill", [("given_name", "zelda"), ("surname", "o'quill")]),
         ("Version 1.2.3.4.5 of 2024-01-31 12:30:45 costs 1,299.00; pi is 3.1415926535897932.", []),
