@@ -60,4 +60,5 @@ def _dealt(rows: DataFrame, table: Table, files: Mapping[str | None, int]) -> Da
     names = literal_array((name or NULL_PARTITION for name in files), "string")
     name = F.coalesce(F.col(table.partition_column).cast("string"), F.lit(NULL_PARTITION))
     count = F.map_from_arrays(names, literal_array(files.values(), "bigint"))[name]
-    return rows.repartition(name, F.pmod(F.xxhash64(*table.columns), count))
+    # Without a number of tasks Spark would merge small ones, and with them the files of a partition.
+    return rows.repartition(sum(files.values()), name, F.pmod(F.xxhash64(*table.columns), count))
