@@ -68,15 +68,16 @@ def stream_lake_full_run(spark: SparkSession, snapshot: str) -> DataFrame:
 def lake_backfill_then_arrivals(spark: SparkSession, snapshot: str, first_arrival: str = "access-2024") -> DataFrame:
     """Each hour's rows and totals in one lake that took a full run, then later log files, then the messages.
 
-    The full run gets the files whose name precedes `first_arrival`. They stay in the log folder.
+    The full run gets the files whose name precedes `first_arrival`. They stay in the log folder. All files are
+    gzipped, as rotated logs are.
     """
     settings, lines = trial_settings(spark, snapshot), read_table(spark, snapshot, "access_lines")
     lake, arrives_later = settings.open_lake(spark), F.col("source_file") >= first_arrival
-    write_lines(lines.where(~arrives_later), settings.log_folder)
+    write_lines(lines.where(~arrives_later), settings.log_folder, gzip=True)
     run_lake(spark, settings)
     for load in range(2):
         arriving = lines.where(arrives_later & (F.pmod(F.hash("source_file"), F.lit(2)) == load))
-        write_lines(arriving, settings.log_folder, mode="append")
+        write_lines(arriving, settings.log_folder, mode="append", gzip=True)
         load_new_files(lake, settings.log_folder, MAIN_TABLES)
     replay(read_table(spark, snapshot, "topic_messages"), settings.topic, lambda: stream_lake(spark, settings))
     return hourly_census(lake)

@@ -5,9 +5,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logweir.plans import erasure
-from logweir.tables import RAW
+from logweir.operators import ordering
+from logweir.plans import erasure, increments
+from logweir.sources.journal import Journal
+from logweir.sources.lake import Lake
+from logweir.tables import CLEANSED, RAW
 from tests.compare import assert_csv_agrees, assert_warehouse_agrees
 from tests.costs import shuffled
 
@@ -48,3 +52,25 @@ def test_a_large_table_and_its_copies_are_compressed(spark, settings, raw, from_
     assert endings(lake.location_of(RAW)) == endings(settings.warehouse.folder) == {"zstd.parquet"}
     assert_csv_agrees(lake, RAW)
     assert_warehouse_agrees(lake, RAW)
+
+
+def add_increment(lake: Lake, name: str, rows: DataFrame) -> None:
+    requests = increments.with_identity(rows)
+    Journal(lake).apply(name, lambda change: increments.add_requests(change, requests, [CLEANSED]))
+
+
+def test_an_increment_shuffles_its_requests_once(spark, lake, raw, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_TASK", 500)
+    add_increment(lake, "first", raw.where("row_id BETWEEN 3000 AND 3099"))
+    with shuffled(spark) as cost:
+        add_increment(lake, "second", raw)
+    assert sorted(row.row_id for row in lake.read(CLEANSED).collect()) == list(range(100, 3100))
+    assert 6000 <= cost.rows < 6500
+
+
+def test_a_flood_in_an_increment_collapses_before_the_shuffle(spark, lake, raw, monkeypatch):
+    monkeypatch.setattr(increments, "CROWDED_GROUP_ROWS", 400)
+    with shuffled(spark) as cost:
+        add_increment(lake, "flood", raw.withColumn("request", F.expr("if(row_id < 5990, '/', request)")))
+    assert sorted(row.row_id for row in lake.read(CLEANSED).collect()) == [*range(10), *range(5990, 6000)]
+    assert 0 < cost.rows < 3000
