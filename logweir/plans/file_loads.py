@@ -12,7 +12,7 @@ from logweir.operators.layers import to_raw
 from logweir.plans.backfill import adopt_backfill
 from logweir.plans.increments import add_requests, with_identity
 from logweir.session import run_together
-from logweir.sources.files import list_files, read_log_files
+from logweir.sources.files import list_files, read_log_files, small_splits
 from logweir.sources.journal import Change, Journal
 from logweir.sources.lake import Lake
 from logweir.tables import CLEANSED, FILE_LEDGER, RAW, Table
@@ -50,7 +50,8 @@ def load_new_lines(
         names = [row.source_file for row in waiting.collect()]
         resumed = journal.unfinished() == _change_name(load_no)
         if names or resumed:
-            journal.apply(_change_name(load_no), partial(_load, lines, names, load_no, tables))
+            with small_splits(lake.spark):
+                journal.apply(_change_name(load_no), partial(_load, lines, names, load_no, tables))
             loaded += lake.read(FILE_LEDGER).where(F.col("load_no") == load_no).count() if resumed else len(names)
         if len(names) < files_per_load and not resumed:
             log.info("loaded %d new files", loaded)

@@ -18,7 +18,7 @@ from logweir.plans.backfill import adopt_backfill
 from logweir.plans.increments import add_requests, needed_columns, with_identity
 from logweir.session import run_together
 from logweir.settings import Settings
-from logweir.sources.files import stream_csv
+from logweir.sources.files import small_splits, stream_csv
 from logweir.sources.journal import Change, Journal
 from logweir.sources.lake import Lake, clustered, partition_sizes
 from logweir.sources.scratch import cached
@@ -58,7 +58,7 @@ def feed_tables(
         run_together(lake.spark, *updates)
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        with cached(batch) as rows:
+        with cached(batch) as rows, small_splits(lake.spark):
             if RAW in tables:
                 store_messages(change, rows)
             else:

@@ -74,3 +74,15 @@ def test_a_flood_in_an_increment_collapses_before_the_shuffle(spark, lake, raw,
         add_increment(lake, "flood", raw.withColumn("request", F.expr("if(row_id < 5990, '/', request)")))
     assert sorted(row.row_id for row in lake.read(CLEANSED).collect()) == [*range(10), *range(5990, 6000)]
     assert 0 < cost.rows < 3000
+
+
+def test_increments_gzip_their_csv_files_once_the_table_is_large(spark, settings, raw):
+    lake = replace(settings, gzip_csv_from_bytes=10_000).open_lake(spark)
+    add_increment(lake, "small", raw.where("row_id = 0"))
+    (plain,) = Path(lake.csv_folder(CLEANSED)).glob("part-*")
+    add_increment(lake, "large", raw.where("row_id < 2999"))
+    add_increment(lake, "last", raw.where("row_id = 2999"))
+    lake.add_to_copies(CLEANSED, lake.read(CLEANSED), resumed=True)
+    assert list(plain.parent.glob("*.csv")) == [plain] and endings(plain.parent) == {"csv", "csv.gz"}
+    assert lake.read(CLEANSED).count() == 3000 and endings(lake.location_of(CLEANSED)) == {"zstd.parquet"}
+    assert_csv_agrees(lake, CLEANSED)
