@@ -12,6 +12,7 @@ from logweir.functions.text import fingerprint
 from logweir.mock.shifting import METHODS, rewritten_line, shiftable, shifted
 from logweir.operators.sampling import among_lowest
 from logweir.session import run_together
+from logweir.sources.files import PARQUET_OPTIONS
 from logweir.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -142,7 +143,7 @@ def _steps(originals: DataFrame, generations: int, tasks: int, seed: int) -> Dat
 
 def _store_with_lots(distinct_lines: DataFrame, seed: int) -> DataFrame:
     """Each line draws its ``lot`` once, so that choosing among the lines hardly has to read their text."""
-    return materialize(distinct_lines.withColumn("lot", draw(seed, "keep", "line")))
+    return materialize(distinct_lines.withColumn("lot", draw(seed, "keep", "line")), **PARQUET_OPTIONS)
 
 
 def _with_duplicates(drawn: DataFrame, total: int, percentage: int) -> DataFrame:

@@ -25,23 +25,23 @@ def write_grown_log(sample: DataFrame, growth: Growth, output_folder: str, unusa
 
     def grow() -> DataFrame:
         grown = grow_log(sample, growth.target_lines, growth.duplicate_percentage, growth.seed)
-        write_mixed(grown, output_folder, growth.seed)
+        write_mixed(grown, output_folder, growth.seed, growth.gzip)
         return grown.drop("copy_no")
 
     unusable = classify_lines(sample.select("line")).where(~F.col("usable"))
     return run_together(sample.sparkSession, grow, lambda: write_lines(unusable, unusable_folder))[0]
 
 
-def write_mixed(lines: DataFrame, folder: str, seed: int = DEFAULT_SEED) -> None:
+def write_mixed(lines: DataFrame, folder: str, seed: int = DEFAULT_SEED, gzip: bool = False) -> None:
     """Overwrite a folder with the lines in random order. A repeat is placed independently of its original."""
-    write_lines(in_random_order(lines.select("line", "copy_no"), ["line", "copy_no"], seed), folder)
+    write_lines(in_random_order(lines.select("line", "copy_no"), ["line", "copy_no"], seed), folder, gzip=gzip)
 
 
 def grow_log_to_target(spark: SparkSession, snapshot: str) -> DataFrame:
     """The log grown to twice its distinct usable lines, a tenth of them duplicates."""
     folder = scratch_folder(spark, "grown")
     lines, growth = read_table(spark, snapshot, "access_lines"), Growth(sample_folder=f"{folder}/sample")
-    write_lines(lines, growth.sample_folder)
+    write_lines(lines, growth.sample_folder, gzip=growth.gzip)
     # Text files carry no ids, so the lines get those of the snapshot back.
     line_ids = with_family(lines).groupBy("family").agg(F.min("line_id").alias("line_id"))
     sample = with_family(read_log_files(spark, growth.sample_folder).select("line")).join(line_ids, "family", "left")

@@ -7,13 +7,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.mock.logs import write_grown_log
 from logweir.operators import ordering
 from logweir.plans import erasure, increments
+from logweir.settings import Growth
+from logweir.sources.files import read_log_files
 from logweir.sources.journal import Journal
 from logweir.sources.lake import Lake
 from logweir.tables import CLEANSED, RAW
-from tests.compare import assert_csv_agrees, assert_warehouse_agrees
+from tests.compare import assert_csv_agrees, assert_warehouse_agrees, bag
 from tests.costs import shuffled
+from tests.made_up import lines_frame, log_line
 
 
 @pytest.fixture
@@ -86,3 +90,12 @@ def test_increments_gzip_their_csv_files_once_the_table_is_large(spark, settings
     assert list(plain.parent.glob("*.csv")) == [plain] and endings(plain.parent) == {"csv", "csv.gz"}
     assert lake.read(CLEANSED).count() == 3000 and endings(lake.location_of(CLEANSED)) == {"zstd.parquet"}
     assert_csv_agrees(lake, CLEANSED)
+
+
+def test_a_grown_log_is_gzipped_and_holds_the_same_lines_as_a_plain_one(spark, tmp_path):
+    sample, growth = lines_frame(spark, [log_line(f"10.0.{n}.1") for n in range(50)]), Growth("unread")
+    for ending, chosen in {"txt.gz": growth, "txt": replace(growth, gzip=False)}.items():
+        grown = write_grown_log(sample, chosen, str(tmp_path / ending), str(tmp_path / "unusable"))
+        assert endings(tmp_path / ending) == {ending}
+    packed, plain = (bag(read_log_files(spark, str(tmp_path / ending)).select("line")) for ending in ("txt.gz", "txt"))
+    assert packed == plain == bag(grown.select("line")) and packed.total() == 100
