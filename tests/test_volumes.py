@@ -1,5 +1,6 @@
 """How much the jobs shuffle and write, and how much of it one task holds. All rows are made up."""
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 from logweir.mock.logs import write_grown_log
 from logweir.operators import ordering
 from logweir.plans import erasure, increments
-from logweir.settings import Growth
+from logweir.plans.full_run import run_lake
+from logweir.settings import Growth, Settings
 from logweir.sources.files import read_log_files
 from logweir.sources.journal import Journal
 from logweir.sources.lake import Lake
 from logweir.tables import CLEANSED, RAW
 from tests.compare import assert_csv_agrees, assert_warehouse_agrees, bag
 from tests.costs import shuffled
-from tests.made_up import lines_frame, log_line
+from tests.made_up import lines_frame, log_line, write_log
 
 
 @pytest.fixture
@@ -99,3 +101,22 @@ def test_a_grown_log_is_gzipped_and_holds_the_same_lines_as_a_plain_one(spark, t
         assert endings(tmp_path / ending) == {ending}
     packed, plain = (bag(read_log_files(spark, str(tmp_path / ending)).select("line")) for ending in ("txt.gz", "txt"))
     assert packed == plain == bag(grown.select("line")) and packed.total() == 100
+
+
+@pytest.fixture
+def busy_day(settings, monkeypatch) -> Settings:
+    """A log of one day that is too much for one task: 2,000 requests that each come twice, and a line of junk."""
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_TASK", 200)
+    lines = [log_line(f"10.0.{n // 200}.{n % 200}") for n in range(2000)]
+    write_log(settings.log_folder, "busy.log", [*lines, "junk", *lines])
+    return settings
+
+
+def assert_cleansed_in_small_tasks(lake: Lake) -> None:
+    tasks = Counter(row.row_id >> ordering.TASK_ROW_BITS for row in lake.read(CLEANSED).collect())
+    assert tasks.total() == 2000 and max(tasks.values()) <= 150
+
+
+def test_a_busy_day_is_cleansed_in_tasks_of_bounded_size(spark, lake, busy_day):
+    run_lake(spark, busy_day)
+    assert_cleansed_in_small_tasks(lake)
