@@ -20,6 +20,7 @@ from logweir.tables import CLEANSED, RAW
 from tests.compare import assert_csv_agrees, assert_warehouse_agrees, bag
 from tests.costs import shuffled
 from tests.made_up import lines_frame, log_line, write_log
+from tests.outages import stopped_after
 
 
 @pytest.fixture
@@ -120,3 +121,11 @@ def assert_cleansed_in_small_tasks(lake: Lake) -> None:
 def test_a_busy_day_is_cleansed_in_tasks_of_bounded_size(spark, lake, busy_day):
     run_lake(spark, busy_day)
     assert_cleansed_in_small_tasks(lake)
+
+
+def test_a_resumed_run_cleanses_in_tasks_of_bounded_size(spark, lake, busy_day):
+    with stopped_after(Lake, "overwrite_both", CLEANSED):
+        run_lake(spark, busy_day)
+    run_lake(spark, busy_day)
+    assert_cleansed_in_small_tasks(lake)
+    assert_warehouse_agrees(lake, CLEANSED)
