@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from logweir.mock.logs import write_grown_log
 from logweir.operators import ordering
-from logweir.plans import erasure, increments
+from logweir.plans import erasure, increments, trials
 from logweir.plans.full_run import run_lake
 from logweir.settings import Growth, Settings
 from logweir.sources.files import read_log_files
 from logweir.sources.journal import Journal
 from logweir.sources.lake import Lake
+from logweir.sources.snapshot import table_location
 from logweir.tables import CLEANSED, RAW
 from tests.compare import assert_csv_agrees, assert_warehouse_agrees, bag
 from tests.costs import shuffled
@@ -129,3 +130,12 @@ def test_a_resumed_run_cleanses_in_tasks_of_bounded_size(spark, lake, busy_day):
     run_lake(spark, busy_day)
     assert_cleansed_in_small_tasks(lake)
     assert_warehouse_agrees(lake, CLEANSED)
+
+
+def test_a_large_raw_layer_is_cleansed_from_and_to_gzipped_csv(spark, settings, lake, raw, tmp_path, monkeypatch):
+    monkeypatch.setattr(trials, "trial_settings", lambda *_: replace(settings, gzip_csv_from_bytes=1000))
+    raw.write.parquet(table_location(str(tmp_path), RAW.name))
+    cleansed = trials.cleansed_layer_load(spark, str(tmp_path))
+    assert bag(cleansed.select("request")) == {(f"/item/{n}",): 1 for n in range(3000)}
+    assert endings(lake.csv_folder(RAW)) == endings(lake.csv_folder(CLEANSED)) == {"csv.gz"}
+    assert_csv_agrees(lake, CLEANSED)
