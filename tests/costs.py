@@ -12,11 +12,12 @@ from pyspark.sql import SparkSession
 class Shuffled:
     rows: int = 0
     bytes: int = 0
+    task_memory: int = 0
 
 
 @contextmanager
 def shuffled(spark: SparkSession) -> Iterator[Shuffled]:
-    """After the block, this holds what its jobs wrote to shuffles."""
+    """After the block, this holds what its jobs wrote to shuffles, and the sum of their tasks' peak memory."""
     tag, total = uuid.uuid4().hex, Shuffled()
     spark.sparkContext.addJobTag(tag)
     try:
@@ -30,3 +31,4 @@ def shuffled(spark: SparkSession) -> Iterator[Shuffled]:
         attempt = context.statusStore().lastStageAttempt(stage)
         total.rows += attempt.shuffleWriteRecords()
         total.bytes += attempt.shuffleWriteBytes()
+        total.task_memory += attempt.peakExecutionMemory()

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from logweir.mock.logs import write_grown_log
 from logweir.operators import ordering
-from logweir.plans import erasure, increments, trials
+from logweir.plans import erasure, increments, layer_loads, trials
 from logweir.plans.full_run import run_lake
 from logweir.settings import Growth, Settings
 from logweir.sources.files import read_log_files
 from logweir.sources.journal import Journal
 from logweir.sources.lake import Lake
 from logweir.sources.snapshot import table_location
-from logweir.tables import CLEANSED, RAW
+from logweir.tables import CLEANSED, CURATED, RAW
 from tests.compare import assert_csv_agrees, assert_warehouse_agrees, bag
 from tests.costs import shuffled
 from tests.made_up import lines_frame, log_line, write_log
@@ -132,6 +132,28 @@ def test_a_resumed_run_cleanses_in_tasks_of_bounded_size(spark, lake, busy_day):
     assert_warehouse_agrees(lake, CLEANSED)
 
 
+def test_a_plain_log_is_loaded_in_tasks_of_bounded_size(lake, busy_day, monkeypatch):
+    monkeypatch.setattr("logweir.sources.files.SMALL_SPLIT_BYTES", 200 * len(log_line("10.0.0.0")))
+    layer_loads.load_raw(lake, busy_day.log_folder)
+    tasks = Counter(row.row_id >> ordering.TASK_ROW_BITS for row in lake.read(RAW).collect())
+    assert tasks.total() == 4001 and max(tasks.values()) <= 200
+
+
+def test_rows_that_lie_by_day_are_curated_without_a_sort(spark, lake, raw):
+    layer_loads.load_cleansed(lake, raw)
+    with shuffled(spark) as cost:
+        layer_loads.load_curated(lake, lake.read(CLEANSED))
+    assert lake.read(CURATED).count() == 3000 and cost.task_memory == 0
+
+
+def test_a_task_with_more_days_than_open_files_curates_every_row(lake, raw):
+    times = F.format_string("%02d/Jan/2024:10:00:00", F.col("row_id") % 20 + 1)
+    layer_loads.load_cleansed(lake, raw.withColumn("datetime", times))
+    layer_loads.load_curated(lake, lake.read(CLEANSED).repartition(1))
+    cleansed, curated = (bag(lake.read(table).select("row_id", "log_date")) for table in (CLEANSED, CURATED))
+    assert curated == cleansed and curated.total() == 3000
+
+
 def test_a_large_raw_layer_is_cleansed_from_and_to_gzipped_csv(spark, settings, lake, raw, tmp_path, monkeypatch):
     monkeypatch.setattr(trials, "trial_settings", lambda *_: replace(settings, gzip_csv_from_bytes=1000))
     raw.write.parquet(table_location(str(tmp_path), RAW.name))
