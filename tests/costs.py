@@ -2,8 +2,9 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +33,13 @@ def shuffled(spark: SparkSession) -> Iterator[Shuffled]:
         total.rows += attempt.shuffleWriteRecords()
         total.bytes += attempt.shuffleWriteBytes()
         total.task_memory += attempt.peakExecutionMemory()
+
+
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The shuffle files that a local session holds on disk now, with their bytes."""
+    sizes = {}
+    for folder in spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).rglob("shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
